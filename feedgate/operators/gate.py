@@ -67,6 +67,20 @@ def verdicts(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) ->
     return judged.select(*by, "n_rows", "_verdict.*")
 
 
+def violation_counts(rows: DataFrame, rules: Sequence[Forbid]) -> DataFrame:
+    """``(rule_no, column_name, pattern, n_rows)``: the matches of each pattern rule, from one pass."""
+    counts = [
+        F.struct(
+            F.lit(rule_no).alias("rule_no"),
+            F.lit(rule.column).alias("column_name"),
+            F.lit(rule.pattern).alias("pattern"),
+            F.count_if(rule.fails()).alias("n_rows"),
+        )
+        for rule_no, rule in enumerate(rules, start=1)
+    ]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def passing_rows(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
     """The rows that the rules leave in the groups that they do not stop; ``by`` must not be null."""
     return without_stopped_groups(rows, rules, by).where(is_kept(rules))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.contacts import CHECKED_FIELDS, STANDARD_RULES, STOP_SKIP_RULES, STRICT_RULES, failures
+from feedgate.contacts import CHECKED_FIELDS, PATTERN_RULES, STANDARD_RULES, STOP_SKIP_RULES, failures
 from feedgate.functions.text import first_name_where, is_blank
 from feedgate.operators import gate
 from feedgate.operators.groups import first_rows
@@ -13,8 +13,6 @@ from feedgate.operators.profiles import long_form
 from feedgate.operators.rules import Forbid, NotEmpty, has_forbidden, is_clean, is_kept, is_violating
 from feedgate.sources.tables import LINE_KEY, read_table
 
-PATTERN_RULES = tuple(rule for rule in STRICT_RULES if isinstance(rule, Forbid))
-
 
 def rows_matching_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row that matches a forbidden pattern, once per rule, so its sender can repair it."""

@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 # The start of a variant's type name, and the JSON type it stands for. All others are numbers.
 _JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
+# While a document is walked: the members of the level reached, and the fields of all levels so far.
+_WALK = (
+    "struct<open: array<struct<path: string, value: variant, json_type: string>>,"
+    " seen: array<struct<path: string, json_type: string>>>"
+)
 
-def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one valid JSON object, else null.
+
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON object in which no key is repeated; false for null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed inside
     an array, ahead of a marker that it cannot contain itself, and counts only if the marker comes next.
-    An object that repeats a key has no variant form, and gives null as well.
     """
     marker = F.xxhash64(text).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    opens_object = text.rlike(r"\A[ \t\r\n]*\{")
-    ends_there = F.try_variant_get(pair, "$[1]", "string") == marker
-    return F.when(opens_object & ends_there, F.try_variant_get(pair, "$[0]", "variant"))
+    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(marker) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
+def parse_object(text: Column) -> Column:
+    """``text`` as a variant if it ``is_object``, else null."""
+    return F.when(is_object(text), F.try_parse_json(text))
 
 
 def json_type(value: Column) -> Column:
@@ -41,34 +49,28 @@ def string_member(value: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(found) == "STRING", found.try_cast("string"))
 
 
-def field_types(document: Column, text: Column) -> Column:
-    """The distinct ``(path, json_type)`` pairs of an object, through nested objects at any depth.
+def field_types(text: Column) -> Column:
+    """The distinct ``(path, json_type)`` pairs of a valid object, through nested objects at any depth.
 
     Each step opens one level of nesting. The number of braces in ``text`` bounds the steps needed.
     """
 
     def open_level(state: Column, _: Column) -> Column:
-        children = F.flatten(F.transform(F.filter(state["open"], _is_object), _children))
+        children = F.flatten(F.transform(F.filter(state["open"], _opens_further), _children))
         return F.aggregate(F.array(children), state, _record_level)
 
     n_braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{")))
-    root = _node(F.lit(None).cast("string"), document, F.lit("object"))
+    root = _node(F.lit(None).cast("string"), F.parse_json(text), F.lit("object"))
     start = F.struct(F.array(root).alias("open"), F.array().alias("seen"))
     walked = F.aggregate(F.array_repeat(F.lit(0), n_braces), start.cast(_WALK), open_level)
     return F.array_distinct(walked["seen"])
 
 
-_WALK = (
-    "struct<open: array<struct<path: string, value: variant, json_type: string>>,"
-    " seen: array<struct<path: string, json_type: string>>>"
-)
-
-
 def _node(path: Column, value: Column, type_name: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), type_name.alias("json_type"))
 
 
-def _is_object(node: Column) -> Column:
+def _opens_further(node: Column) -> Column:
     return node["json_type"] == "object"
 
 

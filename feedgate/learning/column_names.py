@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import outline
-from feedgate.operators.joins import lookup
 from feedgate.operators.profiles import long_form
 from feedgate.rawfiles.csv_files import read_headers, read_values
-from feedgate.sources.scratch import Snapshot, snapshot
+from feedgate.sources.scratch import snapshot
 from feedgate.sources.tables import CONTACT_FIELDS, read_table
 
-# Traits are hashed into this many slots, which bounds the model however many contacts there are.
+# Traits are hashed into this many slots, so the model is at most 5 MB however many contacts there are.
 _SLOTS = 2**16
 # A trait that a field never showed counts as this fraction of one sighting.
 _UNSEEN = 0.1
@@ -36,7 +35,7 @@ def _traits(value: Column) -> Column:
     return F.array(F.lit(0), *slots)
 
 
-def train(contacts: DataFrame) -> Snapshot:
+def train(contacts: DataFrame) -> DataFrame:
     """Per ``slot``, the log-likelihood of its trait under each contact field."""
     values = long_form(contacts, {name: F.col(name) for name in CONTACT_FIELDS}).where(F.col("value") != "")
     sightings = values.select("column_name", F.explode(_traits(F.col("value"))).alias("slot"))
@@ -47,15 +46,15 @@ def train(contacts: DataFrame) -> Snapshot:
     n_values = {name: counts.metrics[name] or 1 for name in CONTACT_FIELDS}
     floor = _UNSEEN / max(n_values.values())
     likelihoods = [F.log(F.col(name) / n_values[name] + floor).alias(name) for name in CONTACT_FIELDS]
-    return counts.narrowed(counts.rows.select("slot", *likelihoods))
+    return counts.rows.select("slot", *likelihoods)
 
 
-def name_columns(values: DataFrame, model: Snapshot) -> DataFrame:
+def name_columns(values: DataFrame, model: DataFrame) -> DataFrame:
     """Per ``(file_id, position)`` of ``values``: ``n_values`` and the likeliest ``predicted_name``."""
     sightings = values.select("file_id", "position", F.explode(_traits(F.col("value"))).alias("slot"))
     scores = [F.struct(F.sum(name).alias("score"), F.lit(name).alias("name")) for name in CONTACT_FIELDS]
     return (
-        lookup(sightings, model, ["slot"], "left")
+        sightings.join(F.broadcast(model), "slot", "left")
         .groupBy("file_id", "position")
         .agg(F.count_if(F.col("slot") == 0).alias("n_values"), F.greatest(*scores)["name"].alias("predicted_name"))
     )

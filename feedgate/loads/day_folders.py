@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contacts import STANDARD_RULES, STRICT_RULES
@@ -14,7 +14,7 @@ from feedgate.functions.times import instant
 from feedgate.operators.rules import Rule, is_clean
 from feedgate.sources import filesystem
 from feedgate.sources.files import FileTarget
-from feedgate.sources.scratch import output_folder, snapshot
+from feedgate.sources.scratch import output_folder
 from feedgate.sources.tables import SCHEMAS, read_table
 
 
@@ -33,11 +33,10 @@ class DayFolders:
         days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
         start, end = instant(str(first_day)), instant(str(last_day + timedelta(1)))
         in_period = lines.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        rebuilt = snapshot(_clean_by_day(in_period, rules), days=F.collect_set(F.col("day").cast("string")))
-        self._write(rebuilt.rows, "dynamic")
+        written = self._write(_clean_by_day(in_period, rules), "dynamic")
 
         # A dynamic overwrite leaves a day alone if it has no rows for it, and would keep its old lines.
-        for day in set(map(str, days)) - set(rebuilt.metrics["days"]):
+        for day in set(days) - written:
             emptied = FileTarget(filesystem.child(self.folder, f"day={day}"), mode="overwrite")
             if emptied.exists(lines.sparkSession):
                 emptied.write(lines.limit(0))
@@ -45,11 +44,16 @@ class DayFolders:
     def read(self, spark: SparkSession) -> DataFrame:
         return FileTarget(self.folder).read(spark, f"{SCHEMAS['contact_rows']}, day date")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        """Rebalancing gathers a day's many small deliveries and splits a large day, so files are well sized."""
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> set[date]:
+        """Write ``rows`` and return their days.
+
+        Rebalancing gathers a day's many small deliveries and splits a large day, so files are well sized.
+        """
         options = {"partitionOverwriteMode": overwrite_mode}
         target = FileTarget(self.folder, mode="overwrite", partition_by=("day",), options=options)
-        target.write(rows.hint("rebalance", "day"))
+        written, day_name = Observation(), F.col("day").cast("string")
+        target.write(rows.hint("rebalance", "day").observe(written, F.collect_set(day_name).alias("days")))
+        return set(map(date.fromisoformat, written.get["days"]))
 
 
 def _clean_by_day(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.session import broadcast_limit, shuffle_width
@@ -14,32 +14,39 @@ _SALT = "_salt"
 _MAX_HOT_KEYS = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to ``table`` as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     The table is stored and measured first. Within the session's broadcast threshold it is broadcast and
-    ``rows`` are not shuffled at all; beyond it, hot keys are salted.
+    ``rows`` are not shuffled at all; beyond it, this is a ``salted_join``.
     """
     stored = snapshot(table)
     if stored.n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(stored.rows), list(keys), how)
-    return salted_join(rows, stored.rows, keys, how)
+    return salted_join(rows, stored.rows, keys, how, sizes)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over all tasks.
 
     Only the table rows of hot keys are replicated. The salt is the input partition, which also splits
-    identical copies and is the same when a lost task runs again.
+    identical copies and is the same when a lost task runs again. Finding the hot keys takes a pass over the
+    keys of ``rows``, unless ``sizes`` already holds their ``n_rows`` per key.
     """
     width = shuffle_width(rows.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    is_hot = key_hash.isin(_frequent_hashes(rows.select(key_hash.alias("hash")), min(2 * width, _MAX_HOT_KEYS)))
+    is_hot = key_hash.isin(_hot_hashes(rows, sizes, key_hash, min(2 * width, _MAX_HOT_KEYS)))
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
     return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def _frequent_hashes(hashes: DataFrame, n: int) -> list[int]:
-    """At most ``n`` values, among them all that hold more than one ``n``-th of the rows."""
-    return hashes.stat.freqItems(["hash"], 1 / max(n, 2)).first()[0]
+def _hot_hashes(rows: DataFrame, sizes: DataFrame | None, key_hash: Column, n: int) -> list[int]:
+    """The hashes of at most ``n`` keys, among them all that hold more than one ``n``-th of the rows."""
+    if sizes is not None:
+        return [row[0] for row in sizes.orderBy(F.desc("n_rows")).limit(n).select(key_hash).collect()]
+    return rows.select(key_hash.alias("hash")).stat.freqItems(["hash"], 1 / n).first()[0]

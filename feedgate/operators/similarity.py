@@ -44,7 +44,7 @@ def _near_texts(texts: DataFrame) -> DataFrame:
     stored = _keys(sized, _cut_plans(probing=False))
     probes = _keys(sized, _cut_plans(probing=True)).withColumnRenamed("text", "other")
     once = F.struct(F.length("text"), "text") < F.struct(F.length("other"), F.col("other").alias("text"))
-    candidates = stored.join(probes, ["group", "key"]).where(once)
+    candidates = stored.join(probes, ["key", "group"]).where(once)
     measured = candidates.select("group", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()
 
@@ -85,7 +85,7 @@ def _keys(texts: DataFrame, plans: Column) -> DataFrame:
     prefix = F.left(text, start_of(first))
     middle = F.substr(text, middle_start + F.col("shift") + 1, start_of(second) - middle_start)
     suffix = F.right(text, length - start_of(second + 1))
-    key = F.xxhash64(length, first, second, prefix, middle, suffix)
+    key = F.xxhash64("group", length, first, second, prefix, middle, suffix)
     return cuts.where(length >= 0).select("group", "text", key.alias("key"))
 
 

@@ -146,7 +146,7 @@ def _judge_groups(rows: DataFrame, load: Load, trail: AuditTrail) -> tuple[DataF
             gate.of_failed_rule([f"Stopped: {rule.describe()}" for rule in load.rules]).alias("log_message"),
         )
     )
-    kept = lookup(grouped.where(is_kept(load.rules)), stopped.select("_group"), ["_group"], "left_anti")
+    kept = lookup(grouped.where(is_kept(load.rules)), stopped.select("_group"), ["_group"], "left_anti", judged.rows)
     return kept.drop("_group"), n_rows, n_stopped
 
 

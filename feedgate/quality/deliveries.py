@@ -85,18 +85,14 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = ["delivery_id", "contact_id"]
     lines = read_table(spark, data_dir, "contact_rows").where(F.col("contact_id").isNotNull())
-    repeated = lines.groupBy(*key).agg((F.min("line_no") < F.max("line_no")).alias("repeated")).where("repeated")
-    versions = (
-        lookup(lines, repeated.select(*key), key, "left_semi")
-        .groupBy(*key, *CONTACT_FIELDS, *TYPED_FIELDS)
-        .agg(F.count_distinct("line_no").alias("lines"), F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-    )
-    return versions.groupBy(*key).agg(
-        F.sum("lines").alias("n_lines"),
-        F.min("first").alias("first_line_no"),
-        F.max("last").alias("last_line_no"),
-        F.count("*").alias("n_versions"),
+    counted = lines.groupBy(*key).agg(
+        F.count_distinct("line_no").alias("n_lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
     )
+    repeated = lookup(lines, counted.where(F.col("n_lines") > 1), key)
+    versions = repeated.select(*counted.columns, *CONTACT_FIELDS, *TYPED_FIELDS).distinct()
+    return versions.groupBy(*counted.columns).agg(F.count("*").alias("n_versions"))
 
 
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +118,9 @@ def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _content_digest() -> Column:
-    """Each value goes in behind its length, so nulls, empty text and moved text all stay distinct."""
-    values = [F.col(name).cast("string") for name in _CONTENT]
-    framed = [part for value in values for part in (F.coalesce(F.octet_length(value), F.lit(-1)).cast("string"), value)]
-    return F.sha2(F.concat_ws(":", *framed), 256)
+    """As JSON, nulls, empty text and text moved between columns all stay distinct."""
+    content = F.struct(*[F.col(name).cast("string").alias(name) for name in _CONTENT])
+    return F.sha2(F.to_json(content), 256)
 
 
 def _digest_part(index: int) -> Column:

@@ -25,7 +25,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` lines of what each feed sent most recently, unchecked and unshortened."""
     lines = read_table(spark, data_dir, "contact_rows").select("feed_id", "received_at", *LINE_KEY, *CHECKED_FIELDS)
     order = [F.desc("received_at"), F.desc("delivery_id"), F.asc("line_no")]
-    latest = first_rows(lines.distinct(), ["feed_id"], order, n, "position")
+    latest = first_rows(lines, ["feed_id"], order, n, "position")
     return latest.select("feed_id", "position", *LINE_KEY, *CHECKED_FIELDS)
 
 

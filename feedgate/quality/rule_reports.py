@@ -143,10 +143,9 @@ def review_sample(spark: SparkSession, data_dir: str, picks: int = 5, seed: int
         read_table(spark, data_dir, "contact_rows")
         .where(~is_clean(STANDARD_RULES))
         .select("feed_id", first_name_where(failures()).alias("reason"), *LINE_KEY)
-        .distinct()
     )
     strata = ["feed_id", "reason"]
-    sizes = rejected.groupBy(*strata).agg(F.count("*").alias("n_rejected"))
+    sizes = rejected.groupBy(*strata).agg(F.count_distinct(*LINE_KEY).alias("n_rejected"))
     drawn = first_rows(rejected, strata, [F.xxhash64(F.lit(seed), *LINE_KEY), *LINE_KEY], picks, "pick_no")
     return drawn.join(sizes, strata).select(*strata, "pick_no", "n_rejected", *LINE_KEY)
 

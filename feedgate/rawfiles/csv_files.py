@@ -21,8 +21,9 @@ from feedgate.sources.tables import CONTACT_FIELDS, read_table
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """Per file: ``header_line_no``, the ``header`` text and its ``header_fields``, null if it is ill formed."""
+    """Per file: ``n_rows``, ``header_line_no``, the ``header`` text and its ``header_fields``, null if ill formed."""
     first = lines.groupBy("file_id").agg(
+        F.count("*").alias("n_rows"),
         F.min("line_no").alias("header_line_no"),
         csv_text.without_byte_order_mark(F.min_by("line", "line_no")).alias("header"),
     )
@@ -35,7 +36,7 @@ def read_lines(lines: DataFrame, headers: Snapshot, *kept: Column) -> DataFrame:
     Sound header lines are left out. ``kept`` are further columns to compute from each header.
     """
     brief = headers.rows.select("file_id", "header_line_no", "header", F.array_size("header_fields").alias("width"), *kept)
-    joined = lookup(lines, headers.narrowed(brief), ["file_id"])
+    joined = lookup(lines, headers.narrowed(brief), ["file_id"], sizes=headers.rows)
     body = joined.where(F.col("width").isNull() | (F.col("line_no") != F.col("header_line_no")))
     # A generator keeps Spark from copying the parse into every filter and column that uses its result.
     parsed = body.withColumn("fields", F.explode(F.array(csv_text.fields(F.col("line")))))

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgate.functions.json_text import field_types, parse_object
+from feedgate.functions.json_text import field_types, is_object, parse_object
 from feedgate.functions.names import column
+from feedgate.operators.joins import lookup
 from feedgate.sources.files import FileSource
+from feedgate.sources.scratch import snapshot
 from feedgate.sources.tables import read_table
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -47,7 +49,7 @@ class JsonRecords(FileSource):
         schema = self.schema or _without_corrupt_record(spark.read.options(**settings).json(self.uri).schema)
         line = F.col("value")
         lines = spark.read.options(**settings).text(self.uri).where(line.rlike(r"(?U)\S"))
-        checked = lines.withColumn("is_object", parse_object(line).isNotNull())
+        checked = lines.withColumn("is_object", is_object(line))
         parsed = checked.select(
             F.when(F.col("is_object"), F.from_json(line, schema, _STRICT)).alias("record"),
             F.when(~F.col("is_object"), line).alias(CORRUPT_RECORD),
@@ -82,13 +84,24 @@ def _field(schema: StructType, path: str, data_type: str) -> Column:
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields the raw JSON files hold, in which types, and where those types clash."""
+    """Which fields the raw JSON files hold, in which types, and where those types clash.
+
+    Most records have the same structure as many others. So records are counted per structure, and only one
+    example of each structure is taken apart.
+    """
     line = F.col("line")
-    documents = read_table(spark, data_dir, "json_lines").select("file_id", line, parse_object(line).alias("document"))
-    fields = documents.select("file_id", F.inline(field_types(F.col("document"), line)))
-    census = fields.groupBy("path", "json_type").agg(
-        F.count("*").alias("n_records"), F.count_distinct("file_id").alias("n_files")
+    structure = F.md5(F.schema_of_variant(parse_object(line))).alias("structure")
+    counted = (
+        read_table(spark, data_dir, "json_lines")
+        .groupBy("file_id", structure)
+        .agg(F.count("*").alias("n"), F.min(line).alias("line"))
     )
+    structures = snapshot(counted).rows.where(F.col("structure").isNotNull())
+    examples = structures.groupBy("structure").agg(F.min(line).alias("line"))
+    described = examples.select("structure", field_types(line).alias("fields"))
+
+    fields = lookup(structures.drop("line"), described, ["structure"]).select("file_id", "n", F.inline("fields"))
+    census = fields.groupBy("path", "json_type").agg(F.sum("n").alias("n_records"), F.count_distinct("file_id").alias("n_files"))
     # A path has at most one row per JSON type.
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("path"))
     return census.withColumn("clash", n_types > 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedgate.operators.groups import newest
 from feedgate.sources import filesystem
+from feedgate.sources.scratch import Snapshot, snapshot_in
 
 _BASE, _CHANGES, _MARKERS = "base", "changes", "_committed"
 
@@ -30,21 +31,20 @@ class KeyedTable:
     keys: Sequence[str]
     fold_every: int = 16
 
-    def next_version(self) -> int:
-        """The lowest version that has not been applied; 0 for a new table."""
-        return self._version_after(self._commits())
+    def upsert(self, rows: DataFrame, version: int | None = None) -> Snapshot | None:
+        """Insert or replace ``rows``, which are unique by key, and return them as stored.
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Insert or replace ``rows``, which are unique by key. False if ``version`` was applied before."""
+        If ``version`` has been applied before, nothing happens and the result is None.
+        """
         commits = self._commits()
         if version is None:
             version = self._version_after(commits)
         elif version < self._version_after(commits):
-            return False
-        self._commit(rows, version, _CHANGES if commits else _BASE)
+            return None
+        stored = self._commit(rows, version, _CHANGES if commits else _BASE)
         if len(self._current(commits)) >= self.fold_every:
             self._commit(self.read(), version, _BASE)
-        return True
+        return stored
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
@@ -66,9 +66,10 @@ class KeyedTable:
     def _part(self, version: int, kind: str) -> str:
         return filesystem.child(self.folder, f"{version:012d}-{kind}")
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(self._part(version, kind))
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> Snapshot:
+        stored = snapshot_in(self._part(version, kind), rows)
         filesystem.touch(self.spark, filesystem.child(self.folder, _MARKERS, f"{version:012d}-{kind}"))
+        return stored
 
     def _commits(self) -> list[tuple[int, str]]:
         names = filesystem.list_names(self.spark, filesystem.child(self.folder, _MARKERS))

@@ -68,11 +68,14 @@ def snapshot(rows: DataFrame | Snapshot, **metrics: Column) -> Snapshot:
     """Store ``rows`` for the life of the application, measuring ``metrics`` in the same pass."""
     if isinstance(rows, Snapshot):
         return rows
-    spark = rows.sparkSession
+    return snapshot_in(filesystem.child(_snapshot_folder(rows.sparkSession), uuid.uuid4().hex), rows, **metrics)
+
+
+def snapshot_in(folder: str, rows: DataFrame, **metrics: Column) -> Snapshot:
+    """Replace the Parquet table in ``folder`` with ``rows``, measuring ``metrics`` in the same pass."""
     observation = Observation()
     measures = [F.expr("count(1) AS _rows"), F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS _bytes")]
     measures += [metric.alias(name) for name, metric in metrics.items()]
-    folder = filesystem.child(_snapshot_folder(spark), uuid.uuid4().hex)
     stored = store(rows.observe(observation, *measures), folder)
     measured = dict(observation.get)
     return Snapshot(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)

@@ -1,24 +1,27 @@
-"""What all the streams share: a landing folder to follow, and a way to start and resume."""
+"""What all the streams share: a landing folder to follow, a way to start and resume, and stored updates."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedgate.operators.joins import lookup
 from feedgate.session import session_settings
 from feedgate.sources.filesystem import child
 from feedgate.sources.keyed_table import KeyedTable
+from feedgate.sources.scratch import Snapshot, snapshot
 from feedgate.sources.tables import SCHEMAS
 
 # No row is ever too late for these streams, so their state only grows and must live off the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,18 +47,23 @@ class Landing:
 def start(spark: SparkSession, writer: DataStreamWriter, landing: Landing, folder: str) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint in ``folder``."""
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
-    with session_settings(spark, _STATE_SETTINGS):
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", child(folder, "checkpoint")).trigger(**trigger).start()
 
 
 def start_updates(
-    updates: DataFrame, handle: Callable[[DataFrame, int], None], landing: Landing, folder: str
+    updates: DataFrame, handle: Callable[[DataFrame, int], object], landing: Landing, folder: str
 ) -> StreamingQuery:
     """Start a streaming aggregate that hands each batch's changed rows to ``handle``."""
     return start(updates.sparkSession, updates.writeStream.outputMode("update").foreachBatch(handle), landing, folder)
 
 
-def upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
+def upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> Snapshot:
     """Apply a batch once. A replayed batch is still computed, because that is what commits its state."""
-    if not table.upsert(changes, batch_id):
-        changes.write.format("noop").mode("append").save()
+    return table.upsert(changes, batch_id) or snapshot(changes)
+
+
+def touched_groups(table: KeyedTable, changed: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``table`` that share ``keys`` with a changed row."""
+    return lookup(table.read(), changed.narrowed(changed.rows.select(*keys).distinct()), keys, "left_semi")

@@ -13,7 +13,7 @@ from feedgate.operators.joins import lookup
 from feedgate.sources.filesystem import child
 from feedgate.sources.keyed_table import KeyedTable
 from feedgate.sources.scratch import snapshot
-from feedgate.streaming.landing import Landing, start_updates
+from feedgate.streaming.landing import Landing, start_updates, touched_groups, upsert_batch
 
 _RUNS = "feed_id bigint, run_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, outcome string"
 _HEALTH = (
@@ -72,7 +72,5 @@ class RunMonitor:
         return self.health.read()
 
     def _store_health(self, batch: DataFrame, batch_id: int) -> None:
-        changed = snapshot(batch).rows
-        self.runs.upsert(changed, batch_id)
-        touched = lookup(self.runs.read(), changed.select("feed_id").distinct(), ["feed_id"], "left_semi")
-        self.health.upsert(feed_health(touched), batch_id)
+        touched = touched_groups(self.runs, upsert_batch(self.runs, batch, batch_id), ["feed_id"])
+        self.health.upsert(feed_health(snapshot(touched).rows), batch_id)

@@ -7,15 +7,17 @@ costs one task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.operators.joins import lookup
-from feedgate.sources.scratch import Snapshot, snapshot
+from feedgate.sources.scratch import Snapshot, new_folder, snapshot, snapshot_in
 
 # Shortcuts around a loop double in length with every pass; no real path comes near this.
 _ENDLESS = 2**40
+_PASSES_PER_TABLE = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = snapshot(_simple_edges(links, "a", "b"))
     merges = [_merge_into_neighbours(edges.rows, lambda node: node)]
-    while (edges := _contract(edges.rows, merges[-1])).n_rows:
+    while (edges := _end_pass(_contract(edges.rows, merges[-1]), len(merges))).n_rows:
         merges.append(_merge_into_neighbours(edges.rows, lambda node: F.xxhash64(node, F.lit(len(merges)))))
 
     labels = merges.pop()
@@ -53,11 +55,16 @@ def _merge_into_neighbours(edges: DataFrame, rank: Callable[[Column], Column]) -
     return snapshot(offers.groupBy("node").agg(F.min_by("label", rank(F.col("label"))).alias("label")))
 
 
-def _contract(edges: DataFrame, merge: Snapshot) -> Snapshot:
+def _contract(edges: DataFrame, merge: Snapshot) -> DataFrame:
     for end in ("a", "b"):
         labels = merge.rows.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
         edges = lookup(edges, merge.narrowed(labels), [end])
-    return snapshot(_simple_edges(edges, "a_label", "b_label"))
+    return _simple_edges(edges, "a_label", "b_label")
+
+
+def _end_pass(rows: DataFrame, number: int) -> Snapshot:
+    """A checkpoint inherits the planner's size estimate, whose digits multiply with each pass. A table resets it."""
+    return snapshot(rows) if number % _PASSES_PER_TABLE else snapshot_in(new_folder(rows.sparkSession, "graph"), rows)
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -90,8 +97,8 @@ def _relax(edges: DataFrame, starts: DataFrame, best: Callable, progress: Column
     steps = edges.select("node", "parent", _path(F.lit(1), F.lit(None)).alias("path"))
     found = starts.select("node", _path(F.lit(0), F.col("origin")).alias("path"))
     state, previous = steps.unionByName(found, allowMissingColumns=True), None
-    while True:
-        stored = snapshot(state.groupBy("node", "parent").agg(best("path").alias("path"))).rows
+    for number in count(1):
+        stored = _end_pass(state.groupBy("node", "parent").agg(best("path").alias("path")), number).rows
         nodes = snapshot(_summarise_nodes(stored), progress=progress, edges=F.sum("n_parents"))
         if not nodes.metrics["edges"] or nodes.metrics["progress"] == previous:
             return nodes.rows

@@ -27,7 +27,8 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def _open(spark: SparkSession, uri: str, access: Mapping[str, str] | None = None):
+def open_path(spark: SparkSession, uri: str, access: Mapping[str, str] | None = None):
+    """The Hadoop file system that holds ``uri``, and ``uri`` as a Hadoop path."""
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     for name, value in (access or {}).items():
         configuration.set(name, value)
@@ -37,13 +38,13 @@ def _open(spark: SparkSession, uri: str, access: Mapping[str, str] | None = None
 
 def exists(spark: SparkSession, uri: str, access: Mapping[str, str] | None = None) -> bool:
     """Whether a file or folder is at ``uri``."""
-    store, path = _open(spark, uri, access)
+    store, path = open_path(spark, uri, access)
     return store.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below ``folder``; none if it does not exist."""
-    store, path = _open(spark, folder)
+    store, path = open_path(spark, folder)
     if not store.exists(path):
         return []
     return sorted(status.getPath().getName() for status in store.listStatus(path))
@@ -51,7 +52,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of one small UTF-8 file, such as a job description."""
-    store, path = _open(spark, uri)
+    store, path = open_path(spark, uri)
     stream = store.open(path)
     try:
         return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
@@ -61,24 +62,15 @@ def read_text(spark: SparkSession, uri: str) -> str:
 
 def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty marker file."""
-    store, path = _open(spark, uri)
+    store, path = open_path(spark, uri)
     store.create(path, True).close()
 
 
-def make_session_folder(spark: SparkSession, uri: str) -> None:
-    """Create a folder that must be new, and have Hadoop remove it when this application ends."""
-    store, path = _open(spark, uri)
-    if store.exists(path):
-        raise FileExistsError(uri)
-    store.mkdirs(path)
-    store.deleteOnExit(path)
-
-
 def qualified(spark: SparkSession, uri: str) -> str:
     """``uri`` with a scheme; a bare path belongs to the session's default file system."""
     if scheme_of(uri):
         return uri
-    store, path = _open(spark, uri)
+    store, path = open_path(spark, uri)
     return store.makeQualified(path).toString()
 
 

@@ -1,48 +1,41 @@
-"""Intermediate tables in the cluster's shared folder.
-
-A written table cuts lineage, survives the loss of executors and gives the planner a true size.
-"""
+"""Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedgate.errors import FeedgateError
 from feedgate.functions.names import quoted
-from feedgate.sources import filesystem
+from feedgate.sources.filesystem import child
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _BYTES_PER_FIELD = 16
 
-_snapshot_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``.
+    """The folder that every executor can reach, ``spark.checkpoint.dir``, made ready for checkpoints.
 
     Only a session on one machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise FeedgateError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedgate-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise FeedgateError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="feedgate-"))
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The URI of a folder in the shared folder that nothing has used yet."""
-    return filesystem.child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
@@ -50,6 +43,12 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return str(output) if output else new_folder(spark, label)
 
 
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace the Parquet table in ``folder`` and return it as read back."""
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Rows that were computed once and stored, with what was measured on the way."""
@@ -65,37 +64,26 @@ class Snapshot:
 
 
 def snapshot(rows: DataFrame | Snapshot, **metrics: Column) -> Snapshot:
-    """Store ``rows`` for the life of the application, measuring ``metrics`` in the same pass."""
+    """Checkpoint ``rows``, measuring their size and the aggregates in ``metrics`` in the same pass."""
     if isinstance(rows, Snapshot):
         return rows
-    return snapshot_in(filesystem.child(_snapshot_folder(rows.sparkSession), uuid.uuid4().hex), rows, **metrics)
+    shared_folder(rows.sparkSession)
+    return _measured(rows, metrics, lambda observed: observed.checkpoint())
 
 
 def snapshot_in(folder: str, rows: DataFrame, **metrics: Column) -> Snapshot:
-    """Replace the Parquet table in ``folder`` with ``rows``, measuring ``metrics`` in the same pass."""
+    """The same as a Parquet table in ``folder``. It takes longer to commit, but is read column by column."""
+    return _measured(rows, metrics, lambda observed: store(observed, folder))
+
+
+def _measured(rows: DataFrame, metrics: dict[str, Column], keep: Callable[[DataFrame], DataFrame]) -> Snapshot:
     observation = Observation()
-    measures = [F.expr("count(1) AS _rows"), F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS _bytes")]
-    measures += [metric.alias(name) for name, metric in metrics.items()]
-    stored = store(rows.observe(observation, *measures), folder)
+    sizes = [F.expr("count(1) AS _rows"), F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS _bytes")]
+    stored = keep(rows.observe(observation, *sizes, *[metric.alias(name) for name, metric in metrics.items()]))
     measured = dict(observation.get)
     return Snapshot(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the Parquet table in ``folder`` and return it as read back."""
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def _snapshot_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context not in _snapshot_folders:
-        folder = new_folder(spark, "snapshots")
-        filesystem.make_session_folder(spark, folder)
-        _snapshot_folders[context] = folder
-    return _snapshot_folders[context]
-
-
 def _row_bytes(schema: T.StructType) -> str:
     """SQL for the size of a row in memory, which compressed files would understate."""
     sizes = [f"{_BYTES_PER_FIELD * len(schema)}L"]

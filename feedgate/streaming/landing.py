@@ -27,7 +27,7 @@ _STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files arrive.
+    """A folder in which Parquet files arrive, at any depth.
 
     A stream takes what has landed and then ends, or with an ``interval`` such as ``'1 minute'`` keeps
     running. ``files_per_batch`` bounds each batch, and with it the work that any one key can cause.
@@ -41,7 +41,7 @@ class Landing:
         """The arriving files as a stream with the declared schema of ``table``."""
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark ignores a file whose modification time is a week behind the newest.
-        return reader.option("maxFileAge", "36500d").parquet(self.uri)
+        return reader.option("maxFileAge", "36500d").option("recursiveFileLookup", "true").parquet(self.uri)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, landing: Landing, folder: str) -> StreamingQuery:

@@ -95,7 +95,7 @@ def _cut_points(stored: Snapshot, keys: Sequence[str], order: Sequence[str]) ->
     if stored.n_rows <= slice_rows:
         return None
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = stored.rows.select(*keys, F.struct(*order).alias("_point")).sample(step / slice_rows, seed=0)
+    sample = stored.rows.select(*keys, F.struct(*order).alias("_point")).sample(fraction=step / slice_rows, seed=0)
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_point")))
     points = ranked.where(F.col("_rank") % step == 0)
     cuts = points.groupBy(*keys).agg(F.sort_array(F.collect_list("_point")).alias(_CUTS))

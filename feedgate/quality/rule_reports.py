@@ -125,7 +125,7 @@ def sampled_violation_rates(spark: SparkSession, data_dir: str, sample_size: int
     """
     lines = read_table(spark, data_dir, "contact_rows").select(*CHECKED_FIELDS)
     n_rows = lines.count()
-    sample = lines if n_rows <= 1.1 * sample_size else lines.sample(sample_size / n_rows, seed=seed)
+    sample = lines if n_rows <= 1.1 * sample_size else lines.sample(fraction=sample_size / n_rows, seed=seed)
     rates = sample.agg(
         F.count("*").alias("sample_rows"),
         *[F.avg(fails.cast("int")).alias(reason) for reason, fails in failures().items()],

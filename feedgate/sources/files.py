@@ -124,6 +124,8 @@ class FileSource(_Files):
             "multiLine": self.multiline,
             "inferSchema": self.infer_types,
             "escape": '"',
+            # Left unset, this is the NUL character, which would then vanish next to a quote.
+            "charToEscapeQuoteEscaping": '"',
             "enforceSchema": False,
         }
         if self.keep_empty_text:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -36,3 +39,13 @@ def difference_from_sql(result: DataFrame, sql: str, data_dir: str | Path) -> st
     if missing or extra:
         return f"{len(missing)} rows missing, such as {missing[:3]}; {len(extra)} extra, such as {extra[:3]}"
     return None
+
+
+@contextmanager
+def checked_side_by_side(names: Iterable[str], check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Run ``check`` for several names at once; on small tables Spark mostly waits, so this is much faster."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -73,11 +73,15 @@ _COLUMNS = {
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write every table into ``folder``; those not given are empty, and columns not given are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in _COLUMNS.items():
-        pq.write_table(pa.Table.from_pylist(rows.get(name, []), pa.schema(columns)), folder / f"{name}.parquet")
+    for name in _COLUMNS:
+        write_table(folder / f"{name}.parquet", name, rows.get(name, []))
     return str(folder)
 
 
+def write_table(file: Path, name: str, rows: list[dict]) -> None:
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name])), file)
+
+
 def line(delivery_id: int, line_no: int, **values) -> dict:
     """A delivered line that passes every rule unless ``values`` say otherwise."""
     usual = {"feed_id": 1, "received_at": datetime(2024, 2, 20), "first_name": "Ada", "last_name": "Stone"}
@@ -88,3 +92,8 @@ def rows_of(result, *columns: str) -> list[tuple]:
     """The chosen columns of a DataFrame, or all of them, as tuples in a fixed order with nulls first."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below ``folder`` with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}

@@ -40,7 +40,9 @@ def feed_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_downstream_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds whose last run failed or that depend on such a feed, with the distance and the nearest cause."""
     all_runs = runs(read_table(spark, data_dir, "audit_records")).select("feed_id", *RUN_ORDER, "outcome")
-    last_runs = newest(all_runs, ["feed_id"], RUN_ORDER).select("feed_id", (F.col("outcome") == FAILED).alias("failing"))
+    last_runs = newest(all_runs, ["feed_id"], RUN_ORDER).select(
+        "feed_id", (F.col("outcome") == FAILED).alias("failing")
+    )
     folders = read_folders(read_table(spark, data_dir, "feed_specs"))
     feeds = snapshot(folders.join(last_runs, "feed_id", "left")).rows
 

@@ -96,7 +96,9 @@ def load_by_feed_rules(spark: SparkSession, data_dir: str, output: str | None =
 
     loaded = F.col("failed_rule_id").isNull()
     passing = outcomes.narrowed(outcomes.rows.where(loaded).select(*delivery, "rule_set"))
-    kept = [F.when(F.col("rule_set") == rule_set.name, is_kept(list(rule_set.rules.values()))) for rule_set in rule_sets]
+    kept = [
+        F.when(F.col("rule_set") == rule_set.name, is_kept(list(rule_set.rules.values()))) for rule_set in rule_sets
+    ]
     remaining = lookup(lines, passing, delivery).where(F.coalesce(*kept, F.lit(True))).select(*lines.columns)
     FeedTargets(child(output_folder(spark, output, "feed-rules"), "targets")).replace(remaining)
 
@@ -112,7 +114,8 @@ def load_by_feed_rules(spark: SparkSession, data_dir: str, output: str | None =
 def rule_set_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule set would have stopped, dropped and written on all past deliveries."""
     rule_sets = read_rule_sets(read_table(spark, data_dir, "check_rules"))
-    judged = judge_by_rule_sets(read_table(spark, data_dir, "contact_rows"), rule_sets or [RuleSet(None)], ["delivery_id"])
+    lines = read_table(spark, data_dir, "contact_rows")
+    judged = judge_by_rule_sets(lines, rule_sets or [RuleSet(None)], ["delivery_id"])
     # Each set gets an entry without a delivery, so that it is reported even if nothing was delivered.
     names = F.lit([rule_set.name for rule_set in rule_sets]).cast("array<string>")
     every_set = spark.range(1, numPartitions=1).select(F.explode(names).alias("rule_set"))

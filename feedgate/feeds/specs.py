@@ -22,7 +22,9 @@ def read_endpoints(specs: DataFrame) -> DataFrame:
     """Each feed's parsed ``document``, with its ``source``, its ``destination`` and the ``target`` among those."""
     documents = specs.select("feed_id", parse_object(F.col("spec")).alias("document"))
     document, destination = F.col("document"), F.col("destination")
-    sides = documents.withColumns({"source": member(document, "$.source"), "destination": member(document, "$.destination")})
+    sides = documents.withColumns(
+        {"source": member(document, "$.source"), "destination": member(document, "$.destination")}
+    )
     return sides.withColumn("target", F.coalesce(member(destination, "$[0]"), destination))
 
 
@@ -35,7 +37,9 @@ def folder_of(endpoint: Column) -> Column:
 
 def read_folders(specs: DataFrame) -> DataFrame:
     """Each feed's ``source`` and ``target`` folder, null where its description names none."""
-    return read_endpoints(specs).select("feed_id", *[folder_of(F.col(side)).alias(side) for side in ("source", "target")])
+    return read_endpoints(specs).select(
+        "feed_id", *[folder_of(F.col(side)).alias(side) for side in ("source", "target")]
+    )
 
 
 def validate_feed_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,8 @@ def validate_feed_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     located = endpoints.withColumns({"from": folder_of(source), "to": folder_of(target)})
 
     def either_side_lacks(path: str, allowed: tuple[str, ...]) -> Column:
-        known = F.lower(string_member(source, path)).isin(*allowed) & F.lower(string_member(target, path)).isin(*allowed)
+        source_value, target_value = (F.lower(string_member(side, path)) for side in (source, target))
+        known = source_value.isin(*allowed) & target_value.isin(*allowed)
         return ~known.eqNullSafe(True)
 
     has_mode = json_type(member(target, "$.mode")) != "null"
@@ -57,7 +62,8 @@ def validate_feed_specs(spark: SparkSession, data_dir: str) -> DataFrame:
         "filetype": either_side_lacks("$.details.filetype", FILE_TYPES),
         "location": F.col("from").isNull() | F.col("to").isNull(),
         "mode": has_mode & ~string_member(target, "$.mode").isin(*MODES).eqNullSafe(True),
-        "overwrites_source": (F.col("from.bucket") == F.col("to.bucket")) & F.col("from.path").startswith(F.col("to.path")),
+        "overwrites_source": (F.col("from.bucket") == F.col("to.bucket"))
+        & F.col("from.path").startswith(F.col("to.path")),
         "extra_destinations": member(F.col("destination"), "$[1]").isNotNull(),
     }
     return located.select("feed_id", first_name_where(problems).alias("problem"))

@@ -11,11 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.text import is_entirely
 
-BYTE_ORDER_MARK = "﻿"
-
-# Possessive quantifiers keep matching linear and off the stack, however long the line is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -23,12 +19,22 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
 
 
+def is_well_formed(line: Column, delimiter: str = ",") -> Column:
+    """Whether ``line`` is a complete record, with fields separated by the character ``delimiter``."""
+    mark = rf"\x{{{ord(delimiter):x}}}"
+    return ~line.contains('"') | is_entirely(line, f"(?:{_field(mark)})(?:{mark}(?:{_field(mark)}))*+")
+
+
 def fields(line: Column) -> Column:
-    """The unquoted, untrimmed fields of a well-formed line; null for any other line."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        is_entirely(line, _LINE), F.transform(raw_fields, _unquoted)
-    )
+    """The unquoted, untrimmed fields of a well-formed line with commas; null for any other line."""
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_field(',')}),"))
+    unquoted = F.transform(raw_fields, _unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed(line), unquoted)
+
+
+def _field(delimiter: str) -> str:
+    """Possessive quantifiers keep matching linear and off the stack, however long the line is."""
+    return f'"[^"]*+(?:""[^"]*+)*+"|[^"{delimiter}]*+'
 
 
 def _unquoted(field: Column) -> Column:

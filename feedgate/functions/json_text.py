@@ -23,7 +23,8 @@ def is_object(text: Column) -> Column:
     """
     marker = F.xxhash64(text).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(marker) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(marker) & opens_object
 
 
 def parse_object(text: Column) -> Column:

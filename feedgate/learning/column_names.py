@@ -40,7 +40,9 @@ def train(contacts: DataFrame) -> DataFrame:
     values = long_form(contacts, {name: F.col(name) for name in CONTACT_FIELDS}).where(F.col("value") != "")
     sightings = values.select("column_name", F.explode(_traits(F.col("value"))).alias("slot"))
     counts = snapshot(
-        sightings.groupBy("slot").agg(*[F.count_if(F.col("column_name") == name).alias(name) for name in CONTACT_FIELDS]),
+        sightings.groupBy("slot").agg(
+            *[F.count_if(F.col("column_name") == name).alias(name) for name in CONTACT_FIELDS]
+        ),
         **{name: F.max(F.when(F.col("slot") == 0, F.col(name))) for name in CONTACT_FIELDS},
     )
     n_values = {name: counts.metrics[name] or 1 for name in CONTACT_FIELDS}

@@ -67,7 +67,9 @@ def _history(lines: DataFrame, deliveries: DataFrame, patterns: tuple[Forbid, ..
     )
     counted = failed.distinct().groupBy("feed_id", "delivery_id", *tests).agg(F.count("*").alias("n"))
     listed = deliveries.select("feed_id", "delivery_id", F.lit(0).alias("n"))
-    overall = {rule.column: F.try_divide(_lines_where(F.col("nulls")[i]), F.sum("n")) for i, rule in enumerate(_NOT_EMPTY)}
+    overall = {
+        rule.column: F.try_divide(_lines_where(F.col("nulls")[i]), F.sum("n")) for i, rule in enumerate(_NOT_EMPTY)
+    }
     return snapshot(counted.unionByName(listed, allowMissingColumns=True), **overall)
 
 
@@ -98,7 +100,9 @@ def _forbid_rules(history: DataFrame, not_empty: DataFrame, patterns: tuple[Forb
 
 def _evidence(history: DataFrame, failing: list[Column], stops: Column) -> DataFrame:
     """Per feed and ``index`` into ``failing``: the lines that fail, and the deliveries for which ``stops`` holds."""
-    deliveries = history.groupBy("feed_id", "delivery_id").agg(F.sum("n").alias("lines"), F.array(*failing).alias("tests"))
+    deliveries = history.groupBy("feed_id", "delivery_id").agg(
+        F.sum("n").alias("lines"), F.array(*failing).alias("tests")
+    )
     per_test = deliveries.select("feed_id", "lines", F.posexplode("tests").alias("index", "failing"))
     return per_test.groupBy("feed_id", "index").agg(
         F.count("*").alias("n_deliveries"),
@@ -132,7 +136,9 @@ def _lines_where(condition: Column) -> Column:
 def _as_struct(rule: Rule) -> Column:
     kind, pattern = ("forbid", rule.pattern) if isinstance(rule, Forbid) else ("not_empty", None)
     return F.struct(
-        F.lit(kind).alias("kind"), F.lit(rule.column).alias("column_name"), F.lit(pattern).cast("string").alias("pattern")
+        F.lit(kind).alias("kind"),
+        F.lit(rule.column).alias("column_name"),
+        F.lit(pattern).cast("string").alias("pattern"),
     )
 
 

@@ -121,7 +121,9 @@ def contact_history(spark: SparkSession, data_dir: str, output: str | None = Non
     by_contact = {"keys": ["contact_id"], "order": ["changed_at"]}
     compared = running(edits, **by_contact, before={"previous": highest(F.struct(changed_at, fields))})
     opening = compared.where(~fields.eqNullSafe(F.col("previous.fields"))).drop("previous")
-    versions = running(opening, **by_contact, before={"earlier": total(F.lit(1))}, after={"valid_to": lowest(changed_at)})
+    versions = running(
+        opening, **by_contact, before={"earlier": total(F.lit(1))}, after={"valid_to": lowest(changed_at)}
+    )
 
     history = versions.select(
         "contact_id",

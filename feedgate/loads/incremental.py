@@ -56,7 +56,8 @@ class IncrementalLoad:
 
         reached = Progress(done.increment + 1, until or latest + timedelta(microseconds=1))
         new_lines = lines.where((received_at < instant(str(reached.until))) & is_clean(STANDARD_RULES)).distinct()
-        increment = FileTarget(filesystem.child(self.folder, "target", f"increment={reached.increment}"), mode="overwrite")
+        increment_folder = filesystem.child(self.folder, "target", f"increment={reached.increment}")
+        increment = FileTarget(increment_folder, mode="overwrite")
         increment.write(with_full_name(new_lines.withColumn("run_no", F.lit(run_no))))
         return reached
 

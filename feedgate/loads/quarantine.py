@@ -28,7 +28,9 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, output: str | None
 
     with AuditTrail(spark, "load_with_quarantine", AuditLog(child(folder, "audit"))) as trail:
         n_rows = lines.count()
-        trail.record("profile", f"Source read: {n_rows} rows, with repeats", num_rows=n_rows, num_cols=len(lines.columns))
+        trail.record(
+            "profile", f"Source read: {n_rows} rows, with repeats", num_rows=n_rows, num_cols=len(lines.columns)
+        )
         n_bad = quarantine.write(bad)
         trail.record("quarantine", f"Quarantine written: {n_bad} lines", num_rows=n_bad)
         n_good = target.write(good)

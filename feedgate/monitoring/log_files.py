@@ -50,7 +50,7 @@ def _continuations(marked: DataFrame) -> DataFrame:
     placed = running(narrow, ["log_id"], ["line_no"], before={"opened_at": highest(F.when(opens, line_no))})
     further = placed.where(~opens & F.col("opened_at").isNotNull())
     text = F.array_join(F.sort_array(F.collect_list(F.struct(line_no, "line")))["line"], "\n")
-    return further.groupBy("log_id", "opened_at").agg(text.alias("continuation")).withColumnRenamed("opened_at", "line_no")
+    return further.groupBy("log_id", F.col("opened_at").alias("line_no")).agg(text.alias("continuation"))
 
 
 def parse_audit_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

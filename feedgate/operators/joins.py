@@ -15,7 +15,11 @@ _MAX_HOT_KEYS = 1000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame | Snapshot,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 

@@ -70,7 +70,9 @@ def _cut_plans(probing: bool) -> Column:
         ]
         for pieces in range(_MOST_PIECES + 1)
     ]
-    return F.from_json(F.lit(json.dumps(plans)), "array<array<struct<first: int, second: int, growth: int, shift: int>>>")
+    return F.from_json(
+        F.lit(json.dumps(plans)), "array<array<struct<first: int, second: int, growth: int, shift: int>>>"
+    )
 
 
 def _keys(texts: DataFrame, plans: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The audit log: one record per stage of a load, appended as CSV to a folder apart from the target."""
+"""The audit log: one record per stage of a load, stored as CSV in a folder apart from the target."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.times import INDIA, local_time
 from feedgate.sources.files import FileTarget
+from feedgate.sources.filesystem import child
 
 INFO, ERROR = "INFO", "ERROR"
 
@@ -33,31 +34,35 @@ _RECORD = pa.schema(
 )
 AUDIT_SCHEMA = (
     "run_id string, job string, seq int, logged_at timestamp_ntz, local_time string, log_level string, "
-    "stage string, scope string, num_rows bigint, num_cols int, failed_column string, log_message string"
+    "stage string, scope string, num_rows bigint, num_cols int, failed_column string, log_message string, "
+    "day date, run string"
 )
 _STORED_COLUMNS = [*_RECORD.names[:4], "local_time", *_RECORD.names[4:]]
 
 
 @dataclass(frozen=True)
 class AuditLog:
-    """Where audit records go. ``logged_at`` is UTC; ``local_time`` is the same second in ``zone``."""
+    """Where audit records go. ``logged_at`` is UTC; ``local_time`` is the same second in ``zone``.
+
+    Each run writes a folder of its own below that of its UTC day. Jobs that append to one folder share
+    Spark's temporary files, and the first to finish would delete those of the others.
+    """
 
     uri: str
     zone: str = INDIA
     access: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    @property
-    def files(self) -> FileTarget:
-        return FileTarget(self.uri, "csv", mode="append", header=True, access=self.access)
-
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records of all runs so far."""
-        return self.files.read(spark, AUDIT_SCHEMA)
+        """The records of all runs so far. A filter on ``day`` skips the folders of other days."""
+        return self._files().read(spark, AUDIT_SCHEMA).drop("run")
 
-    def append(self, records: DataFrame) -> None:
+    def add_run(self, run_id: str, records: DataFrame) -> None:
         logged_at = F.col("logged_at").cast("timestamp_ntz")
         stamped = records.withColumns({"logged_at": logged_at, "local_time": local_time(logged_at, self.zone)})
-        self.files.write(stamped.select(*_STORED_COLUMNS))
+        self._files(f"day={datetime.now(UTC).date()}", f"run={run_id}").write(stamped.select(*_STORED_COLUMNS))
+
+    def _files(self, *folders: str) -> FileTarget:
+        return FileTarget(child(self.uri, *folders), "csv", header=True, access=self.access)
 
 
 class AuditTrail:
@@ -113,4 +118,4 @@ class AuditTrail:
         records = self._spark.createDataFrame(pa.Table.from_pylist(self._records, _RECORD)).coalesce(1)
         for details in self._details:
             records = records.unionByName(details, allowMissingColumns=True)
-        self._log.append(records)
+        self._log.add_run(self.run_id, records)

@@ -44,7 +44,8 @@ from feedgate.sources.files import FileSource, FileTarget, is_missing, s3_access
 
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 _SECTIONS = {"name", "pipeline_name", "source", "destination", "rules", "transforms", "audit", "judge_by", "order_by"}
-_SOURCE_SETTINGS = ("options", "schema", "header", "delimiter", "multiline", "infer_types", "keep_empty_text")
+_CSV_SETTINGS = ("header", "delimiter", "multiline", "infer_types", "keep_empty_text", "split_above")
+_SOURCE_SETTINGS = ("options", "schema", *_CSV_SETTINGS)
 _TARGET_SETTINGS = ("options", "header", "delimiter", "compression", "partition_by")
 
 

@@ -26,7 +26,9 @@ def reconcile_declared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("delivery_id")
         .agg(F.count_distinct("line_no").alias("lines"), F.count("*").alias("rows"))
     )
-    listed = read_table(spark, data_dir, "deliveries").select("delivery_id", "declared_rows", F.lit(True).alias("listed"))
+    listed = read_table(spark, data_dir, "deliveries").select(
+        "delivery_id", "declared_rows", F.lit(True).alias("listed")
+    )
     n_lines = F.zeroifnull("lines")
     difference = n_lines - F.col("declared_rows")
     status = (
@@ -53,7 +55,8 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rises by more than a quarter.
     """
     lines = read_table(spark, data_dir, "contact_rows").select(*LINE_KEY, (~is_kept(STANDARD_RULES)).alias("unnamed"))
-    sizes = lines.distinct().groupBy("delivery_id").agg(F.count("*").alias("lines"), F.count_if("unnamed").alias("unnamed"))
+    by_delivery = lines.distinct().groupBy("delivery_id")
+    sizes = by_delivery.agg(F.count("*").alias("lines"), F.count_if("unnamed").alias("unnamed"))
     deliveries = read_table(spark, data_dir, "deliveries").select("feed_id", *DELIVERY_ORDER)
     measured = deliveries.join(sizes, "delivery_id", "left").fillna(0, ["lines", "unnamed"])
     previous = highest(F.struct(*DELIVERY_ORDER, "lines", "unnamed"))

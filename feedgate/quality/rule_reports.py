@@ -18,7 +18,8 @@ def rows_matching_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row that matches a forbidden pattern, once per rule, so its sender can repair it."""
     lines = read_table(spark, data_dir, "contact_rows").where(has_forbidden(PATTERN_RULES))
     matches = [
-        F.when(rule.fails(), F.struct(*_rule_columns(rule), F.col(rule.column).alias("value"))) for rule in PATTERN_RULES
+        F.when(rule.fails(), F.struct(*_rule_columns(rule), F.col(rule.column).alias("value")))
+        for rule in PATTERN_RULES
     ]
     return lines.select(*LINE_KEY, "feed_id", F.inline(F.array_compact(F.array(*matches))))
 
@@ -95,7 +96,11 @@ def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = (
         lines.distinct()
         .groupBy("feed_id", "day", "delivery_id")
-        .agg(F.count("*").alias("lines"), F.count_if("dropped").alias("dropped"), F.count_if("violating").alias("violating"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if("dropped").alias("dropped"),
+            F.count_if("violating").alias("violating"),
+        )
     )
     scores = deliveries.rollup("feed_id", "day").agg(
         F.grouping_id().alias("rolled_up"),

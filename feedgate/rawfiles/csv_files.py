@@ -35,7 +35,9 @@ def read_lines(lines: DataFrame, headers: Snapshot, *kept: Column) -> DataFrame:
 
     Sound header lines are left out. ``kept`` are further columns to compute from each header.
     """
-    brief = headers.rows.select("file_id", "header_line_no", "header", F.array_size("header_fields").alias("width"), *kept)
+    brief = headers.rows.select(
+        "file_id", "header_line_no", "header", F.array_size("header_fields").alias("width"), *kept
+    )
     joined = lookup(lines, headers.narrowed(brief), ["file_id"], sizes=headers.rows)
     body = joined.where(F.col("width").isNull() | (F.col("line_no") != F.col("header_line_no")))
     # A generator keeps Spark from copying the parse into every filter and column that uses its result.
@@ -90,12 +92,16 @@ def load_raw_csv_files(spark: SparkSession, data_dir: str, output: str | None =
     lines = read_table(spark, data_dir, "csv_lines")
     names = F.col("names")
     headers = read_headers(lines).withColumn("names", _lower_case_names())
-    named_once = F.forall(F.lit(list(CHECKED_FIELDS)), lambda name: F.size(names) - F.size(F.array_remove(names, name)) == 1)
+    named_once = F.forall(
+        F.lit(list(CHECKED_FIELDS)), lambda name: F.size(names) - F.size(F.array_remove(names, name)) == 1
+    )
     usable = snapshot(headers.where(names.isNotNull() & named_once))
 
     positions = [F.array_position(names, name).cast("int").alias(f"{name}_at") for name in CHECKED_FIELDS]
     records = read_lines(lines, usable, *positions).where(F.col("reason").isNull())
-    values = [F.nullif(F.try_element_at("fields", F.col(f"{name}_at")), F.lit("")).alias(name) for name in CHECKED_FIELDS]
+    values = [
+        F.nullif(F.try_element_at("fields", F.col(f"{name}_at")), F.lit("")).alias(name) for name in CHECKED_FIELDS
+    ]
     contacts = snapshot(records.select("file_id", "line_no", *values)).rows
 
     loaded = with_full_name(passing_rows(contacts, STANDARD_RULES, ["file_id"]))
@@ -122,7 +128,8 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(value.rlike(r"\A0[0-9]")).alias("leading_zero"),
         )
     )
-    described = _by_position(headers.rows, "header_fields", "column_name").join(columns, ["file_id", "position"], "left")
+    named = _by_position(headers.rows, "header_fields", "column_name")
+    described = named.join(columns, ["file_id", "position"], "left")
     inferred_type = F.coalesce("inferred_type", F.lit("string"))
     return described.select(
         "file_id",

@@ -64,7 +64,8 @@ def _without_corrupt_record(schema: StructType) -> StructType:
 def flat_contacts(records: DataFrame) -> DataFrame:
     """Converted contact records with fixed, flat columns, whichever fields the files happened to hold."""
     fields = [
-        _field(records.schema, path, data_type).alias(path.rpartition(".")[2]) for path, data_type in _CONTACT_VIEW.items()
+        _field(records.schema, path, data_type).alias(path.rpartition(".")[2])
+        for path, data_type in _CONTACT_VIEW.items()
     ]
     return records.select(*fields, F.col(CORRUPT_RECORD).alias("corrupt_record"))
 
@@ -101,7 +102,8 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     described = examples.select("structure", field_types(line).alias("fields"))
 
     fields = lookup(structures.drop("line"), described, ["structure"]).select("file_id", "n", F.inline("fields"))
-    census = fields.groupBy("path", "json_type").agg(F.sum("n").alias("n_records"), F.count_distinct("file_id").alias("n_files"))
+    by_field = fields.groupBy("path", "json_type")
+    census = by_field.agg(F.sum("n").alias("n_records"), F.count_distinct("file_id").alias("n_files"))
     # A path has at most one row per JSON type.
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("path"))
     return census.withColumn("clash", n_types > 1)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from feedgate.errors import InvalidLoad
 from feedgate.session import session_settings
 from feedgate.sources import filesystem
+from feedgate.sources.large_csv import MIN_SPLIT_BYTES, is_large_file, read_in_blocks, size_worth_splitting
 
 # Spark ships its Avro format without registering the short name.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -35,12 +36,13 @@ _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_LINE_FEEDS = {"lineSep": "\n"}
 _WRITE_OPTIONS = {
     "csv": {
         "escape": '"',
-        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        **_LINE_FEEDS,
         **_MICROSECONDS,
     },
     "json": {"ignoreNullFields": "false", **_MICROSECONDS},
@@ -91,8 +93,12 @@ class FileSource(_Files):
     """Files to read; ``uri`` may be a file, a folder or a glob.
 
     CSV columns are named by the header and read as text, unless ``schema`` or ``infer_types`` says
-    otherwise. Empty fields are null, unless ``keep_empty_text`` keeps the quoted ones. Set ``multiline``
-    to false if no field holds a line break: Spark can then split one large file over many tasks.
+    otherwise. Empty fields are null, unless ``keep_empty_text`` keeps the quoted ones.
+
+    Where fields may hold line breaks, Spark reads a CSV file in one task. So a file that would hold up the job,
+    or one of more than ``split_above`` bytes, is read in blocks at the cost of one shuffle, unless it needs further
+    ``options`` or inferred types. Set ``multiline`` to false if no field holds a line break: any file then splits
+    for free.
     """
 
     schema: StructType | str | None = None
@@ -101,10 +107,15 @@ class FileSource(_Files):
     multiline: bool = True
     infer_types: bool = False
     keep_empty_text: bool = False
+    split_above: int | None = None
 
     can_change_while_read = False
 
     def read(self, spark: SparkSession) -> DataFrame:
+        rows = self._read_files(spark)
+        return self._with_large_files_split(rows) if self._can_split() else rows
+
+    def _read_files(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(FORMATS[self.format])
         reader = reader.options(**{**self._csv_options(), **self.options, **self.store_settings()})
         if self.schema is not None:
@@ -115,23 +126,33 @@ class FileSource(_Files):
         with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
             return reader.load(self.uri)
 
+    def _can_split(self) -> bool:
+        is_plain = dict(self.options) in ({}, _LINE_FEEDS) and len(self.delimiter) == 1 and not self.infer_types
+        return self.format == "csv" and self.multiline and is_plain
+
+    def _with_large_files_split(self, rows: DataFrame) -> DataFrame:
+        reader = rows.sparkSession.read.options(**_LINE_FEEDS, **self.store_settings())
+        text = reader.text(self.uri)
+        is_large = is_large_file(MIN_SPLIT_BYTES if self.split_above is None else self.split_above)
+        # Columns that come from folder names are not in the lines.
+        if text.columns != ["value"] or text.where(is_large).isEmpty():
+            return rows
+        if self.split_above is None:
+            is_large = is_large_file(size_worth_splitting(reader.load(self.uri, format="binaryFile")))
+        large = read_in_blocks(text.where(is_large), rows.schema, self._field_options(), self.header)
+        return rows if large is None else rows.where(~is_large).union(large)
+
     def _csv_options(self) -> dict[str, object]:
         if self.format != "csv":
             return {}
-        options = {
-            "header": self.header,
-            "sep": self.delimiter,
-            "multiLine": self.multiline,
-            "inferSchema": self.infer_types,
-            "escape": '"',
-            # Left unset, this is the NUL character, which would then vanish next to a quote.
-            "charToEscapeQuoteEscaping": '"',
-            "enforceSchema": False,
-        }
-        if self.keep_empty_text:
-            # With a null token that no file holds, only unquoted empty fields stay null.
-            options["nullValue"] = uuid.uuid4().hex
-        return options
+        layout = {"header": self.header, "multiLine": self.multiline, "inferSchema": self.infer_types}
+        return {**layout, "enforceSchema": False, **self._field_options()}
+
+    def _field_options(self) -> dict[str, str]:
+        # Left unset, the escape for escapes is the NUL character, which would then vanish next to a quote.
+        options = {"sep": self.delimiter, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+        # With a null token that no file holds, only unquoted empty fields stay null.
+        return {**options, "nullValue": uuid.uuid4().hex} if self.keep_empty_text else options
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -168,11 +189,10 @@ class FileTarget(_Files):
 
     def as_source(self, schema: StructType | str | None = None, **settings) -> FileSource:
         """The written files as a source. Headerless CSV needs ``schema`` to name its columns."""
-        own_line_ends = {"lineSep": "\n"} if self.format == "csv" else {}
         return FileSource(
             self.uri,
             self.format,
-            options=own_line_ends,
+            options=_LINE_FEEDS if self.format == "csv" else {},
             access=self.access,
             schema=schema,
             header=self.header,

@@ -1,0 +1,112 @@
+"""Read CSV files that are too large for one task.
+
+A quoted field may hold line breaks, so Spark reads each such file from start to end in a single task. But a
+line starts inside a field exactly if an odd number of quotes precede it. So a large file can be read as
+plain lines, block by block, and a running count of quotes tells which lines belong together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedgate.functions.csv_text import is_well_formed
+from feedgate.session import shuffle_width
+from feedgate.sources.scratch import snapshot
+
+# Files with these endings can only be decompressed from their start.
+_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
+# One task gets through a file of this size in about a minute.
+MIN_SPLIT_BYTES = 2**30
+# A load that reads in blocks does up to this many times the work of one that reads files whole.
+_COST_OF_BLOCKS = 3
+
+
+def size_worth_splitting(files: DataFrame) -> int:
+    """The ``length`` above which one of ``files`` would keep its task running long after all others.
+
+    Many files of similar size already keep every core busy, and none of them is above it.
+    """
+    n_bytes = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
+    return max(MIN_SPLIT_BYTES, _COST_OF_BLOCKS * n_bytes // shuffle_width(files.sparkSession))
+
+
+def is_large_file(n_bytes: int) -> Column:
+    """A filter for the files that can be split and hold more than ``n_bytes``. Spark opens no others."""
+    return (F.col("_metadata.file_size") > n_bytes) & ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+
+
+def read_in_blocks(text: DataFrame, schema: StructType, options: Mapping[str, str], header: bool) -> DataFrame | None:
+    """The records of the files that ``text`` reads line by line, parsed with the CSV ``options``.
+
+    The count of quotes proves nothing in a file with a stray quote, so the result is None unless every line
+    is well formed and every header names the columns of ``schema``. It is also None if there are no lines.
+    """
+    lines = _placed_lines(text)
+    line, delimiter = F.col("line"), options["sep"]
+    is_header = F.col("is_first") & F.lit(header)
+    names = F.lower(F.replace(_without_carriage_return(line), F.lit('"')))
+    is_sound = F.when(is_header, names == delimiter.join(schema.names).lower()).otherwise(
+        is_well_formed(_closed(line), delimiter)
+    )
+    stored = snapshot(lines.withColumn("is_sound", is_sound), unsound=F.count_if(~F.col("is_sound")))
+    if stored.metrics["unsound"] or not stored.n_rows:
+        return None
+
+    record = F.col("record")
+    records = _records(stored.rows.where(~is_header))
+    # As in Spark's own reader, a file whose lines end in CR LF also has the breaks in its fields read as LF.
+    unified = F.replace(_without_carriage_return(record), F.lit("\r\n"), F.lit("\n"))
+    complete = records.select(F.when(record.endswith("\r"), unified).otherwise(record).alias("record"))
+    return complete.where(record != "").select(F.inline(F.array(F.from_csv(record, schema.toDDL(), options))))
+
+
+def _placed_lines(text: DataFrame) -> DataFrame:
+    """Each line with its ``switches``, 1 if it opens or closes a many-line record, and their number ``before`` it."""
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = text.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        line.alias("line"),
+        (n_quotes % 2).alias("switches"),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = lines.groupBy("file", "block").agg(F.sum("switches").alias("switches"))
+    starts = blocks.select("file", "block", _switches_before(in_file).alias("before"))
+    # A block has a bounded size, so this join has no hot key, and the window shares its shuffle.
+    return lines.join(starts, ["file", "block"]).withColumns(
+        {
+            "before": F.col("before") + _switches_before(in_block),
+            "is_first": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+        }
+    )
+
+
+def _switches_before(window) -> Column:
+    return F.sum("switches").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("switches")
+
+
+def _closed(line: Column) -> Column:
+    """A line as a record of its own: with the quotes that it lacks because it starts or ends inside a field."""
+    starts_inside, ends_inside = F.col("before") % 2, (F.col("before") + F.col("switches")) % 2
+    opening, closing = (F.when(inside == 1, '"').otherwise("") for inside in (starts_inside, ends_inside))
+    return F.concat(opening, _without_carriage_return(line), closing)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Only the lines of many-line records are grouped; the n-th of them lies between switches 2n and 2n + 1."""
+    is_whole = (F.col("before") % 2 == 0) & (F.col("switches") == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
+    by_record = lines.where(~is_whole).groupBy("file", F.shiftright("before", 1))
+    joined = by_record.agg(F.array_join(in_order, "\n").alias("line"))
+    return lines.where(is_whole).select("line").union(joined.select("line")).toDF("record")
+
+
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

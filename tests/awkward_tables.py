@@ -19,12 +19,20 @@ BIG = 2**40
 TEXTS = [None, "", " ", " pad ", "NULL", "x,y", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", "\t", "＠", "𝒜é"]
 FORBIDDEN = ["ops@firm", "line\n@", "Zone #9", "Elm & Oak"]
 NAMES = ["Ann", "ann", "Anna", "Nan", "Añn", "Añn", "Hannah", "𝒜nn", "", " ", None]
-AMOUNTS = ["1", " -2.005 ", "+3.994", "9999999999.994", "9999999999.995", "0" * 45 + "7", "1e3", "$5", "5.", ".5", "1\n", "١"]
-DATES = ["2021-11-08", " 2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2021-1-8", "2021-11-08\n"]
+AMOUNTS = [
+    "1", " -2.005 ", "+3.994", "9999999999.994", "9999999999.995", "0" * 45 + "7", "1e3", "$5", "5.", ".5", "1\n", "١"
+]
+DATES = [
+    "2021-11-08", " 2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2021-1-8", "2021-11-08\n"
+]
 FLAGS = ["t", "YES", " No ", "0", "1", "maybe", "true\t"]
 # The second is missing from the clocks of New York, and the third appears on them twice.
-EDIT_TIMES = [None, datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30), datetime(1970, 1, 1), datetime(2099, 12, 31)]
-DAYS = [datetime(2024, 2, 10), datetime(2024, 2, 24), datetime(2024, 2, 26), datetime(2024, 3, 4), datetime(2024, 3, 10, 2)]
+EDIT_TIMES = [
+    None, datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30), datetime(1970, 1, 1), datetime(2099, 12, 31)
+]
+DAYS = [
+    datetime(2024, 2, 10), datetime(2024, 2, 24), datetime(2024, 2, 26), datetime(2024, 3, 4), datetime(2024, 3, 10, 2)
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
@@ -71,7 +79,8 @@ def _contacts(random: Random, violating: bool) -> list[dict]:
         link = number if number < 60 else random.randrange(100, 700)
         email = random.choice([f"p{link // 2}@x.example", f" P{link // 2}@X.example "])
         fields["email"] = email if number < 60 else random.choice([email, None, "n/a", "nobody@x.example"])
-        fields["phone"] = f"({(link + 1) // 2:03d}) 555-0100" if number < 60 else random.choice([f"{link:010d}", "12", None])
+        chained_phone = f"({(link + 1) // 2:03d}) 555-0100"
+        fields["phone"] = chained_phone if number < 60 else random.choice([f"{link:010d}", "12", None])
         contacts.append(fields)
     random.shuffle(contacts)
     return [{"contact_id": BIG + 2 * number, **fields} for number, fields in enumerate(contacts)]
@@ -100,7 +109,9 @@ def _contact_rows(random: Random) -> list[dict]:
         resent = [row for row in rows if row["delivery_id"] == BIG + delivery]
         rows += [{**row, "delivery_id": BIG + copy, "line_no": 500 - row["line_no"]} for row in resent]
     rows += [{**rows[0], "delivery_id": BIG + 110, "line_no": line_no} for line_no in (2, 3)]
-    rows += [{**rows[0], "delivery_id": BIG + 111 + n, "city": city, "state": state} for n, (city, state) in _MOVED_TEXT]
+    rows += [
+        {**rows[0], "delivery_id": BIG + 111 + n, "city": city, "state": state} for n, (city, state) in _MOVED_TEXT
+    ]
     rows += random.choices(rows, k=40) + [rows[20]] * 100
     random.shuffle(rows)
     return rows
@@ -251,7 +262,11 @@ _LOG_LINES = [
 
 def _numbered(key: str, files: list[list[str]]) -> list[dict]:
     """Line numbers start above 1 and have gaps, and the rows are not in line order."""
-    rows = [{key: BIG + n, "line_no": 3 + 2 * at, "line": text} for n, lines in enumerate(files) for at, text in enumerate(lines)]
+    rows = [
+        {key: BIG + n, "line_no": 3 + 2 * at, "line": text}
+        for n, lines in enumerate(files)
+        for at, text in enumerate(lines)
+    ]
     return rows[::-1]
 
 
@@ -300,7 +315,9 @@ def _company_records(random: Random) -> list[dict]:
             "rating": random.choice([None, 0.1 + 0.2, 1e-7, 1e21, 5.0]),
             "active": random.choice([None, True, False]),
             "founded": random.choice([None, date(1900, 1, 1), date(1969, 12, 31), date(987, 6, 5)]),
-            "updated_at": random.choice([*EDIT_TIMES, datetime(2024, 2, 19, 15, 51, 8, 550000), datetime(1969, 1, 1, 0, 0, 0, 1)]),
+            "updated_at": random.choice(
+                [*EDIT_TIMES, datetime(2024, 2, 19, 15, 51, 8, 550000), datetime(1969, 1, 1, 0, 0, 0, 1)]
+            ),
             "tags": several(lambda: random.choice(TEXTS[:4])),
             "office": struct("address", "city", "zip"),
             "people": several(lambda: struct("first_name", "last_name")),

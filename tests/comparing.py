@@ -33,7 +33,9 @@ def difference_from_sql(result: DataFrame, sql: str, data_dir: str | Path) -> st
         # Sums of doubles depend on their order in the last digits.
         values = ", ".join(f'round("{name}", 7)' if kind == "DOUBLE" else f'"{name}"' for name, kind in expected)
         missing, extra = (
-            connection.sql(f"SELECT {values} FROM {left} EXCEPT ALL SELECT {values} FROM {right} ORDER BY ALL").fetchall()
+            connection.sql(
+                f"SELECT {values} FROM {left} EXCEPT ALL SELECT {values} FROM {right} ORDER BY ALL"
+            ).fetchall()
             for left, right in (("expected", "actual"), ("actual", "expected"))
         )
     if missing or extra:

@@ -19,7 +19,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.log.level": "OFF",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    return get_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    return get_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

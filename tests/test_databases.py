@@ -19,7 +19,9 @@ NAMED = "SELECT *, first_name || last_name AS FULLNAME FROM contacts WHERE FULLN
 def new_database(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # The logins are made up for the test.
-    return lambda user: Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", user, f"made-up-{user}", connections=3)
+    return lambda user: Database(
+        f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", user, f"made-up-{user}", connections=3
+    )
 
 
 def test_a_table_is_replaced_exactly_and_kept_after_a_stop(spark, awkward_dir, new_database, tmp_path):
@@ -35,7 +37,7 @@ def test_a_table_is_replaced_exactly_and_kept_after_a_stop(spark, awkward_dir, n
     with pytest.raises(LoadStopped):
         run_load(spark, load)
     assert difference_from_sql(load.target.read(spark), NAMED, awkward_dir) is None
-    log = " ".join(file.read_text() for file in (tmp_path / "audit").glob("*.csv"))
+    log = " ".join(file.read_text() for file in (tmp_path / "audit").rglob("*.csv"))
     assert "Run failed" in log and "made-up" not in log and "jdbc:" not in log
 
 

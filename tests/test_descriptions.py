@@ -35,7 +35,10 @@ def with_details(endpoint: dict, **details) -> dict:
 
 
 def test_a_description_becomes_a_load():
-    rules = [{"kind": "not_empty", "column": "a", "policy": "stop", "cap": 5}, {"kind": "forbid", "column": "b", "pattern": "${x}"}]
+    rules = [
+        {"kind": "not_empty", "column": "a", "policy": "stop", "cap": 5},
+        {"kind": "forbid", "column": "b", "pattern": "${x}"},
+    ]
     transforms = [{"kind": "cast", "columns": ["a"]}, {"kind": "concat", "name": "c", "columns": ["a", "b"]}]
     load = parse_description(described(rules=rules, transforms=transforms))
     assert (load.source.uri, load.source.format) == ("s3a://in.example/a/*.csv", "csv")
@@ -52,7 +55,9 @@ def test_each_side_gets_its_own_secrets_from_variables_or_the_environment(monkey
     # All the keys and logins here are made up.
     monkeypatch.setenv("SOURCE_SECRET", "made-up-1")
     source = with_details(SOURCE, access_key="made-up-key", secret_key="${SOURCE_SECRET}")
-    database = {"url": "jdbc:postgresql://db.example/crm", "table": "valid", "user": "loader", "password": "${PASSWORD}"}
+    database = {
+        "url": "jdbc:postgresql://db.example/crm", "table": "valid", "user": "loader", "password": "${PASSWORD}"
+    }
     destination = {"connector": "jdbc", "mode": "overwrite", "details": database}
     load = parse_description(described(source=source, destination=destination), {"PASSWORD": "made-up-2"})
     assert load.source.access == {"fs.s3a.access.key": "made-up-key", "fs.s3a.secret.key": "made-up-1"}

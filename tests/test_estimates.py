@@ -97,7 +97,9 @@ def test_a_review_sample_is_fair_and_ignores_row_order_and_copies(spark, tmp_pat
     assert rows_of(review_sample(spark, write_tables(tmp_path / "b", contact_rows=reordered))) == drawn
 
     assert drawn[0] == (0, "address_at", 1, 1, 500, 3)
-    assert [row[:5] for row in drawn[1:]] == [(feed, "last_name_null", n, 10, feed) for feed in range(300) for n in range(1, 6)]
+    assert [row[:5] for row in drawn[1:]] == [
+        (feed, "last_name_null", n, 10, feed) for feed in range(300) for n in range(1, 6)
+    ]
     assert len({row[4:] for row in drawn}) == len(drawn)
     assert all(110 < count < 190 for count in Counter(row[5] for row in drawn[1:]).values())
 

@@ -94,7 +94,9 @@ def convert_json(spark, tmp_path, *lines: str):
 
 def test_json_keeps_nesting_and_every_key_and_sets_other_lines_aside(spark, tmp_path):
     # Made-up records, most of them broken on purpose.
-    broken = ['{"ref": "cut', '{"ref": "a"} x', '[{"ref": "b"}, {"ref": "c"}]', '{"score": NaN}', '{"ref": "d",}', "null"]
+    broken = [
+        '{"ref": "cut', '{"ref": "a"} x', '[{"ref": "b"}, {"ref": "c"}]', '{"score": NaN}', '{"ref": "d",}', "null"
+    ]
     sound = ['{"location": {"zip": 832}, "score": 1}', '{"location": {"zip": "007"}, "score": 0.5, "rare": {"a": [1]}}']
     records = convert_json(spark, tmp_path, *sound, "", " \t", "{}", *broken)
     assert rows_of(records.where("rare IS NOT NULL"), "rare.a") == [([1],)]

@@ -71,7 +71,9 @@ def test_running_aggregates_equal_a_loop(either_spark):
     for _, group in groupby(sorted(rows, key=lambda row: (row[0], row[1] or 0, row[2])), key=lambda row: row[0]):
         members = list(group)
         for place, row in enumerate(members):
-            earlier, later = ([v for *_, v in part if v is not None] for part in (members[:place], members[place + 1 :]))
+            earlier, later = (
+                [v for *_, v in part if v is not None] for part in (members[:place], members[place + 1 :])
+            )
             expected.append((row[2], sum(earlier), max(earlier, default=None), min(later, default=None)))
     assert rows_of(result, "id", "sum", "max", "min") == sorted(expected)
 
@@ -90,7 +92,9 @@ def test_first_rows_counts_copies_once(spark):
 
 
 def test_newest_takes_a_whole_row_and_ranks_null_lowest(spark):
-    rows = spark.sql("VALUES (1, NULL, 9, 'a'), (1, 1, 1, 'b'), (1, 1, 2, NULL), (2, NULL, 1, 'c') AS t (key, at, n, text)")
+    rows = spark.sql(
+        "VALUES (1, NULL, 9, 'a'), (1, 1, 1, 'b'), (1, 1, 2, NULL), (2, NULL, 1, 'c') AS t (key, at, n, text)"
+    )
     assert rows_of(newest(rows, ["key"], ["at", "n"])) == [(1, 1, 2, None), (2, None, 1, "c")]
 
 

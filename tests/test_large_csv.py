@@ -1,0 +1,103 @@
+"""A CSV file that is read in blocks gives the same rows as Spark's own reader gives in one task."""
+
+from __future__ import annotations
+
+import csv
+import gzip
+import io
+from dataclasses import replace
+from random import Random
+
+import pytest
+from py4j.protocol import Py4JJavaError
+
+from feedgate import FileSource
+from feedgate.session import session_settings
+from feedgate.sources import files, large_csv
+from feedgate.sources.large_csv import MIN_SPLIT_BYTES, size_worth_splitting
+from tests.tables import rows_of
+
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+NAMES = ["id", "first name", "a.b"]
+
+
+def troublesome_csv(seed: int, n_rows: int, delimiter: str = ",", line_end: str = "\n") -> str:
+    """Made-up records full of quotes and line breaks. One field spans many blocks, and one looks like the header."""
+    random = Random(seed)
+    pieces = ["a", "é", " ", delimiter, '"', '""', "\\", "\n", "\n\n", "\r\n", "#"]
+    rows = [[n, *["".join(random.choices(pieces, k=random.randrange(5))) for _ in "ab"]] for n in range(n_rows)]
+    rows += [[-1, "x,y\n" * 900, ""], NAMES, [], [-2], [-3, "a", "b", "extra"]]
+    random.shuffle(rows)
+    text = io.StringIO()
+    csv.writer(text, delimiter=delimiter, lineterminator=line_end).writerows([NAMES, *rows])
+    return text.getvalue()
+
+
+def is_read_in_blocks(rows) -> bool:
+    return "from_csv" in rows._jdf.queryExecution().toString()
+
+
+def read_both_ways(spark, source: FileSource) -> tuple[list, list, bool]:
+    """The rows as read in blocks, the rows as read whole, and whether blocks were really used."""
+    with session_settings(spark, SMALL_BLOCKS):
+        split = replace(source, split_above=1000).read(spark)
+        return rows_of(split), rows_of(source.read(spark)), is_read_in_blocks(split)
+
+
+@pytest.mark.parametrize(
+    ("delimiter", "line_end", "settings"),
+    [(",", "\n", {}), ("|", "\r\n", {}), ("\t", "\n", {"header": False, "keep_empty_text": True})],
+)
+def test_large_and_small_files_are_read_like_any_others(either_spark, tmp_path, delimiter, line_end, settings):
+    (tmp_path / "a.csv").write_bytes(troublesome_csv(1, 300, delimiter, line_end).encode())
+    (tmp_path / "b.csv").write_bytes(troublesome_csv(2, 100, delimiter, line_end).encode("utf-8-sig"))
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(troublesome_csv(3, 400, delimiter, line_end).encode()))
+    (tmp_path / "d.csv").write_text(f"{delimiter.join(NAMES)}\n7{delimiter}small{delimiter}\n")
+    source = FileSource(str(tmp_path), "csv", delimiter=delimiter, **settings)
+    split, whole, used_blocks = read_both_ways(either_spark, source)
+    assert used_blocks and len(whole) > 800
+    assert split == whole
+
+
+def test_a_declared_schema_applies_to_large_files_too(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ID,at\n" + '1,2024-03-10\nnone,"2024-03-11"\n' * 100)
+    split, whole, used_blocks = read_both_ways(spark, FileSource(str(tmp_path), "csv", schema="id int, at date"))
+    assert used_blocks and split == whole
+
+
+def test_a_file_with_a_stray_quote_is_read_whole(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,item\n" + '1,5" disk\n2,"two\nlines"\n' * 100)
+    split, whole, used_blocks = read_both_ways(spark, FileSource(str(tmp_path), "csv"))
+    assert not used_blocks and split == whole and len(whole) == 200
+
+
+def test_a_large_file_with_another_header_is_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("last_name,first_name\n" + "Nash,Bo\n" * 200)
+    source = FileSource(str(tmp_path), "csv", schema="first_name string, last_name string", split_above=1000)
+    with pytest.raises(Py4JJavaError, match="header"):
+        source.read(spark).collect()
+
+
+@pytest.mark.parametrize(("n_rows_by_file", "is_split"), [([300] * 6, False), ([3000, 300], True)])
+def test_by_default_only_an_outsized_file_is_split(spark, tmp_path, monkeypatch, n_rows_by_file, is_split):
+    for module in (files, large_csv):
+        monkeypatch.setattr(module, "MIN_SPLIT_BYTES", 1000)
+    monkeypatch.setattr(large_csv, "shuffle_width", lambda spark: 8)
+    for seed, n_rows in enumerate(n_rows_by_file):
+        (tmp_path / f"{seed}.csv").write_bytes(troublesome_csv(seed, n_rows).encode())
+    source = FileSource(str(tmp_path), "csv")
+    rows = source.read(spark)
+    assert is_read_in_blocks(rows) == is_split
+    assert rows_of(rows) == rows_of(replace(source, split_above=2**40).read(spark))
+
+
+@pytest.mark.parametrize(
+    ("gigabytes", "n_split"),
+    [([2] * 3000, 0), ([3000] + [2] * 3000, 1), ([2], 1), ([1], 0), ([], 0)],
+    ids=["many_alike", "one_holds_a_third", "one_large", "one_small", "none"],
+)
+def test_only_a_file_that_would_hold_up_the_job_is_worth_splitting(spark, gigabytes, n_split):
+    lengths = [n * MIN_SPLIT_BYTES for n in gigabytes]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        limit = size_worth_splitting(spark.createDataFrame([(length,) for length in lengths], "length bigint"))
+    assert sum(length > limit for length in lengths) == n_split

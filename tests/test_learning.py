@@ -29,21 +29,29 @@ def test_duplicate_pairs_are_found_without_their_labels_or_their_order(spark, sa
     pairs = stored(sample_dir, "pair_reviews")
     unseen = [pair for pair in pairs if pair["fold"] == "test"]
     hidden = [{**pair, "same_person": None} for pair in unseen]
-    swapped = [{**pair, "pair_id": -pair["pair_id"], "left_id": pair["right_id"], "right_id": pair["left_id"]} for pair in hidden]
+    swapped = [
+        {**pair, "pair_id": -pair["pair_id"], "left_id": pair["right_id"], "right_id": pair["left_id"]}
+        for pair in hidden
+    ]
     given = [pair for pair in pairs if pair["fold"] == "train"] + hidden + swapped
     tables = write_tables(tmp_path, contacts=stored(sample_dir, "contacts"), pair_reviews=given)
     scored = {row.pair_id: row for row in learn_duplicate_pairs(spark, tables).collect()}
 
     assert len(scored) == 2 * len(unseen)
     assert all(scored[pair["pair_id"]].score == scored[-pair["pair_id"]].score for pair in unseen)
-    answers = [(scored[pair["pair_id"]].predicted, pair["same_person"]) for pair in unseen if pair["same_person"] is not None]
+    answers = [
+        (scored[pair["pair_id"]].predicted, pair["same_person"]) for pair in unseen if pair["same_person"] is not None
+    ]
     hits = answers.count((True, True))
     assert 2 * hits / (2 * hits + answers.count((True, False)) + answers.count((False, True))) >= 0.9
 
 
 @pytest.mark.parametrize("labels", [[], [True], [False, None]])
 def test_pairs_are_scored_even_with_nothing_to_learn_from(spark, tmp_path, labels):
-    pairs = [{"pair_id": n, "left_id": 1, "right_id": 2, "fold": "train", "same_person": label} for n, label in enumerate(labels)]
+    pairs = [
+        {"pair_id": n, "left_id": 1, "right_id": 2, "fold": "train", "same_person": label}
+        for n, label in enumerate(labels)
+    ]
     tables = write_tables(tmp_path, pair_reviews=[*pairs, {"pair_id": 9, "left_id": 1, "right_id": 1, "fold": "test"}])
     ((pair_id, score, predicted),) = rows_of(learn_duplicate_pairs(spark, tables))
     assert pair_id == 9 and 0 <= score <= 1 and predicted == (score >= 0.5)
@@ -70,7 +78,8 @@ def test_run_durations_beat_the_median(spark, sample_dir):
     usual = median(seconds for (seconds,) in rows_of(past.dropna(subset="rows_read"), "seconds"))
     runs = rows_of(learn_run_duration(spark, sample_dir), "seconds", "predicted_seconds")
     assert len(runs) > 100
-    assert mean(abs(seconds - predicted) for seconds, predicted in runs) < 0.3 * mean(abs(seconds - usual) for seconds, _ in runs)
+    error_of_usual = mean(abs(seconds - usual) for seconds, _ in runs)
+    assert mean(abs(seconds - predicted) for seconds, predicted in runs) < 0.3 * error_of_usual
 
 
 def test_a_slow_feed_is_learned_and_a_hung_run_is_not(spark, tmp_path):
@@ -80,14 +89,18 @@ def test_a_slow_feed_is_learned_and_a_hung_run_is_not(spark, tmp_path):
     records = []
     for run_id, (feed, start, size) in enumerate(runs):
         seconds = 10**6 if run_id == 50 else (10 + size / 1000) * (2 if feed == 0 else 1)
-        for seq, (message, at) in enumerate([(f"Rows read: {size}", start), ("Run finished", start + timedelta(0, seconds))]):
-            records.append({"feed_id": feed, "run_id": run_id, "seq": seq, "logged_at": at, "log_level": "INFO", "log_message": message})
-    predicted = dict(rows_of(learn_run_duration(spark, write_tables(tmp_path, audit_records=records)), "feed_id", "predicted_seconds"))
+        run = {"feed_id": feed, "run_id": run_id, "log_level": "INFO"}
+        logged = [(f"Rows read: {size}", start), ("Run finished", start + timedelta(0, seconds))]
+        records += [{**run, "seq": seq, "logged_at": at, "log_message": text} for seq, (text, at) in enumerate(logged)]
+    predictions = learn_run_duration(spark, write_tables(tmp_path, audit_records=records))
+    predicted = dict(rows_of(predictions, "feed_id", "predicted_seconds"))
     assert predicted == pytest.approx({0: 120, 1: 60, 99: 60}, rel=0.1)
 
 
 def usual_lines(feed_id: int, n_deliveries: int, n_lines: int, **values) -> list[dict]:
-    usual = {"feed_id": feed_id, "address": "1 Elm St", "city": "Troy", "zip": "01234", "email": "a@x.example", **values}
+    usual = {
+        "feed_id": feed_id, "address": "1 Elm St", "city": "Troy", "zip": "01234", "email": "a@x.example", **values
+    }
     return [line(100 * feed_id + delivery, n, **usual) for delivery in range(n_deliveries) for n in range(n_lines)]
 
 

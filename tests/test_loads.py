@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -126,7 +128,8 @@ def test_any_error_is_logged_whole_but_without_secrets(spark, load):
     broken = replace(load, source=replace(load.source, access={"fs.s3a.secret.key": secret}), transforms=[failing])
     with pytest.raises(RuntimeError):
         run_load(spark, broken)
-    assert rows_of(load.audit.read(spark), "seq", "log_message")[-1][1] == 'Run failed: login "***" refused, twice\n\tat the gate'
+    _, last_message = rows_of(load.audit.read(spark), "seq", "log_message")[-1]
+    assert last_message == 'Run failed: login "***" refused, twice\n\tat the gate'
     assert secret not in repr(broken)
 
 
@@ -189,3 +192,13 @@ def test_loads_that_share_a_log_each_leave_their_own_records(spark, tmp_path):
         ("contacts", 5, "complete", "INFO", None, None, None),
     ]
     assert all(message for (message,) in rows_of(log, "log_message"))
+
+
+def test_loads_that_run_at_once_can_share_a_log(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a\n1\n")
+    source, log = FileSource(str(tmp_path / "in.csv"), "csv"), AuditLog(str(tmp_path / "audit"))
+    loads = [Load(f"feed_{n}", source, FileTarget(str(tmp_path / f"out_{n}")), audit=log) for n in range(8)]
+    with ThreadPoolExecutor(len(loads)) as pool:
+        results = list(pool.map(partial(run_load, spark), loads))
+    finished = log.read(spark).where("stage = 'complete' AND day >= to_date(logged_at)")
+    assert rows_of(finished, "run_id") == sorted((result.run_id,) for result in results)

@@ -99,7 +99,9 @@ def test_filters(contacts):
 def test_concat_has_no_separator_and_is_null_if_any_part_is(contacts):
     named = contacts.transform(Concat("FULLNAME", ["first_name", "last_name"]))
     assert named.columns[-1] == "FULLNAME"
-    assert rows_of(named, "id", "FULLNAME")[:5] == [("1", "AdaStone"), ("2", None), ("3", None), ("4", None), ("5", " Moss")]
+    assert rows_of(named, "id", "FULLNAME")[:5] == [
+        ("1", "AdaStone"), ("2", None), ("3", None), ("4", None), ("5", " Moss")
+    ]
 
 
 def test_cast_keeps_the_column_order_and_turns_misfits_into_null(either_spark):

@@ -39,7 +39,9 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
     table.upsert(spark.range(2).withColumn("value", F.lit("old")))
     with pytest.raises((Py4JJavaError, PySparkException)):
-        table.upsert(spark.range(2).withColumn("value", F.when(F.col("id") == 0, "new").otherwise(F.raise_error("lost"))))
+        table.upsert(
+            spark.range(2).withColumn("value", F.when(F.col("id") == 0, "new").otherwise(F.raise_error("lost")))
+        )
     assert rows_of(table.read()) == [(0, "old"), (1, "old")]
     table.upsert(spark.range(1).withColumn("value", F.lit("new")))
     assert rows_of(table.read()) == [(0, "new"), (1, "old")]

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgate.errors import InvalidLoad
 from feedgate.session import session_settings
-from feedgate.sources import filesystem
-from feedgate.sources.large_csv import MIN_SPLIT_BYTES, is_large_file, read_in_blocks, size_worth_splitting
+from feedgate.sources import filesystem, large_csv
 
 # Spark ships its Avro format without registering the short name.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -96,9 +95,8 @@ class FileSource(_Files):
     otherwise. Empty fields are null, unless ``keep_empty_text`` keeps the quoted ones.
 
     Where fields may hold line breaks, Spark reads a CSV file in one task. So a file that would hold up the job,
-    or one of more than ``split_above`` bytes, is read in blocks at the cost of one shuffle, unless it needs further
-    ``options`` or inferred types. Set ``multiline`` to false if no field holds a line break: any file then splits
-    for free.
+    or one of more than ``split_above`` bytes, is split as ``large_csv`` describes, unless it needs further
+    ``options``. Set ``multiline`` to false if no field holds a line break: any file then splits for free.
     """
 
     schema: StructType | str | None = None
@@ -112,8 +110,8 @@ class FileSource(_Files):
     can_change_while_read = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = self._read_files(spark)
-        return self._with_large_files_split(rows) if self._can_split() else rows
+        is_large = self._large_files(spark) if self._can_split() else None
+        return self._read_files(spark) if is_large is None else self._read_split(spark, is_large)
 
     def _read_files(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(FORMATS[self.format])
@@ -127,21 +125,33 @@ class FileSource(_Files):
             return reader.load(self.uri)
 
     def _can_split(self) -> bool:
-        is_plain = dict(self.options) in ({}, _LINE_FEEDS) and len(self.delimiter) == 1 and not self.infer_types
+        is_plain = dict(self.options) in ({}, _LINE_FEEDS) and len(self.delimiter) == 1
         return self.format == "csv" and self.multiline and is_plain
 
-    def _with_large_files_split(self, rows: DataFrame) -> DataFrame:
-        reader = rows.sparkSession.read.options(**_LINE_FEEDS, **self.store_settings())
-        text = reader.text(self.uri)
-        is_large = is_large_file(MIN_SPLIT_BYTES if self.split_above is None else self.split_above)
-        # Columns that come from folder names are not in the lines.
-        if text.columns != ["value"] or text.where(is_large).isEmpty():
+    def _large_files(self, spark: SparkSession) -> Column | None:
+        """A filter for the files to split; None if there are none, which only takes a listing to tell."""
+        text, limit = self._open(spark, "text"), self.split_above
+        if limit is None:
+            if text.where(large_csv.is_large_file(large_csv.MIN_SPLIT_BYTES)).isEmpty():
+                return None
+            limit = large_csv.size_worth_splitting(self._open(spark, "binaryFile"))
+        is_large = large_csv.is_large_file(limit)
+        return None if text.where(is_large).isEmpty() else is_large
+
+    def _read_split(self, spark: SparkSession, is_large: Column) -> DataFrame:
+        text = self._open(spark, "text")
+        if large_csv.can_read_by_line(text, self.delimiter, self.infer_types and self.header):
+            return replace(self, multiline=False).read(spark)
+        rows = self._read_files(spark)
+        # Inference has read the files whole already, and columns that come from folder names are not in the lines.
+        if self.infer_types or text.columns != ["value"]:
             return rows
-        if self.split_above is None:
-            is_large = is_large_file(size_worth_splitting(reader.load(self.uri, format="binaryFile")))
-        large = read_in_blocks(text.where(is_large), rows.schema, self._field_options(), self.header)
+        large = large_csv.read_in_blocks(text.where(is_large), rows.schema, self._field_options(), self.header)
         return rows if large is None else rows.where(~is_large).union(large)
 
+    def _open(self, spark: SparkSession, raw_format: str) -> DataFrame:
+        return spark.read.format(raw_format).options(**_LINE_FEEDS, **self.store_settings()).load(self.uri)
+
     def _csv_options(self) -> dict[str, object]:
         if self.format != "csv":
             return {}

@@ -1,8 +1,9 @@
 """Read CSV files that are too large for one task.
 
-A quoted field may hold line breaks, so Spark reads each such file from start to end in a single task. But a
-line starts inside a field exactly if an odd number of quotes precede it. So a large file can be read as
-plain lines, block by block, and a running count of quotes tells which lines belong together.
+A quoted field may hold line breaks, so Spark reads each such file from start to end in a single task. If a
+pass over the lines shows that none does, Spark may split the file after all. Otherwise a line starts inside a
+field exactly if an odd number of quotes precede it. So the file can be read as plain lines, block by block,
+and a running count of quotes tells which lines belong together.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgate.functions.csv_text import is_well_formed
+from feedgate.functions.text import is_entirely
 from feedgate.session import shuffle_width
 from feedgate.sources.scratch import snapshot
 
@@ -39,11 +41,25 @@ def is_large_file(n_bytes: int) -> Column:
     return (F.col("_metadata.file_size") > n_bytes) & ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
 
 
+def can_read_by_line(text: DataFrame, delimiter: str, infers_under_header: bool) -> bool:
+    """Whether Spark reads the same records from the files behind ``text`` when it takes each line for one."""
+    line = _without_carriage_return(F.col("value"))
+    # It would also end a record at a carriage return, and skip a record that is only white space.
+    is_record = is_well_formed(line, delimiter) & ~line.contains("\r") & ~is_entirely(line, r"[\x00-\x20]+")
+    return text.where(~is_record).isEmpty() and (not infers_under_header or _has_one_header_per_file(text))
+
+
+def _has_one_header_per_file(text: DataFrame) -> bool:
+    """By line, Spark infers types from all lines that differ from the very first, wherever they stand."""
+    headers = F.count_if(F.col("value") == text.first().value).alias("headers")
+    return text.groupBy("_metadata.file_path").agg(headers).where(F.col("headers") != 1).isEmpty()
+
+
 def read_in_blocks(text: DataFrame, schema: StructType, options: Mapping[str, str], header: bool) -> DataFrame | None:
     """The records of the files that ``text`` reads line by line, parsed with the CSV ``options``.
 
     The count of quotes proves nothing in a file with a stray quote, so the result is None unless every line
-    is well formed and every header names the columns of ``schema``. It is also None if there are no lines.
+    is well formed and every header names the columns of ``schema``.
     """
     lines = _placed_lines(text)
     line, delimiter = F.col("line"), options["sep"]
@@ -53,7 +69,7 @@ def read_in_blocks(text: DataFrame, schema: StructType, options: Mapping[str, st
         is_well_formed(_closed(line), delimiter)
     )
     stored = snapshot(lines.withColumn("is_sound", is_sound), unsound=F.count_if(~F.col("is_sound")))
-    if stored.metrics["unsound"] or not stored.n_rows:
+    if stored.metrics["unsound"]:
         return None
 
     record = F.col("record")

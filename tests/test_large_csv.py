@@ -1,4 +1,4 @@
-"""A CSV file that is read in blocks gives the same rows as Spark's own reader gives in one task."""
+"""A CSV file that is split over many tasks gives the same rows as Spark's own reader gives in one task."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 
 from feedgate import FileSource
 from feedgate.session import session_settings
-from feedgate.sources import files, large_csv
+from feedgate.sources import large_csv
 from feedgate.sources.large_csv import MIN_SPLIT_BYTES, size_worth_splitting
 from tests.tables import rows_of
 
@@ -59,8 +59,27 @@ def test_large_and_small_files_are_read_like_any_others(either_spark, tmp_path,
     assert split == whole
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+@pytest.mark.parametrize(
+    ("line_end", "odd_line", "n_tasks_at_least"),
+    [("\n", "", 10), ("\r\n", "", 10), ("\n", " ", 1), ("\n", '3,"a\rb",', 1), ("\n", "id,name,at", 1)],
+    ids=["plain", "windows", "blank_record", "carriage_return", "repeated_header"],
+)
+def test_one_line_records_are_split_without_a_shuffle_where_that_changes_nothing(
+    spark, tmp_path, infer_types, line_end, odd_line, n_tasks_at_least
+):
+    records = ['1,"Stone, ""S""",2024-03-10 02:30:00.000001', "2, é ,", ",,", '-4,"",1970-01-01 00:00:00']
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "a.csv").write_bytes(line_end.join(["id,name,at", *records * 100, odd_line, ""]).encode())
+    source = FileSource(str(tmp_path), "csv", infer_types=infer_types)
+    with session_settings(spark, SMALL_BLOCKS):
+        split, whole = replace(source, split_above=1000).read(spark), source.read(spark)
+        assert split.rdd.getNumPartitions() >= n_tasks_at_least and not is_read_in_blocks(split)
+        assert split.schema == whole.schema and rows_of(split) == rows_of(whole)
+
+
 def test_a_declared_schema_applies_to_large_files_too(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("ID,at\n" + '1,2024-03-10\nnone,"2024-03-11"\n' * 100)
+    (tmp_path / "a.csv").write_text("ID,at\n" + '1,2024-03-10\n"no\nid","2024-03-11"\n' * 100)
     split, whole, used_blocks = read_both_ways(spark, FileSource(str(tmp_path), "csv", schema="id int, at date"))
     assert used_blocks and split == whole
 
@@ -71,8 +90,9 @@ def test_a_file_with_a_stray_quote_is_read_whole(spark, tmp_path):
     assert not used_blocks and split == whole and len(whole) == 200
 
 
-def test_a_large_file_with_another_header_is_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("last_name,first_name\n" + "Nash,Bo\n" * 200)
+@pytest.mark.parametrize("record", ["Nash,Bo\n", 'Nash,"Bo\nJo"\n'])
+def test_a_large_file_with_another_header_is_not_mixed_up(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text("last_name,first_name\n" + record * 200)
     source = FileSource(str(tmp_path), "csv", schema="first_name string, last_name string", split_above=1000)
     with pytest.raises(Py4JJavaError, match="header"):
         source.read(spark).collect()
@@ -80,8 +100,7 @@ def test_a_large_file_with_another_header_is_not_mixed_up(spark, tmp_path):
 
 @pytest.mark.parametrize(("n_rows_by_file", "is_split"), [([300] * 6, False), ([3000, 300], True)])
 def test_by_default_only_an_outsized_file_is_split(spark, tmp_path, monkeypatch, n_rows_by_file, is_split):
-    for module in (files, large_csv):
-        monkeypatch.setattr(module, "MIN_SPLIT_BYTES", 1000)
+    monkeypatch.setattr(large_csv, "MIN_SPLIT_BYTES", 1000)
     monkeypatch.setattr(large_csv, "shuffle_width", lambda spark: 8)
     for seed, n_rows in enumerate(n_rows_by_file):
         (tmp_path / f"{seed}.csv").write_bytes(troublesome_csv(seed, n_rows).encode())

@@ -1,4 +1,8 @@
-"""The command line. It exits with 0 on success, 1 if a rule stopped a load, and 2 if a load was refused."""
+"""The command line.
+
+It exits with 0 on success, 2 if a load was refused and 3 if a rule stopped it. In those two cases the target is
+untouched. Any other failure gives 1.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from feedgate.catalog import JOBS, purpose_of
-from feedgate.errors import FeedgateError, InvalidLoad, LoadStopped
+from feedgate.errors import InvalidLoad, LoadStopped, TargetExists
 from feedgate.loads import contact_loads, conversions
 from feedgate.plans.description import read_description
 from feedgate.plans.load import Load, run_load
@@ -22,7 +26,7 @@ from feedgate.streaming.contact_streams import ContactUpserts, DeliveryGate, Val
 from feedgate.streaming.landing import Landing
 from feedgate.streaming.run_monitor import RunMonitor
 
-STOPPED, REFUSED = 1, 2
+REFUSED, STOPPED = 2, 3
 
 _CONTACT_LOADS = {
     "csv_to_parquet": contact_loads.csv_to_parquet,
@@ -48,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         options.action(get_session(options.master), options)
-    except FeedgateError as error:
+    except (InvalidLoad, TargetExists, LoadStopped) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return STOPPED if isinstance(error, LoadStopped) else REFUSED
     return 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedgate.session import broadcast_limit, shuffle_width
 from feedgate.sources.scratch import Snapshot, snapshot
 
-_SALT = "_salt"
+_SALT = "_feedgate_salt"
 _MAX_HOT_KEYS = 1000
 
 

@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyspark.errors import DateTimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.errors import InvalidLoad
 from feedgate.functions.times import INDIA, local_time
 from feedgate.sources.files import FileTarget
 from feedgate.sources.filesystem import child
@@ -56,6 +58,14 @@ class AuditLog:
         """The records of all runs so far. A filter on ``day`` skips the folders of other days."""
         return self._files().read(spark, AUDIT_SCHEMA).drop("run")
 
+    def check_zone(self, spark: SparkSession) -> None:
+        """Refuse a zone that Spark does not know, which would otherwise fail a run only at its very end."""
+        if self.zone != INDIA:
+            try:
+                spark.range(1, numPartitions=1).select(local_time(F.localtimestamp(), self.zone)).first()
+            except DateTimeException as error:
+                raise InvalidLoad(f"Unknown time zone {self.zone!r}") from error
+
     def add_run(self, run_id: str, records: DataFrame) -> None:
         logged_at = F.col("logged_at").cast("timestamp_ntz")
         stamped = records.withColumns({"logged_at": logged_at, "local_time": local_time(logged_at, self.zone)})

@@ -19,7 +19,8 @@
     }
 
 Connectors are ``s3``, ``file`` (any Hadoop path) and ``jdbc``. In endpoints, ``${NAME}`` is filled in from
-the caller's variables or the environment, which keeps secrets out of the file.
+the caller's variables or the environment, which keeps secrets out of the file. A destination's
+``pathpattern`` names a folder below its path. An unknown setting is refused, so a typo cannot pass unnoticed.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ import json
 import os
 import re
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from feedgate.errors import InvalidLoad
-from feedgate.operators.rules import SKIP, Forbid, NotEmpty, Rule
+from feedgate.operators.rules import SKIP, STOP, Forbid, NotEmpty, Rule
 from feedgate.operators.transforms import Cast, Concat, Transform
 from feedgate.plans.audit import AuditLog
 from feedgate.plans.load import Load, LoadResult, Source, Target, run_load
@@ -43,7 +44,16 @@ from feedgate.sources.databases import Database, DatabaseSource, DatabaseTarget
 from feedgate.sources.files import FileSource, FileTarget, is_missing, s3_access
 
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
-_SECTIONS = {"name", "pipeline_name", "source", "destination", "rules", "transforms", "audit", "judge_by", "order_by"}
+_WILDCARD = re.compile(r"[*?\[{]")
+# As a path pattern, this only describes the files that Spark writes into the path itself.
+_PART_FILES = "part-*"
+
+_SECTIONS = ("name", "pipeline_name", "source", "destination", "rules", "transforms", "audit", "judge_by", "order_by")
+_LOCATION_SETTINGS = {
+    "file": ("path", "access"),
+    "s3": ("bucket", "path", "access", "access_key", "secret_key", "region"),
+}
+_DATABASE_SETTINGS = ("user", "password", "driver", "connections", "options")
 _CSV_SETTINGS = ("header", "delimiter", "multiline", "infer_types", "keep_empty_text", "split_above")
 _SOURCE_SETTINGS = ("options", "schema", *_CSV_SETTINGS)
 _TARGET_SETTINGS = ("options", "header", "delimiter", "compression", "partition_by")
@@ -57,9 +67,11 @@ def run_description(spark: SparkSession, file: str | Path, variables: Mapping[st
 def read_description(spark: SparkSession, file: str | Path, variables: Mapping[str, str] | None = None) -> Load:
     """The load that a JSON file describes. The file is local, or on any store that Spark can reach."""
     file = str(file)
-    text = filesystem.read_text(spark, file) if filesystem.scheme_of(file) else Path(file).read_text("utf-8")
+    uri = file if filesystem.scheme_of(file) else f"file:{os.path.abspath(file)}"
+    if not filesystem.exists(spark, uri):
+        raise InvalidLoad(f"{file} does not exist")
     try:
-        description = json.loads(text)
+        description = json.loads(filesystem.read_text(spark, uri))
     except json.JSONDecodeError as error:
         raise InvalidLoad(f"{file} is not valid JSON: {error}") from error
     return parse_description(description, variables)
@@ -67,9 +79,7 @@ def read_description(spark: SparkSession, file: str | Path, variables: Mapping[s
 
 def parse_description(description: Mapping, variables: Mapping[str, str] | None = None) -> Load:
     """The load that parsed JSON describes; ``InvalidLoad`` names the first thing wrong with it."""
-    unknown = set(_object(description, "The description")) - _SECTIONS
-    if unknown:
-        raise InvalidLoad(f"Unknown sections in the description: {', '.join(sorted(unknown))}")
+    _refuse_unknown(_object(description, "The description"), _SECTIONS)
     known = ChainMap(dict(variables or {}), os.environ)
     audit = description.get("audit")
     return Load(
@@ -95,54 +105,68 @@ def _only_destination(destination: object) -> object:
 def _source(endpoint: object) -> Source:
     connector, details = _endpoint(endpoint, "The source")
     if connector == "jdbc":
-        return DatabaseSource(_database(details), details.get("table"), split_by=details.get("split_by"))
-    uri, access = _location(connector, details)
+        return DatabaseSource(_database(details, "split_by"), details.get("table"), split_by=details.get("split_by"))
+    uri, access = _location(connector, details, "filetype", "filename", *_SOURCE_SETTINGS)
     if "filename" in details:
         uri = filesystem.child(uri, _text(details, "filename"))
     return FileSource(uri, _text(details, "filetype").lower(), access=access, **_given(details, _SOURCE_SETTINGS))
 
 
 def _target(endpoint: object) -> Target:
-    connector, details = _endpoint(endpoint, "The destination")
+    connector, details = _endpoint(endpoint, "The destination", "mode")
     mode = "errorifexists" if endpoint.get("mode") is None else endpoint["mode"]
     if connector == "jdbc":
         return DatabaseTarget(_database(details), details.get("table"), mode=mode)
-    uri, access = _location(connector, details)
+    uri, access = _location(connector, details, "filetype", "pathpattern", *_TARGET_SETTINGS)
+    if details.get("pathpattern") not in (None, _PART_FILES):
+        uri = filesystem.child(uri, _folder_name(_text(details, "pathpattern")))
     settings = _given(details, _TARGET_SETTINGS)
     return FileTarget(uri, _text(details, "filetype").lower(), mode=mode, access=access, **settings)
 
 
+def _folder_name(pattern: str) -> str:
+    if _WILDCARD.search(pattern):
+        raise InvalidLoad(f"The path pattern {pattern!r} is neither a folder name nor {_PART_FILES}")
+    return pattern
+
+
 def _audit_log(endpoint: object) -> AuditLog:
     connector, details = _endpoint(endpoint, "The audit log")
-    uri, access = _location(connector, details)
+    uri, access = _location(connector, details, "zone")
     return AuditLog(uri, access=access, **_given(details, ("zone",)))
 
 
-def _endpoint(endpoint: object, role: str) -> tuple[str, Mapping]:
-    connector = _text(_object(endpoint, role), "connector").lower()
-    return connector, _object(endpoint.get("details"), f"{role}'s details")
+def _endpoint(endpoint: object, role: str, *other_settings: str) -> tuple[str, Mapping]:
+    _refuse_unknown(_object(endpoint, role), ("connector", "details", *other_settings))
+    return _text(endpoint, "connector").lower(), _object(endpoint.get("details"), f"{role}'s details")
 
 
-def _location(connector: str, details: Mapping) -> tuple[str, dict[str, str]]:
+def _location(connector: str, details: Mapping, *other_settings: str) -> tuple[str, dict[str, str]]:
+    if connector not in _LOCATION_SETTINGS:
+        raise InvalidLoad(f"Unknown connector {connector!r} for files; use s3 or file")
+    _refuse_unknown(details, (*_LOCATION_SETTINGS[connector], *other_settings))
     access = dict(_object(details.get("access", {}), "access"))
     if connector == "file":
         return _text(details, "path"), access
-    if connector != "s3":
-        raise InvalidLoad(f"Unknown connector {connector!r} for files; use s3 or file")
     if "access_key" in details or "secret_key" in details:
         access |= s3_access(_text(details, "access_key"), _text(details, "secret_key"), details.get("region"))
     return f"s3a://{_text(details, 'bucket')}/{_text(details, 'path').lstrip('/')}", access
 
 
-def _database(details: Mapping) -> Database:
-    return Database(details.get("url"), **_given(details, ("user", "password", "driver", "connections", "options")))
+def _database(details: Mapping, *other_settings: str) -> Database:
+    _refuse_unknown(details, ("url", "table", *_DATABASE_SETTINGS, *other_settings))
+    return Database(details.get("url"), **_given(details, _DATABASE_SETTINGS))
 
 
 def _rule(entry: object) -> Rule:
     kind = _object(entry, "A rule").get("kind")
     if kind == "not_empty":
+        _refuse_unknown(entry, ("kind", "column", "policy", "cap"))
         return NotEmpty(_text(entry, "column"), entry.get("policy", SKIP), entry.get("cap"))
     if kind == "forbid":
+        _refuse_unknown(entry, ("kind", "column", "policy", "pattern"))
+        if entry.get("policy", STOP) != STOP:
+            raise InvalidLoad(f"A forbid rule always has the policy {STOP}")
         return Forbid(_text(entry, "column"), entry.get("pattern"))
     raise InvalidLoad(f"Unknown rule kind {kind!r}; use not_empty or forbid")
 
@@ -151,12 +175,18 @@ def _transform(entry: object) -> Transform:
     kind = _object(entry, "A transform").get("kind")
     if kind not in ("cast", "concat"):
         raise InvalidLoad(f"Unknown transform kind {kind!r}; use cast or concat")
+    _refuse_unknown(entry, ("kind", "columns", "type" if kind == "cast" else "name"))
     columns = tuple(_list(entry, "columns"))
     if not columns:
         raise InvalidLoad(f"A {kind} transform needs columns")
     return Cast(columns, entry.get("type", "string")) if kind == "cast" else Concat(_text(entry, "name"), columns)
 
 
+def _refuse_unknown(entry: Mapping, known: Collection[str]) -> None:
+    if unknown := sorted(set(entry) - set(known)):
+        raise InvalidLoad(f"Unknown settings {', '.join(unknown)}; use {', '.join(known)}")
+
+
 def _filled(value: object, variables: Mapping[str, str]) -> object:
     def variable(placeholder: re.Match) -> str:
         if placeholder[1] not in variables:

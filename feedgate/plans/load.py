@@ -31,6 +31,8 @@ from feedgate.sources.scratch import snapshot
 Source = FileSource | DatabaseSource
 Target = FileTarget | DatabaseTarget
 
+_GROUP = "_feedgate_group"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -72,6 +74,8 @@ def run_load(spark: SparkSession, load: Load) -> LoadResult:
     the whole source.
     """
     _check_locations(spark, load)
+    if load.audit:
+        load.audit.check_zone(spark)
     with AuditTrail(spark, load.name, load.audit, [*load.source.secrets, *load.target.secrets]) as trail:
         _refuse_existing_target(spark, load.target)
         rows = load.source.read(spark)
@@ -92,7 +96,7 @@ def loaded_rows(spark: SparkSession, load: Load) -> DataFrame:
 def _run_copy(rows: DataFrame, load: Load, trail: AuditTrail) -> LoadResult:
     """Without rules there is nothing to judge, so the source is read once and counted as it is written."""
     output = _transformed(rows, load)
-    n_rows = load.target.write(output)
+    n_rows = _write(output, load.target)
     _record_profile(trail, load, n_rows, len(rows.columns))
     trail.record("write", f"Target written: {load.target.describe()}", num_rows=n_rows)
     return LoadResult(trail.run_id, n_rows, n_rows, 0, output.schema)
@@ -104,11 +108,17 @@ def _run_with_rules(rows: DataFrame, load: Load, trail: AuditTrail) -> LoadResul
     judge = _judge_groups if load.judge_by else _judge_source
     kept, n_rows, groups_stopped = judge(rows, load, trail)
     output = _transformed(kept, load)
-    n_written = load.target.write(output)
+    n_written = _write(output, load.target)
     trail.record("write", f"Target written: {load.target.describe()}", num_rows=n_written)
     return LoadResult(trail.run_id, n_rows, n_written, groups_stopped, output.schema)
 
 
+def _write(rows: DataFrame, target: Target) -> int:
+    if isinstance(target, FileTarget):
+        target.rehearse(rows)
+    return target.write(rows)
+
+
 def _judge_source(rows: DataFrame, load: Load, trail: AuditTrail) -> tuple[DataFrame, int, int]:
     kept, verdict = gate.apply_rules(rows, load.rules, load.order_by)
     _record_profile(trail, load, verdict.n_rows, len(rows.columns))
@@ -125,10 +135,10 @@ def _stop(trail: AuditTrail, verdict: Verdict) -> None:
 
 def _judge_groups(rows: DataFrame, load: Load, trail: AuditTrail) -> tuple[DataFrame, int, int]:
     # A struct joins even when a field is null, so rows without a group id are judged as one more group.
-    grouped = rows.withColumn("_group", F.struct(*map(column, load.judge_by)))
+    grouped = rows.withColumn(_GROUP, F.struct(*map(column, load.judge_by)))
     is_stopped = F.col("failed_rule").isNotNull()
     judged = snapshot(
-        gate.verdicts(grouped, load.rules, ["_group"]),
+        gate.verdicts(grouped, load.rules, [_GROUP]),
         read=F.zeroifnull(F.sum("n_rows")),
         kept=F.zeroifnull(F.sum(F.when(~is_stopped, F.col("n_kept")))),
         stopped=F.count("failed_rule"),
@@ -140,14 +150,14 @@ def _judge_groups(rows: DataFrame, load: Load, trail: AuditTrail) -> tuple[DataF
     trail.record("validate", f"Rules applied: {n_stopped} of {judged.n_rows} groups stopped", num_rows=n_kept)
     trail.attach_errors(
         stopped.select(
-            F.to_json("_group").alias("scope"),
+            F.to_json(_GROUP).alias("scope"),
             F.col("n_violations").alias("num_rows"),
             gate.of_failed_rule([rule.column for rule in load.rules]).alias("failed_column"),
             gate.of_failed_rule([f"Stopped: {rule.describe()}" for rule in load.rules]).alias("log_message"),
         )
     )
-    kept = lookup(grouped.where(is_kept(load.rules)), stopped.select("_group"), ["_group"], "left_anti", judged.rows)
-    return kept.drop("_group"), n_rows, n_stopped
+    kept = lookup(grouped.where(is_kept(load.rules)), stopped.select(_GROUP), [_GROUP], "left_anti", judged.rows)
+    return kept.drop(_GROUP), n_rows, n_stopped
 
 
 def _record_profile(trail: AuditTrail, load: Load, n_rows: int, n_columns: int) -> None:
@@ -160,15 +170,16 @@ def _transformed(rows: DataFrame, load: Load) -> DataFrame:
 
 
 def _check_locations(spark: SparkSession, load: Load) -> None:
-    """Spark empties a target before it reads the source, so a target around the source destroys it."""
-    source, target = load.source, load.target
-    if isinstance(target, DatabaseTarget):
-        if isinstance(source, DatabaseSource) and target.is_same_table(source):
-            raise InvalidLoad("The target is the source table")
-        return
-    if isinstance(source, FileSource) and filesystem.contains(spark, target.uri, source.uri):
-        raise InvalidLoad("The target equals or contains the source")
-    if load.audit and filesystem.contains(spark, target.uri, load.audit.uri):
+    """Spark empties a target before it reads the source, so a target around or in the source destroys it."""
+    source, target, audit = load.source, load.target, load.audit
+    if isinstance(source, DatabaseSource) and isinstance(target, DatabaseTarget) and target.is_same_table(source):
+        raise InvalidLoad("The target is the source table")
+    if isinstance(source, FileSource):
+        if isinstance(target, FileTarget) and filesystem.overlaps(spark, target.uri, source.uri):
+            raise InvalidLoad("The target equals or contains the source, or lies in it")
+        if audit and filesystem.overlaps(spark, audit.uri, source.uri):
+            raise InvalidLoad("The audit log must be stored apart from the source")
+    if audit and isinstance(target, FileTarget) and filesystem.overlaps(spark, target.uri, audit.uri):
         raise InvalidLoad("The audit log must be stored apart from the target")
 
 

@@ -59,6 +59,12 @@ def s3_access(access_key: str, secret_key: str, region: str | None = None) -> di
     return {**settings, "fs.s3a.endpoint.region": region} if region else settings
 
 
+def _looks_renamed(names: list[str]) -> bool:
+    """Spark names an empty header field ``_c`` and its position, and appends the position to a repeated one."""
+    stems = [name.lower().removesuffix(str(at)) for at, name in enumerate(names) if name.endswith(str(at))]
+    return "_c" in stems or len(set(stems)) < len(stems)
+
+
 @dataclass(frozen=True)
 class _Files:
     uri: str
@@ -92,7 +98,8 @@ class FileSource(_Files):
     """Files to read; ``uri`` may be a file, a folder or a glob.
 
     CSV columns are named by the header and read as text, unless ``schema`` or ``infer_types`` says
-    otherwise. Empty fields are null, unless ``keep_empty_text`` keeps the quoted ones.
+    otherwise. All files must have the same header. Empty fields are null, unless ``keep_empty_text`` keeps the
+    quoted ones.
 
     Where fields may hold line breaks, Spark reads a CSV file in one task. So a file that would hold up the job,
     or one of more than ``split_above`` bytes, is split as ``large_csv`` describes, unless it needs further
@@ -114,6 +121,14 @@ class FileSource(_Files):
         return self._read_files(spark) if is_large is None else self._read_split(spark, is_large)
 
     def _read_files(self, spark: SparkSession) -> DataFrame:
+        rows = self._load(spark)
+        if self.format == "csv" and self.header and self.schema is None and _looks_renamed(rows.columns):
+            # Spark would refuse the very header that it took these names from, so the headers are compared here.
+            if large_csv.header_counts(self._open(spark, "text")).where(F.col("headers") == 0).isEmpty():
+                return replace(self, schema=rows.schema, options={"enforceSchema": "true", **self.options})._load(spark)
+        return rows
+
+    def _load(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(FORMATS[self.format])
         reader = reader.options(**{**self._csv_options(), **self.options, **self.store_settings()})
         if self.schema is not None:
@@ -150,7 +165,8 @@ class FileSource(_Files):
         return rows if large is None else rows.where(~is_large).union(large)
 
     def _open(self, spark: SparkSession, raw_format: str) -> DataFrame:
-        return spark.read.format(raw_format).options(**_LINE_FEEDS, **self.store_settings()).load(self.uri)
+        settings = {**_LINE_FEEDS, **self.options, **self.store_settings()}
+        return spark.read.format(raw_format).options(**settings).load(self.uri)
 
     def _csv_options(self) -> dict[str, object]:
         if self.format != "csv":
@@ -183,6 +199,15 @@ class FileTarget(_Files):
     def exists(self, spark: SparkSession) -> bool:
         return filesystem.exists(spark, self.uri, self.store_settings())
 
+    def rehearse(self, rows: DataFrame) -> None:
+        """Fail while the old target is still there if the settings, column names or types cannot be written.
+
+        Spark checks them only after it has emptied the folder. So no rows are first written to a hidden folder
+        inside it, which the overwrite then removes with the rest.
+        """
+        if self.mode == "overwrite" and filesystem.is_folder(rows.sparkSession, self.uri, self.store_settings()):
+            replace(self, uri=filesystem.child(self.uri, f"_rehearsal-{uuid.uuid4().hex}")).write(rows.limit(0))
+
     def write(self, rows: DataFrame) -> int:
         """Write ``rows`` and return their number. A task that has to run again is committed only once."""
         options = {**_WRITE_OPTIONS.get(self.format, {}), "partitionOverwriteMode": "static"}

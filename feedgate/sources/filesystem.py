@@ -13,6 +13,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][a-zA-Z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+_CHOICES = re.compile(r"\{([^{}]*)\}")
 _SAME_STORE = {"s3": "s3a", "s3n": "s3a"}
 
 
@@ -42,6 +43,12 @@ def exists(spark: SparkSession, uri: str, access: Mapping[str, str] | None = Non
     return store.exists(path)
 
 
+def is_folder(spark: SparkSession, uri: str, access: Mapping[str, str] | None = None) -> bool:
+    """Whether a folder is at ``uri``."""
+    store, path = open_path(spark, uri, access)
+    return store.exists(path) and store.getFileStatus(path).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below ``folder``; none if it does not exist."""
     store, path = open_path(spark, folder)
@@ -82,10 +89,10 @@ def _location(spark: SparkSession, uri: str) -> list[str]:
     return [_SAME_STORE.get(scheme, scheme), parts["authority"] or "", *filter(None, path.split("/"))]
 
 
-def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether ``folder`` is, or holds, anything that the path or glob ``pattern`` can name."""
-    outer = _location(spark, folder)
-    inner = _location(spark, re.sub(r"\{[^}]*\}", "*", pattern))
-    return len(outer) <= len(inner) and all(
-        name == glob or fnmatchcase(name, glob) for name, glob in zip(outer, inner)
-    )
+def overlaps(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``folder`` is, holds or lies in anything that the path or glob ``pattern`` can name."""
+    if choices := _CHOICES.search(pattern):
+        before, after = pattern[: choices.start()], pattern[choices.end() :]
+        return any(overlaps(spark, folder, before + choice + after) for choice in choices[1].split(","))
+    levels = zip(_location(spark, folder), _location(spark, pattern))
+    return all(name == glob or fnmatchcase(name, glob) for name, glob in levels)

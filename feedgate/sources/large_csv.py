@@ -46,13 +46,17 @@ def can_read_by_line(text: DataFrame, delimiter: str, infers_under_header: bool)
     line = _without_carriage_return(F.col("value"))
     # It would also end a record at a carriage return, and skip a record that is only white space.
     is_record = is_well_formed(line, delimiter) & ~line.contains("\r") & ~is_entirely(line, r"[\x00-\x20]+")
-    return text.where(~is_record).isEmpty() and (not infers_under_header or _has_one_header_per_file(text))
+    if not text.where(~is_record).isEmpty():
+        return False
+    # And it would infer types from all lines that differ from the very first, wherever they stand.
+    return not infers_under_header or header_counts(text).where(F.col("headers") != 1).isEmpty()
 
 
-def _has_one_header_per_file(text: DataFrame) -> bool:
-    """By line, Spark infers types from all lines that differ from the very first, wherever they stand."""
-    headers = F.count_if(F.col("value") == text.first().value).alias("headers")
-    return text.groupBy("_metadata.file_path").agg(headers).where(F.col("headers") != 1).isEmpty()
+def header_counts(text: DataFrame) -> DataFrame:
+    """Per file behind ``text``, the number of ``headers``: lines that equal the first line of the first file."""
+    lines = text.select("_metadata.file_path", _without_carriage_return(F.col("value")).alias("line"))
+    is_header = F.col("line") == lines.where(F.col("line") != "").first().line
+    return lines.groupBy("file_path").agg(F.count_if(is_header).alias("headers"))
 
 
 def read_in_blocks(text: DataFrame, schema: StructType, options: Mapping[str, str], header: bool) -> DataFrame | None:

@@ -6,6 +6,7 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from feedgate import (
     Cast,
@@ -20,7 +21,9 @@ from feedgate import (
 )
 from feedgate.catalog import JOBS
 from feedgate.cli import REFUSED, STOPPED, main
-from tests.tables import line, write_tables
+from feedgate.feeds.specs import validate_feed_specs
+from feedgate.sources.tables import read_table
+from tests.tables import line, rows_of, write_tables
 
 SOURCE = {"connector": "S3", "details": {"filetype": "CSV", "bucket": "in.example", "path": "a/", "filename": "*.csv"}}
 TARGET = {"connector": "s3", "details": {"filetype": "parquet", "bucket": "out.example", "path": "b/"}}
@@ -51,6 +54,19 @@ def test_the_destination_may_be_an_object_or_a_list():
     assert parse_description(described(destination=[TARGET])) == parse_description(described())
 
 
+@pytest.mark.parametrize(("pattern", "folder"), [("daily/contacts", "b/daily/contacts"), ("part-*", "b/")])
+def test_a_path_pattern_names_a_folder_below_the_path(pattern, folder):
+    load = parse_description(described(destination=with_details(TARGET, pathpattern=pattern)))
+    assert load.target.uri == f"s3a://out.example/{folder}"
+
+
+def test_every_stored_description_without_a_problem_becomes_a_load(spark, sample_dir):
+    sound = validate_feed_specs(spark, sample_dir).where("problem IS NULL")
+    specs = rows_of(read_table(spark, sample_dir, "feed_specs").join(sound, "feed_id"), "spec")
+    loads = [parse_description(json.loads(spec)) for (spec,) in specs]
+    assert loads and all(load.target.uri.startswith("s3a://") for load in loads)
+
+
 def test_each_side_gets_its_own_secrets_from_variables_or_the_environment(monkeypatch):
     # All the keys and logins here are made up.
     monkeypatch.setenv("SOURCE_SECRET", "made-up-1")
@@ -84,6 +100,14 @@ def test_each_side_gets_its_own_secrets_from_variables_or_the_environment(monkey
         {"rules": [{"kind": "not_empty", "column": "a", "cap": 5}], "judge_by": ["a"]},
         {"transforms": [{"kind": "concat", "name": "c", "columns": []}]},
         {"rulez": []},
+        {"source": with_details(SOURCE, delimeter=";")},
+        {"source": {"connector": "jdbc", "details": {"url": "jdbc:derby:x", "table": "a", "splitby": "id"}}},
+        {"destination": with_details(TARGET, mode="overwrite")},
+        {"destination": with_details(TARGET, pathpattern="None")},
+        {"destination": with_details(TARGET, pathpattern="contacts-*.parquet")},
+        {"rules": [{"kind": "not_empty", "column": "a", "polcy": "stop"}]},
+        {"rules": [{"kind": "forbid", "column": "a", "pattern": "@", "policy": "skip"}]},
+        {"transforms": [{"kind": "cast", "columns": ["a"], "to": "int"}]},
     ],
 )
 def test_a_faulty_description_is_refused(sections):
@@ -116,9 +140,17 @@ def test_the_exit_code_tells_a_stop_from_a_refusal(spark, description, tmp_path,
     (tmp_path / "in.csv").write_text("id;city\n1;Troy\n")
     assert main(command) == 0
     assert main(command) == REFUSED
+    assert main(["load", str(tmp_path / "missing.json")]) == REFUSED
     assert "1 rows read, 1 written" in capsys.readouterr().out
 
 
+def test_a_failure_is_neither_a_stop_nor_a_refusal(spark, description, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main(["load", str(description), "--set", f"folder={tmp_path}"])
+    # Python ends with 1 on an uncaught error.
+    assert 1 not in (STOPPED, REFUSED)
+
+
 def test_jobs_and_streams_run_from_the_command_line(spark, tmp_path, capsys):
     tables = write_tables(tmp_path / "tables", contact_rows=[line(1, 2), line(1, 3, city="a@b")])
     assert main(["jobs"]) == 0

@@ -129,3 +129,17 @@ def test_scalar_columns_cast_to_plain_text(large_data_spark, awkward_dir):
 def test_an_incomplete_endpoint_is_refused(settings):
     with pytest.raises(InvalidLoad):
         FileTarget(**{"uri": "/data/out", **settings})
+
+
+@pytest.mark.parametrize("infer_types", [False, True])
+@pytest.mark.parametrize(("header", "names"), [(",a,b", ["_c0", "a", "b"]), ("a,b,A", ["a0", "b", "A2"])])
+def test_empty_and_repeated_header_fields_get_names_of_their_own(spark, tmp_path, header, names, infer_types):
+    (tmp_path / "1.csv").write_text(f"{header}\nx,y,z\n")
+    (tmp_path / "2.csv").write_bytes(f"{header}\r\nu,v,w\r\n".encode())
+    source = FileSource(str(tmp_path), "csv", infer_types=infer_types)
+    rows = source.read(spark)
+    assert rows.columns == names and rows_of(rows) == [("u", "v", "w"), ("x", "y", "z")]
+
+    (tmp_path / "3.csv").write_text("b,a,\nq,p,\n")
+    with pytest.raises(Py4JJavaError):
+        source.read(spark).collect()

@@ -9,6 +9,8 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from feedgate import (
     AuditLog,
@@ -159,18 +161,67 @@ def test_a_load_that_does_not_fit_its_source_writes_no_target(spark, load, tmp_p
         ("/data/{a,in}/part-*", "/data/in"),
         ("s3://bucket/in/a.csv", "s3a://bucket/in"),
         ("s3a://bucket/in", "s3a://bucket"),
+        ("/data/in", "/data/in/day=1"),
+        ("/data/*", "/data/in/day=1"),
+        ("/data/{a/b,in/day=1}/part-*", "/data/in/day=1"),
     ],
 )
-def test_a_target_around_the_source_is_refused(spark, source, target):
+def test_a_target_around_or_in_the_source_is_refused(spark, source, target):
     with pytest.raises(InvalidLoad, match="contains the source"):
         run_load(spark, Load("copy", FileSource(source, "csv"), FileTarget(target, mode="overwrite")))
 
 
+@pytest.mark.parametrize(
+    ("settings", "added"),
+    [
+        ({"compression": "snapy"}, "1 AS n"),
+        ({"format": "csv", "delimiter": ""}, "1 AS n"),
+        ({"format": "csv"}, "array(city) AS cities"),
+        ({"format": "avro"}, "city AS `home town`"),
+    ],
+)
+def test_rows_that_the_target_cannot_hold_leave_the_old_ones(spark, load, settings, added):
+    run_load(spark, load)
+    transforms = [lambda rows: rows.selectExpr("*", added)]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        run_load(spark, replace(load, target=replace(load.target, **settings), transforms=transforms))
+    assert rows_of(load.target.read(spark)) == LOADED
+
+    run_load(spark, load)
+    assert not [entry for entry in Path(load.target.uri).iterdir() if entry.is_dir()]
+
+
+def test_an_unknown_time_zone_is_refused_before_loading(spark, load):
+    with pytest.raises(InvalidLoad, match="time zone"):
+        run_load(spark, replace(load, audit=replace(load.audit, zone="Mars/Base")))
+    assert not load.target.exists(spark)
+    assert run_load(spark, replace(load, audit=replace(load.audit, zone="Europe/Oslo"))).rows_written == 2
+
+
+def test_judging_groups_keeps_every_source_column(either_spark, tmp_path):
+    (tmp_path / "in.csv").write_text("_group,_salt,city\n1,x,Troy\n2,y,a@b\n")
+    source, target = FileSource(str(tmp_path / "in.csv"), "csv"), FileTarget(str(tmp_path / "out"))
+    load = Load("groups", source, target, [Forbid("city", "@")], judge_by=["_group"])
+    assert rows_of(loaded_rows(either_spark, load)) == [("1", "x", "Troy")]
+
+
 def test_a_target_beside_the_source_is_accepted(spark, source):
     target = FileTarget(str(source.parent)[:-1], mode="overwrite")
     assert run_load(spark, Load("copy", FileSource(str(source.parent), "csv"), target)).rows_written == 3
 
 
+@pytest.mark.parametrize(("pattern", "target"), [("in/*.csv", "in/out"), ("{in,other}/*.csv", "out/in")])
+def test_a_target_that_the_source_pattern_cannot_name_is_accepted(spark, source, tmp_path, pattern, target):
+    load = Load("copy", FileSource(f"{tmp_path}/{pattern}", "csv"), FileTarget(f"{tmp_path}/{target}"))
+    assert run_load(spark, load).rows_written == 3
+
+
+def test_a_log_inside_the_source_is_refused(spark, load, source):
+    whole_folder = FileSource(str(source.parent), "csv")
+    with pytest.raises(InvalidLoad, match="apart from the source"):
+        run_load(spark, replace(load, source=whole_folder, audit=AuditLog(str(source.parent / "logs"))))
+
+
 def test_a_log_inside_the_target_is_refused(spark, load):
     with pytest.raises(InvalidLoad, match="apart from the target"):
         run_load(spark, replace(load, audit=AuditLog(f"{load.target.uri}/logs")))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from feedgate.errors import IncompleteWrite, InvalidLoad
 from feedgate.sources.files import MODES, is_missing
@@ -126,6 +126,7 @@ class DatabaseTarget(_Table):
         Every task commits on its own, so an executor lost just after its commit leaves that task's rows
         in the table twice. The count shows it, and the table is then written again.
         """
+        self._refuse_nested_columns(rows.schema)
         # Storing the rows first also keeps the old table in place while they are being computed.
         ready = snapshot(rows)
         for attempt in range(_WRITE_ATTEMPTS):
@@ -138,6 +139,13 @@ class DatabaseTarget(_Table):
         """The target as it stands. The database knows its schema, so ``schema`` is not needed."""
         return self._read(spark)
 
+    def _refuse_nested_columns(self, schema: StructType) -> None:
+        """Spark would drop the old table before it finds that the database has no type for them."""
+        has_arrays = self.database.url.startswith("jdbc:postgresql")
+        unfit = (StructType, MapType) if has_arrays else (StructType, MapType, ArrayType)
+        if nested := [column.name for column in schema if isinstance(column.dataType, unfit)]:
+            raise InvalidLoad(f"{self.describe()} cannot hold the nested columns {', '.join(nested)}")
+
     def _send(self, rows: DataFrame, mode: str) -> None:
         options = self.database.settings(dbtable=self.table, numPartitions=self.database.connections)
         rows.write.format("jdbc").options(**options).mode(mode).save()

@@ -69,3 +69,12 @@ def test_a_load_onto_its_own_source_table_is_refused(spark):
     source, target = Database("jdbc:postgresql://db.example/crm"), Database("jdbc:postgresql://db.example/crm?ssl=true")
     with pytest.raises(InvalidLoad, match="source table"):
         run_load(spark, database_to_database(source, "contacts", target, "CONTACTS"))
+
+
+@pytest.mark.parametrize("nested", ["array(id)", "struct(id)", "map(id, id)"])
+def test_nested_columns_are_refused_before_the_old_table_is_dropped(spark, new_database, nested):
+    target = DatabaseTarget(new_database("writer"), "numbers", mode="overwrite")
+    target.write(spark.range(3))
+    with pytest.raises(InvalidLoad, match="nested"):
+        target.write(spark.range(5).selectExpr(f"{nested} AS ids"))
+    assert target.read(spark).count() == 3

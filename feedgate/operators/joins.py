@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.names import column
+from feedgate.operators.bloom import bloom_filter
 from feedgate.session import broadcast_limit, shuffle_width
 from feedgate.sources.scratch import Snapshot, snapshot
 
@@ -32,6 +34,29 @@ def lookup(
     return salted_join(rows, stored.rows, keys, how, sizes)
 
 
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame | Snapshot,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for a table that matches few of the ``rows``, whose keys have the same types on both sides.
+
+    Where the table is too large to broadcast, a Bloom filter of its keys sorts out the sure misses and only the
+    possible hits are shuffled. A join that keeps the misses then reads ``rows`` a second time.
+    """
+    stored = snapshot(table)
+    if stored.n_bytes <= broadcast_limit(rows.sparkSession):
+        return lookup(rows, stored, keys, how)
+    key = [column(name) for name in keys]
+    possible = bloom_filter(stored.rows, key, stored.n_rows).might_contain(*key)
+    joined = salted_join(rows.where(possible), stored.rows, keys, how, sizes)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(rows.where(~possible), allowMissingColumns=True)
+    return joined
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -42,7 +67,7 @@ def salted_join(
     keys of ``rows``, unless ``sizes`` already holds their ``n_rows`` per key.
     """
     width = shuffle_width(rows.sparkSession)
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*[column(key).cast(rows.schema[key].dataType) for key in keys])
     is_hot = key_hash.isin(_hot_hashes(rows, sizes, key_hash, min(2 * width, _MAX_HOT_KEYS)))
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))

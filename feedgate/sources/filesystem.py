@@ -67,10 +67,19 @@ def read_text(spark: SparkSession, uri: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Create one small file."""
+    store, path = open_path(spark, uri)
+    stream = store.create(path, True)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty marker file."""
-    store, path = open_path(spark, uri)
-    store.create(path, True).close()
+    write_bytes(spark, uri, b"")
 
 
 def qualified(spark: SparkSession, uri: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -22,17 +24,29 @@ _BYTES_PER_FIELD = 16
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a session on one machine may leave it unset, and then gets a temporary folder.
+    Only a session on one machine may leave it unset, and then gets a temporary folder that goes with the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise FeedgateError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="feedgate-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="feedgate-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and kept in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """The URI of a folder in the shared folder that nothing has used yet."""
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
@@ -67,8 +81,7 @@ def snapshot(rows: DataFrame | Snapshot, **metrics: Column) -> Snapshot:
     """Checkpoint ``rows``, measuring their size and the aggregates in ``metrics`` in the same pass."""
     if isinstance(rows, Snapshot):
         return rows
-    shared_folder(rows.sparkSession)
-    return _measured(rows, metrics, lambda observed: observed.checkpoint())
+    return _measured(rows, metrics, checkpoint)
 
 
 def snapshot_in(folder: str, rows: DataFrame, **metrics: Column) -> Snapshot:

@@ -7,7 +7,6 @@ last return the columns they were given. Null and empty texts pass through to th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedgate.llm.decontamination import drop_contaminated
 from feedgate.llm.jobs import SEQUENCE_TOKENS, tokenized, toxicity_model
@@ -36,9 +35,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and count the characters anew."""
-    redacted = redact_secrets(docs, train_secret_model(labelled_samples(docs)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("bigint"))
+    """Replace every secret with a placeholder, and bring ``n_chars`` of those documents up to date."""
+    return redact_secrets(docs, train_secret_model(labelled_samples(docs)), length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

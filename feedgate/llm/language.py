@@ -49,7 +49,7 @@ class LanguageModel:
     trust: np.ndarray
 
     def margins(self, text: str) -> np.ndarray:
-        """Each classifier's mean vote, scaled. Length adds confidence only up to a point, so mixed texts stay unsure."""
+        """Each classifier's mean vote, scaled. Length adds only so much confidence, so mixed texts stay unsure."""
         total, n_grams = self.bias.copy(), 1
         for buckets in _gram_buckets(text):
             total += np.ones(len(buckets), np.float32) @ self.weights.take(buckets, axis=0)

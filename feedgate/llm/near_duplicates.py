@@ -79,8 +79,8 @@ def near_duplicate_groups(
     components = _components(originals.select("id", "halves"), texts, similarity)
     grouped = lookup(checkpoint(marked.select("id", "n_shingles", "node")), components, ["node"], "left")
     component = F.coalesce("component", "node")
-    kept = F.equal_null(component, F.col("id"))
-    return grouped.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = F.equal_null(component, F.col("id")).alias("kept")
+    return grouped.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(
@@ -123,7 +123,7 @@ def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity)
     unsettled = snapshot(_unsettled(members, components))
     if not unsettled.n_rows:
         return components
-    remaining = _prefix_candidates(texts.join(unsettled.rows, "id"), similarity)
+    remaining = _meeting_pairs(_prefixes(texts.join(unsettled.rows, "id"), similarity))
     further = _confirmed(remaining, texts, similarity)
     if not further.n_rows:
         return components
@@ -187,14 +187,15 @@ def _unsettled(members: DataFrame, components: Snapshot) -> DataFrame:
     larger = members.where("n_rows > 2").select("bucket", F.col("id").alias("node"))
     labelled = lookup(larger, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     stored = checkpoint(labelled)
-    spread = stored.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"), F.count("*").alias("n_rows"))
+    is_mixed = (F.min("component") < F.max("component")).alias("mixed")
+    spread = stored.groupBy("bucket").agg(is_mixed, F.count("*").alias("n_rows"))
     mixed = checkpoint(spread.where("mixed"))
     inside = salted_join(stored, mixed, ["bucket"], "left_semi", sizes=mixed)
     return inside.select(F.col("node").alias("id"), "component").distinct()
 
 
-def _prefix_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs ``(a, b)`` of different components, among which are all similar ones (Xiao, Wang, Lin and Yu, 2008).
+def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each text that could be the first it shares with a similar one (Xiao, Wang, Lin and Yu, 2008).
 
     Shingles are ordered rarest first. If a pair's first common shingle leaves ``rest`` shingles of one set, itself
     included, the overlap is at most that. This bounds the size of the other set by ``largest``.
@@ -204,17 +205,23 @@ def _prefix_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(values: pa.Array) -> list[np.ndarray]:
         return [shingle_set(text, similarity.shingle_words).view(np.int64) for text in values.to_pylist()]
 
-    sets = texts.select("id", "component", batch_function(texts.sparkSession, "array<bigint>", shingle)("text").alias("set"))
-    shingles = checkpoint(sets).select("id", "component", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    own_set = batch_function(texts.sparkSession, "array<bigint>", shingle)("text").alias("set")
+    sets = checkpoint(texts.select("id", "component", own_set))
+    shingles = sets.select("id", "component", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     # A shingle within one component cannot give a new link, so it counts as rarest and needs no place.
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n_rows"), F.min("component").alias("low"), F.max("component").alias("high"))
+    counts = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n_rows"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
     common = checkpoint(counts.where("low < high").select("shingle", "n_rows"))
     rest = F.row_number().over(Window.partitionBy("id", "size").orderBy(F.desc("n_rows"), F.desc("shingle")))
     placed = salted_join(shingles, common, ["shingle"], sizes=common).withColumn("rest", rest.cast("bigint"))
     prefixes = placed.where(whole * F.col("rest") >= part * F.col("size").cast("bigint"))
     largest = F.expr(f"rest * {part + whole} div {part} - size")
-    entries = checkpoint(prefixes.select("shingle", "id", "component", "size", largest.alias("largest")))
+    return checkpoint(prefixes.select("shingle", "id", "component", "size", largest.alias("largest")))
+
 
+def _meeting_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that share a prefix shingle, and whose sizes allow a link."""
     per_component = entries.groupBy("shingle", "component").agg(
         F.count("*").alias("n"), F.min("size").alias("smallest"), F.max("largest").alias("widest")
     )
@@ -226,12 +233,14 @@ def _prefix_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("n_components"),
     )
     open_lists = checkpoint(lists.where("n_components > 1 AND smallest <= widest"))
-    viable = salted_join(entries, open_lists, ["shingle"], sizes=open_lists).where("smallest <= largest AND size <= widest")
+    listed = salted_join(entries, open_lists, ["shingle"], sizes=open_lists)
+    viable = listed.where("smallest <= largest AND size <= widest")
     viable = checkpoint(viable.withColumn("n_tiles", F.expr(f"n_rows div {_TILE_ROWS} + 1")))
 
     # Members of a list's main component never meet each other, and a long list is cut into tiles.
     tiled = viable.withColumn("tile", F.pmod(F.xxhash64("id"), "n_tiles")).alias("x")
-    outsiders = viable.where("component <> main").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    outsiders = viable.where("component <> main").withColumn("tile", every_tile)
     fits = "x.size <= y.largest AND y.size <= x.largest AND (x.component = x.main OR x.component < y.component)"
     pairs = tiled.join(outsiders.alias("y"), F.expr(f"x.shingle = y.shingle AND x.tile = y.tile AND {fits}"))
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))

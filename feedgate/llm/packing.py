@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgate.functions.names import column
 from feedgate.llm.runtime import unused_name, with_results
 from feedgate.llm.tokens import ID_TYPE
 from feedgate.session import shuffle_width
@@ -59,7 +60,7 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> Iterator[Placemen
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Append ``sequence_id``, gapless from 0, and ``offset`` to pieces that have a ``doc_id``, ``start`` and ``length``.
+    """Append ``sequence_id``, gapless from 0, and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
 
     Every row gets a place of its own, also a repeated one. A length that is null or not from 1 to ``capacity`` is
     refused. The pieces are stored once and shuffled once, and a frequent length is ranked in several slices.
@@ -88,10 +89,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = np.fromiter(plan_packs(histogram, capacity), np.dtype((np.int64, len(Placement._fields))))
     shared = spark.sparkContext.broadcast(plan)
     placed = with_results(
-        ranked, "sequence_id bigint, offset bigint", lambda ranks: _places(shared.value, ranks), F.col(first) + F.col(rank) - 1
+        ranked,
+        "sequence_id bigint, offset bigint",
+        lambda ranks: _places(shared.value, ranks),
+        F.col(first) + F.col(rank) - 1,
     )
     results = ["sequence_id", "offset"]
-    return placed.select(*[placed[f"`{name}`"] for name in pieces.drop(*results).columns], *results)
+    return placed.select(*map(column, pieces.drop(*results).columns), *results)
 
 
 def _places(plan: np.ndarray, ranks: pa.Array) -> pa.StructArray:

@@ -41,7 +41,8 @@ def token_pieces(
     if the tokenizer drops white space and never joins across it.
     """
     spark = docs.sparkSession
-    definition = read_text(spark, tokenizer_file) if scheme_of(tokenizer_file) else Path(tokenizer_file).read_text("utf-8")
+    is_local = scheme_of(tokenizer_file) is None
+    definition = Path(tokenizer_file).read_text("utf-8") if is_local else read_text(spark, tokenizer_file)
     shared = spark.sparkContext.broadcast(definition)
     rows = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
 

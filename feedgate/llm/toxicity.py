@@ -62,7 +62,7 @@ _COPY_SHINGLE_WORDS, _COPY_KEYS, _COPY_HASHES = 3, 8, 2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``lexicon`` weighs words and phrases. The score is 0.5 at ``threshold``, a weight per word, and rises by ``slope``."""
+    """``lexicon`` weighs words and phrases. The score is 0.5 at a weight per word of ``threshold``."""
 
     lexicon: Mapping[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
@@ -83,7 +83,7 @@ class ToxicityModel:
         folded = fold(text)
         found = self._automaton.iter(folded) if len(self._automaton) else ()
         # By start, longest first and exceptions before terms, so whatever covers a match comes before it.
-        matches = sorted((end - length, -end, weight is not None, term, weight) for end, (length, term, weight) in found)
+        matches = sorted((end - size, -end, weight is not None, term, weight) for end, (size, term, weight) in found)
         total, terms, excused_to = 0.0, set(), -1
         for _, negative_end, is_term, term, weight in matches:
             if not is_term:
@@ -195,7 +195,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _learn_weights(examples: DataFrame, seeds: Mapping[str, float], toxic_share: float, max_terms: int) -> dict:
     """Seeds start from their own weight, other words from a faint prior; each document shifts the odds."""
     purity = max(_TOXIC_WORD_PURITY, (1 + toxic_share) / 2)
-    step = F.when(F.col("toxic"), np.log(purity / toxic_share).item()).otherwise(np.log((1 - purity) / (1 - toxic_share)).item())
+    if_toxic, if_clean = np.log([purity / toxic_share, (1 - purity) / (1 - toxic_share)]).tolist()
+    step = F.when(F.col("toxic"), if_toxic).otherwise(if_clean)
     words = map_batches(examples, "word string, toxic boolean, n bigint", _count_words)
     evidence = words.groupBy("word").agg(F.sum(F.col("n") * step).alias("evidence"))
 

@@ -1,6 +1,14 @@
 """Validated loads and format conversion on Spark, with the reports and streams that surround them."""
 
-from feedgate.errors import FeedgateError, IncompleteWrite, InvalidLoad, LoadStopped, TargetExists
+from feedgate.errors import (
+    DestinationsFailed,
+    FeedgateError,
+    IncompleteWrite,
+    InvalidLoad,
+    LoadStopped,
+    MalformedSource,
+    TargetExists,
+)
 from feedgate.operators.rules import Forbid, NotEmpty
 from feedgate.operators.transforms import Cast, Concat
 from feedgate.plans.audit import AuditLog
@@ -17,6 +25,7 @@ __all__ = [
     "Database",
     "DatabaseSource",
     "DatabaseTarget",
+    "DestinationsFailed",
     "FeedgateError",
     "FileSource",
     "FileTarget",
@@ -26,6 +35,7 @@ __all__ = [
     "Load",
     "LoadResult",
     "LoadStopped",
+    "MalformedSource",
     "NotEmpty",
     "TargetExists",
     "get_session",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from feedgate.catalog import JOBS, purpose_of
-from feedgate.errors import InvalidLoad, LoadStopped, TargetExists
+from feedgate.errors import InvalidLoad, LoadStopped, MalformedSource, TargetExists
 from feedgate.loads import contact_loads, conversions
 from feedgate.plans.description import read_description
 from feedgate.plans.load import Load, run_load
@@ -52,9 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         options.action(get_session(options.master), options)
-    except (InvalidLoad, TargetExists, LoadStopped) as error:
+    except (InvalidLoad, TargetExists, LoadStopped, MalformedSource) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
-        return STOPPED if isinstance(error, LoadStopped) else REFUSED
+        return STOPPED if isinstance(error, LoadStopped | MalformedSource) else REFUSED
     return 0
 
 

@@ -17,6 +17,22 @@ class IncompleteWrite(FeedgateError):
     """The target does not hold exactly the rows that were sent to it."""
 
 
+class DestinationsFailed(FeedgateError):
+    """Some of a load's destinations could not be written; the others were. ``errors`` is keyed by their number."""
+
+    def __init__(self, errors: dict[int, Exception]):
+        super().__init__(f"Destinations not written: {', '.join(map(str, errors))}")
+        self.errors = errors
+
+
+class MalformedSource(FeedgateError):
+    """Records of the source do not fit its format; the previous target is untouched."""
+
+    def __init__(self, n_records: int):
+        super().__init__(f"malformed records: {n_records}, with wrong quotes, field counts or headers")
+        self.n_records = n_records
+
+
 class LoadStopped(FeedgateError):
     """A rule stopped the load; the previous target is untouched.
 

@@ -45,6 +45,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def active_session(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, the parts of Spark that read this thread's settings get those of ``spark``."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    previous = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        if previous.isDefined():
+            sessions.setActiveSession(previous.get())
+        else:
+            sessions.clearActiveSession()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle can be spread."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
@@ -53,8 +68,16 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasts are switched off."""
-    configured = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = _BYTE_SIZE.fullmatch(configured.strip().lower()).groups()
+    return _bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def partition_bytes(spark: SparkSession) -> int:
+    """How much of its input files the session gives to one task."""
+    return _bytes(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def _bytes(spark: SparkSession, setting: str) -> int:
+    number, unit = _BYTE_SIZE.fullmatch(spark.conf.get(setting).strip().lower()).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from feedgate.errors import IncompleteWrite, InvalidLoad
-from feedgate.sources.files import MODES, is_missing
+from feedgate.sources.files import MODES, is_missing, secret_options
 from feedgate.sources.scratch import snapshot
 
 _ROWS_PER_REQUEST = "10000"
@@ -61,7 +61,7 @@ class _Table:
     def secrets(self) -> list[str]:
         """Values that must not appear in logs. A url can hold a login too."""
         database = self.database
-        return [value for value in (database.url, database.user, database.password) if value]
+        return [*filter(None, (database.url, database.user, database.password)), *secret_options(database.options)]
 
     def describe(self) -> str:
         return f"database table {self.table}"

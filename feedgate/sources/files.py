@@ -6,17 +6,20 @@ read or write and never enter the session, so one load can span two accounts.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from feedgate.errors import InvalidLoad
-from feedgate.session import session_settings
-from feedgate.sources import filesystem, large_csv
+from feedgate.errors import InvalidLoad, MalformedSource
+from feedgate.session import partition_bytes, session_settings
+from feedgate.sources import csv_records, filesystem
+from feedgate.sources.csv_records import Layout
+from feedgate.sources.scratch import checkpoint
 
 # Spark ships its Avro format without registering the short name.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -46,6 +49,17 @@ _WRITE_OPTIONS = {
     },
     "json": {"ignoreNullFields": "false", **_MICROSECONDS},
 }
+# Options that change where a CSV record or field ends, or how its bytes are decoded.
+_DIALECT_OPTIONS = {"quote", "escape", "comment", "encoding", "charset", "linesep", "sep", "delimiter", "mode"}
+# A time without a zone must not be read as the session's local time.
+_TIMES_WITHOUT_ZONE = {"spark.sql.timestampType": "TIMESTAMP_NTZ"}
+_S3_SCHEMES, _S3_CONNECTOR = ("s3", "s3n"), "org.apache.hadoop.fs.s3a.S3AFileSystem"
+_SECRET_OPTION = re.compile("secret|passw|pwd|token|key|credential|user|signature", re.IGNORECASE)
+
+
+def secret_options(options: Mapping[str, object]) -> list[str]:
+    """The values of those ``options`` whose names suggest a login."""
+    return [str(value) for name, value in options.items() if _SECRET_OPTION.search(name)]
 
 
 def is_missing(setting: object) -> bool:
@@ -81,16 +95,18 @@ class _Files:
     @property
     def secrets(self) -> list[str]:
         """Values that must not appear in logs."""
-        return list(self.access.values())
+        return [*self.access.values(), *secret_options(self.options)]
 
     def describe(self) -> str:
         return f"{self.format} at {self.uri}"
 
     def store_settings(self) -> dict[str, str]:
-        """Hadoop caches a file system per bucket, which would hand one side's keys to the other."""
+        """The Hadoop settings of this endpoint. Every spelling of S3 goes to the connector that reads its keys."""
         scheme = filesystem.scheme_of(self.uri)
+        connector = {f"fs.{scheme}.impl": _S3_CONNECTOR} if scheme in _S3_SCHEMES else {}
+        # Hadoop caches a file system per bucket, which would hand one side's keys to the other.
         uncached = {f"fs.{scheme}.impl.disable.cache": "true"} if self.access and scheme else {}
-        return {**uncached, **self.access}
+        return {**connector, **uncached, **self.access}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -101,9 +117,10 @@ class FileSource(_Files):
     otherwise. All files must have the same header. Empty fields are null, unless ``keep_empty_text`` keeps the
     quoted ones.
 
-    Where fields may hold line breaks, Spark reads a CSV file in one task. So a file that would hold up the job,
-    or one of more than ``split_above`` bytes, is split as ``large_csv`` describes, unless it needs further
-    ``options``. Set ``multiline`` to false if no field holds a line break: any file then splits for free.
+    Records follow the grammar in ``csv_records``, and one that does not fails the read. ``split_above`` changes
+    only the plan: larger files, by default those beyond one input partition, are spread over many tasks. With
+    ``multiline`` false every line is a record, and a quote inside an unquoted field is plain text. Other dialects,
+    chosen by ``options`` or a longer delimiter, are left to Spark's own reader in its fail-fast mode.
     """
 
     schema: StructType | str | None = None
@@ -117,62 +134,89 @@ class FileSource(_Files):
     can_change_while_read = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        is_large = self._large_files(spark) if self._can_split() else None
-        return self._read_files(spark) if is_large is None else self._read_split(spark, is_large)
-
-    def _read_files(self, spark: SparkSession) -> DataFrame:
-        rows = self._load(spark)
-        if self.format == "csv" and self.header and self.schema is None and _looks_renamed(rows.columns):
-            # Spark would refuse the very header that it took these names from, so the headers are compared here.
-            if large_csv.header_counts(self._open(spark, "text")).where(F.col("headers") == 0).isEmpty():
-                return replace(self, schema=rows.schema, options={"enforceSchema": "true", **self.options})._load(spark)
-        return rows
+        if not self._is_plain_csv():
+            return self._load(spark)
+        text, layout = self._lines(spark)
+        if not layout.schema.names:
+            return self._load(spark)
+        if not self.multiline:
+            if n_malformed := self.malformed_records(spark).count():
+                raise MalformedSource(n_malformed)
+            return self._load_by_line(spark, layout)
+        has_large_files = self._has_large_files(text)
+        if has_large_files and csv_records.can_read_by_line(text, layout):
+            return self._load_by_line(spark, layout)
+        records = self._records(text, has_large_files)
+        if self.infer_types and self.schema is None:
+            with session_settings(spark, _TIMES_WITHOUT_ZONE):
+                layout = replace(layout, schema=csv_records.infer_types(records, layout))
+        return csv_records.parse(records, layout)
+
+    def malformed_records(self, spark: SparkSession) -> DataFrame:
+        """The text of each CSV ``record`` that a read would fail on, to be counted, shown or set aside."""
+        text, layout = self._lines(spark)
+        if not self.multiline:
+            return csv_records.line_records(text).where(~layout.is_sound_line(F.col("record"))).select("record")
+        records = self._records(text, self._has_large_files(text))
+        return records.where(~layout.is_sound(F.col("record"), F.col("is_header"))).select("record")
+
+    def _is_plain_csv(self) -> bool:
+        dialect = {name.lower() for name, value in self.options.items() if _LINE_FEEDS.get(name) != value}
+        return self.format == "csv" and len(self.delimiter) == 1 and not dialect & _DIALECT_OPTIONS
+
+    def _lines(self, spark: SparkSession) -> tuple[DataFrame, Layout]:
+        """The files as lines, with any columns that folder names give, and the layout of the other columns."""
+        text = self._text(spark)
+        in_folders = text.columns[1:]
+        if self.schema is None:
+            names = csv_records.column_names(text, self.delimiter, self.header)
+            declared = StructType([StructField(name, StringType()) for name in names])
+        else:
+            declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        if in_folders and self.schema is not None:
+            typed = [field for field in declared if field.name in in_folders]
+            text = self._text(spark, StructType([text.schema[0], *typed]))
+        fields = StructType([field for field in declared if field.name not in in_folders])
+        options = {name: value for name, value in self.options.items() if name not in _LINE_FEEDS}
+        return text, Layout(fields, self.header, {**self._field_options(), **options})
+
+    def _has_large_files(self, text: DataFrame) -> bool:
+        return not text.where(self._is_large(text.sparkSession)).isEmpty()
+
+    def _is_large(self, spark: SparkSession) -> Column:
+        return csv_records.is_large_file(partition_bytes(spark) if self.split_above is None else self.split_above)
+
+    def _records(self, text: DataFrame, has_large_files: bool) -> DataFrame:
+        spark = text.sparkSession
+        small_files = self._text(spark, text.schema, wholetext=True).where(~self._is_large(spark))
+        records = csv_records.whole_file_records(small_files, self.header)
+        if has_large_files:
+            return records.union(csv_records.block_records(text.where(self._is_large(spark)), self.header))
+        return records
+
+    def _load_by_line(self, spark: SparkSession, layout: Layout) -> DataFrame:
+        """The lines are sound, so Spark's reader has nothing to repair. It would refuse a header that it renamed."""
+        checks = {"mode": "PERMISSIVE", "enforceSchema": _looks_renamed(layout.schema.names)}
+        return replace(self, multiline=False, options={**layout.options, **checks})._load(spark)
 
     def _load(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(FORMATS[self.format])
         reader = reader.options(**{**self._csv_options(), **self.options, **self.store_settings()})
         if self.schema is not None:
             return reader.schema(self.schema).load(self.uri)
-        if not self.infer_types:
-            return reader.load(self.uri)
-        # A time without a zone must not be read as the session's local time.
-        with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        with session_settings(spark, _TIMES_WITHOUT_ZONE if self.infer_types else {}):
             return reader.load(self.uri)
 
-    def _can_split(self) -> bool:
-        is_plain = dict(self.options) in ({}, _LINE_FEEDS) and len(self.delimiter) == 1
-        return self.format == "csv" and self.multiline and is_plain
-
-    def _large_files(self, spark: SparkSession) -> Column | None:
-        """A filter for the files to split; None if there are none, which only takes a listing to tell."""
-        text, limit = self._open(spark, "text"), self.split_above
-        if limit is None:
-            if text.where(large_csv.is_large_file(large_csv.MIN_SPLIT_BYTES)).isEmpty():
-                return None
-            limit = large_csv.size_worth_splitting(self._open(spark, "binaryFile"))
-        is_large = large_csv.is_large_file(limit)
-        return None if text.where(is_large).isEmpty() else is_large
-
-    def _read_split(self, spark: SparkSession, is_large: Column) -> DataFrame:
-        text = self._open(spark, "text")
-        if large_csv.can_read_by_line(text, self.delimiter, self.infer_types and self.header):
-            return replace(self, multiline=False).read(spark)
-        rows = self._read_files(spark)
-        # Inference has read the files whole already, and columns that come from folder names are not in the lines.
-        if self.infer_types or text.columns != ["value"]:
-            return rows
-        large = large_csv.read_in_blocks(text.where(is_large), rows.schema, self._field_options(), self.header)
-        return rows if large is None else rows.where(~is_large).union(large)
-
-    def _open(self, spark: SparkSession, raw_format: str) -> DataFrame:
-        settings = {**_LINE_FEEDS, **self.options, **self.store_settings()}
-        return spark.read.format(raw_format).options(**settings).load(self.uri)
+    def _text(self, spark: SparkSession, schema: StructType | None = None, **options: object) -> DataFrame:
+        settings = {**_LINE_FEEDS, **self.options, **options, **self.store_settings()}
+        reader = spark.read.format("text").options(**settings)
+        return reader.load(self.uri, schema=schema)
 
     def _csv_options(self) -> dict[str, object]:
         if self.format != "csv":
             return {}
         layout = {"header": self.header, "multiLine": self.multiline, "inferSchema": self.infer_types}
-        return {**layout, "enforceSchema": False, **self._field_options()}
+        return {**layout, "enforceSchema": False, "mode": "FAILFAST", **self._field_options()}
 
     def _field_options(self) -> dict[str, str]:
         # Left unset, the escape for escapes is the NUL character, which would then vanish next to a quote.
@@ -199,17 +243,29 @@ class FileTarget(_Files):
     def exists(self, spark: SparkSession) -> bool:
         return filesystem.exists(spark, self.uri, self.store_settings())
 
-    def rehearse(self, rows: DataFrame) -> None:
-        """Fail while the old target is still there if the settings, column names or types cannot be written.
+    def write(self, rows: DataFrame) -> int:
+        """Write ``rows`` and return their number. A task that has to run again is committed only once.
 
-        Spark checks them only after it has emptied the folder. So no rows are first written to a hidden folder
-        inside it, which the overwrite then removes with the rest.
+        An old target stays as it is until the new rows are complete in a hidden folder beside it. Where the store
+        allows no such folder, they are completed in the shared folder instead. A dynamic overwrite, which replaces
+        only the partitions that it has rows for, is staged by Spark itself.
         """
-        if self.mode == "overwrite" and filesystem.is_folder(rows.sparkSession, self.uri, self.store_settings()):
-            replace(self, uri=filesystem.child(self.uri, f"_rehearsal-{uuid.uuid4().hex}")).write(rows.limit(0))
-
-    def write(self, rows: DataFrame) -> int:
-        """Write ``rows`` and return their number. A task that has to run again is committed only once."""
+        spark, access = rows.sparkSession, self.store_settings()
+        replaces_all = self.mode == "overwrite" and self.options.get("partitionOverwriteMode") != "dynamic"
+        if not replaces_all or not self.exists(spark):
+            return self._save(rows)
+        with filesystem.folder_beside(spark, self.uri, access) as incoming:
+            if incoming is None:
+                return self._save(checkpoint(rows))
+            n_rows = replace(self, uri=incoming)._save(rows)
+            # A partitioned table without rows has no files, so this overwrite leaves an empty folder.
+            unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+            nothing = FileTarget(self.uri, mode="overwrite", partition_by=("id",), options=unmarked, access=access)
+            nothing._save(spark.range(0).withColumn("value", F.lit(0)))
+            filesystem.move_entries(spark, incoming, self.uri, access)
+            return n_rows
+
+    def _save(self, rows: DataFrame) -> int:
         options = {**_WRITE_OPTIONS.get(self.format, {}), "partitionOverwriteMode": "static"}
         if self.format == "csv":
             options.update(header=self.header, sep=self.delimiter)

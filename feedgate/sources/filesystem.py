@@ -7,9 +7,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][a-zA-Z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
@@ -33,7 +36,7 @@ def open_path(spark: SparkSession, uri: str, access: Mapping[str, str] | None =
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     for name, value in (access or {}).items():
         configuration.set(name, value)
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = _path(spark, uri)
     return path.getFileSystem(configuration), path
 
 
@@ -43,12 +46,6 @@ def exists(spark: SparkSession, uri: str, access: Mapping[str, str] | None = Non
     return store.exists(path)
 
 
-def is_folder(spark: SparkSession, uri: str, access: Mapping[str, str] | None = None) -> bool:
-    """Whether a folder is at ``uri``."""
-    store, path = open_path(spark, uri, access)
-    return store.exists(path) and store.getFileStatus(path).isDirectory()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below ``folder``; none if it does not exist."""
     store, path = open_path(spark, folder)
@@ -57,6 +54,56 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(path))
 
 
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The highest of the entries 1, 2, 3 and so on in ``folder``, or 0. It takes a few probes and no listing."""
+    known, beyond = 0, 1
+    while exists(spark, child(folder, str(beyond))):
+        known, beyond = beyond, 2 * beyond
+    while beyond - known > 1:
+        middle = (known + beyond) // 2
+        known, beyond = (middle, beyond) if exists(spark, child(folder, str(middle))) else (known, middle)
+    return known
+
+
+@contextmanager
+def folder_beside(spark: SparkSession, uri: str, access: Mapping[str, str]) -> Iterator[str | None]:
+    """A new hidden folder next to ``uri`` that lasts as long as the block; None where the store allows none."""
+    store, path = open_path(spark, uri, access)
+    beside = None if path.isRoot() else _path(spark, path.getParent(), f"_incoming-{uuid.uuid4().hex}")
+    try:
+        made = beside is not None and store.mkdirs(beside)
+    except Py4JJavaError:
+        made = False
+    try:
+        yield beside.toString() if made else None
+    finally:
+        if made:
+            store.delete(beside, True)
+
+
+def rename(spark: SparkSession, source: str, target: str, access: Mapping[str, str] | None = None) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    store, path = open_path(spark, source, access)
+    _rename(store, path, _path(spark, target))
+
+
+def move_entries(spark: SparkSession, source: str, target: str, access: Mapping[str, str]) -> None:
+    """Move everything in the folder ``source`` into ``target``, markers such as ``_SUCCESS`` last."""
+    store, path = open_path(spark, source, access)
+    names = [entry.getPath().getName() for entry in store.listStatus(path)]
+    for name in sorted(names, key=lambda name: name.startswith("_")):
+        _rename(store, _path(spark, f"{source}/{name}"), _path(spark, child(target, name)))
+
+
+def _rename(store, source, target) -> None:
+    if not store.rename(source, target):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def _path(spark: SparkSession, *parts: object):
+    return spark._jvm.org.apache.hadoop.fs.Path(*parts)
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of one small UTF-8 file, such as a job description."""
     store, path = open_path(spark, uri)

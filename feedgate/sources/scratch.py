@@ -81,20 +81,21 @@ def snapshot(rows: DataFrame | Snapshot, **metrics: Column) -> Snapshot:
     """Checkpoint ``rows``, measuring their size and the aggregates in ``metrics`` in the same pass."""
     if isinstance(rows, Snapshot):
         return rows
-    return _measured(rows, metrics, checkpoint)
+    return measured(rows, metrics, checkpoint)
 
 
 def snapshot_in(folder: str, rows: DataFrame, **metrics: Column) -> Snapshot:
     """The same as a Parquet table in ``folder``. It takes longer to commit, but is read column by column."""
-    return _measured(rows, metrics, lambda observed: store(observed, folder))
+    return measured(rows, metrics, lambda observed: store(observed, folder))
 
 
-def _measured(rows: DataFrame, metrics: dict[str, Column], keep: Callable[[DataFrame], DataFrame]) -> Snapshot:
+def measured(rows: DataFrame, metrics: dict[str, Column], keep: Callable[[DataFrame], DataFrame]) -> Snapshot:
+    """What ``keep`` makes of ``rows`` in one action, with their size and the ``metrics`` from that same pass."""
     observation = Observation()
     sizes = [F.expr("count(1) AS _rows"), F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS _bytes")]
     stored = keep(rows.observe(observation, *sizes, *[metric.alias(name) for name, metric in metrics.items()]))
-    measured = dict(observation.get)
-    return Snapshot(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)
+    found = dict(observation.get)
+    return Snapshot(stored, found.pop("_rows"), found.pop("_bytes"), found)
 
 
 def _row_bytes(schema: T.StructType) -> str:

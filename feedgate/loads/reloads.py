@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.contacts import CHECKED_FIELDS, STANDARD_RULES, with_full_name
 from feedgate.operators.groups import newest
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import sparse_lookup
 from feedgate.operators.rules import is_kept, is_violating
 from feedgate.quality.deliveries import DELIVERY_ORDER
 from feedgate.sources.feed_targets import FeedTargets
@@ -28,8 +28,8 @@ def scheduled_full_reload(spark: SparkSession, data_dir: str, output: str | None
 
     columns = [*LINE_KEY, "contact_id", *CHECKED_FIELDS]
     kept = lines.where(is_kept(STANDARD_RULES)).select(*columns)
-    latest = lookup(kept, current.select("feed_id", "delivery_id"), ["delivery_id"]).select("feed_id", *columns)
-    rows = with_full_name(latest.distinct())
+    latest = sparse_lookup(kept, current.select("feed_id", "delivery_id"), ["delivery_id"])
+    rows = with_full_name(latest.select("feed_id", *columns).distinct())
 
     targets = FeedTargets(child(output_folder(spark, output, "reload"), "targets"))
     targets.replace(rows)

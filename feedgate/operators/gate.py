@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.names import column
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import sparse_lookup
 from feedgate.operators.rules import STOP, Forbid, NotEmpty, Rule, is_kept
 from feedgate.operators.transforms import cap
 from feedgate.sources.scratch import snapshot
@@ -89,7 +89,7 @@ def passing_rows(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> D
 def without_stopped_groups(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
     """All rows of the groups that the rules do not stop; ``by`` must not be null."""
     stopped = verdicts(rows, rules, by).where(F.col("failed_rule").isNotNull()).select(*by)
-    return lookup(rows, stopped, by, "left_anti").select(*map(column, rows.columns))
+    return sparse_lookup(rows, stopped, by, "left_anti").select(*map(column, rows.columns))
 
 
 def of_failed_rule(values: Sequence[object]) -> Column:

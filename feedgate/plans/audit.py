@@ -75,11 +75,22 @@ class AuditLog:
         return FileTarget(child(self.uri, *folders), "csv", header=True, access=self.access)
 
 
+def new_run_id() -> str:
+    return uuid.uuid4().hex
+
+
 class AuditTrail:
     """The records of one run, gathered as it goes and published at its end, whatever the outcome."""
 
-    def __init__(self, spark: SparkSession, job: str, log: AuditLog | None, secrets: Iterable[str] = ()):
-        self.run_id = uuid.uuid4().hex
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: str,
+        log: AuditLog | None,
+        secrets: Iterable[str] = (),
+        run_id: str | None = None,
+    ):
+        self.run_id = run_id or new_run_id()
         self._spark, self._job, self._log = spark, job, log
         self._secrets = sorted(filter(None, [*secrets, *(log.access.values() if log else ())]), key=len, reverse=True)
         self._records: list[dict] = []
@@ -102,7 +113,7 @@ class AuditTrail:
             error.add_note(f"The audit log could not be published: {self._scrubbed(str(audit_error))}")
 
     def record(self, stage: str, message: str, log_level: str = INFO, **counts) -> None:
-        """Note a stage; ``counts`` are any of ``num_rows``, ``num_cols`` and ``failed_column``."""
+        """Note a stage; ``counts`` are any of ``scope``, ``num_rows``, ``num_cols`` and ``failed_column``."""
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
         run = {"run_id": self.run_id, "job": self._job, "seq": len(self._records) + 1, "logged_at": now}
         self._records.append(

@@ -20,7 +20,8 @@
 
 Connectors are ``s3``, ``file`` (any Hadoop path) and ``jdbc``. In endpoints, ``${NAME}`` is filled in from
 the caller's variables or the environment, which keeps secrets out of the file. A destination's
-``pathpattern`` names a folder below its path. An unknown setting is refused, so a typo cannot pass unnoticed.
+``pathpattern`` names a folder below its path, and a list of destinations all get the same rows. An unknown
+setting is refused, so a typo cannot pass unnoticed.
 """
 
 from __future__ import annotations
@@ -82,24 +83,24 @@ def parse_description(description: Mapping, variables: Mapping[str, str] | None
     _refuse_unknown(_object(description, "The description"), _SECTIONS)
     known = ChainMap(dict(variables or {}), os.environ)
     audit = description.get("audit")
+    first, *others = [_target(_filled(entry, known)) for entry in _destinations(description.get("destination"))]
     return Load(
         name=description.get("name") or description.get("pipeline_name") or "load",
         source=_source(_filled(description.get("source"), known)),
-        target=_target(_filled(_only_destination(description.get("destination")), known)),
+        target=first,
         rules=tuple(_rule(entry) for entry in _list(description, "rules")),
         transforms=tuple(_transform(entry) for entry in _list(description, "transforms")),
         audit=None if audit is None else _audit_log(_filled(audit, known)),
         judge_by=tuple(_list(description, "judge_by")),
         order_by=tuple(_list(description, "order_by")),
+        also_to=tuple(others),
     )
 
 
-def _only_destination(destination: object) -> object:
-    if not isinstance(destination, list):
-        return destination
-    if len(destination) != 1:
-        raise InvalidLoad(f"A load has one destination, not {len(destination)}")
-    return destination[0]
+def _destinations(destination: object) -> list:
+    if destination == []:
+        raise InvalidLoad("A load needs a destination")
+    return destination if isinstance(destination, list) else [destination]
 
 
 def _source(endpoint: object) -> Source:

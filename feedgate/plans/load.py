@@ -1,7 +1,8 @@
 """The validated load: read, profile, apply rules, transform, write, and publish an audit log.
 
-A load reads its source twice, once to judge it and once to write it, and shuffles no rows. Nothing is
-written before every rule has passed, so a stopped load leaves the previous target in place.
+A load reads its source twice, once to judge it and once to write it. It shuffles counters, and of the rows at
+most those of stopped groups. Nothing is written before every rule has passed, so a stopped load leaves the
+previous target in place.
 """
 
 from __future__ import annotations
@@ -9,21 +10,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgate.errors import InvalidLoad, LoadStopped, TargetExists
+from feedgate.errors import DestinationsFailed, InvalidLoad, LoadStopped, MalformedSource, TargetExists
 from feedgate.functions.names import column
 from feedgate.operators import gate
 from feedgate.operators.gate import Verdict
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import sparse_lookup
 from feedgate.operators.rules import Forbid, Rule, invalid_patterns, is_kept
 from feedgate.operators.transforms import Transform
-from feedgate.plans.audit import AuditLog, AuditTrail
+from feedgate.plans.audit import ERROR, AuditLog, AuditTrail
 from feedgate.sources import filesystem
+from feedgate.sources.csv_records import MALFORMED
 from feedgate.sources.databases import DatabaseSource, DatabaseTarget
 from feedgate.sources.files import FileSource, FileTarget
 from feedgate.sources.scratch import snapshot
@@ -40,6 +43,7 @@ class Load:
 
     With ``judge_by``, such as a delivery id, each group of rows is judged alone: a stopped group loads
     nothing and is named in the audit log, and the others go on. ``order_by`` says which rows a cap keeps.
+    The targets in ``also_to`` get the very same rows as ``target``.
     """
 
     name: str
@@ -50,11 +54,16 @@ class Load:
     audit: AuditLog | None = None
     judge_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
+    also_to: Sequence[Target] = ()
 
     def __post_init__(self) -> None:
         if self.judge_by and gate.has_caps(self.rules):
             raise InvalidLoad("Caps apply to a whole source and cannot be combined with judge_by")
 
+    @property
+    def targets(self) -> tuple[Target, ...]:
+        return (self.target, *self.also_to)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -67,38 +76,49 @@ class LoadResult:
     schema: StructType
 
 
-def run_load(spark: SparkSession, load: Load) -> LoadResult:
-    """Run ``load``. The audit log is published whatever happens, and errors then reach the caller.
+def run_load(spark: SparkSession, load: Load, run_id: str | None = None) -> LoadResult:
+    """Run ``load``. Errors reach the caller after the audit log is published, unless the log itself is at fault.
 
-    Raises ``InvalidLoad`` or ``TargetExists`` before any rows are read, and ``LoadStopped`` when a rule stops
-    the whole source.
+    Raises ``InvalidLoad`` or ``TargetExists`` before any rows are read, ``MalformedSource`` for broken CSV records,
+    ``LoadStopped`` when a rule stops the whole source, and ``DestinationsFailed`` if some of several targets fail.
     """
-    _check_locations(spark, load)
-    if load.audit:
-        load.audit.check_zone(spark)
-    with AuditTrail(spark, load.name, load.audit, [*load.source.secrets, *load.target.secrets]) as trail:
-        _refuse_existing_target(spark, load.target)
-        rows = load.source.read(spark)
-        _check_columns(rows, load)
-        if load.rules:
-            return _run_with_rules(rows, load, trail)
-        return _run_copy(rows, load, trail)
+    _check_audit_log(spark, load)
+    secrets = [secret for endpoint in (load.source, *load.targets) for secret in endpoint.secrets]
+    with AuditTrail(spark, load.name, load.audit, secrets, run_id) as trail:
+        _check_targets(spark, load)
+        try:
+            rows = load.source.read(spark)
+            _check_columns(rows, load)
+            return (_run_with_rules if load.rules else _run_copy)(rows, load, trail)
+        except Exception as error:
+            if MALFORMED in str(error) and isinstance(load.source, FileSource):
+                error = MalformedSource(load.source.malformed_records(spark).count())
+            if isinstance(error, MalformedSource):
+                trail.record_error(str(error), num_rows=error.n_records)
+                raise error from None
+            raise
+
+
+def loaded_targets(spark: SparkSession, load: Load) -> list[DataFrame]:
+    """Run ``load`` and return each target as read back, or without rows if a rule stopped it."""
+    try:
+        schema = run_load(spark, load).schema
+    except LoadStopped:
+        return [_transformed(load.source.read(spark), load).limit(0)] * len(load.targets)
+    return [target.read(spark, schema) for target in load.targets]
 
 
 def loaded_rows(spark: SparkSession, load: Load) -> DataFrame:
-    """Run ``load`` and return its target as read back, or no rows if a rule stopped it."""
-    try:
-        return load.target.read(spark, run_load(spark, load).schema)
-    except LoadStopped:
-        return _transformed(load.source.read(spark), load).limit(0)
+    """The same for the first target."""
+    return loaded_targets(spark, load)[0]
 
 
 def _run_copy(rows: DataFrame, load: Load, trail: AuditTrail) -> LoadResult:
     """Without rules there is nothing to judge, so the source is read once and counted as it is written."""
     output = _transformed(rows, load)
-    n_rows = _write(output, load.target)
+    n_rows, errors = _write(output, load.targets)
     _record_profile(trail, load, n_rows, len(rows.columns))
-    trail.record("write", f"Target written: {load.target.describe()}", num_rows=n_rows)
+    _record_writes(trail, load.targets, n_rows, errors)
     return LoadResult(trail.run_id, n_rows, n_rows, 0, output.schema)
 
 
@@ -108,15 +128,33 @@ def _run_with_rules(rows: DataFrame, load: Load, trail: AuditTrail) -> LoadResul
     judge = _judge_groups if load.judge_by else _judge_source
     kept, n_rows, groups_stopped = judge(rows, load, trail)
     output = _transformed(kept, load)
-    n_written = _write(output, load.target)
-    trail.record("write", f"Target written: {load.target.describe()}", num_rows=n_written)
+    n_written, errors = _write(output, load.targets)
+    _record_writes(trail, load.targets, n_written, errors)
     return LoadResult(trail.run_id, n_rows, n_written, groups_stopped, output.schema)
 
 
-def _write(rows: DataFrame, target: Target) -> int:
-    if isinstance(target, FileTarget):
-        target.rehearse(rows)
-    return target.write(rows)
+def _write(rows: DataFrame, targets: Sequence[Target]) -> tuple[int, dict[int, Exception]]:
+    """The number of rows and the errors by target. Rows for several are computed once, and each is tried."""
+    if len(targets) == 1:
+        return targets[0].write(rows), {}
+    stored, errors = snapshot(rows), {}
+    for number, target in enumerate(targets, start=1):
+        try:
+            target.write(stored.rows)
+        except Exception as error:
+            errors[number] = error
+    return stored.n_rows, errors
+
+
+def _record_writes(trail: AuditTrail, targets: Sequence[Target], n_rows: int, errors: dict[int, Exception]) -> None:
+    for number, target in enumerate(targets, start=1):
+        scope = f"destination {number}" if len(targets) > 1 else None
+        if number in errors:
+            trail.record("write", f"Target not written: {target.describe()}: {errors[number]}", ERROR, scope=scope)
+        else:
+            trail.record("write", f"Target written: {target.describe()}", num_rows=n_rows, scope=scope)
+    if errors:
+        raise DestinationsFailed(errors)
 
 
 def _judge_source(rows: DataFrame, load: Load, trail: AuditTrail) -> tuple[DataFrame, int, int]:
@@ -156,7 +194,9 @@ def _judge_groups(rows: DataFrame, load: Load, trail: AuditTrail) -> tuple[DataF
             gate.of_failed_rule([f"Stopped: {rule.describe()}" for rule in load.rules]).alias("log_message"),
         )
     )
-    kept = lookup(grouped.where(is_kept(load.rules)), stopped.select(_GROUP), [_GROUP], "left_anti", judged.rows)
+    kept = grouped.where(is_kept(load.rules))
+    if n_stopped:
+        kept = sparse_lookup(kept, stopped.select(_GROUP), [_GROUP], "left_anti", sizes=stopped)
     return kept.drop(_GROUP), n_rows, n_stopped
 
 
@@ -169,24 +209,32 @@ def _transformed(rows: DataFrame, load: Load) -> DataFrame:
     return reduce(DataFrame.transform, load.transforms, rows)
 
 
-def _check_locations(spark: SparkSession, load: Load) -> None:
-    """Spark empties a target before it reads the source, so a target around or in the source destroys it."""
-    source, target, audit = load.source, load.target, load.audit
-    if isinstance(source, DatabaseSource) and isinstance(target, DatabaseTarget) and target.is_same_table(source):
-        raise InvalidLoad("The target is the source table")
-    if isinstance(source, FileSource):
-        if isinstance(target, FileTarget) and filesystem.overlaps(spark, target.uri, source.uri):
-            raise InvalidLoad("The target equals or contains the source, or lies in it")
-        if audit and filesystem.overlaps(spark, audit.uri, source.uri):
-            raise InvalidLoad("The audit log must be stored apart from the source")
-    if audit and isinstance(target, FileTarget) and filesystem.overlaps(spark, target.uri, audit.uri):
-        raise InvalidLoad("The audit log must be stored apart from the target")
-
-
-def _refuse_existing_target(spark: SparkSession, target: Target) -> None:
-    """The write would refuse it too, but only after the source has been read in vain."""
-    if isinstance(target, FileTarget) and target.mode == "errorifexists" and target.exists(spark):
-        raise TargetExists(f"The target exists: {target.describe()}")
+def _check_audit_log(spark: SparkSession, load: Load) -> None:
+    """A log that would lie among the data cannot be written, so these refusals are the only ones not logged."""
+    if load.audit is None:
+        return
+    for role, endpoint in [("source", load.source), *[("target", target) for target in load.targets]]:
+        if isinstance(endpoint, FileSource | FileTarget) and filesystem.overlaps(spark, load.audit.uri, endpoint.uri):
+            raise InvalidLoad(f"The audit log must be stored apart from the {role}")
+    load.audit.check_zone(spark)
+
+
+def _check_targets(spark: SparkSession, load: Load) -> None:
+    """Replacing a target around or in another location would destroy that."""
+    if any(_collide(spark, target, load.source) for target in load.targets):
+        raise InvalidLoad("A target is the source table, equals or contains the source, or lies in it")
+    if any(_collide(spark, *pair) for pair in combinations(load.targets, 2)):
+        raise InvalidLoad("Two destinations are the same, or one contains the other")
+    for target in load.targets:
+        # The write would refuse it too, but only after the source has been read in vain.
+        if isinstance(target, FileTarget) and target.mode == "errorifexists" and target.exists(spark):
+            raise TargetExists(f"The target exists: {target.describe()}")
+
+
+def _collide(spark: SparkSession, target: Target, other: Source | Target) -> bool:
+    if isinstance(other, DatabaseSource | DatabaseTarget):
+        return isinstance(target, DatabaseTarget) and target.is_same_table(other)
+    return isinstance(target, FileTarget) and filesystem.overlaps(spark, target.uri, other.uri)
 
 
 def _check_columns(rows: DataFrame, load: Load) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contacts import STANDARD_RULES
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import lookup, sparse_lookup
 from feedgate.operators.rules import is_kept
 from feedgate.operators.running import highest, running
 from feedgate.sources.scratch import snapshot
@@ -93,7 +93,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
     )
-    repeated = lookup(lines, counted.where(F.col("n_lines") > 1), key)
+    repeated = sparse_lookup(lines, counted.where(F.col("n_lines") > 1), key)
     versions = repeated.select(*counted.columns, *CONTACT_FIELDS, *TYPED_FIELDS).distinct()
     return versions.groupBy(*counted.columns).agg(F.count("*").alias("n_versions"))
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from feedgate import Database, DatabaseSource, DatabaseTarget, IncompleteWrite, InvalidLoad, LoadStopped, run_load
+from feedgate import Database, DatabaseSource, DatabaseTarget, IncompleteWrite, InvalidLoad, Load, LoadStopped, run_load
 from feedgate.loads.contact_loads import database_to_database
 from feedgate.sources.tables import read_table
 from tests.comparing import difference_from_sql
@@ -41,6 +44,30 @@ def test_a_table_is_replaced_exactly_and_kept_after_a_stop(spark, awkward_dir, n
     assert "Run failed" in log and "made-up" not in log and "jdbc:" not in log
 
 
+def test_each_side_logs_in_with_its_own_password(spark, new_database):
+    def locked(database: Database) -> Database:
+        """Creating a user turns Derby's authentication on from the database's next start."""
+        manager = spark._jvm.java.sql.DriverManager
+        connection = manager.getConnection(database.url, database.user, database.password)
+        login = f"'{database.user}', '{database.password}'"
+        connection.createStatement().execute(f"CALL SYSCS_UTIL.SYSCS_CREATE_USER({login})")
+        with pytest.raises(Py4JJavaError, match="shutdown"):
+            manager.getConnection(database.url.replace("create", "shutdown"), database.user, database.password)
+        return database
+
+    source, target = locked(new_database("sender")), locked(new_database("receiver"))
+    DatabaseTarget(source, "numbers").write(spark.range(3))
+
+    def copy(source: Database, target: Database) -> int:
+        load = Load("copy", DatabaseSource(source, "numbers"), DatabaseTarget(target, "numbers", mode="overwrite"))
+        return run_load(spark, load).rows_written
+
+    assert copy(source, target) == 3
+    for wrong in [(replace(source, password=target.password), target), (source, replace(target, password="made-up"))]:
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            copy(*wrong)
+
+
 def test_a_split_read_uses_several_connections_and_finds_null_keys(spark, new_database):
     database = new_database("reader")
     DatabaseTarget(database, "numbers").write(spark.sql("SELECT nullif(id, 5) AS id FROM range(30)"))

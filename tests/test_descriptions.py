@@ -93,7 +93,7 @@ def test_each_side_gets_its_own_secrets_from_variables_or_the_environment(monkey
         {"source": {**SOURCE, "connector": "ftp"}},
         {"source": {"connector": "jdbc", "details": {"url": "jdbc:derby:x"}}},
         {"destination": []},
-        {"destination": [TARGET, TARGET]},
+        {"destination": [TARGET, {}]},
         {"destination": {**TARGET, "mode": "owerwrite"}},
         {"rules": [{"kind": "unique", "column": "a"}]},
         {"rules": [{"kind": "forbid", "column": "a"}]},

@@ -16,6 +16,7 @@ from feedgate import (
     AuditLog,
     Cast,
     Concat,
+    DestinationsFailed,
     FileSource,
     FileTarget,
     Forbid,
@@ -27,8 +28,10 @@ from feedgate import (
     run_load,
 )
 from feedgate.loads import contact_loads
+from feedgate.loads.drills import restart_after_stop
+from feedgate.loads.quarantine import load_with_quarantine
 from feedgate.loads.table_loads import publish_audit_trail
-from feedgate.plans.load import loaded_rows
+from feedgate.plans.load import loaded_rows, loaded_targets
 from tests.tables import files_in, line, rows_of, write_tables
 
 # Made-up contacts. The forbidden character in GOOD is in a row that is dropped first.
@@ -230,7 +233,9 @@ def test_a_log_inside_the_target_is_refused(spark, load):
 def test_loads_that_share_a_log_each_leave_their_own_records(spark, tmp_path):
     contacts = [{"contact_id": 1, "first_name": "", "last_name": "Stone"}, {"contact_id": 2, "city": "a@b"}]
     lines = [line(1, 2), line(1, 3, address="a@b"), line(1, 3, address="a@b"), line(1, 4, first_name=None, city="a@b")]
-    log = publish_audit_trail(spark, write_tables(tmp_path / "tables", contacts=contacts, contact_rows=lines))
+    tables = write_tables(tmp_path / "tables", contacts=contacts, contact_rows=lines)
+    publish_audit_trail(spark, tables, str(tmp_path / "out"))
+    log = publish_audit_trail(spark, tables, str(tmp_path / "out"))
     assert rows_of(log.drop("log_message")) == [
         ("contact_rows", 1, "start", "INFO", None, None, None),
         ("contact_rows", 2, "profile", "INFO", 4, 18, None),
@@ -245,6 +250,63 @@ def test_loads_that_share_a_log_each_leave_their_own_records(spark, tmp_path):
     assert all(message for (message,) in rows_of(log, "log_message"))
 
 
+def test_a_load_that_is_refused_for_its_locations_is_logged(spark, load):
+    with pytest.raises(InvalidLoad):
+        run_load(spark, replace(load, target=FileTarget(load.source.uri, mode="overwrite")))
+    assert [stage for _, stage, *_ in stages(spark, load)] == ["start", "error"]
+
+
+def test_secrets_among_the_options_are_kept_out_of_the_log(spark, load):
+    def failing(_):
+        raise RuntimeError("refused made-up-token")
+
+    source = replace(load.source, options={"fs.s3a.session.token": "made-up-token"})
+    with pytest.raises(RuntimeError):
+        run_load(spark, replace(load, source=source, transforms=[failing]))
+    assert rows_of(load.audit.read(spark), "seq", "log_message")[-1][1] == "Run failed: refused ***"
+
+
+def test_every_destination_gets_the_same_rows_and_a_stop_leaves_them_all(spark, load, source, tmp_path):
+    others = [FileTarget(str(tmp_path / name), name, mode="overwrite") for name in ("csv", "avro")]
+    for _ in range(2):
+        assert list(map(rows_of, loaded_targets(spark, replace(load, also_to=others)))) == [LOADED] * 3
+    before = [files_in(tmp_path / name) for name in ("out", "csv", "avro")]
+    source.write_text(BAD)
+    with pytest.raises(LoadStopped):
+        run_load(spark, replace(load, also_to=others))
+    assert [files_in(tmp_path / name) for name in ("out", "csv", "avro")] == before
+
+
+def test_a_failing_destination_is_reported_and_does_not_hold_up_the_others(spark, load, tmp_path):
+    others = [FileTarget(str(tmp_path / "bad"), compression="snapy"), FileTarget(str(tmp_path / "last"))]
+    with pytest.raises(DestinationsFailed) as failure:
+        run_load(spark, replace(load, also_to=others))
+    assert list(failure.value.errors) == [2] and rows_of(others[1].read(spark)) == LOADED
+    assert rows_of(load.audit.read(spark).where("stage = 'write'"), "scope", "log_level") == [
+        ("destination 1", "INFO"),
+        ("destination 2", "ERROR"),
+        ("destination 3", "INFO"),
+    ]
+
+
+def test_destinations_that_contain_each_other_are_refused(spark, load):
+    with pytest.raises(InvalidLoad, match="Two destinations"):
+        run_load(spark, replace(load, also_to=[FileTarget(f"{load.target.uri}/copy")]))
+    assert not load.target.exists(spark)
+
+
+def test_the_quarantine_and_the_restart_drill_log_their_counts(spark, tmp_path):
+    lines = [line(1, 2), line(1, 2), line(1, 3), line(2, 2, city="a@b")]
+    tables = write_tables(tmp_path / "tables", contacts=[{"contact_id": 1}], contact_rows=lines)
+    load_with_quarantine(spark, tables, str(tmp_path / "a"))
+    counted = AuditLog(str(tmp_path / "a" / "audit")).read(spark).where("num_rows IS NOT NULL")
+    assert rows_of(counted, "stage", "num_rows") == [("profile", 4), ("quarantine", 1), ("write", 2)]
+
+    restart_after_stop(spark, tables, str(tmp_path / "b"))
+    ends = AuditLog(str(tmp_path / "b" / "audit")).read(spark).where("stage IN ('complete', 'error')")
+    assert [stage for _, stage in rows_of(ends, "job", "stage")] == ["complete", "error", "complete", "complete"]
+
+
 def test_loads_that_run_at_once_can_share_a_log(spark, tmp_path):
     (tmp_path / "in.csv").write_text("a\n1\n")
     source, log = FileSource(str(tmp_path / "in.csv"), "csv"), AuditLog(str(tmp_path / "audit"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.functions.json_text import json_type, member, parse_object, string_member
+from feedgate.functions.json_text import accept_repeated_keys, json_type, member, parse_object, string_member
 from feedgate.functions.text import first_name_where
 from feedgate.operators.joins import lookup
 from feedgate.operators.running import running, total
@@ -20,6 +20,7 @@ MODES = ("overwrite", "errorifexists")
 
 def read_endpoints(specs: DataFrame) -> DataFrame:
     """Each feed's parsed ``document``, with its ``source``, its ``destination`` and the ``target`` among those."""
+    accept_repeated_keys(specs.sparkSession)
     documents = specs.select("feed_id", parse_object(F.col("spec")).alias("document"))
     document, destination = F.col("document"), F.col("destination")
     sides = documents.withColumns(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The start of a variant's type name, and the JSON type it stands for. All others are numbers.
 _JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Spark's parser gives up on a string, key, number or nesting of this size, as if the text were broken.
+_LONGEST_STRING, _LONGEST_KEY, _LONGEST_NUMBER, _DEEPEST_NESTING = 20_000_000, 50_000, 1000, 999
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 # While a document is walked: the members of the level reached, and the fields of all levels so far.
 _WALK = (
     "struct<open: array<struct<path: string, value: variant, json_type: string>>,"
@@ -15,16 +20,43 @@ _WALK = (
 )
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win, as JSON readers usually do, unless the session has decided."""
+    if spark.conf.get(_REPEATED_KEYS_SETTING, None) is None:
+        spark.conf.set(_REPEATED_KEYS_SETTING, "true")
+
+
 def is_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one valid JSON object in which no key is repeated; false for null.
+    """Whether ``text`` is exactly one valid JSON object; false for null. See ``accept_repeated_keys``.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed inside
     an array, ahead of a marker that it cannot contain itself, and counts only if the marker comes next.
+    A text that may only be beyond the parser's limits fails the query, and never passes for broken.
     """
     marker = F.xxhash64(text).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(marker) & opens_object
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    too_large = F.raise_error("A JSON object has a string, key, number or nesting beyond the limits of Spark's parser")
+    return (
+        F.when(~trimmed.startswith("{") | ~trimmed.endswith("}"), False)
+        .when(F.try_variant_get(pair, "$[1]", "string").eqNullSafe(marker), True)
+        .when((F.octet_length(text) > _LONGEST_NUMBER) & _exceeds_limits(text), too_large)
+        .otherwise(False)
+    )
+
+
+def _exceeds_limits(text: Column) -> Column:
+    def deeper(state: Column, bracket: Column) -> Column:
+        depth = state["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(state["deepest"], depth).alias("deepest"))
+
+    outside_strings = F.regexp_replace(text, _STRING, "")
+    brackets = F.regexp_extract_all(outside_strings, F.lit(r"[\[\]{}]"), 0)
+    nesting = F.aggregate(brackets, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest")), deeper)["deepest"]
+    strings = F.regexp_extract_all(text, F.lit(rf"{_STRING}\s*+:?"), 0)
+    has_long_key = F.exists(strings, lambda string: string.endswith(":") & (F.octet_length(string) > _LONGEST_KEY))
+    has_long_number = outside_strings.rlike(f"[0-9.eE+-]{{{_LONGEST_NUMBER}}}")
+    return (F.octet_length(text) > _LONGEST_STRING) | has_long_key | has_long_number | (nesting >= _DEEPEST_NESTING)
 
 
 def parse_object(text: Column) -> Column:

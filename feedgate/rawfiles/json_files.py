@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from feedgate.functions.json_text import field_types, is_object, parse_object
+from feedgate.functions.json_text import accept_repeated_keys, field_types, is_object, parse_object
 from feedgate.functions.names import column
 from feedgate.operators.joins import lookup
 from feedgate.sources.files import FileSource
@@ -20,6 +23,8 @@ CORRUPT_RECORD = "_corrupt_record"
 # Spark's JSON reader forgives these by default; the JSON standard does not.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_LONGEST_BIGINT = 18
+
 # The fields of a contact record that the flat view shows: path in the record, and type.
 _CONTACT_VIEW = {
     "ref": "string",
@@ -39,26 +44,57 @@ _CONTACT_VIEW = {
 class JsonRecords(FileSource):
     """JSON lines as a source that loses nothing.
 
-    The schema is inferred from all records and keeps their nesting. A line that is not exactly one valid
-    object is kept whole in ``_corrupt_record``, where Spark's own reader would take part of it, or make
-    several rows of it. Blank lines are skipped.
+    The schema is inferred from all valid records and keeps their nesting. Values whose types clash, and objects
+    that are always empty, are kept as JSON text. Keys that differ only in case, which tables cannot tell apart, get
+    a number: ``tags`` and ``Tags_2``. A line that is not exactly one valid object is kept whole in
+    ``_corrupt_record``, where Spark's own reader would take part of it, or make several rows of it. Blank lines
+    are skipped.
     """
 
     def read(self, spark: SparkSession) -> DataFrame:
-        settings = {**_STRICT, "lineSep": "\n", **self.options, **self.store_settings()}
-        schema = self.schema or _without_corrupt_record(spark.read.options(**settings).json(self.uri).schema)
+        accept_repeated_keys(spark)
+        settings = {"lineSep": "\n", **self.options, **self.store_settings()}
         line = F.col("value")
         lines = spark.read.options(**settings).text(self.uri).where(line.rlike(r"(?U)\S"))
+        schema = self.schema or _inferred_schema(lines)
+        record = F.from_json(line, schema, {**_STRICT, "columnNameOfCorruptRecord": uuid.uuid4().hex})
+        if self.schema is None:
+            record = record.cast(_with_distinct_names(schema, CORRUPT_RECORD))
         checked = lines.withColumn("is_object", is_object(line))
         parsed = checked.select(
-            F.when(F.col("is_object"), F.from_json(line, schema, _STRICT)).alias("record"),
-            F.when(~F.col("is_object"), line).alias(CORRUPT_RECORD),
+            F.when(F.col("is_object"), record).alias("record"), F.when(~F.col("is_object"), line).alias(CORRUPT_RECORD)
         )
         return parsed.select("record.*", CORRUPT_RECORD)
 
 
-def _without_corrupt_record(schema: StructType) -> StructType:
-    return StructType([field for field in schema if field.name != CORRUPT_RECORD])
+def _inferred_schema(lines: DataFrame) -> T.StructType:
+    described = lines.agg(F.schema_of_variant_agg(parse_object(F.col("value")))).first()[0]
+    found = T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda part: part[1] or "STRUCT<", described))
+    return _storable(found) if isinstance(found, T.StructType) and found.names else T.StructType()
+
+
+def _storable(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.StructType) and kind.names:
+        return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_storable(kind.elementType))
+    if isinstance(kind, T.DecimalType) and (kind.scale or kind.precision <= _LONGEST_BIGINT):
+        return T.DoubleType()
+    return T.StringType() if isinstance(kind, T.StructType | T.VariantType | T.NullType) else kind
+
+
+def _with_distinct_names(kind: T.DataType, *reserved: str) -> T.DataType:
+    """Of names that differ only in case, the one in lower case stays as it is."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    own, taken, names = {name.lower() for name in kind.names}, set(reserved), {}
+    for name in sorted(kind.names, reverse=True):
+        numbered = (other for n in count(2) if (other := f"{name}_{n}").lower() not in own | taken)
+        names[name] = next(numbered) if name.lower() in taken else name
+        taken.add(names[name].lower())
+    return T.StructType([T.StructField(names[field.name], _with_distinct_names(field.dataType)) for field in kind])
 
 
 def flat_contacts(records: DataFrame) -> DataFrame:
@@ -70,7 +106,7 @@ def flat_contacts(records: DataFrame) -> DataFrame:
     return records.select(*fields, F.col(CORRUPT_RECORD).alias("corrupt_record"))
 
 
-def _field(schema: StructType, path: str, data_type: str) -> Column:
+def _field(schema: T.StructType, path: str, data_type: str) -> Column:
     """A field that clashed between records was stored as JSON text, and is read from that."""
     name, _, rest = path.partition(".")
     if name not in schema.names:
@@ -79,7 +115,7 @@ def _field(schema: StructType, path: str, data_type: str) -> Column:
     if not rest:
         is_text_for_list = data_type.startswith("array") and stored.typeName() == "string"
         return F.from_json(value, data_type) if is_text_for_list else value.try_cast(data_type)
-    if isinstance(stored, StructType):
+    if isinstance(stored, T.StructType):
         return (value[rest] if rest in stored.names else F.lit(None)).try_cast(data_type)
     return F.from_json(value.cast("string"), f"{rest} {data_type}")[rest]
 
@@ -90,6 +126,7 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     Most records have the same structure as many others. So records are counted per structure, and only one
     example of each structure is taken apart.
     """
+    accept_repeated_keys(spark)
     line = F.col("line")
     structure = F.md5(F.schema_of_variant(parse_object(line))).alias("structure")
     counted = (

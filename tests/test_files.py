@@ -9,15 +9,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from feedgate import FileSource, FileTarget, InvalidLoad, run_load
+from feedgate import FeedgateError, FileSource, FileTarget, InvalidLoad, run_load, s3_access
 from feedgate.loads import conversions
 from feedgate.plans.load import loaded_rows
 from feedgate.quality.casts import cast_columns_to_text
-from feedgate.rawfiles.json_files import flat_contacts
+from feedgate.rawfiles.json_files import flat_contacts, json_field_census
 from feedgate.sources.tables import read_table
 from tests.comparing import difference_from_sql
-from tests.tables import rows_of
+from tests.tables import files_in, rows_of, write_tables
 
 
 def mounted(name: str, folder) -> dict[str, str]:
@@ -65,7 +66,7 @@ def test_csv_types_are_inferred_from_all_files(large_data_spark, tmp_path):
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("first_name,last_name\nAda,Stone\n")
     (tmp_path / "b.csv").write_text("last_name,first_name\nNash,Bo\n")
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(PySparkException, match="header"):
         FileSource(str(tmp_path), "csv").read(spark).collect()
 
 
@@ -114,6 +115,61 @@ def test_a_type_clash_in_one_json_record_does_not_spoil_the_others(spark, tmp_pa
     assert rows_of(flat_contacts(records), "city", "phones", "score", "opt_in")[-1] == ("Troy", ["1"], 2.0, True)
 
 
+def test_json_keeps_keys_that_differ_in_case_and_empty_objects_and_learns_nothing_from_broken_lines(spark, tmp_path):
+    sound = [
+        '{"tags": ["a"], "in": {"K": 1, "k": 2}, "consent": {}}',
+        '{"Tags": "b", "OBJECT<x`": 1, "_corrupt_record": 3}',
+    ]
+    records = convert_json(spark, tmp_path, *sound, '{"ref": "b", "n": 1} junk')
+    kept_apart = {"tags", "Tags_2", "_corrupt_record", "_corrupt_record_2"}
+    assert set(records.columns) == {"in", "consent", "OBJECT<x`", *kept_apart}
+    assert rows_of(records, "tags", "Tags_2", "consent", "in.k", "in.K_2") == [
+        (None, None, None, None, None),
+        (None, "b", None, None, None),
+        (["a"], None, "{}", 2, 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    "value", ['"' + "x" * 21_000_000 + '"', "[" * 1200 + "]" * 1200, "1" * 1500], ids=["string", "nesting", "number"]
+)
+def test_valid_json_beyond_the_parser_is_never_called_broken(spark, tmp_path, value):
+    tables = write_tables(tmp_path, json_lines=[{"file_id": 1, "line_no": 1, "line": f'{{"a": {value}}}'}])
+    with pytest.raises(PySparkException, match="beyond the limits"):
+        json_field_census(spark, tables).collect()
+
+
+@pytest.mark.parametrize("file_format", ["avro", "csv"])
+def test_a_bad_source_file_leaves_the_old_target(spark, tmp_path, file_format):
+    source = FileTarget(str(tmp_path / "in"), file_format, header=True)
+    source.write(spark.range(1000).selectExpr("string(id) AS a"))
+    load = conversions.to_parquet(source.uri, file_format, str(tmp_path / "out"))
+    run_load(spark, load)
+    before = files_in(tmp_path / "out")
+    # A made-up file of junk.
+    (tmp_path / "in" / f"z.{file_format}").write_text("other\nx\n")
+    with pytest.raises((Py4JJavaError, PySparkException, FeedgateError)):
+        run_load(spark, load)
+    assert files_in(tmp_path / "out") == before
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["in", "out"]
+
+
+def test_a_target_in_another_store_is_replaced_only_by_complete_rows(spark, tmp_path):
+    (tmp_path / "root").mkdir()
+    target = FileTarget("viewfs://top/store/root", mode="overwrite", access=mounted("top", tmp_path))
+    assert [target.write(spark.range(n)) for n in (3, 2)] == [3, 2]
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        target.write(spark.range(5).selectExpr("if(id < 4, id, raise_error('lost')) AS id"))
+    assert rows_of(target.read(spark)) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("scheme", ["s3", "s3n"])
+def test_every_spelling_of_s3_uses_the_connector_that_reads_its_keys(scheme):
+    settings = FileSource(f"{scheme}://bucket/in", access=s3_access("made-up-id", "made-up-key")).store_settings()
+    assert settings[f"fs.{scheme}.impl"] == "org.apache.hadoop.fs.s3a.S3AFileSystem"
+    assert settings[f"fs.{scheme}.impl.disable.cache"] == "true" and settings["fs.s3a.access.key"] == "made-up-id"
+
+
 def test_scalar_columns_cast_to_plain_text(large_data_spark, awkward_dir):
     text = cast_columns_to_text(large_data_spark, awkward_dir)
     expected = """
@@ -141,5 +197,5 @@ def test_empty_and_repeated_header_fields_get_names_of_their_own(spark, tmp_path
     assert rows.columns == names and rows_of(rows) == [("u", "v", "w"), ("x", "y", "z")]
 
     (tmp_path / "3.csv").write_text("b,a,\nq,p,\n")
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(PySparkException, match="header"):
         source.read(spark).collect()

@@ -13,8 +13,6 @@ from feedgate.sources.scratch import snapshot
 from feedgate.sources.tables import CONTACT_FIELDS, read_table
 
 _UNKNOWN = -1.0
-# Values further apart than this are simply different; the bound keeps long addresses linear in cost.
-_MOST_EDITS = 12
 
 
 def pair_features(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -40,12 +38,20 @@ def _comparable_fields() -> dict[str, Column]:
 
 
 def _similarity(left: Column, right: Column) -> Column:
-    """1 for equal values, falling to 0 with the share of edits; ``_UNKNOWN`` if either is missing."""
-    edits = F.nullif(F.levenshtein(left, right, _MOST_EDITS), F.lit(-1))
-    share = F.zeroifnull(1 - edits / F.greatest(F.length(left), F.length(right)))
+    """The share of letters and letter pairs that two values have in common; ``_UNKNOWN`` if either is missing.
+
+    Its cost is linear in their length, so whole values are compared however long they are.
+    """
+    own, other = _grams(left), _grams(right)
+    share = 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
     return F.when((left != "") & (right != ""), share).otherwise(_UNKNOWN)
 
 
+def _grams(value: Column) -> Column:
+    padded = F.concat(F.lit(" "), value, F.lit(" "))
+    return F.array_union(*[F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in (1, 2)])
+
+
 def learn_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test pairs with a random forest that is trained on the labelled training pairs only.
 

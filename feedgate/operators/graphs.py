@@ -1,5 +1,7 @@
-"""Graph jobs whose number of passes grows with the logarithm of the longest chain, not with its length.
+"""Graph jobs that take far fewer passes than their graphs are deep.
 
+Components and trees take a number of passes that grows with the logarithm of their size. So do paths, as long as
+shortcuts leave their nodes with few parents. Beyond that, a pass gains only as many levels as the shortcuts span.
 Each pass is a few aggregates and lookups over stored tables, so hubs do not skew it and a lost executor
 costs one task.
 """
@@ -18,6 +20,8 @@ from feedgate.sources.scratch import Snapshot, new_folder, snapshot, snapshot_in
 # Shortcuts around a loop double in length with every pass; no real path comes near this.
 _ENDLESS = 2**40
 _PASSES_PER_TABLE = 4
+# Shortcuts past nodes with several parents add edges, so they begin only once a graph has proved deep.
+_SHALLOW_PASSES, _FEW_PARENTS = 3, 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,9 +66,39 @@ def _contract(edges: DataFrame, merge: Snapshot) -> DataFrame:
     return _simple_edges(edges, "a_label", "b_label")
 
 
-def _end_pass(rows: DataFrame, number: int) -> Snapshot:
+def _end_pass(rows: DataFrame, number: int, **metrics: Column) -> Snapshot:
     """A checkpoint inherits the planner's size estimate, whose digits multiply with each pass. A table resets it."""
-    return snapshot(rows) if number % _PASSES_PER_TABLE else snapshot_in(new_folder(rows.sparkSession, "graph"), rows)
+    if number % _PASSES_PER_TABLE:
+        return snapshot(rows, **metrics)
+    return snapshot_in(new_folder(rows.sparkSession, "graph"), rows, **metrics)
+
+
+def inherit_bits(nodes: DataFrame) -> DataFrame:
+    """Add each node's ``root``, and as ``inherited`` the union of its ancestors' bits, to ``(node, parent, bits)``.
+
+    A node has at most one parent, which is one of the nodes. On a loop or below one, both columns are null. Every
+    pass doubles the reach of each node.
+    """
+    above, inherited = F.col("above"), F.col("inherited")
+    start = nodes.withColumns({"above": F.col("parent"), "root": F.col("node"), "inherited": F.lit(0)})
+    state, n_open = snapshot(start, open=F.count("above")), None
+    for number in count(1):
+        if state.metrics["open"] in (0, n_open):
+            break
+        n_open = state.metrics["open"]
+        further = F.struct("above", "root", inherited.bitwiseOR(F.col("bits")).alias("bits")).alias("further")
+        ancestors = state.narrowed(state.rows.select(F.col("node").alias("above"), further))
+        jumped = lookup(state.rows.where(above.isNotNull()), ancestors, ["above"]).withColumns(
+            {
+                "above": F.col("further.above"),
+                "root": F.col("further.root"),
+                "inherited": inherited.bitwiseOR(F.col("further.bits")),
+            }
+        )
+        settled = state.rows.where(above.isNull())
+        state = _end_pass(settled.unionByName(jumped.drop("further")), number, open=F.count("above"))
+    reached = {name: F.when(above.isNull(), F.col(name)) for name in ("root", "inherited")}
+    return state.rows.withColumns(reached).drop("above")
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -102,7 +136,7 @@ def _relax(edges: DataFrame, starts: DataFrame, best: Callable, progress: Column
         nodes = snapshot(_summarise_nodes(stored), progress=progress, edges=F.sum("n_parents"))
         if not nodes.metrics["edges"] or nodes.metrics["progress"] == previous:
             return nodes.rows
-        state, previous = _advance(stored, nodes), nodes.metrics["progress"]
+        state, previous = _advance(stored, nodes, number > _SHALLOW_PASSES), nodes.metrics["progress"]
 
 
 def _path(length: Column, origin: Column) -> Column:
@@ -119,22 +153,30 @@ def _summarise_nodes(state: DataFrame) -> DataFrame:
     )
 
 
-def _advance(state: DataFrame, nodes: Snapshot) -> DataFrame:
-    """Extend each parent's best path by the edge, and skip over parents that have a single parent.
+def _advance(state: DataFrame, nodes: Snapshot, is_deep: bool) -> DataFrame:
+    """Extend each parent's best path by the edge, and skip over parents to their own parents.
 
-    Skipping halves every chain in each pass without ever adding an edge.
+    Skipping a parent that has a single parent halves every chain without adding an edge. In a deep graph, a node
+    with few parents also skips those that have few, which leaves it with at most the square of that number.
     """
-    parents = nodes.narrowed(nodes.rows.withColumnRenamed("node", "parent"))
-    edges = lookup(state.where(F.col("parent").isNotNull()), parents, ["parent"])
+    edges, parents = state.where(F.col("parent").isNotNull()), nodes
     length, n_parents = F.col("path.length"), F.col("n_parents")
+    steps = F.when(n_parents == 1, F.array(F.struct("grandparent", "step")))
+    if is_deep:
+        few = nodes.rows.where(n_parents.between(1, _FEW_PARENTS)).select("node", F.lit(True).alias("has_few"))
+        edges = lookup(edges, nodes.narrowed(few), ["node"], "left")
+        own_step = F.struct(F.col("parent").alias("grandparent"), length.alias("step"))
+        listed = edges.where("has_few").groupBy("node").agg(F.collect_list(own_step).alias("steps"))
+        parents = snapshot(nodes.rows.join(listed, "node", "left"))
+        steps = steps.when(F.col("has_few"), F.col("steps"))
+
+    edges = lookup(edges, parents.narrowed(parents.rows.withColumnRenamed("node", "parent")), ["parent"])
     extended = edges.where(F.col("best").isNotNull()).select(
         "node", _path(F.least(F.col("best.length") + length, F.lit(_ENDLESS)), F.col("best.origin")).alias("path")
     )
+    unchanged = F.array(F.struct(F.col("parent").alias("grandparent"), F.lit(0).alias("step")))
+    onward = edges.where(n_parents > 0).select("node", "path", F.inline(F.coalesce(steps, unchanged)))
     skipped = _path(F.least(F.col("step") + length, F.lit(_ENDLESS)), F.lit(None))
-    remaining = edges.where(n_parents > 0).select(
-        "node",
-        F.when(n_parents == 1, F.col("grandparent")).otherwise(F.col("parent")).alias("parent"),
-        F.when(n_parents == 1, skipped).otherwise(F.col("path")).alias("path"),
-    )
+    remaining = onward.select("node", F.col("grandparent").alias("parent"), skipped.alias("path"))
     kept = state.where(F.col("parent").isNull())
     return kept.unionByName(remaining).unionByName(extended, allowMissingColumns=True)

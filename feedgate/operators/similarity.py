@@ -5,6 +5,10 @@ unchanged in the longer text: a prefix, a suffix, and a middle that has moved by
 choice of two pieces gives a key, and only texts that share a key are compared. This is the pigeonhole
 filter of Li, Deng, Wang and Feng ("Pass-Join", 2011), with more and shorter pieces in crowded groups so
 that their keys cover more of the text and stay selective.
+
+Texts that differ only in the two pieces left out still crowd one key. Those are keyed again on what was left out:
+two texts within two edits become equal when at most two characters are deleted from each. What is crowded even then
+is compared tile by tile, in many tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ _FEWEST_PIECES, _MOST_PIECES = 3, 8
 # Each further piece serves groups this many times larger.
 _GROWTH_PER_PIECE = 8
 _COPIES_PER_BLOCK = 1000
+_TEXTS_PER_KEY = 128
+# The deletions are made in this much of the left-out text; any length finds every pair.
+_DELETION_SPAN = 10
 
 
 def near_pairs(items: DataFrame) -> DataFrame:
@@ -40,13 +47,47 @@ def near_pairs(items: DataFrame) -> DataFrame:
 
 
 def _near_texts(texts: DataFrame) -> DataFrame:
-    sized = _with_pieces(texts)
-    stored = _keys(sized, _cut_plans(probing=False))
-    probes = _keys(sized, _cut_plans(probing=True)).withColumnRenamed("text", "other")
     once = F.struct(F.length("text"), "text") < F.struct(F.length("other"), F.col("other").alias("text"))
-    candidates = stored.join(probes, ["key", "group"]).where(once)
-    measured = candidates.select("group", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance"))
-    return measured.where(F.col("distance") >= 0).distinct()
+    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
+    return _candidates(texts).where(once).select("group", "text", "other", distance).where("distance >= 0").distinct()
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Pairs of a ``text`` and an ``other`` of its group that share a key."""
+    sized = _with_pieces(texts)
+    stored, probes = _keys(sized, _cut_plans(probing=False)), _keys(sized, _cut_plans(probing=True))
+    on = ["key", "group"]
+    if (crowded := _crowded_keys(stored)).n_rows:
+        stored, probes = _keyed_again(stored, crowded), _keyed_again(probes, crowded)
+        if (crowded := _crowded_keys(stored)).n_rows:
+            on, width, n_tiles = [*on, "tile"], shuffle_width(texts.sparkSession), F.coalesce("n_tiles", F.lit(1))
+            stored = lookup(stored, crowded, ["key"], "left").withColumn("tile", F.pmod(F.xxhash64("text"), n_tiles))
+            every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+            probes = lookup(probes, crowded, ["key"], "left").withColumn("tile", every_tile)
+            stored, probes = stored.repartition(width, *on), probes.repartition(width, *on)
+    return stored.select(*on, "text").join(probes.select(*on, F.col("text").alias("other")), on)
+
+
+def _crowded_keys(keys: DataFrame) -> Snapshot:
+    """Only groups that are cut into more than the fewest pieces are large enough for a key to matter."""
+    counts = keys.where(F.col("pieces") > _FEWEST_PIECES).groupBy("key").count()
+    crowded = counts.where(F.col("count") > _TEXTS_PER_KEY)
+    return snapshot(crowded.select("key", F.ceil(F.col("count") / _TEXTS_PER_KEY).alias("n_tiles")))
+
+
+def _keyed_again(keys: DataFrame, crowded: Snapshot) -> DataFrame:
+    """Deleting at a place beyond the text deletes nothing, so pairs of places also cover one deletion and none."""
+    rest = F.left("left_out", F.lit(_DELETION_SPAN))
+    places = F.from_json(F.lit(json.dumps(list(combinations(range(_DELETION_SPAN + 2), 2)))), "array<array<int>>")
+
+    def key_without(pair: Column) -> Column:
+        first, second = pair[0], pair[1]
+        kept = F.concat(F.left(rest, first), F.substr(rest, first + 2, second - first - 1), F.substr(rest, second + 2))
+        return F.xxhash64("key", kept)
+
+    variants = F.array_distinct(F.transform(places, key_without))
+    again = F.when(F.col("n_tiles").isNull(), F.array("key")).otherwise(variants)
+    return lookup(keys, crowded, ["key"], "left").select("group", "text", "pieces", F.explode(again).alias("key"))
 
 
 def _with_pieces(texts: DataFrame) -> DataFrame:
@@ -88,7 +129,12 @@ def _keys(texts: DataFrame, plans: Column) -> DataFrame:
     middle = F.substr(text, middle_start + F.col("shift") + 1, start_of(second) - middle_start)
     suffix = F.right(text, length - start_of(second + 1))
     key = F.xxhash64("group", length, first, second, prefix, middle, suffix)
-    return cuts.where(length >= 0).select("group", "text", key.alias("key"))
+    middle_end = start_of(second) + F.col("shift")
+    left_out = F.concat(
+        F.substr(text, start_of(first) + 1, middle_start + F.col("shift") - start_of(first)),
+        F.substr(text, middle_end + 1, start_of(second + 1) + F.col("growth") - middle_end),
+    )
+    return cuts.where(length >= 0).select("group", "text", "pieces", key.alias("key"), left_out.alias("left_out"))
 
 
 def _blocks(items: DataFrame, texts: Snapshot) -> DataFrame:

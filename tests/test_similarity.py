@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cache
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,7 @@ def edited(random: Random, text: str) -> str:
 def test_no_pair_is_missed_however_finely_texts_are_cut(spark, monkeypatch, growth_per_piece):
     monkeypatch.setattr(similarity, "_GROWTH_PER_PIECE", growth_per_piece)
     monkeypatch.setattr(similarity, "_COPIES_PER_BLOCK", growth_per_piece)
+    monkeypatch.setattr(similarity, "_TEXTS_PER_KEY", growth_per_piece)
     random = Random(0)
     stems = ["".join(random.choices(LETTERS, k=length)) for length in (0, 1, 2, 3, 5, 7, 8, 11, 16)]
     items = [(n, random.choice("xxxy"), edited(random, random.choice(stems))) for n in range(350)]
@@ -44,3 +46,10 @@ def test_no_pair_is_missed_however_finely_texts_are_cut(spark, monkeypatch, grow
     ]
     table = spark.createDataFrame(pa.table(dict(zip(["id", "group", "text"], zip(*items)))))
     assert rows_of(similarity.near_pairs(table)) == expected
+
+
+def test_names_with_a_shared_prefix_give_few_candidates_each(spark):
+    random = Random(0)
+    names = {"christopher" + "".join(random.choices(ascii_lowercase, k=6)) for _ in range(16_000)}
+    texts = spark.createDataFrame(pa.table({"group": ["00000"] * len(names), "text": list(names)}))
+    assert similarity._candidates(texts).where("text <> other").count() < 200 * len(names)

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from feedgate.feeds import dependencies, rule_sets, specs
+from feedgate.feeds import chains, dependencies, rule_sets, specs
 from feedgate.learning import column_names, duplicate_pairs, rule_suggestions, run_duration, unusual_rows
 from feedgate.loads import changes, conversions, day_folders, drills, exports, quarantine, reloads, table_loads
 from feedgate.matching import duplicates
@@ -24,6 +24,7 @@ Job = Callable[..., DataFrame]
 
 _JOBS = (
     table_loads.load_from_spec,
+    table_loads.load_to_all_destinations,
     table_loads.load_parquet_to_csv,
     table_loads.trial_load_capped,
     table_loads.publish_audit_trail,
@@ -90,6 +91,7 @@ _JOBS = (
     specs.target_collisions,
     rule_sets.load_by_feed_rules,
     rule_sets.rule_set_impact,
+    chains.run_feed_chains,
     dependencies.feed_run_order,
     dependencies.stale_downstream_feeds,
     duplicates.near_duplicate_contacts,

@@ -1,79 +1,92 @@
 """Rules that are kept in a table, as named and ordered sets, and assigned to feeds.
 
-The rule table is configuration. It is compiled into Spark expressions, so that each regular expression is
-compiled once and many rule sets are judged in a single pass over the lines.
+The rules stay data: each set becomes one row, which is joined to the lines that it judges. So the table may hold
+any number of rules, and a line is judged only under its own set.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.errors import InvalidLoad
-from feedgate.operators.gate import verdict_of
-from feedgate.operators.joins import lookup
-from feedgate.operators.rules import SKIP, STOP, Forbid, NotEmpty, Rule, invalid_patterns, is_kept
+from feedgate.functions.text import REGEX_SYNTAX
+from feedgate.operators.joins import lookup, sparse_lookup
+from feedgate.operators.rules import STOP
 from feedgate.sources.feed_targets import FeedTargets
 from feedgate.sources.filesystem import child
-from feedgate.sources.scratch import output_folder, snapshot
+from feedgate.sources.scratch import checkpoint, output_folder, snapshot
 from feedgate.sources.tables import CONTACT_FIELDS, read_table
 
-MAX_RULES = 10_000
-_SETS_PER_PASS = 32
-
-
-@dataclass(frozen=True)
-class RuleSet:
-    """Rules in the order in which they apply, keyed by their id."""
-
-    name: str | None
-    rules: dict[int, Rule] = field(default_factory=dict)
-
-
-def read_rule_sets(check_rules: DataFrame) -> list[RuleSet]:
-    """Every rule set in the table. Rules of an unknown kind or column, or with no valid pattern, are ignored."""
-    rows = check_rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise InvalidLoad(f"The rule table holds more than {MAX_RULES} rules")
-    invalid = invalid_patterns(check_rules.sparkSession, [row.pattern for row in rows if row.pattern is not None])
-    sets = {row.rule_set: RuleSet(row.rule_set) for row in rows}
-    for row in rows:
-        if rule := _rule(row, invalid):
-            sets[row.rule_set].rules[row.rule_id] = rule
-    return list(sets.values())
-
-
-def _rule(row: Row, invalid: set[str]) -> Rule | None:
-    if row.column_name not in CONTACT_FIELDS:
-        return None
-    if row.kind == "not_empty":
-        return NotEmpty(row.column_name, STOP if row.policy == STOP else SKIP)
-    if row.kind == "forbid" and row.pattern is not None and row.pattern not in invalid:
-        return Forbid(row.column_name, row.pattern)
-    return None
-
-
-def judge_by_rule_sets(lines: DataFrame, rule_sets: Sequence[RuleSet], by: Sequence[str]) -> DataFrame:
-    """Per group and ``rule_set``: ``n_rows``, ``n_kept`` and the ``failed_rule_id`` that stops it, if any."""
-    passes = []
-    for first in range(0, len(rule_sets), _SETS_PER_PASS):
-        verdicts = [_verdict(rule_set) for rule_set in rule_sets[first : first + _SETS_PER_PASS]]
-        judged = lines.groupBy(*by).agg(F.count("*").alias("n_rows"), F.array(*verdicts).alias("verdicts"))
-        passes.append(judged.select(*by, "n_rows", F.inline("verdicts")))
-    return reduce(DataFrame.unionByName, passes)
-
-
-def _verdict(rule_set: RuleSet) -> Column:
-    verdict = verdict_of(list(rule_set.rules.values()))
-    rule_ids = F.lit(list(rule_set.rules)).cast("array<bigint>")
-    return F.struct(
-        F.lit(rule_set.name).cast("string").alias("rule_set"),
-        verdict["n_kept"].alias("n_kept"),
-        F.get(rule_ids, verdict["failed_rule"]).alias("failed_rule_id"),
+# So much of the rule table is sent to the tasks for one pass over the lines.
+_BYTES_PER_PASS = 2**18
+
+
+def is_usable() -> Column:
+    """Whether a row of the rule table counts: it has a known kind and column, and any pattern compiles."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("pattern"))
+    is_known = (F.col("kind") == "not_empty") | ((F.col("kind") == "forbid") & compiled.isNotNull())
+    return F.col("column_name").isin(*CONTACT_FIELDS) & is_known
+
+
+def rule_set_table(check_rules: DataFrame) -> DataFrame:
+    """A row per ``rule_set``, in the form that judging a line needs.
+
+    Per contact field, ``drops`` has the first rule that drops a line without it and ``stops`` the first stop rule
+    from there on. ``required`` has a bit for each field that a rule asks for, and ``forbids`` lists the patterns.
+    """
+    rules = check_rules.withColumn("kind", F.when(is_usable(), F.col("kind")))
+    rule_id, not_empty = F.col("rule_id"), F.col("kind") == "not_empty"
+    field = F.array_position(F.lit(list(CONTACT_FIELDS)), F.col("column_name")).cast("int").alias("field")
+    forbid = F.struct("rule_id", field, "pattern", F.col("pattern").rlike(REGEX_SYNTAX).alias("is_regex"))
+    drops = [F.min(F.when(not_empty & (F.col("column_name") == name), rule_id)) for name in CONTACT_FIELDS]
+    sets = rules.groupBy("rule_set").agg(
+        F.array(*drops).alias("drops"),
+        F.collect_list(F.when(not_empty & (F.col("policy") == STOP), rule_id)).alias("stop_rules"),
+        F.collect_list(F.when(F.col("kind") == "forbid", forbid)).alias("forbids"),
+    )
+    stops = F.transform("drops", lambda drop: F.array_min(F.filter("stop_rules", lambda stop: stop >= drop)))
+    required = _bits([F.col("drops")[index].isNotNull() for index in range(len(CONTACT_FIELDS))])
+    return sets.select("rule_set", "drops", stops.alias("stops"), required.alias("required"), "forbids")
+
+
+def missing_fields() -> Column:
+    """A bit for each contact field that is null in a line."""
+    return _bits([F.col(name).isNull() for name in CONTACT_FIELDS])
+
+
+def judge_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Judge ``lines`` that carry a row of ``rule_set_table``, or nulls in its place if no rule applies.
+
+    Lines are counted per group and per ``missing`` fields, which decide together whether a rule drops them.
+    """
+
+    def first_for_missing(rule_ids: str) -> Column:
+        return F.least(*[F.when(F.col(name).isNull(), F.col(rule_ids)[at]) for at, name in enumerate(CONTACT_FIELDS)])
+
+    def matches(rule: Column) -> Column:
+        value = F.elt(rule.field, *CONTACT_FIELDS)
+        return F.when(rule.is_regex, F.rlike(value, rule.pattern)).otherwise(F.contains(value, rule.pattern))
+
+    drop = [first_for_missing("drops").alias("dropped_by"), first_for_missing("stops").alias("stopped_by")]
+    matched_by = F.array_min(F.filter("forbids", matches)["rule_id"]).alias("matched_by")
+    marked = lines.select(*by, missing_fields().alias("missing"), *drop, matched_by)
+    kinds = marked.groupBy(*by, "missing", "dropped_by", "stopped_by")
+    return kinds.agg(F.count("*").alias("n"), F.min("matched_by").alias("matched_by"))
+
+
+def verdicts(judged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of ``judge_lines``: ``n_rows``, ``n_kept`` and the ``failed_rule_id`` that stops it, if any."""
+    is_kept = F.col("dropped_by").isNull()
+    forbidden = F.min(F.when(is_kept | (F.col("matched_by") < F.col("dropped_by")), F.col("matched_by")))
+    emptied = F.when(F.count("stopped_by") == F.count("*"), F.max("stopped_by"))
+    return judged.groupBy(*by).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(is_kept, F.col("n")).otherwise(0)).alias("n_kept"),
+        F.least(forbidden, emptied).alias("failed_rule_id"),
     )
 
 
@@ -82,27 +95,21 @@ def load_by_feed_rules(spark: SparkSession, data_dir: str, output: str | None =
 
     A stopped delivery loads nothing and does not affect the others. A feed without known rules loads all.
     """
-    lines = read_table(spark, data_dir, "contact_rows")
-    rule_sets = read_rule_sets(read_table(spark, data_dir, "check_rules"))
-    delivery = ["feed_id", "delivery_id"]
-    assigned = (
-        read_table(spark, data_dir, "feed_specs")
-        .where(F.col("rule_set").isin([rule_set.name for rule_set in rule_sets]))
-        .select("feed_id", F.col("rule_set").alias("assigned"))
-    )
-    judged = snapshot(judge_by_rule_sets(lines, [RuleSet(None), *rule_sets], delivery)).rows
-    own_rules = lookup(judged, assigned, ["feed_id"], "left").where(F.col("rule_set").eqNullSafe(F.col("assigned")))
-    outcomes = snapshot(own_rules.drop("assigned"))
+    lines, delivery = read_table(spark, data_dir, "contact_rows"), ["feed_id", "delivery_id"]
+    assigned = read_table(spark, data_dir, "feed_specs").select("feed_id", "rule_set").dropna()
+    named = lookup(lines.select(*delivery, *CONTACT_FIELDS), assigned, ["feed_id"], "left")
+    ruled = lookup(named, rule_set_table(read_table(spark, data_dir, "check_rules")), ["rule_set"], "left")
+    judged = checkpoint(judge_lines(ruled, delivery))
+    outcomes = verdicts(judged, delivery)
 
     loaded = F.col("failed_rule_id").isNull()
-    passing = outcomes.narrowed(outcomes.rows.where(loaded).select(*delivery, "rule_set"))
-    kept = [
-        F.when(F.col("rule_set") == rule_set.name, is_kept(list(rule_set.rules.values()))) for rule_set in rule_sets
-    ]
-    remaining = lookup(lines, passing, delivery).where(F.coalesce(*kept, F.lit(True))).select(*lines.columns)
+    removed = judged.join(outcomes, delivery).where(~loaded | F.col("dropped_by").isNotNull())
+    key, marked = [*delivery, "missing"], lines.withColumn("missing", missing_fields())
+    unwanted = snapshot(removed.select(*key, F.col("n").alias("n_rows")))
+    remaining = sparse_lookup(marked, unwanted, key, "left_anti", sizes=unwanted.rows).select(*lines.columns)
     FeedTargets(child(output_folder(spark, output, "feed-rules"), "targets")).replace(remaining)
 
-    return outcomes.rows.select(
+    return outcomes.select(
         *delivery,
         "n_rows",
         F.when(loaded, "loaded").otherwise("stopped").alias("outcome"),
@@ -113,13 +120,16 @@ def load_by_feed_rules(spark: SparkSession, data_dir: str, output: str | None =
 
 def rule_set_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule set would have stopped, dropped and written on all past deliveries."""
-    rule_sets = read_rule_sets(read_table(spark, data_dir, "check_rules"))
-    lines = read_table(spark, data_dir, "contact_rows")
-    judged = judge_by_rule_sets(lines, rule_sets or [RuleSet(None)], ["delivery_id"])
+    sets = snapshot(rule_set_table(read_table(spark, data_dir, "check_rules")))
+    lines, by = read_table(spark, data_dir, "contact_rows"), ["rule_set", "delivery_id"]
+    n_passes = sets.n_bytes // _BYTES_PER_PASS + 1
     # Each set gets an entry without a delivery, so that it is reported even if nothing was delivered.
-    names = F.lit([rule_set.name for rule_set in rule_sets]).cast("array<string>")
-    every_set = spark.range(1, numPartitions=1).select(F.explode(names).alias("rule_set"))
-    entries = judged.unionByName(every_set, allowMissingColumns=True).where(F.col("rule_set").isNotNull())
+    entries = sets.rows.select("rule_set")
+    for number in range(n_passes):
+        some = sets.rows.where(F.pmod(F.xxhash64("rule_set"), n_passes) == number)
+        ruled = lines.withColumn("sets", some.agg(F.collect_list(F.struct("*"))).scalar())
+        judged = judge_lines(ruled.select("delivery_id", *CONTACT_FIELDS, F.inline("sets")), by)
+        entries = entries.unionByName(verdicts(judged, by), allowMissingColumns=True)
 
     stopped = F.col("failed_rule_id").isNotNull()
     loaded = F.col("delivery_id").isNotNull() & ~stopped
@@ -130,3 +140,7 @@ def rule_set_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(loaded, F.col("n_rows") - F.col("n_kept")).otherwise(0)).alias("rows_dropped"),
         F.sum(F.when(stopped, F.col("n_rows")).otherwise(0)).alias("rows_blocked"),
     )
+
+
+def _bits(flags: Sequence[Column]) -> Column:
+    return reduce(add, [F.when(flag, 1 << place).otherwise(0) for place, flag in enumerate(flags)])

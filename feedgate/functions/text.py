@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REGEX_SYNTAX = re.compile(r"[\\^$.|?*+()\[\]{}]")
+REGEX_SYNTAX = r"[\\^$.|?*+()\[\]{}]"
 
 
 def finds(value: Column, pattern: str) -> Column:
@@ -17,7 +17,7 @@ def finds(value: Column, pattern: str) -> Column:
 
     A pattern without regex syntax becomes a substring search, which is cheaper and reaches the scan.
     """
-    return value.rlike(pattern) if _REGEX_SYNTAX.search(pattern) else value.contains(pattern)
+    return value.rlike(pattern) if re.search(REGEX_SYNTAX, pattern) else value.contains(pattern)
 
 
 def is_entirely(value: Column, pattern: str) -> Column:

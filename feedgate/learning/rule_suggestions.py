@@ -11,14 +11,17 @@ throwing away normal data:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contacts import STRICT_RULES
-from feedgate.feeds.rule_sets import RuleSet, read_rule_sets
+from feedgate.feeds.rule_sets import is_usable
 from feedgate.operators.joins import lookup
 from feedgate.operators.rules import SKIP, STOP, Forbid, NotEmpty, Rule
-from feedgate.sources.scratch import Snapshot, snapshot
+from feedgate.sources.scratch import Snapshot, checkpoint, snapshot
 from feedgate.sources.tables import CONTACT_FIELDS, LINE_KEY, read_table
 
 MAX_NULL_SHARE = 0.05
@@ -26,7 +29,9 @@ MAX_STOPPED_SHARE = 0.25
 MAX_CHANCE_STOP = 0.01
 # Every feed starts from this many imagined lines at the overall rate, so a tiny feed follows the others.
 _PRIOR_LINES = 50
+_PATTERNS_PER_PASS = 64
 
+_TABLES = ("contact_rows", "deliveries", "check_rules")
 _NOT_EMPTY = tuple(NotEmpty(name) for name in CONTACT_FIELDS)
 
 
@@ -35,25 +40,34 @@ def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``fail_share`` is the share of lines that fail it, and ``n_would_stop`` the past deliveries it would stop.
     """
-    rule_sets = read_rule_sets(read_table(spark, data_dir, "check_rules"))
-    known = [*STRICT_RULES, *[rule for rule_set in rule_sets for rule in rule_set.rules.values()]]
-    patterns = tuple(dict.fromkeys(rule for rule in known if isinstance(rule, Forbid)))
-
-    history = _history(read_table(spark, data_dir, "contact_rows"), read_table(spark, data_dir, "deliveries"), patterns)
-    not_empty = snapshot(_not_empty_rules(history)).rows
-    suggestions = not_empty.unionByName(_forbid_rules(history.rows, not_empty, patterns))
+    lines, deliveries, check_rules = (read_table(spark, data_dir, name) for name in _TABLES)
+    pattern = F.when(F.col("kind") == "forbid", F.col("pattern")).alias("pattern")
+    rule = F.struct("kind", "column_name", pattern).alias("rule")
+    rules = checkpoint(check_rules.where(is_usable()).select("rule_set", rule))
+
+    not_empty = suggestions = None
+    for patterns in _pages_of_patterns(rules):
+        history = _history(lines, deliveries, patterns)
+        if not_empty is None:
+            not_empty = suggestions = checkpoint(_not_empty_rules(history))
+        suggestions = suggestions.unionByName(_forbid_rules(history.rows, not_empty, patterns))
 
     specs = read_table(spark, data_dir, "feed_specs").select("feed_id", "rule_set")
-    return suggestions.join(specs, "feed_id", "left").select(
-        "feed_id",
-        "rule.*",
-        "policy",
-        "n_deliveries",
-        "n_lines",
-        "fail_share",
-        "n_would_stop",
-        _is_assigned(rule_sets).alias("already_assigned"),
-    )
+    named = checkpoint(suggestions.join(specs, "feed_id", "left"))
+    marked = lookup(named, rules.distinct().withColumn("assigned", F.lit(True)), ["rule_set", "rule"], "left")
+    evidence = ["policy", "n_deliveries", "n_lines", "fail_share", "n_would_stop"]
+    return marked.select("feed_id", "rule.*", *evidence, F.col("assigned").isNotNull().alias("already_assigned"))
+
+
+def _pages_of_patterns(rules: DataFrame) -> Iterator[tuple[Forbid, ...]]:
+    """The standard patterns and then those in use, fetched a few at a time for one pass each."""
+    standard = [rule for rule in STRICT_RULES if isinstance(rule, Forbid)]
+    in_use = rules.where("rule.kind = 'forbid'").select("rule.column_name", "rule.pattern").distinct().toLocalIterator()
+    others = (rule for row in in_use if (rule := Forbid(*row)) not in standard)
+    page = (*standard, *islice(others, _PATTERNS_PER_PASS))
+    while page:
+        yield page
+        page = tuple(islice(others, _PATTERNS_PER_PASS))
 
 
 def _history(lines: DataFrame, deliveries: DataFrame, patterns: tuple[Forbid, ...]) -> Snapshot:
@@ -140,12 +154,3 @@ def _as_struct(rule: Rule) -> Column:
         F.lit(rule.column).alias("column_name"),
         F.lit(pattern).cast("string").alias("pattern"),
     )
-
-
-def _is_assigned(rule_sets: list[RuleSet]) -> Column:
-    in_set = [
-        F.when(F.col("rule_set") == rule_set.name, F.col("rule").isin(*map(_as_struct, rule_set.rules.values())))
-        for rule_set in rule_sets
-        if rule_set.rules
-    ]
-    return F.coalesce(*in_set, F.lit(False))

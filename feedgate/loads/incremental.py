@@ -1,7 +1,8 @@
-"""A load that takes only the lines received since its last run."""
+"""A load that takes only the lines that its earlier runs have not taken."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -10,17 +11,20 @@ from pyspark.sql import functions as F
 
 from feedgate.contacts import STANDARD_RULES, with_full_name
 from feedgate.functions.times import instant
+from feedgate.operators.joins import sparse_lookup
 from feedgate.operators.rules import is_clean
 from feedgate.sources import filesystem
 from feedgate.sources.files import FileTarget
-from feedgate.sources.tables import SCHEMAS
+from feedgate.sources.scratch import Snapshot, snapshot
+from feedgate.sources.tables import LINE_KEY, SCHEMAS
 
 _TIME_FORMAT = "%Y%m%dT%H%M%S.%f"
+_FILE = "_source_file"
 
 
 @dataclass(frozen=True)
 class Progress:
-    """The increments up to ``increment`` hold all lines received before ``until`` (UTC)."""
+    """The increments up to ``increment`` hold all lines received before ``until`` (UTC) in the files seen so far."""
 
     increment: int = 0
     until: datetime | None = None
@@ -30,52 +34,79 @@ class Progress:
 class IncrementalLoad:
     """Appends clean lines to ``folder/target``, one folder per increment, and keeps its progress beside it.
 
-    A run writes its increment and then saves its progress. If it dies in between, the next run writes the
-    same folder again, so nothing is lost or doubled. Copies of a line share their time of receipt and so
-    fall into one increment; earlier increments are never read.
+    A run takes the lines received since the last one. It also takes older lines from files that no run has seen,
+    unless a copy of them is loaded already; only for those are earlier increments read. It writes its increment
+    and then saves its progress. If it dies in between, the next run writes the same folder again, so nothing is
+    lost or doubled.
     """
 
     spark: SparkSession
     folder: str
 
     def run(self, lines: DataFrame, run_no: int, until: datetime | None = None) -> None:
-        """Load the new lines, or only those received before ``until``. Without any, nothing changes."""
+        """Load the new ``lines`` of a table of files, or only those received before ``until``.
+
+        Without any new line or file, nothing changes.
+        """
         if progress := self.write_increment(lines, run_no, until):
             self.save(progress)
 
     def write_increment(self, lines: DataFrame, run_no: int, until: datetime | None = None) -> Progress | None:
         """The first half of a run. Returns the progress to save, or None if there is nothing new."""
         done, received_at = self.progress(), F.col("received_at")
-        if done.until:
-            lines = lines.where(received_at >= instant(str(done.until)))
-        if until:
-            lines = lines.where(received_at < instant(str(until)))
-        latest = lines.agg(F.max(received_at)).first()[0]
-        if latest is None:
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        lines = lines.withColumn(_FILE, F.to_json(file, {"timeZone": "UTC"}))
+        seen = self._saved("files", f"{_FILE} string", done)
+        new_files = snapshot(lines.select(_FILE).distinct().join(seen, _FILE, "left_anti"))
+
+        recent = lines.where(received_at >= instant(str(done.until))) if done.until else lines
+        due = recent.where(received_at < instant(str(until))) if until else recent
+        latest = due.agg(F.max(received_at)).first()[0]
+        if latest is None and not (done.until and new_files.n_rows):
             return None
-
-        reached = Progress(done.increment + 1, until or latest + timedelta(microseconds=1))
-        new_lines = lines.where((received_at < instant(str(reached.until))) & is_clean(STANDARD_RULES)).distinct()
-        increment_folder = filesystem.child(self.folder, "target", f"increment={reached.increment}")
-        increment = FileTarget(increment_folder, mode="overwrite")
-        increment.write(with_full_name(new_lines.withColumn("run_no", F.lit(run_no))))
+        end = done.until if latest is None else until or latest + timedelta(microseconds=1)
+        reached = Progress(done.increment + 1, end)
+
+        taken = recent.where(received_at < instant(str(reached.until)))
+        if done.until and new_files.n_rows:
+            taken = taken.unionByName(self._late_lines(lines, new_files, done))
+        new_lines = taken.where(is_clean(STANDARD_RULES)).drop(_FILE).distinct()
+        self._write("target", reached, with_full_name(new_lines.withColumn("run_no", F.lit(run_no))))
+        self._write("files", reached, new_files.rows)
         return reached
 
     def save(self, progress: Progress) -> None:
-        """The second half of a run. Progress is the name of an empty file, so it cannot be half written."""
-        name = f"{progress.increment:012d}-{progress.until.strftime(_TIME_FORMAT)}"
-        filesystem.touch(self.spark, filesystem.child(self.folder, "progress", name))
+        """The second half of a run. Progress is a folder that appears whole, so it cannot be half written."""
+        draft = filesystem.child(self.folder, "progress", f"_draft-{uuid.uuid4().hex}")
+        filesystem.touch(self.spark, filesystem.child(draft, progress.until.strftime(_TIME_FORMAT)))
+        filesystem.rename(self.spark, draft, filesystem.child(self.folder, "progress", str(progress.increment)))
 
     def progress(self) -> Progress:
-        saved = filesystem.list_names(self.spark, filesystem.child(self.folder, "progress"))
-        if not saved:
+        saved = filesystem.child(self.folder, "progress")
+        if not (increment := filesystem.last_number(self.spark, saved)):
             return Progress()
-        increment, _, until = saved[-1].partition("-")
-        return Progress(int(increment), datetime.strptime(until, _TIME_FORMAT))
+        (until,) = filesystem.list_names(self.spark, filesystem.child(saved, str(increment)))
+        return Progress(increment, datetime.strptime(until, _TIME_FORMAT))
 
     def read(self) -> DataFrame:
         """The lines of all saved increments."""
-        reader = self.spark.read.schema(f"{SCHEMAS['contact_rows']}, run_no int, FULLNAME string, increment int")
-        last = self.progress().increment
-        folders = [filesystem.child(self.folder, "target")] if last else []
-        return reader.parquet(*folders).where(F.col("increment") <= last).drop("increment")
+        return self._saved("target", f"{SCHEMAS['contact_rows']}, run_no int, FULLNAME string", self.progress())
+
+    def _late_lines(self, lines: DataFrame, new_files: Snapshot, done: Progress) -> DataFrame:
+        earlier = lines.where(F.col("received_at") < instant(str(done.until)))
+        late = snapshot(sparse_lookup(earlier, new_files, [_FILE], "left_semi"), first=F.min("received_at"))
+        if not late.n_rows:
+            return late.rows
+        # Copies of a line share their time of receipt, so older row groups of the target are skipped.
+        loaded = self.read().where(F.col("received_at") >= instant(str(late.metrics["first"]))).select(*LINE_KEY)
+        copies = sparse_lookup(loaded, late.rows.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
+        return late.rows.join(copies, list(LINE_KEY), "left_anti")
+
+    def _write(self, table: str, progress: Progress, rows: DataFrame) -> None:
+        folder = filesystem.child(self.folder, table, f"increment={progress.increment}")
+        FileTarget(folder, mode="overwrite").write(rows)
+
+    def _saved(self, table: str, schema: str, progress: Progress) -> DataFrame:
+        folders = [filesystem.child(self.folder, table)] if progress.increment else []
+        rows = self.spark.read.schema(f"{schema}, increment int").parquet(*folders)
+        return rows.where(F.col("increment") <= progress.increment).drop("increment")

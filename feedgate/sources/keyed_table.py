@@ -1,34 +1,53 @@
-"""A Parquet table that takes upserts without being rewritten for each.
+"""A Parquet table that takes upserts at a cost that follows their size, not the table's.
 
-Every upsert lands in a folder of its own and counts only once its marker exists, so a failed or
-repeated attempt changes nothing for readers. Now and then the changes are folded into a new base.
-Nothing is ever deleted; folders older than the newest base can be expired by the store.
+Rows are laid out in buckets by key. An upsert adds one part to each bucket that it touches, and a bucket with too
+many parts is folded into one. A manifest names the parts that count, so a failed or repeated attempt changes
+nothing for readers. Parts and manifests take turns in a few fixed slots: what is superseded is soon overwritten, so
+neither files nor listings grow with the table's age. Read a table before its next upserts reuse those slots.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, replace
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.groups import newest
+from feedgate.session import shuffle_width
 from feedgate.sources import filesystem
-from feedgate.sources.scratch import Snapshot, snapshot_in
+from feedgate.sources.scratch import Snapshot, measured
 
-_BASE, _CHANGES, _MARKERS = "base", "changes", "_committed"
+_BUCKET, _SLOT, _VERSION = "key_bucket", "slot", "_version"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """``slots`` has a list per bucket: where its base lies, and then its changes."""
+
+    commit: int
+    version: int
+    slots: list[list[int]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per non-null ``keys``, kept by a single writer. Upserts are numbered by rising versions."""
+    """One row per non-null ``keys``, kept by a single writer. Upserts are numbered by rising versions.
+
+    The bucket follows from ``bucket_by``, by default all keys, so that rows which are read together lie together.
+    The first upsert fixes ``n_buckets``, by default at the width of a shuffle.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
+    n_buckets: int | None = None
     fold_every: int = 16
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> Snapshot | None:
@@ -36,53 +55,77 @@ class KeyedTable:
 
         If ``version`` has been applied before, nothing happens and the result is None.
         """
-        commits = self._commits()
-        if version is None:
-            version = self._version_after(commits)
-        elif version < self._version_after(commits):
+        before = self._manifest()
+        version = before.version + 1 if version is None else version
+        if version <= before.version:
             return None
-        stored = self._commit(rows, version, _CHANGES if commits else _BASE)
-        if len(self._current(commits)) >= self.fold_every:
-            self._commit(self.read(), version, _BASE)
-        return stored
-
-    def read(self) -> DataFrame:
-        """The table as of its last commit."""
-        parts = [self._reader().parquet(self._part(*commit)) for commit in self._current(self._commits())]
-        if len(parts) <= 1:
-            return parts[0] if parts else self._reader().parquet()
-        base, *changes = parts
+        typed = rows.to(self._parts({}).drop(_VERSION).schema).withColumn(_VERSION, F.lit(version).cast("bigint"))
+        stored, written = self._write(typed, before)
+        slots = [[*own, written[bucket]] if bucket in written else own for bucket, own in enumerate(before.slots)]
+        after = self._commit(_Manifest(before.commit + 1, version, slots))
+
+        if crowded := [bucket for bucket in written if len(slots[bucket]) > self.fold_every]:
+            _, folded = self._write(self._current(after, crowded), after)
+            slots = [[folded[bucket]] if bucket in folded else own for bucket, own in enumerate(slots)]
+            self._commit(replace(after, commit=after.commit + 1, slots=slots))
+        return stored.narrowed(self._parts({bucket: [slot] for bucket, slot in written.items()}).drop(_VERSION))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of its last commit; with ``near``, only the buckets in which those rows' keys would lie."""
+        manifest = self._manifest()
+        buckets = range(len(manifest.slots))
+        if near is not None:
+            buckets = [row[0] for row in near.select(self._bucket(manifest)).distinct().collect()]
+        return self._current(manifest, buckets).drop(_VERSION)
+
+    def _current(self, manifest: _Manifest, buckets: Iterable[int]) -> DataFrame:
+        slots = {bucket: manifest.slots[bucket] for bucket in buckets}
+        base = self._parts({bucket: own[:1] for bucket, own in slots.items()})
+        most_parts = max(map(len, slots.values()), default=0)
+        if most_parts <= 1:
+            return base
         # Rows that no change touches are never aggregated, and not shuffled if the changes are few.
-        changed = changes[0] if len(changes) == 1 else self._resolve(changes)
+        changes = self._parts({bucket: own[1:] for bucket, own in slots.items()})
+        changed = changes if most_parts == 2 else newest(changes, self.keys, [_VERSION])
         return base.join(changed, list(self.keys), "left_anti").select(*base.columns).unionByName(changed)
 
-    def _resolve(self, parts: list[DataFrame]) -> DataFrame:
-        numbered = [part.withColumn("_upsert", F.lit(number)) for number, part in enumerate(parts)]
-        return newest(reduce(DataFrame.unionByName, numbered), self.keys, ["_upsert"]).drop("_upsert")
-
-    def _reader(self):
-        return self.spark.read.schema(self.schema)
-
-    def _part(self, version: int, kind: str) -> str:
-        return filesystem.child(self.folder, f"{version:012d}-{kind}")
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> Snapshot:
-        stored = snapshot_in(self._part(version, kind), rows)
-        filesystem.touch(self.spark, filesystem.child(self.folder, _MARKERS, f"{version:012d}-{kind}"))
-        return stored
-
-    def _commits(self) -> list[tuple[int, str]]:
-        names = filesystem.list_names(self.spark, filesystem.child(self.folder, _MARKERS))
-        return [(int(version), kind) for version, _, kind in (name.partition("-") for name in names)]
-
-    @staticmethod
-    def _version_after(commits: list[tuple[int, str]]) -> int:
-        return max((version for version, _ in commits), default=-1) + 1
-
-    @staticmethod
-    def _current(commits: list[tuple[int, str]]) -> list[tuple[int, str]]:
-        """The newest base and the changes after it."""
-        if not commits:
-            return []
-        base = max(version for version, kind in commits if kind == _BASE)
-        return [(base, _BASE), *[commit for commit in commits if commit[0] > base]]
+    def _bucket(self, manifest: _Manifest) -> Column:
+        return F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), len(manifest.slots)).cast("int")
+
+    def _parts(self, slots: Mapping[int, Sequence[int]]) -> DataFrame:
+        folders = [
+            filesystem.child(self.folder, "parts", f"{_BUCKET}={bucket}", f"{_SLOT}={slot}")
+            for bucket, own in slots.items()
+            for slot in own
+        ]
+        return self.spark.read.schema(f"{self.schema}, {_VERSION} bigint").parquet(*folders)
+
+    def _write(self, rows: DataFrame, manifest: _Manifest) -> tuple[Snapshot, dict[int, int]]:
+        """Put the rows of each bucket into its first free slot, and tell which. A large bucket gets many files."""
+        free = [next(slot for slot in count() if slot not in own) for own in manifest.slots]
+        slot = F.get(F.split(F.lit(",".join(map(str, free))), ",").cast("array<int>"), F.col(_BUCKET))
+        placed = rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET).withColumn(_SLOT, slot)
+
+        def save(observed: DataFrame) -> DataFrame:
+            writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(_BUCKET, _SLOT).parquet(filesystem.child(self.folder, "parts"))
+            return observed
+
+        stored = measured(placed, {"buckets": F.collect_set(_BUCKET)}, save)
+        return stored, {bucket: free[bucket] for bucket in stored.metrics["buckets"]}
+
+    def _commit(self, manifest: _Manifest) -> _Manifest:
+        filesystem.write_bytes(self.spark, self._manifest_file(manifest.commit), json.dumps(asdict(manifest)).encode())
+        return manifest
+
+    def _manifest(self) -> _Manifest:
+        """The newer of the two manifests. One that a crash has cut off does not count."""
+        found = [_Manifest(-1, -1, [[]] * (self.n_buckets or shuffle_width(self.spark)))]
+        for file in map(self._manifest_file, range(2)):
+            if filesystem.exists(self.spark, file):
+                with suppress(json.JSONDecodeError):
+                    found.append(_Manifest(**json.loads(filesystem.read_text(self.spark, file))))
+        return max(found, key=lambda manifest: manifest.commit)
+
+    def _manifest_file(self, commit: int) -> str:
+        return filesystem.child(self.folder, f"manifest-{commit % 2}.json")

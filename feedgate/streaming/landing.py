@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +64,7 @@ def upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> Snapsh
     return table.upsert(changes, batch_id) or snapshot(changes)
 
 
-def touched_groups(table: KeyedTable, changed: Snapshot, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``table`` that share ``keys`` with a changed row."""
-    return lookup(table.read(), changed.narrowed(changed.rows.select(*keys).distinct()), keys, "left_semi")
+def touched_groups(table: KeyedTable, changed: Snapshot) -> DataFrame:
+    """All rows of ``table`` that share its ``bucket_by`` columns with a changed row. Only their buckets are read."""
+    groups = changed.narrowed(changed.rows.select(*table.bucket_by).distinct())
+    return lookup(table.read(near=changed.rows), groups, table.bucket_by, "left_semi")

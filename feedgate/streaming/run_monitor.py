@@ -58,7 +58,7 @@ class RunMonitor:
 
     @property
     def runs(self) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.folder, "runs"), _RUNS, RUN_KEY)
+        return KeyedTable(self.spark, child(self.folder, "runs"), _RUNS, RUN_KEY, bucket_by=["feed_id"])
 
     @property
     def health(self) -> KeyedTable:
@@ -72,5 +72,5 @@ class RunMonitor:
         return self.health.read()
 
     def _store_health(self, batch: DataFrame, batch_id: int) -> None:
-        touched = touched_groups(self.runs, upsert_batch(self.runs, batch, batch_id), ["feed_id"])
-        self.health.upsert(feed_health(snapshot(touched).rows), batch_id)
+        touched = touched_groups(self.runs, upsert_batch(self.runs, batch, batch_id))
+        self.health.upsert(feed_health(touched), batch_id)

@@ -18,7 +18,7 @@ from feedgate.loads.reloads import scheduled_full_reload
 from feedgate.sources.feed_targets import FeedTargets
 from feedgate.sources.keyed_table import KeyedTable
 from feedgate.sources.tables import read_table
-from tests.tables import files_in, line, rows_of, write_tables
+from tests.tables import files_in, line, rows_of, write_table, write_tables
 
 
 def lines_table(spark, tmp_path, *lines: dict):
@@ -26,13 +26,26 @@ def lines_table(spark, tmp_path, *lines: dict):
 
 
 def test_a_keyed_table_takes_each_version_once_and_folds_old_changes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], fold_every=3)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], n_buckets=1, fold_every=3)
     assert table.read().count() == 0
     for version in range(5):
         assert table.upsert(spark.range(version, version + 2).withColumn("value", F.lit(version)), version)
     assert table.upsert(spark.range(9).withColumn("value", F.lit(-1)), 4) is None
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"000000000003-base", "000000000004-changes"}
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"slot=4", "slot=0"}
+
+
+def test_a_small_upsert_touches_only_its_bucket_and_old_parts_do_not_pile_up(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], n_buckets=4, fold_every=2)
+    table.upsert(spark.range(100).withColumn("value", F.lit(0)))
+    one_row, first_files = spark.range(7, 8), files_in(tmp_path / "parts")
+    for value in range(1, 9):
+        table.upsert(one_row.withColumn("value", F.lit(value)))
+    (bucket,) = {file.split("/")[-3] for file in table.read(near=one_row).inputFiles()}
+    changed = dict(files_in(tmp_path / "parts").items() - first_files.items())
+    assert {file.parts[-3] for file in changed if file.suffix == ".parquet"} == {bucket}
+    assert len(list((tmp_path / "parts" / bucket).iterdir())) <= 4 and len(list(tmp_path.glob("manifest*"))) == 2
+    assert rows_of(table.read()) == [(n, 8 * (n == 7)) for n in range(100)]
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -68,6 +81,16 @@ def test_an_interrupted_increment_is_invisible_and_taken_by_the_next_run(spark,
     assert files_in(tmp_path / "load") == before
 
 
+def test_lines_that_become_visible_late_are_loaded_once_by_the_next_run(either_spark, tmp_path):
+    folder, load = tmp_path / "contact_rows.parquet", IncrementalLoad(either_spark, str(tmp_path / "load"))
+    folder.mkdir()
+    waves = [[line(1, 2)], [line(1, 2), line(1, 3), line(1, 4, received_at=datetime(2024, 1, 1))], [line(1, 3)]]
+    for run_no, lines in enumerate(waves, start=1):
+        write_table(folder / f"{run_no}.parquet", "contact_rows", lines)
+        load.run(read_table(either_spark, str(tmp_path), "contact_rows"), run_no)
+    assert rows_of(load.read(), "line_no", "run_no") == [(2, 1), (3, 2), (4, 2)]
+
+
 def test_a_rebuild_empties_a_day_without_lines_and_touches_no_other_day(spark, tmp_path):
     cities = {1: ["#1"], 2: ["#1"], 3: ["#1", "Troy", "York"], 5: ["#1"]}
     rows = [

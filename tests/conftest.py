@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from feedgate import get_session
 from tests.awkward_tables import write_awkward_tables
+from tests.events import event_log_settings
 from tests.tables import LARGE_DATA_SETTINGS, write_tables
 
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     # A failed task gets a second attempt, as it would on a cluster.
     return get_session("local[*,2]", settings)
@@ -39,6 +42,8 @@ def either_spark(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.names import column
-from feedgate.llm.runtime import text_of, unused_name, with_results
+from feedgate.llm.runtime import rows_where, text_of, with_results
 from feedgate.sources.scratch import checkpoint
 
 OVERLAP = "n_words bigint, n_hit bigint, hit_spans array<struct<start:bigint,end:bigint>>, item_ids array<string>"
@@ -71,9 +71,7 @@ def find_overlap(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
     """The rows in which no window of the benchmark occurs, with all their columns as they were."""
-    whole = unused_name(docs.select(column(text)), "whole")
-    judged = find_overlap(docs.select(column(text).alias("text"), F.struct("*").alias(whole)), benchmark, window)
-    return judged.where(F.col("n_hit") == 0).select(f"{whole}.*")
+    return rows_where(docs, text, lambda texts: find_overlap(texts, benchmark, window), F.col("n_hit") == 0)
 
 
 class WindowSearch:

@@ -81,6 +81,12 @@ def with_results(rows: DataFrame, fields: str, compute: Callable[..., Iterable],
     return computed.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
+def rows_where(rows: DataFrame, text: str, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """Filter by what ``judge`` appends to a column ``text``. No column of ``rows`` changes, whatever its name."""
+    judged = judge(rows.select(column(text).alias("text"), F.struct("*").alias("row")))
+    return judged.where(condition).select("row.*")
+
+
 def map_batches(
     rows: DataFrame, fields: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.names import column
 from feedgate.llm.characters import character_table, spaced_words
-from feedgate.llm.runtime import batch_function, bounded_sample, map_batches, text_of, unused_name, with_results
+from feedgate.llm.runtime import batch_function, bounded_sample, map_batches, rows_where, text_of, with_results
 from feedgate.llm.shingles import minhash_keys, shingle_set
 from feedgate.sources.scratch import checkpoint
 
@@ -117,9 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(INSULTS
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", max_score: float = 0.5) -> DataFrame:
     """The rows that score below ``max_score``, with all their columns as they were."""
-    whole = unused_name(docs.select(column(text)), "whole")
-    scored = score_toxicity(docs.select(column(text).alias("text"), F.struct("*").alias(whole)), model)
-    return scored.where(F.col("score") < max_score).select(f"{whole}.*")
+    return rows_where(docs, text, lambda texts: score_toxicity(texts, model), F.col("score") < max_score)
 
 
 def train_toxicity_model(

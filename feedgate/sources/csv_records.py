@@ -138,9 +138,9 @@ def parse(records: DataFrame, layout: Layout) -> DataFrame:
     problem = F.when(is_header, "the header differs from the columns").otherwise("wrong quotes or number of fields")
     failure = F.raise_error(F.concat(F.lit(f"{MALFORMED}: "), problem))
     checked = records.where(F.when(layout.is_sound(record, is_header), ~is_header).otherwise(failure))
-    fields = F.from_csv(record, layout.schema.toDDL(), layout.options)
-    parsed = checked.select(fields.alias("fields"), "folder")
-    return parsed.select("fields.*", "folder.*").drop(_NO_FOLDER)
+    # A filter cannot be pushed through a generator, where it would parse each record once per column it names.
+    fields = F.inline(F.array(F.from_csv(record, layout.schema.toDDL(), layout.options)))
+    return checked.select(fields, "folder.*").drop(_NO_FOLDER)
 
 
 def infer_types(records: DataFrame, layout: Layout) -> T.StructType:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, MapType, StructType
 
 from feedgate.errors import IncompleteWrite, InvalidLoad
 from feedgate.sources.files import MODES, is_missing, secret_options
@@ -100,13 +100,16 @@ class _Table:
 class DatabaseSource(_Table):
     """A whole table, with the types that the database declares.
 
-    Name a whole-number, date or timestamp column in ``split_by`` to read over several connections.
+    It is read over several connections, in ranges of the whole-number, date or timestamp column ``split_by``. By
+    default that is its first whole-number column, which is usually its key; a table without one takes one task.
     """
 
     can_change_while_read = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark)
+        rows = self._read(spark)
+        numbers = [column.name for column in rows.schema if isinstance(column.dataType, IntegerType | LongType)]
+        return replace(self, split_by=numbers[0])._read(spark) if self.split_by is None and numbers else rows
 
 
 @dataclass(frozen=True)

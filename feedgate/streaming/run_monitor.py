@@ -25,8 +25,9 @@ _HEALTH = (
 def feed_health(runs: DataFrame) -> DataFrame:
     """Per feed: its runs, how the last one went, its last success and the failures since."""
     place, finished = F.struct(*RUN_ORDER), F.col("outcome") == FINISHED
+    # A checkpoint keeps the identity of its columns, and Spark could not tell this key from that of the runs.
     feeds = snapshot(
-        runs.groupBy("feed_id").agg(
+        runs.groupBy(F.col("feed_id").alias("feed_id")).agg(
             F.count("*").alias("n_runs"),
             F.max(F.struct(*RUN_ORDER, "outcome")).alias("last"),
             F.max(F.when(finished, F.col("ended_at"))).alias("last_success_at"),

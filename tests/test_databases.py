@@ -72,7 +72,7 @@ def test_a_split_read_uses_several_connections_and_finds_null_keys(spark, new_da
     database = new_database("reader")
     DatabaseTarget(database, "numbers").write(spark.sql("SELECT nullif(id, 5) AS id FROM range(30)"))
     rows = DatabaseSource(database, "numbers", split_by="id").read(spark)
-    assert rows.rdd.getNumPartitions() == 3
+    assert rows.rdd.getNumPartitions() == DatabaseSource(database, "numbers").read(spark).rdd.getNumPartitions() == 3
     assert rows_of(rows) == [(None,), *[(n,) for n in range(30) if n != 5]]
 
 

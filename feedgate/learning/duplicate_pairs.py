@@ -13,6 +13,8 @@ from feedgate.sources.scratch import snapshot
 from feedgate.sources.tables import CONTACT_FIELDS, read_table
 
 _UNKNOWN = -1.0
+_COUNTED_EDITS, _GRAM = 12, 3
+_PERSONAL_DETAILS = ("phone", "mailbox", "address")
 
 
 def pair_features(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -26,8 +28,17 @@ def pair_features(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
         return _similarity(F.col(f"left.{left}"), F.col(f"right.{right}"))
 
     swapped_names = F.least(alike("first_name", "last_name"), alike("last_name", "first_name"))
-    features = [*[alike(name, name) for name in cleaned], swapped_names]
-    return pairs.withColumn("features", F.array(*features)).drop("left", "right")
+    compared = pairs.withColumn("features", F.array(*[alike(name, name) for name in cleaned], swapped_names))
+    return compared.withColumn("features", _with_summaries(F.col("features"), list(cleaned))).drop("left", "right")
+
+
+def _with_summaries(alike: Column, fields: list[str]) -> Column:
+    """Trees learn badly from few labels that any of several fields may tell, so they get that spelled out."""
+    first, last, *details = (alike[fields.index(name)] for name in ("first_name", "last_name", *_PERSONAL_DETAILS))
+    name = F.greatest(F.least(F.abs(first), F.abs(last)), alike[len(fields)])
+    known = F.filter(alike, lambda share: share != _UNKNOWN)
+    mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, share: total + share), F.size(known))
+    return F.concat(alike, F.array(name, F.greatest(*details), F.coalesce(mean, F.lit(_UNKNOWN))))
 
 
 def _comparable_fields() -> dict[str, Column]:
@@ -38,18 +49,21 @@ def _comparable_fields() -> dict[str, Column]:
 
 
 def _similarity(left: Column, right: Column) -> Column:
-    """The share of letters and letter pairs that two values have in common; ``_UNKNOWN`` if either is missing.
+    """1 for equal values, falling to 0 with the share of edits; ``_UNKNOWN`` if either is missing.
 
-    Its cost is linear in their length, so whole values are compared however long they are.
+    A few edits are counted exactly. More are estimated from the runs of letters that both whole values share, since
+    a run survives only if none of its letters is edited. Both ways take linear time, and they meet without a step.
     """
-    own, other = _grams(left), _grams(right)
-    share = 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
-    return F.when((left != "") & (right != ""), share).otherwise(_UNKNOWN)
+    longer, own, other = F.greatest(F.length(left), F.length(right)), _grams(left), _grams(right)
+    surviving = 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
+    estimated = F.greatest(longer * (1 - F.pow(surviving, 1 / _GRAM)), F.lit(_COUNTED_EDITS + 1))
+    edits = F.coalesce(F.nullif(F.levenshtein(left, right, _COUNTED_EDITS), F.lit(-1)), estimated)
+    return F.when((left != "") & (right != ""), 1 - edits / longer).otherwise(_UNKNOWN)
 
 
 def _grams(value: Column) -> Column:
     padded = F.concat(F.lit(" "), value, F.lit(" "))
-    return F.array_union(*[F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in (1, 2)])
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_GRAM}}}))")))
 
 
 def learn_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

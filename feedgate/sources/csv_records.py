@@ -123,13 +123,10 @@ def can_read_by_line(text: DataFrame, layout: Layout) -> bool:
     record = F.col("record")
     # That reader would end a record at a carriage return, and skip one that is only white space.
     is_plain = layout.is_sound(record, F.lit(False)) & ~record.contains("\r") & ~is_entirely(record, r"[\x00-\x20]+")
-    is_header = layout.is_sound(record, F.lit(True)) if layout.header else F.lit(False)
-    lines = line_records(text)
-    if not lines.where(~is_plain).isEmpty():
-        return False
+    counts = [F.count_if(~is_plain).alias("others"), F.count_if(layout.is_sound(record, F.lit(True))).alias("headers")]
     # It would also leave lines that equal the header out of type inference.
-    counts = lines.groupBy("file").agg(F.count_if(is_header).alias("headers"))
-    return not layout.header or counts.where("headers <> 1").isEmpty()
+    is_odd = (F.col("others") > 0) | ((F.col("headers") != 1) & F.lit(layout.header))
+    return line_records(text).groupBy("file").agg(*counts).where(is_odd).isEmpty()
 
 
 def parse(records: DataFrame, layout: Layout) -> DataFrame:

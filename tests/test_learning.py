@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedgate.learning.column_names import learn_headerless_columns
-from feedgate.learning.duplicate_pairs import learn_duplicate_pairs
+from feedgate.learning.duplicate_pairs import _similarity, learn_duplicate_pairs
 from feedgate.learning.rule_suggestions import suggest_rules
 from feedgate.learning.run_duration import learn_run_duration
 from feedgate.learning.unusual_rows import flag_unusual_rows
@@ -46,6 +46,14 @@ def test_duplicate_pairs_are_found_without_their_labels_or_their_order(spark, sa
     assert 2 * hits / (2 * hits + answers.count((True, False)) + answers.count((False, True))) >= 0.9
 
 
+def test_the_likeness_of_long_values_falls_gradually_with_their_edits(spark):
+    text = [chr(0x4E00 + n) for n in range(200)]
+    edited = ["".join("x" if at % 5 == 0 and at < 5 * n else char for at, char in enumerate(text)) for n in (12, 13, 30)]
+    pairs = spark.createDataFrame([("".join(text), other) for other in edited], "a string, b string")
+    alike = [row[0] for row in pairs.select(_similarity(pairs.a, pairs.b)).collect()]
+    assert alike[0] > alike[1] > alike[0] - 0.02 and alike[1] > alike[2] > 0.6
+
+
 @pytest.mark.parametrize("labels", [[], [True], [False, None]])
 def test_pairs_are_scored_even_with_nothing_to_learn_from(spark, tmp_path, labels):
     pairs = [

@@ -8,7 +8,6 @@ their rank among the pieces of the same length.
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 

@@ -48,7 +48,7 @@ def test_duplicate_pairs_are_found_without_their_labels_or_their_order(spark, sa
 
 def test_the_likeness_of_long_values_falls_gradually_with_their_edits(spark):
     text = [chr(0x4E00 + n) for n in range(200)]
-    edited = ["".join("x" if at % 5 == 0 and at < 5 * n else char for at, char in enumerate(text)) for n in (12, 13, 30)]
+    edited = ["".join("x" if at in range(0, 5 * n, 5) else own for at, own in enumerate(text)) for n in (12, 13, 30)]
     pairs = spark.createDataFrame([("".join(text), other) for other in edited], "a string, b string")
     alike = [row[0] for row in pairs.select(_similarity(pairs.a, pairs.b)).collect()]
     assert alike[0] > alike[1] > alike[0] - 0.02 and alike[1] > alike[2] > 0.6

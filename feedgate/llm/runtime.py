@@ -67,7 +67,9 @@ def batch_function(spark: SparkSession, returns: str, compute: Callable[..., pa.
     arrow_type = to_arrow_type(result_type)
 
     def evaluate(*columns: pa.Array) -> pa.Array:
-        return pa.array(compute(*columns), arrow_type)
+        results = pa.array(compute(*columns), arrow_type)
+        _release_memory()
+        return results
 
     # Otherwise a filter on the result is pushed below it and everything is computed twice.
     return F.arrow_udf(evaluate, result_type).asNondeterministic()
@@ -98,10 +100,17 @@ def map_batches(
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            _release_memory()
 
     return rows.mapInArrow(evaluate, schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any batch ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chance(*key: Column) -> Column:
     """A number from 0 to 1 that looks random but depends on ``key`` alone, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("chance"), *key), 11) / float(2**53)

@@ -29,7 +29,7 @@ from feedgate.sources import filesystem
 from feedgate.sources.csv_records import MALFORMED
 from feedgate.sources.databases import DatabaseSource, DatabaseTarget
 from feedgate.sources.files import FileSource, FileTarget
-from feedgate.sources.scratch import snapshot
+from feedgate.sources.scratch import rehearsed, snapshot
 
 Source = FileSource | DatabaseSource
 Target = FileTarget | DatabaseTarget
@@ -128,19 +128,25 @@ def _run_with_rules(rows: DataFrame, load: Load, trail: AuditTrail) -> LoadResul
     judge = _judge_groups if load.judge_by else _judge_source
     kept, n_rows, groups_stopped = judge(rows, load, trail)
     output = _transformed(kept, load)
-    n_written, errors = _write(output, load.targets)
+    # A cap may keep other rows each time it runs.
+    is_repeatable = load.source.can_change_while_read and not gate.has_caps(load.rules)
+    n_written, errors = _write(output, load.targets, is_repeatable)
     _record_writes(trail, load.targets, n_written, errors)
     return LoadResult(trail.run_id, n_rows, n_written, groups_stopped, output.schema)
 
 
-def _write(rows: DataFrame, targets: Sequence[Target]) -> tuple[int, dict[int, Exception]]:
-    """The number of rows and the errors by target. Rows for several are computed once, and each is tried."""
+def _write(rows: DataFrame, targets: Sequence[Target], is_repeatable: bool = False) -> tuple[int, dict[int, Exception]]:
+    """The number of rows and the errors by target. Rows for several are computed once, and each is tried.
+
+    A database needs rows that are known to compute. Those that follow from a stored source need no second copy.
+    """
     if len(targets) == 1:
-        return targets[0].write(rows), {}
+        is_rehearsed = is_repeatable and isinstance(targets[0], DatabaseTarget)
+        return targets[0].write(rehearsed(rows) if is_rehearsed else rows), {}
     stored, errors = snapshot(rows), {}
     for number, target in enumerate(targets, start=1):
         try:
-            target.write(stored.rows)
+            target.write(stored if isinstance(target, DatabaseTarget) else stored.rows)
         except Exception as error:
             errors[number] = error
     return stored.n_rows, errors

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, MapType, StructT
 
 from feedgate.errors import IncompleteWrite, InvalidLoad
 from feedgate.sources.files import MODES, is_missing, secret_options
-from feedgate.sources.scratch import snapshot
+from feedgate.sources.scratch import Snapshot, snapshot
 
 _ROWS_PER_REQUEST = "10000"
 _WRITE_ATTEMPTS = 3
@@ -123,18 +123,18 @@ class DatabaseTarget(_Table):
         if self.mode not in MODES:
             raise InvalidLoad(f"Unknown mode {self.mode!r}; use one of {', '.join(MODES)}")
 
-    def write(self, rows: DataFrame) -> int:
+    def write(self, rows: DataFrame | Snapshot) -> int:
         """Write ``rows`` and return their number, checking that a new or replaced table holds each once.
 
         Every task commits on its own, so an executor lost just after its commit leaves that task's rows
         in the table twice. The count shows it, and the table is then written again.
         """
-        self._refuse_nested_columns(rows.schema)
+        self._refuse_nested_columns((rows.rows if isinstance(rows, Snapshot) else rows).schema)
         # Storing the rows first also keeps the old table in place while they are being computed.
         ready = snapshot(rows)
         for attempt in range(_WRITE_ATTEMPTS):
             self._send(ready.rows, "overwrite" if attempt else self.mode)
-            if self.mode == "append" or self._count(rows.sparkSession) == ready.n_rows:
+            if self.mode == "append" or self._count(ready.rows.sparkSession) == ready.n_rows:
                 return ready.n_rows
         raise IncompleteWrite(f"{self.describe()} does not hold the {ready.n_rows} rows sent to it")
 

@@ -89,6 +89,16 @@ def snapshot_in(folder: str, rows: DataFrame, **metrics: Column) -> Snapshot:
     return measured(rows, metrics, lambda observed: store(observed, folder))
 
 
+def rehearsed(rows: DataFrame) -> Snapshot:
+    """Compute and measure ``rows`` without keeping a copy. They must follow from stored rows alone."""
+
+    def discard(observed: DataFrame) -> DataFrame:
+        observed.write.format("noop").mode("overwrite").save()
+        return rows
+
+    return measured(rows, {}, discard)
+
+
 def measured(rows: DataFrame, metrics: dict[str, Column], keep: Callable[[DataFrame], DataFrame]) -> Snapshot:
     """What ``keep`` makes of ``rows`` in one action, with their size and the ``metrics`` from that same pass."""
     observation = Observation()

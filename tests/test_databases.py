@@ -9,8 +9,19 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from feedgate import Database, DatabaseSource, DatabaseTarget, IncompleteWrite, InvalidLoad, Load, LoadStopped, run_load
+from feedgate import (
+    Database,
+    DatabaseSource,
+    DatabaseTarget,
+    IncompleteWrite,
+    InvalidLoad,
+    Load,
+    LoadStopped,
+    NotEmpty,
+    run_load,
+)
 from feedgate.loads.contact_loads import database_to_database
+from feedgate.sources import scratch
 from feedgate.sources.tables import read_table
 from tests.comparing import difference_from_sql
 from tests.tables import rows_of
@@ -44,6 +55,29 @@ def test_a_table_is_replaced_exactly_and_kept_after_a_stop(spark, awkward_dir, n
     assert "Run failed" in log and "made-up" not in log and "jdbc:" not in log
 
 
+@pytest.mark.parametrize(("n_targets", "n_copies"), [(1, 1), (2, 2)])
+def test_a_database_target_makes_no_copy_of_rows_that_are_stored(spark, new_database, monkeypatch, n_targets, n_copies):
+    source = new_database("sender")
+    DatabaseTarget(source, "numbers").write(spark.sql("SELECT nullif(id, 5) AS id FROM range(30)"))
+    first, *others = [DatabaseTarget(new_database("receiver"), "numbers") for _ in range(n_targets)]
+    copies, checkpoint = [], scratch.checkpoint
+    monkeypatch.setattr(scratch, "checkpoint", lambda rows: copies.append(rows) or checkpoint(rows))
+    load = Load("copy", DatabaseSource(source, "numbers"), first, [NotEmpty("id")], also_to=others)
+    assert run_load(spark, load).rows_written == 29
+    assert [target.read(spark).count() for target in load.targets] == [29] * n_targets
+    assert len(copies) == n_copies
+
+
+def test_a_transform_that_fails_leaves_the_old_table(spark, new_database):
+    source, target = new_database("sender"), DatabaseTarget(new_database("receiver"), "numbers", mode="overwrite")
+    DatabaseTarget(source, "numbers").write(spark.range(5))
+    target.write(spark.range(3))
+    failing = [lambda rows: rows.selectExpr("1 div (id - 4) AS id")]
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        run_load(spark, Load("copy", DatabaseSource(source, "numbers"), target, [NotEmpty("id")], failing))
+    assert rows_of(target.read(spark)) == [(0,), (1,), (2,)]
+
+
 def test_each_side_logs_in_with_its_own_password(spark, new_database):
     def locked(database: Database) -> Database:
         """Creating a user turns Derby's authentication on from the database's next start."""

@@ -17,6 +17,10 @@ class IncompleteWrite(FeedgateError):
     """The target does not hold exactly the rows that were sent to it."""
 
 
+class NoEarlierVersion(FeedgateError):
+    """The target cannot be rolled back as asked; it is untouched."""
+
+
 class DestinationsFailed(FeedgateError):
     """Some of a load's destinations could not be written; the others were. ``errors`` is keyed by their number."""
 
@@ -26,11 +30,15 @@ class DestinationsFailed(FeedgateError):
 
 
 class MalformedSource(FeedgateError):
-    """Records of the source do not fit its format; the previous target is untouched."""
+    """Records of the source do not fit its format; the previous target is untouched.
+
+    ``problems`` holds each kind of fault, with its number of records and one file that has it.
+    """
 
-    def __init__(self, n_records: int):
-        super().__init__(f"malformed records: {n_records}, with wrong quotes, field counts or headers")
-        self.n_records = n_records
+    def __init__(self, n_records: int, problems: list[tuple[str, int, str]]):
+        kinds = "; ".join(f"{problem} ({n}, as in {file})" for problem, n, file in problems)
+        super().__init__(f"malformed records: {n_records}: {kinds}")
+        self.n_records, self.problems = n_records, problems
 
 
 class LoadStopped(FeedgateError):

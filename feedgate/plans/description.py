@@ -20,8 +20,8 @@
 
 Connectors are ``s3``, ``file`` (any Hadoop path) and ``jdbc``. In endpoints, ``${NAME}`` is filled in from
 the caller's variables or the environment, which keeps secrets out of the file. A destination's
-``pathpattern`` names a folder below its path, and a list of destinations all get the same rows. An unknown
-setting is refused, so a typo cannot pass unnoticed.
+``pathpattern`` names a folder below its path, and a list of destinations all get the same rows. A list of file
+sources is read as one table. An unknown setting is refused, so a typo cannot pass unnoticed.
 """
 
 from __future__ import annotations
@@ -55,7 +55,10 @@ _LOCATION_SETTINGS = {
     "s3": ("bucket", "path", "access", "access_key", "secret_key", "region"),
 }
 _DATABASE_SETTINGS = ("user", "password", "driver", "connections", "options")
-_CSV_SETTINGS = ("header", "delimiter", "multiline", "infer_types", "keep_empty_text", "split_above")
+_CSV_SETTINGS = (
+    "header", "delimiter", "quote", "escape", "multiline", "infer_types", "keep_empty_text", "split_above",
+    "max_record_bytes",
+)
 _SOURCE_SETTINGS = ("options", "schema", *_CSV_SETTINGS)
 _TARGET_SETTINGS = ("options", "header", "delimiter", "compression", "partition_by")
 
@@ -86,7 +89,7 @@ def parse_description(description: Mapping, variables: Mapping[str, str] | None
     first, *others = [_target(_filled(entry, known)) for entry in _destinations(description.get("destination"))]
     return Load(
         name=description.get("name") or description.get("pipeline_name") or "load",
-        source=_source(_filled(description.get("source"), known)),
+        source=_sources(description.get("source"), known),
         target=first,
         rules=tuple(_rule(entry) for entry in _list(description, "rules")),
         transforms=tuple(_transform(entry) for entry in _list(description, "transforms")),
@@ -103,6 +106,12 @@ def _destinations(destination: object) -> list:
     return destination if isinstance(destination, list) else [destination]
 
 
+def _sources(source: object, variables: Mapping[str, str]) -> Source:
+    if isinstance(source, list):
+        return CombinedSource(tuple(_source(_filled(entry, variables)) for entry in source))
+    return _source(_filled(source, variables))
+
+
 def _source(endpoint: object) -> Source:
     connector, details = _endpoint(endpoint, "The source")
     if connector == "jdbc":
@@ -117,7 +126,8 @@ def _target(endpoint: object) -> Target:
     connector, details = _endpoint(endpoint, "The destination", "mode")
     mode = "errorifexists" if endpoint.get("mode") is None else endpoint["mode"]
     if connector == "jdbc":
-        return DatabaseTarget(_database(details), details.get("table"), mode=mode)
+        settings = _given(details, ("keep_definition",))
+        return DatabaseTarget(_database(details, "keep_definition"), details.get("table"), mode=mode, **settings)
     uri, access = _location(connector, details, "filetype", "pathpattern", *_TARGET_SETTINGS)
     if details.get("pathpattern") not in (None, _PART_FILES):
         uri = filesystem.child(uri, _folder_name(_text(details, "pathpattern")))

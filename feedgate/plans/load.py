@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,12 @@ from feedgate.operators.rules import Forbid, Rule, invalid_patterns, is_kept
 from feedgate.operators.transforms import Transform
 from feedgate.plans.audit import ERROR, AuditLog, AuditTrail
 from feedgate.sources import filesystem
-from feedgate.sources.csv_records import MALFORMED
+from feedgate.sources.csv_grammar import MALFORMED
 from feedgate.sources.databases import DatabaseSource, DatabaseTarget
-from feedgate.sources.files import FileSource, FileTarget
+from feedgate.sources.files import CombinedSource, FileSource, FileTarget
 from feedgate.sources.scratch import rehearsed, snapshot
 
-Source = FileSource | DatabaseSource
+Source = FileSource | CombinedSource | DatabaseSource
 Target = FileTarget | DatabaseTarget
 
 _GROUP = "_feedgate_group"
@@ -91,14 +91,28 @@ def run_load(spark: SparkSession, load: Load, run_id: str | None = None) -> Load
             _check_columns(rows, load)
             return (_run_with_rules if load.rules else _run_copy)(rows, load, trail)
         except Exception as error:
-            if MALFORMED in str(error) and isinstance(load.source, FileSource):
-                error = MalformedSource(load.source.malformed_records(spark).count())
-            if isinstance(error, MalformedSource):
-                trail.record_error(str(error), num_rows=error.n_records)
-                raise error from None
+            is_malformed = MALFORMED in str(error) and not isinstance(load.source, DatabaseSource)
+            if is_malformed and (problems := _problems(load.source.malformed_records(spark))):
+                malformed = MalformedSource(sum(n for _, n, _ in problems), problems)
+                trail.record_error(str(malformed), num_rows=malformed.n_records)
+                raise malformed from None
             raise
 
 
+def roll_back(spark: SparkSession, load: Load, run_id: str | None = None) -> None:
+    """Give each target of ``load`` back the version that it had before its latest replacement, finished or not.
+
+    No source is read. With ``run_id``, a folder is rolled back only if that run replaced it, so the call can be
+    repeated safely. Raises ``NoEarlierVersion`` if there is nothing to go back to. The audit log records all this.
+    """
+    _check_audit_log(spark, load)
+    secrets = [secret for target in load.targets for secret in target.secrets]
+    with AuditTrail(spark, load.name, load.audit, secrets) as trail:
+        for target in load.targets:
+            target.roll_back(spark, run_id)
+            trail.record("roll_back", f"Previous version in place: {target.describe()}", scope=run_id)
+
+
 def loaded_targets(spark: SparkSession, load: Load) -> list[DataFrame]:
     """Run ``load`` and return each target as read back, or without rows if a rule stopped it."""
     try:
@@ -113,10 +127,15 @@ def loaded_rows(spark: SparkSession, load: Load) -> DataFrame:
     return loaded_targets(spark, load)[0]
 
 
+def _problems(malformed: DataFrame) -> list[tuple[str, int, str]]:
+    """Each of the few kinds of problem, with its number of records and one file that has it."""
+    return sorted(map(tuple, malformed.groupBy("problem").agg(F.count("*"), F.min("file")).collect()))
+
+
 def _run_copy(rows: DataFrame, load: Load, trail: AuditTrail) -> LoadResult:
     """Without rules there is nothing to judge, so the source is read once and counted as it is written."""
     output = _transformed(rows, load)
-    n_rows, errors = _write(output, load.targets)
+    n_rows, errors = _write(output, load.targets, trail.run_id)
     _record_profile(trail, load, n_rows, len(rows.columns))
     _record_writes(trail, load.targets, n_rows, errors)
     return LoadResult(trail.run_id, n_rows, n_rows, 0, output.schema)
@@ -130,23 +149,25 @@ def _run_with_rules(rows: DataFrame, load: Load, trail: AuditTrail) -> LoadResul
     output = _transformed(kept, load)
     # A cap may keep other rows each time it runs.
     is_repeatable = load.source.can_change_while_read and not gate.has_caps(load.rules)
-    n_written, errors = _write(output, load.targets, is_repeatable)
+    n_written, errors = _write(output, load.targets, trail.run_id, is_repeatable)
     _record_writes(trail, load.targets, n_written, errors)
     return LoadResult(trail.run_id, n_rows, n_written, groups_stopped, output.schema)
 
 
-def _write(rows: DataFrame, targets: Sequence[Target], is_repeatable: bool = False) -> tuple[int, dict[int, Exception]]:
+def _write(
+    rows: DataFrame, targets: Sequence[Target], run_id: str, is_repeatable: bool = False
+) -> tuple[int, dict[int, Exception]]:
     """The number of rows and the errors by target. Rows for several are computed once, and each is tried.
 
     A database needs rows that are known to compute. Those that follow from a stored source need no second copy.
     """
     if len(targets) == 1:
         is_rehearsed = is_repeatable and isinstance(targets[0], DatabaseTarget)
-        return targets[0].write(rehearsed(rows) if is_rehearsed else rows), {}
+        return targets[0].write(rehearsed(rows) if is_rehearsed else rows, run_id), {}
     stored, errors = snapshot(rows), {}
     for number, target in enumerate(targets, start=1):
         try:
-            target.write(stored if isinstance(target, DatabaseTarget) else stored.rows)
+            target.write(stored if isinstance(target, DatabaseTarget) else stored.rows, run_id)
         except Exception as error:
             errors[number] = error
     return stored.n_rows, errors
@@ -219,21 +240,22 @@ def _check_audit_log(spark: SparkSession, load: Load) -> None:
     """A log that would lie among the data cannot be written, so these refusals are the only ones not logged."""
     if load.audit is None:
         return
-    for role, endpoint in [("source", load.source), *[("target", target) for target in load.targets]]:
-        if isinstance(endpoint, FileSource | FileTarget) and filesystem.overlaps(spark, load.audit.uri, endpoint.uri):
+    for role, endpoints in [("source", load.source.parts), ("target", load.targets)]:
+        folders = [endpoint.uri for endpoint in endpoints if isinstance(endpoint, FileSource | FileTarget)]
+        if any(filesystem.overlaps(spark, load.audit.uri, folder) for folder in folders):
             raise InvalidLoad(f"The audit log must be stored apart from the {role}")
     load.audit.check_zone(spark)
 
 
 def _check_targets(spark: SparkSession, load: Load) -> None:
     """Replacing a target around or in another location would destroy that."""
-    if any(_collide(spark, target, load.source) for target in load.targets):
+    if any(_collide(spark, *pair) for pair in product(load.targets, load.source.parts)):
         raise InvalidLoad("A target is the source table, equals or contains the source, or lies in it")
     if any(_collide(spark, *pair) for pair in combinations(load.targets, 2)):
         raise InvalidLoad("Two destinations are the same, or one contains the other")
     for target in load.targets:
         # The write would refuse it too, but only after the source has been read in vain.
-        if isinstance(target, FileTarget) and target.mode == "errorifexists" and target.exists(spark):
+        if target.mode == "errorifexists" and target.exists(spark):
             raise TargetExists(f"The target exists: {target.describe()}")
 
 

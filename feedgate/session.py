@@ -76,6 +76,11 @@ def partition_bytes(spark: SparkSession) -> int:
     return _bytes(spark, "spark.sql.files.maxPartitionBytes")
 
 
+def open_cost_bytes(spark: SparkSession) -> int:
+    """How many bytes the session counts for opening a file."""
+    return _bytes(spark, "spark.sql.files.openCostInBytes")
+
+
 def _bytes(spark: SparkSession, setting: str) -> int:
     number, unit = _BYTE_SIZE.fullmatch(spark.conf.get(setting).strip().lower()).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

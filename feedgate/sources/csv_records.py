@@ -1,209 +1,85 @@
-"""Cut CSV files into records by one grammar, whatever their size.
+"""Read CSV files of any size by one grammar, in bounded memory and without shuffling their rows.
 
-A record ends at LF or CR LF outside quotes, and empty lines are skipped. A field is free of quotes or wholly
-enclosed in them, and then keeps every character, line breaks included. A record is sound if it has as many such
-fields as the table has columns. So a line starts inside a field exactly if an odd number of quotes precede it.
-
-A file that fits in one input partition is cut in place. A larger one is read as lines, block by block, and a
-running count of quotes tells which lines belong together. Both give the same records to the same parser.
+Spark's own reader must be told one line end, reads a file with line breaks in fields in a single task, and repairs
+broken records silently. Here Spark reads the files as blocks of lines (``text_blocks``), settles what crosses the
+borders between blocks (``csv_borders``), and each task cuts and checks its own records (``csv_grammar``).
 """
 
 from __future__ import annotations
 
+import codecs
 import re
-from collections import Counter
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedgate.functions.csv_text import without_byte_order_mark
-from feedgate.functions.names import column
-from feedgate.functions.text import is_entirely
+from feedgate.functions.names import column, quoted
 from feedgate.session import active_session
-
-MALFORMED = "Malformed CSV"
-
-_RECORD = r'(?!\r?(?:\n|\z))(?:[^"\n]++|"[^"]*+(?:"|\z))++'
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-_LINES_TRIED = (4, 10_000)
-# Keeps the struct of folder columns from being empty.
-_NO_FOLDER = "_feedgate_no_folder"
-_COMPRESSED, _INFLATION = r"\.(gz|deflate|lz4|snappy|zst|bz2)$", 8
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The ``schema`` of the fields, whether each file starts with a ``header``, and Spark's CSV ``options``."""
-
-    schema: T.StructType
-    header: bool
-    options: Mapping[str, str]
-
-    def is_sound(self, record: Column, is_header: Column) -> Column:
-        """Whether a record has the right fields, or a header the right names."""
-        fields = self._joined([f'{_QUOTED}|(?:[^"{self._mark}]*+)'] * len(self.schema))
-        # Spark names an empty header field _c and its position, and appends the position to a repeated one.
-        numbered = enumerate(self.schema.names)
-        spellings = [{name, name.removesuffix(str(at)), name.removeprefix(f"_c{at}")} for at, name in numbered]
-        names = self._joined(["|".join(map(_as_field, sorted(choices))) for choices in spellings])
-        return F.when(is_header, is_entirely(record, f"(?iu){names}")).otherwise(is_entirely(record, fields))
-
-    def is_sound_line(self, line: Column) -> Column:
-        """Whether a line is a record by itself. No quote can reach beyond it, so one inside a field is plain text."""
-        field = rf'{_QUOTED}|(?!")[^{self._mark}]*+'
-        return is_entirely(line, self._joined([field] * len(self.schema))) & ~line.contains("\r")
-
-    @property
-    def _mark(self) -> str:
-        return _literal(self.options["sep"])
-
-    def _joined(self, fields: list[str]) -> str:
-        if len(set(fields)) == 1:
-            return f"(?:{fields[0]})(?:{self._mark}(?:{fields[0]})){{{len(fields) - 1}}}+"
-        return self._mark.join(f"(?:{field})" for field in fields)
-
-
-def is_large_file(n_bytes: int) -> Column:
-    """A filter for the files whose text may exceed ``n_bytes``. Spark opens no others."""
-    inflation = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _INFLATION).otherwise(1)
-    return F.col("_metadata.file_size") * inflation > n_bytes
-
-
-def column_names(text: DataFrame, delimiter: str, header: bool) -> list[str]:
-    """Names for the fields of the first record, as Spark gives them: an empty or repeated one gets its position."""
-    first_lines, record = text.where(F.col("_metadata.file_block_start") == 0).select("value"), None
-    for n_lines in _LINES_TRIED:
-        lines = [row.value for row in first_lines.take(n_lines)]
-        record = re.search(_RECORD.replace(r"\z", r"\Z"), "\n".join(lines))
-        if len(lines) < n_lines or (record and record[0].count('"') % 2 == 0):
+from feedgate.sources.csv_borders import Lines
+from feedgate.sources.csv_grammar import Block, Dialect
+from feedgate.sources.text_blocks import PATH, TextBlocks
+
+# Spark's options that say how typed values are spelled.
+_FORMAT_OPTIONS = {
+    "dateformat", "timestampformat", "timestampntzformat", "timezone", "locale", "nanvalue", "positiveinf", "negativeinf"
+}
+_USUAL_HEAD_BYTES = 2**13
+
+
+def first_record(text: TextBlocks, dialect: Dialect) -> tuple[bytes, str]:
+    """The first record of the first file that has one, or else nothing, and the last character of its line end."""
+    for n_bytes in (_USUAL_HEAD_BYTES, _USUAL_HEAD_BYTES**2):
+        for head in text.heads(n_bytes):
+            is_whole = len(head) < n_bytes
+            lines = head.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+            if found := re.match(rf"({dialect.record})(\r[^\n])?".encode(), lines + b"\n" * is_whole):
+                return found[1], "\r" if found[2] else "\n"
+            if lines and (is_whole or n_bytes > _USUAL_HEAD_BYTES):
+                return lines.splitlines()[0], "\n"
+            if not is_whole:
+                break
+        else:
             break
-    if record is None:
-        return []
-    mark = re.escape(delimiter)
-    fields = re.findall(f"({_QUOTED}|[^{mark}]*){mark}", record[0].removesuffix("\r") + delimiter)
-    names = [field[1:-1].replace('""', '"') if re.fullmatch(_QUOTED, field) else field for field in fields]
-    times = Counter(name.lower() for name in names)
-    return [
-        f"_c{at}" if not (header and name) else f"{name}{at}" if times[name.lower()] > 1 else name
-        for at, name in enumerate(names)
-    ]
-
-
-def whole_file_records(files: DataFrame, header: bool) -> DataFrame:
-    """``(record, is_header, folder)`` from a row per file. ``folder`` holds the columns that folder names give."""
-    found = F.regexp_extract_all(without_byte_order_mark(F.col("value")), F.lit(_RECORD), 0)
-    records = files.select(_folder_columns(files), F.posexplode(found).alias("place", "record"))
-    return _finished(records, (F.col("place") == 0) & F.lit(header))
-
-
-def block_records(text: DataFrame, header: bool) -> DataFrame:
-    """The same from a row per line. Only the lines of many-line records are grouped."""
-    lines = _placed_lines(text)
-    is_whole = (F.col("before") % 2 == 0) & (F.col("switches") == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
-    # The n-th of them lies between switches 2n and 2n + 1.
-    by_record = lines.where(~is_whole).groupBy("file", "folder", F.shiftright("before", 1))
-    joined = by_record.agg(F.array_join(in_order, "\n").alias("record"), F.bool_or("is_first").alias("is_first"))
-    single = lines.where(is_whole & (F.col("filled") == 1)).select(F.col("line").alias("record"), "is_first", "folder")
-    return _finished(single.unionByName(joined.select(*single.columns)), F.col("is_first") & F.lit(header))
-
-
-def line_records(text: DataFrame) -> DataFrame:
-    """``(record, file)`` for each line that is not empty."""
-    record = _without_carriage_return(F.col("value")).alias("record")
-    lines = text.select(record, F.col("_metadata.file_path").alias("file"))
-    return lines.where(F.col("record") != "")
-
-
-def can_read_by_line(text: DataFrame, layout: Layout) -> bool:
-    """Whether every line is a sound record that Spark's own reader, which splits files for free, reads alike."""
-    record = F.col("record")
-    # That reader would end a record at a carriage return, and skip one that is only white space.
-    is_plain = layout.is_sound(record, F.lit(False)) & ~record.contains("\r") & ~is_entirely(record, r"[\x00-\x20]+")
-    counts = [F.count_if(~is_plain).alias("others"), F.count_if(layout.is_sound(record, F.lit(True))).alias("headers")]
-    # It would also leave lines that equal the header out of type inference.
-    is_odd = (F.col("others") > 0) | ((F.col("headers") != 1) & F.lit(layout.header))
-    return line_records(text).groupBy("file").agg(*counts).where(is_odd).isEmpty()
-
-
-def parse(records: DataFrame, layout: Layout) -> DataFrame:
-    """The table that ``records`` hold. An unsound one fails the query, so that no row is lost or shifted."""
-    record, is_header = F.col("record"), F.col("is_header")
-    problem = F.when(is_header, "the header differs from the columns").otherwise("wrong quotes or number of fields")
-    failure = F.raise_error(F.concat(F.lit(f"{MALFORMED}: "), problem))
-    checked = records.where(F.when(layout.is_sound(record, is_header), ~is_header).otherwise(failure))
-    # A filter cannot be pushed through a generator, where it would parse each record once per column it names.
-    fields = F.inline(F.array(F.from_csv(record, layout.schema.toDDL(), layout.options)))
-    return checked.select(fields, "folder.*").drop(_NO_FOLDER)
-
-
-def infer_types(records: DataFrame, layout: Layout) -> T.StructType:
-    """The types that Spark infers from all sound records, in as many tasks as hold them."""
-    spark, record = records.sparkSession, F.col("record")
-    values = records.where(~F.col("is_header") & layout.is_sound(record, F.lit(False))).select(record)
-    # Python can only hand the reader an RDD, which would send every record through a Python worker.
-    strings = getattr(values._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    reader = spark.read.options(**layout.options, inferSchema=True)._jreader
-    with active_session(spark):
-        inferred = DataFrame(reader.csv(strings), spark).schema
-    kinds = [field.dataType for field in inferred] or [T.StringType()] * len(layout.schema)
-    return T.StructType([T.StructField(name, kind) for name, kind in zip(layout.schema.names, kinds)])
-
-
-def _literal(text: str) -> str:
-    return "".join(rf"\x{{{ord(char):x}}}" for char in text)
+    return b"", "\n"
 
 
-def _as_field(name: str) -> str:
-    return _literal(name) + "|" + _literal('"' + name.replace('"', '""') + '"')
+def table(lines: Lines, schema: T.StructType, folder_columns: list[str], options: Mapping[str, str]) -> DataFrame:
+    """The rows of the files. A malformed record fails the query; a value that does not fit its type is null."""
+    fields = ", ".join(f"_{at} string" for at in range(len(schema)))
+    rows = lines.rows.select(lines.cut(fields, Block.rows), *map(quoted, folder_columns))
+    rows = rows.toDF(*schema.names, *folder_columns)
+    formats = {name: value for name, value in options.items() if name.lower() in _FORMAT_OPTIONS}
+    typed = {field.name: _typed(field, formats) for field in schema if field.dataType != T.StringType()}
+    return rows.withColumns(typed) if typed else rows
 
 
-def _folder_columns(text: DataFrame) -> Column:
-    return F.struct(F.lit(0).alias(_NO_FOLDER), *map(column, text.columns[1:])).alias("folder")
+def malformed(lines: Lines) -> DataFrame:
+    """``(file, problem, record)`` for each record that ``table`` would fail on."""
+    return lines.rows.select(F.col(PATH).alias("file"), lines.cut("problem string, record string", Block.faults))
 
 
-def _finished(records: DataFrame, is_header: Column) -> DataFrame:
-    record = _without_carriage_return(F.col("record")).alias("record")
-    return records.select(record, is_header.alias("is_header"), "folder")
-
-
-def _placed_lines(text: DataFrame) -> DataFrame:
-    """Each line with its ``switches``, 1 if it opens or closes a many-line record, and their number ``before`` it."""
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = text.select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        line.alias("line"),
-        (n_quotes % 2).alias("switches"),
-        (~line.isin("", "\r")).cast("int").alias("filled"),
-        _folder_columns(text),
-    )
-    in_block = Window.partitionBy("file", "block").orderBy("place")
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = lines.groupBy("file", "block").agg(F.sum("switches").alias("switches"), F.sum("filled").alias("filled"))
-    starts = blocks.select(
-        "file",
-        "block",
-        _sum_before("switches", in_file).alias("before"),
-        _sum_before("filled", in_file).alias("earlier"),
-    )
-    # A block has a bounded size, so this join has no hot key, and the window shares its shuffle.
-    return lines.join(starts, ["file", "block"]).withColumns(
-        {
-            "before": F.col("before") + _sum_before("switches", in_block),
-            "is_first": F.col("earlier") + _sum_before("filled", in_block) == 0,
-        }
-    )
-
-
-def _sum_before(name: str, window: Window) -> Column:
-    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(name)
+def infer_types(lines: Lines, options: Mapping[str, str]) -> T.StructType:
+    """The types that Spark infers from all records, in as many tasks as hold them."""
+    spark, dialect, names = lines.rows.sparkSession, lines.layout.dialect, lines.layout.names
+    # Spark counts the columns in the first row, and skips every row that equals it.
+    header = dialect.delimiter.join(uuid.uuid4().hex for _ in names)
+    records = lines.rows.select(lines.cut("record binary", Block.records)).selectExpr("string(record)")
+    values = spark.range(1, numPartitions=1).select(F.lit(header)).union(records)
+    # Python can only hand the reader an RDD, which would pickle every record.
+    strings = getattr(values._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    marks = {"sep": dialect.delimiter, "quote": dialect.quote, "escape": dialect.quote}
+    reader = spark.read.options(**{**options, **marks, "header": True, "inferSchema": True})._jreader
+    with active_session(spark):
+        inferred = DataFrame(reader.csv(strings), spark).schema
+    return T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, inferred, strict=True)])
 
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _typed(field: T.StructField, formats: Mapping[str, str]) -> Column:
+    value = column(field.name)
+    if not formats:
+        return value.try_cast(field.dataType)
+    record = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.from_csv(record, f"value {field.dataType.simpleString()}", {**formats, "escape": '"'})["value"]

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+import re
+import uuid
+import warnings
+import zlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, IntegerType, LongType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from feedgate.errors import IncompleteWrite, InvalidLoad
+from feedgate.errors import IncompleteWrite, InvalidLoad, NoEarlierVersion, TargetExists
+from feedgate.sources.connections import Connection, name_parts, unquoted
 from feedgate.sources.files import MODES, is_missing, secret_options
 from feedgate.sources.scratch import Snapshot, snapshot
+from feedgate.sources.table_splits import range_predicates
 
 _ROWS_PER_REQUEST = "10000"
 _WRITE_ATTEMPTS = 3
-_BACKTICK_DIALECTS = ("jdbc:mysql", "jdbc:mariadb")
+# Databases cut longer names short, which could make two of them equal.
+_LONGEST_STEM = 30
 
 
 @dataclass(frozen=True)
@@ -38,20 +45,12 @@ class Database:
         defaults = {"fetchsize": _ROWS_PER_REQUEST, "batchsize": _ROWS_PER_REQUEST}
         return {**defaults, **{name: value for name, value in given.items() if value}, **self.options, **more}
 
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of a query that the database runs itself."""
-        return spark.read.format("jdbc").options(**self.settings(query=sql)).load()
-
-    def identifier(self, name: str) -> str:
-        mark = "`" if self.url.startswith(_BACKTICK_DIALECTS) else '"'
-        return mark + name.replace(mark, mark * 2) + mark
-
 
 @dataclass(frozen=True)
 class _Table:
     database: Database
     table: str
-    split_by: str | None = field(default=None, kw_only=True)
+    split_by: str | Sequence[str] | None = field(default=None, kw_only=True)
 
     def __post_init__(self) -> None:
         if is_missing(self.table):
@@ -75,83 +74,154 @@ class _Table:
             address = address.split(";")[0]
         return address, self.table.replace('"', "").lower()
 
+    def connect(self, spark: SparkSession) -> Connection:
+        return Connection(spark, self.database.settings(dbtable=self.table))
+
     def _read(self, spark: SparkSession) -> DataFrame:
-        options = self.database.settings(dbtable=self.table, **self._ranges(spark))
-        return spark.read.format("jdbc").options(**options).load()
-
-    def _ranges(self, spark: SparkSession) -> dict[str, object]:
-        """Options that read ``split_by`` in ranges. Values outside the bounds, and nulls, are read too."""
-        if self.split_by is None:
-            return {}
-        key = self.database.identifier(self.split_by)
-        sql = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self.table}"
-        lowest, highest = self.database.query(spark, sql).first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": self.split_by,
-            "lowerBound": str(lowest),
-            "upperBound": str(highest),
-            "numPartitions": self.database.connections,
-        }
+        split_by = [self.split_by] if isinstance(self.split_by, str) else list(self.split_by or ())
+        with self.connect(spark) as connection:
+            ranges = range_predicates(connection, self.table, split_by, self.database.connections)
+        settings = {name: str(value) for name, value in self.database.settings().items()}
+        return spark.read.jdbc(settings.pop("url"), self.table, predicates=ranges or None, properties=settings)
 
 
 @dataclass(frozen=True)
 class DatabaseSource(_Table):
     """A whole table, with the types that the database declares.
 
-    It is read over several connections, in ranges of the whole-number, date or timestamp column ``split_by``. By
-    default that is its first whole-number column, which is usually its key; a table without one takes one task.
+    It is read over several connections, in ranges of equal row counts. ``split_by`` names one or more ordered
+    columns of any type to cut them by; the default is the primary key, or else the columns most likely to differ.
     """
 
     can_change_while_read = True
 
+    @property
+    def parts(self) -> tuple[DatabaseSource, ...]:
+        return (self,)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = self._read(spark)
-        numbers = [column.name for column in rows.schema if isinstance(column.dataType, IntegerType | LongType)]
-        return replace(self, split_by=numbers[0])._read(spark) if self.split_by is None and numbers else rows
+        return self._read(spark)
 
 
 @dataclass(frozen=True)
 class DatabaseTarget(_Table):
-    """A table to write. By default it must not exist yet."""
+    """A table to write. By default it must not exist yet.
+
+    Tasks fill a staging table beside it, and only a complete one takes effect, in one transaction. An overwrite
+    renames it into place and keeps the old table for ``roll_back``. With ``keep_definition`` the rows are copied
+    into the emptied table instead, so that its keys, indexes, grants and views stay; no old rows are kept then.
+    """
 
     mode: str = field(default="errorifexists", kw_only=True)
+    keep_definition: bool = field(default=False, kw_only=True)
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.mode not in MODES:
             raise InvalidLoad(f"Unknown mode {self.mode!r}; use one of {', '.join(MODES)}")
 
-    def write(self, rows: DataFrame | Snapshot) -> int:
-        """Write ``rows`` and return their number, checking that a new or replaced table holds each once.
-
-        Every task commits on its own, so an executor lost just after its commit leaves that task's rows
-        in the table twice. The count shows it, and the table is then written again.
+    @property
+    def previous_table(self) -> str:
+        """Where an overwrite keeps the table that it replaced, until the next one."""
+        name = name_parts(self.table)[-1]
+        spelling = name.lower() if name == unquoted(name) else name
+        return self._table_beside(f"previous_{zlib.crc32(spelling.encode()):08x}")
+
+    def exists(self, spark: SparkSession) -> bool:
+        with self.connect(spark) as connection:
+            return connection.has_table(self.table)
+
+    def write(self, rows: DataFrame | Snapshot, run_id: str | None = None) -> int:
+        """Write ``rows`` and return their number. The table gets each of them once, or stays as it was.
+
+        Every task commits on its own, so an executor lost just after its commit leaves that task's rows in the
+        staging table twice. The count shows it, and the staging table is then filled again. Its name holds the
+        start of ``run_id``, so that one left by a killed driver can be traced.
         """
-        self._refuse_nested_columns((rows.rows if isinstance(rows, Snapshot) else rows).schema)
-        # Storing the rows first also keeps the old table in place while they are being computed.
+        frame = rows.rows if isinstance(rows, Snapshot) else rows
+        spark = frame.sparkSession
+        self._refuse_nested_columns(frame.schema)
         ready = snapshot(rows)
-        for attempt in range(_WRITE_ATTEMPTS):
-            self._send(ready.rows, "overwrite" if attempt else self.mode)
-            if self.mode == "append" or self._count(ready.rows.sparkSession) == ready.n_rows:
-                return ready.n_rows
-        raise IncompleteWrite(f"{self.describe()} does not hold the {ready.n_rows} rows sent to it")
+        staging = self._table_beside(f"staging_{(run_id or '')[:8]}{uuid.uuid4().hex[:8]}")
+        try:
+            for _ in range(_WRITE_ATTEMPTS):
+                self._send(ready.rows, staging)
+                with self.connect(spark) as connection:
+                    if connection.count(staging) == ready.n_rows:
+                        self._publish(connection, staging, frame.columns)
+                        return ready.n_rows
+            raise IncompleteWrite(f"{self.describe()} could not be given exactly the {ready.n_rows} rows sent to it")
+        finally:
+            self._discard(spark, staging)
+
+    def roll_back(self, spark: SparkSession, run_id: str | None = None) -> None:
+        """Bring back the table that the latest overwrite replaced. The rows of that overwrite are dropped."""
+        if run_id is not None:
+            raise InvalidLoad(f"{self.describe()} does not know which run wrote it; roll it back without a run id")
+        undone = self._table_beside(f"undone_{uuid.uuid4().hex[:8]}")
+        with self.connect(spark) as connection:
+            if not connection.has_table(self.previous_table):
+                raise NoEarlierVersion(f"No earlier version of {self.describe()} is stored")
+            outgoing = [(self.table, undone)] if connection.has_table(self.table) else []
+            connection.rename(*outgoing, (self.previous_table, self.table))
+        self._discard(spark, undone)
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The target as it stands. The database knows its schema, so ``schema`` is not needed."""
         return self._read(spark)
 
+    def _publish(self, connection: Connection, staging: str, columns: list[str]) -> None:
+        if not connection.has_table(self.table):
+            connection.rename((staging, self.table))
+        elif self.mode == "errorifexists":
+            raise TargetExists(f"The target exists: {self.describe()}")
+        elif self.mode == "append" or self.keep_definition:
+            self._copy_in(connection, staging, columns)
+        else:
+            self._swap_in(connection, staging)
+
+    def _swap_in(self, connection: Connection, staging: str) -> None:
+        connection.drop(self.previous_table)
+        try:
+            connection.rename((self.table, self.previous_table), (staging, self.table))
+        except Exception:
+            # Some databases commit each rename by itself.
+            if not connection.has_table(self.table):
+                connection.rename((self.previous_table, self.table))
+            raise
+
+    def _copy_in(self, connection: Connection, staging: str, columns: list[str]) -> None:
+        declared = {column.name.lower(): column.name for column in connection.columns(self.table)}
+        if unknown := [name for name in columns if name.lower() not in declared]:
+            raise InvalidLoad(f"{self.describe()} has no column {', '.join(unknown)}")
+        into = ", ".join(connection.identifier(declared[name.lower()]) for name in columns)
+        values = ", ".join(map(connection.identifier, columns))
+        if self.mode == "overwrite":
+            connection.drop(self.previous_table)
+        with connection.transaction():
+            if self.mode == "overwrite":
+                connection.execute(f"DELETE FROM {self.table}")
+            connection.execute(f"INSERT INTO {self.table} ({into}) SELECT {values} FROM {staging}")
+
+    def _discard(self, spark: SparkSession, table: str) -> None:
+        """Failing to tidy up must not pass for a failed write, or the caller would append the same rows again."""
+        try:
+            with self.connect(spark) as connection:
+                connection.drop(table)
+        except Exception:
+            warnings.warn(f"The working table {table} could not be dropped", stacklevel=3)
+
+    def _table_beside(self, suffix: str) -> str:
+        *schema, name = name_parts(self.table)
+        plain = re.sub(r"\W|^(?=[\d_])", "t", f"{unquoted(name)[:_LONGEST_STEM]}_{suffix}", flags=re.ASCII)
+        return ".".join([*schema, plain])
+
     def _refuse_nested_columns(self, schema: StructType) -> None:
-        """Spark would drop the old table before it finds that the database has no type for them."""
         has_arrays = self.database.url.startswith("jdbc:postgresql")
         unfit = (StructType, MapType) if has_arrays else (StructType, MapType, ArrayType)
         if nested := [column.name for column in schema if isinstance(column.dataType, unfit)]:
             raise InvalidLoad(f"{self.describe()} cannot hold the nested columns {', '.join(nested)}")
 
-    def _send(self, rows: DataFrame, mode: str) -> None:
-        options = self.database.settings(dbtable=self.table, numPartitions=self.database.connections)
-        rows.write.format("jdbc").options(**options).mode(mode).save()
-
-    def _count(self, spark: SparkSession) -> int:
-        return self.database.query(spark, f"SELECT COUNT(*) AS n_rows FROM {self.table}").first()[0]
+    def _send(self, rows: DataFrame, staging: str) -> None:
+        options = self.database.settings(dbtable=staging, numPartitions=self.database.connections)
+        rows.write.format("jdbc").options(**options).mode("overwrite").save()

@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedgate.errors import InvalidLoad, MalformedSource
-from feedgate.session import partition_bytes, session_settings
+from feedgate.errors import InvalidLoad
+from feedgate.session import session_settings
 from feedgate.sources import csv_records, filesystem
-from feedgate.sources.csv_records import Layout
-from feedgate.sources.scratch import checkpoint
+from feedgate.sources.csv_borders import Lines, read_lines
+from feedgate.sources.csv_grammar import MAX_RECORD_BYTES, Dialect, Layout
+from feedgate.sources.text_blocks import TextBlocks
+from feedgate.sources.versions import VersionedFolder
 
 # Spark ships its Avro format without registering the short name.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -38,19 +42,22 @@ _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_LINE_FEEDS = {"lineSep": "\n"}
 _WRITE_OPTIONS = {
     "csv": {
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        **_LINE_FEEDS,
+        "lineSep": "\n",
         **_MICROSECONDS,
     },
     "json": {"ignoreNullFields": "false", **_MICROSECONDS},
 }
-# Options that change where a CSV record or field ends, or how its bytes are decoded.
-_DIALECT_OPTIONS = {"quote", "escape", "comment", "encoding", "charset", "linesep", "sep", "delimiter", "mode"}
+# Options that only Spark's own CSV reader knows.
+_FOREIGN_OPTIONS = {
+    "comment", "encoding", "charset", "mode", "emptyvalue", "ignoreleadingwhitespace", "ignoretrailingwhitespace"
+}
+_LINE_ENDS = ("\n", "\r\n", "\r")
+_SPELLING_OPTIONS = ("quote", "escape", "sep")
 # A time without a zone must not be read as the session's local time.
 _TIMES_WITHOUT_ZONE = {"spark.sql.timestampType": "TIMESTAMP_NTZ"}
 _S3_SCHEMES, _S3_CONNECTOR = ("s3", "s3n"), "org.apache.hadoop.fs.s3a.S3AFileSystem"
@@ -73,12 +80,6 @@ def s3_access(access_key: str, secret_key: str, region: str | None = None) -> di
     return {**settings, "fs.s3a.endpoint.region": region} if region else settings
 
 
-def _looks_renamed(names: list[str]) -> bool:
-    """Spark names an empty header field ``_c`` and its position, and appends the position to a repeated one."""
-    stems = [name.lower().removesuffix(str(at)) for at, name in enumerate(names) if name.endswith(str(at))]
-    return "_c" in stems or len(set(stems)) < len(stems)
-
-
 @dataclass(frozen=True)
 class _Files:
     uri: str
@@ -117,87 +118,78 @@ class FileSource(_Files):
     otherwise. All files must have the same header. Empty fields are null, unless ``keep_empty_text`` keeps the
     quoted ones.
 
-    Records follow the grammar in ``csv_records``, and one that does not fails the read. ``split_above`` changes
-    only the plan: larger files, by default those beyond one input partition, are spread over many tasks. With
-    ``multiline`` false every line is a record, and a quote inside an unquoted field is plain text. Other dialects,
-    chosen by ``options`` or a longer delimiter, are left to Spark's own reader in its fail-fast mode.
+    Records follow the grammar in ``csv_grammar``, and one that does not, or that is longer than
+    ``max_record_bytes``, fails the read. Set ``escape`` to a backslash for files that Spark wrote with its defaults.
+    With ``multiline`` false every line is a record. ``split_above`` changes only the plan: larger files are read in
+    blocks of that size, which by default the session chooses. A longer delimiter, and ``options`` such as
+    ``encoding`` or ``comment``, are left to Spark's own reader in its fail-fast mode.
     """
 
     schema: StructType | str | None = None
     header: bool = True
     delimiter: str = ","
+    quote: str = '"'
+    escape: str | None = None
     multiline: bool = True
     infer_types: bool = False
     keep_empty_text: bool = False
     split_above: int | None = None
+    max_record_bytes: int = MAX_RECORD_BYTES
 
     can_change_while_read = False
 
+    @property
+    def parts(self) -> tuple[FileSource, ...]:
+        return (self,)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        if not self._is_plain_csv():
+        if not self._is_known_csv():
             return self._load(spark)
-        text, layout = self._lines(spark)
-        if not layout.schema.names:
+        lines, schema, folder_columns = self._lines(spark)
+        if not schema.names:
             return self._load(spark)
-        if not self.multiline:
-            if n_malformed := self.malformed_records(spark).count():
-                raise MalformedSource(n_malformed)
-            return self._load_by_line(spark, layout)
-        has_large_files = self._has_large_files(text)
-        if has_large_files and csv_records.can_read_by_line(text, layout):
-            return self._load_by_line(spark, layout)
-        records = self._records(text, has_large_files)
         if self.infer_types and self.schema is None:
             with session_settings(spark, _TIMES_WITHOUT_ZONE):
-                layout = replace(layout, schema=csv_records.infer_types(records, layout))
-        return csv_records.parse(records, layout)
+                schema = csv_records.infer_types(lines, self._value_options())
+        return csv_records.table(lines, schema, folder_columns, self.options)
 
     def malformed_records(self, spark: SparkSession) -> DataFrame:
-        """The text of each CSV ``record`` that a read would fail on, to be counted, shown or set aside."""
-        text, layout = self._lines(spark)
-        if not self.multiline:
-            return csv_records.line_records(text).where(~layout.is_sound_line(F.col("record"))).select("record")
-        records = self._records(text, self._has_large_files(text))
-        return records.where(~layout.is_sound(F.col("record"), F.col("is_header"))).select("record")
-
-    def _is_plain_csv(self) -> bool:
-        dialect = {name.lower() for name, value in self.options.items() if _LINE_FEEDS.get(name) != value}
-        return self.format == "csv" and len(self.delimiter) == 1 and not dialect & _DIALECT_OPTIONS
-
-    def _lines(self, spark: SparkSession) -> tuple[DataFrame, Layout]:
-        """The files as lines, with any columns that folder names give, and the layout of the other columns."""
-        text = self._text(spark)
-        in_folders = text.columns[1:]
-        if self.schema is None:
-            names = csv_records.column_names(text, self.delimiter, self.header)
+        """``(file, problem, record)`` for each CSV record that a read would fail on, to count, show or set aside."""
+        if not self._is_known_csv():
+            return spark.createDataFrame([], "file string, problem string, record string")
+        return csv_records.malformed(self._lines(spark)[0])
+
+    def _option(self, *names: str, default: str) -> str:
+        return next((value for name, value in self.options.items() if name.lower() in names), default)
+
+    def _dialect(self) -> Dialect:
+        quote = self._option("quote", default=self.quote)
+        escape = self._option("escape", default=self.escape or quote)
+        delimiter = self._option("sep", "delimiter", default=self.delimiter)
+        return Dialect(delimiter, quote, escape, self.multiline, self.max_record_bytes)
+
+    def _is_known_csv(self) -> bool:
+        is_foreign = bool(_FOREIGN_OPTIONS & set(map(str.lower, self.options)))
+        is_usual = self._option("linesep", default="\n") in _LINE_ENDS and self._dialect().is_supported
+        return self.format == "csv" and is_usual and not is_foreign
+
+    def _value_options(self) -> dict[str, str]:
+        return {name: value for name, value in self.options.items() if name.lower() != "linesep"}
+
+    def _lines(self, spark: SparkSession) -> tuple[Lines, StructType, list[str]]:
+        """The lines of the files, the columns that they hold, and the columns that folder names give."""
+        declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        options, dialect = {**self._value_options(), **self.store_settings()}, self._dialect()
+        text = TextBlocks(spark, self.uri, options, declared, self.split_above)
+        first_record, line_end = csv_records.first_record(text, dialect)
+        if declared is None:
+            found = dialect.column_names(first_record) if first_record else []
+            names = found if self.header else [f"_c{at}" for at in range(len(found))]
             declared = StructType([StructField(name, StringType()) for name in names])
-        else:
-            declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        if in_folders and self.schema is not None:
-            typed = [field for field in declared if field.name in in_folders]
-            text = self._text(spark, StructType([text.schema[0], *typed]))
-        fields = StructType([field for field in declared if field.name not in in_folders])
-        options = {name: value for name, value in self.options.items() if name not in _LINE_FEEDS}
-        return text, Layout(fields, self.header, {**self._field_options(), **options})
-
-    def _has_large_files(self, text: DataFrame) -> bool:
-        return not text.where(self._is_large(text.sparkSession)).isEmpty()
-
-    def _is_large(self, spark: SparkSession) -> Column:
-        return csv_records.is_large_file(partition_bytes(spark) if self.split_above is None else self.split_above)
-
-    def _records(self, text: DataFrame, has_large_files: bool) -> DataFrame:
-        spark = text.sparkSession
-        small_files = self._text(spark, text.schema, wholetext=True).where(~self._is_large(spark))
-        records = csv_records.whole_file_records(small_files, self.header)
-        if has_large_files:
-            return records.union(csv_records.block_records(text.where(self._is_large(spark)), self.header))
-        return records
-
-    def _load_by_line(self, spark: SparkSession, layout: Layout) -> DataFrame:
-        """The lines are sound, so Spark's reader has nothing to repair. It would refuse a header that it renamed."""
-        checks = {"mode": "PERMISSIVE", "enforceSchema": _looks_renamed(layout.schema.names)}
-        return replace(self, multiline=False, options={**layout.options, **checks})._load(spark)
+        schema = StructType([field for field in declared if field.name not in text.folder_columns])
+        null_text = self._option("nullvalue", default="")
+        layout = Layout(dialect, tuple(schema.names), self.header, null_text, self.keep_empty_text)
+        return read_lines(text, layout, line_end), schema, text.folder_columns
 
     def _load(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(FORMATS[self.format])
@@ -207,24 +199,48 @@ class FileSource(_Files):
         with session_settings(spark, _TIMES_WITHOUT_ZONE if self.infer_types else {}):
             return reader.load(self.uri)
 
-    def _text(self, spark: SparkSession, schema: StructType | None = None, **options: object) -> DataFrame:
-        settings = {**_LINE_FEEDS, **self.options, **options, **self.store_settings()}
-        reader = spark.read.format("text").options(**settings)
-        return reader.load(self.uri, schema=schema)
-
     def _csv_options(self) -> dict[str, object]:
         if self.format != "csv":
             return {}
+        dialect = self._dialect()
         layout = {"header": self.header, "multiLine": self.multiline, "inferSchema": self.infer_types}
-        return {**layout, "enforceSchema": False, "mode": "FAILFAST", **self._field_options()}
-
-    def _field_options(self) -> dict[str, str]:
         # Left unset, the escape for escapes is the NUL character, which would then vanish next to a quote.
-        options = {"sep": self.delimiter, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+        marks = {"quote": dialect.quote, "escape": dialect.escape, "charToEscapeQuoteEscaping": dialect.escape}
+        options = {**layout, "enforceSchema": False, "mode": "FAILFAST", "sep": dialect.delimiter, **marks}
         # With a null token that no file holds, only unquoted empty fields stay null.
         return {**options, "nullValue": uuid.uuid4().hex} if self.keep_empty_text else options
 
 
+@dataclass(frozen=True)
+class CombinedSource:
+    """Several file sources as one table. Each has its own format, dialect and account; columns match by name."""
+
+    parts: Sequence[FileSource]
+
+    can_change_while_read = False
+
+    def __post_init__(self) -> None:
+        if not self.parts or not all(isinstance(part, FileSource) for part in self.parts):
+            raise InvalidLoad("A combined source needs at least one part, and all of them must be files")
+
+    @property
+    def secrets(self) -> list[str]:
+        return [secret for part in self.parts for secret in part.secrets]
+
+    def describe(self) -> str:
+        return " and ".join(part.describe() for part in self.parts)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        tables = [part.read(spark) for part in self.parts]
+        try:
+            return reduce(DataFrame.unionByName, tables)
+        except AnalysisException as error:
+            raise InvalidLoad(f"The sources do not have the same columns: {error.getMessage()}") from error
+
+    def malformed_records(self, spark: SparkSession) -> DataFrame:
+        return reduce(DataFrame.union, [part.malformed_records(spark) for part in self.parts])
+
+
 @dataclass(frozen=True, kw_only=True)
 class FileTarget(_Files):
     """A folder to write. By default it must not exist yet, and CSV gets no header."""
@@ -240,30 +256,31 @@ class FileTarget(_Files):
         if self.mode not in MODES:
             raise InvalidLoad(f"Unknown mode {self.mode!r}; use one of {', '.join(MODES)}")
 
+    def folder(self, spark: SparkSession) -> VersionedFolder:
+        """The target with its earlier versions."""
+        return VersionedFolder(spark, self.uri, self.store_settings())
+
     def exists(self, spark: SparkSession) -> bool:
-        return filesystem.exists(spark, self.uri, self.store_settings())
+        return self.folder(spark).exists()
 
-    def write(self, rows: DataFrame) -> int:
+    def write(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Write ``rows`` and return their number. A task that has to run again is committed only once.
 
-        An old target stays as it is until the new rows are complete in a hidden folder beside it. Where the store
-        allows no such folder, they are completed in the shared folder instead. A dynamic overwrite, which replaces
-        only the partitions that it has rows for, is staged by Spark itself.
+        An overwrite completes the new rows beside the target, swaps them in, and keeps the old version. A dynamic
+        overwrite, which replaces only the partitions that it has rows for, is staged by Spark itself. Like an
+        append, it changes the current version and makes no new one.
         """
-        spark, access = rows.sparkSession, self.store_settings()
+        folder = self.folder(rows.sparkSession)
+        folder.recover()
         replaces_all = self.mode == "overwrite" and self.options.get("partitionOverwriteMode") != "dynamic"
-        if not replaces_all or not self.exists(spark):
+        if not replaces_all or not folder.exists():
             return self._save(rows)
-        with filesystem.folder_beside(spark, self.uri, access) as incoming:
-            if incoming is None:
-                return self._save(checkpoint(rows))
-            n_rows = replace(self, uri=incoming)._save(rows)
-            # A partitioned table without rows has no files, so this overwrite leaves an empty folder.
-            unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-            nothing = FileTarget(self.uri, mode="overwrite", partition_by=("id",), options=unmarked, access=access)
-            nothing._save(spark.range(0).withColumn("value", F.lit(0)))
-            filesystem.move_entries(spark, incoming, self.uri, access)
-            return n_rows
+        with folder.replacement(run_id) as incoming:
+            return replace(self, uri=incoming, mode="append")._save(rows)
+
+    def roll_back(self, spark: SparkSession, run_id: str | None = None) -> None:
+        """Bring back the version that the latest overwrite, or that of ``run_id``, replaced or set out to replace."""
+        self.folder(spark).roll_back(run_id)
 
     def _save(self, rows: DataFrame) -> int:
         options = {**_WRITE_OPTIONS.get(self.format, {}), "partitionOverwriteMode": "static"}
@@ -283,7 +300,7 @@ class FileTarget(_Files):
         return FileSource(
             self.uri,
             self.format,
-            options=_LINE_FEEDS if self.format == "csv" else {},
+            options={name: value for name, value in self.options.items() if name in _SPELLING_OPTIONS},
             access=self.access,
             schema=schema,
             header=self.header,
@@ -292,5 +309,5 @@ class FileTarget(_Files):
         )
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
-        """The target as it stands."""
-        return self.as_source(schema).read(spark)
+        """The current version of the target, also while a swap that broke off has left it out of place."""
+        return replace(self.as_source(schema), uri=self.folder(spark).whole_folder()).read(spark)

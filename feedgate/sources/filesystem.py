@@ -9,7 +9,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from fnmatch import fnmatchcase
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][a-zA-Z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _CHOICES = re.compile(r"\{([^{}]*)\}")
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 _SAME_STORE = {"s3": "s3a", "s3n": "s3a"}
 
 
@@ -33,95 +34,135 @@ def child(folder: str, *names: str) -> str:
 
 def open_path(spark: SparkSession, uri: str, access: Mapping[str, str] | None = None):
     """The Hadoop file system that holds ``uri``, and ``uri`` as a Hadoop path."""
+    path = getattr(spark._jvm, _PATH_CLASS)(uri)
+    return path.getFileSystem(_configuration(spark, access)), path
+
+
+def _configuration(spark: SparkSession, access: Mapping[str, str] | None):
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     for name, value in (access or {}).items():
-        configuration.set(name, value)
-    path = _path(spark, uri)
-    return path.getFileSystem(configuration), path
+        configuration.set(name, str(value))
+    return configuration
+
+
+class Store:
+    """The file system that holds ``uri``, opened once for several calls. ``uri`` gets a scheme if it lacks one."""
+
+    def __init__(self, spark: SparkSession, uri: str, access: Mapping[str, str] | None = None):
+        self._path = getattr(spark._jvm, _PATH_CLASS)
+        self._system, path = open_path(spark, uri, access)
+        self.uri = self._system.makeQualified(path).toString()
+
+    def parent_and_name(self) -> tuple[str | None, str]:
+        """The folder that holds ``uri``, which a root lacks, and its name there."""
+        path = self._path(self.uri)
+        return None if path.isRoot() else path.getParent().toString(), path.getName()
+
+    def allows_sibling(self) -> bool:
+        """Whether a folder can be made next to ``uri``. A mount point or a lack of rights may forbid it."""
+        parent, _ = self.parent_and_name()
+        try:
+            probe = parent and self._path(parent, f".probe-{uuid.uuid4().hex}")
+            return bool(parent) and self._system.mkdirs(probe) and self._system.delete(probe, False)
+        except Py4JJavaError:
+            return False
+
+    def exists(self, uri: str) -> bool:
+        return self._system.exists(self._path(uri))
+
+    def is_folder(self, uri: str) -> bool:
+        return self._system.getFileStatus(self._path(uri)).isDirectory()
+
+    def names(self, folder: str) -> list[str]:
+        """The names directly below ``folder``; none if it does not exist."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def last_number(self, folder: str) -> int:
+        """The highest of the entries 1, 2, 3 and so on in ``folder``, or 0. It takes a few probes and no listing."""
+        known, beyond = 0, 1
+        while self.exists(child(folder, str(beyond))):
+            known, beyond = beyond, 2 * beyond
+        while beyond - known > 1:
+            middle = (known + beyond) // 2
+            known, beyond = (middle, beyond) if self.exists(child(folder, str(middle))) else (known, middle)
+        return known
+
+    def make_folder(self, uri: str) -> None:
+        if not self.exists(uri) and not self._system.mkdirs(self._path(uri)):
+            raise OSError(f"Could not make the folder {uri}")
+
+    @contextmanager
+    def new_folder(self, uri: str) -> Iterator[str]:
+        """Make a folder, and its parents if need be. If the block fails, what was made here is removed again."""
+        made, path = [], self._path(uri)
+        while not self._system.exists(path):
+            made.append(path)
+            path = path.getParent()
+        if not made:
+            raise FileExistsError(uri)
+        self.make_folder(uri)
+        try:
+            yield uri
+        except Exception:
+            self._system.delete(made[0], True)
+            for parent in made[1:]:
+                if not len(self._system.listStatus(parent)):
+                    self._system.delete(parent, False)
+            raise
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def read_text(self, uri: str) -> str:
+        """The content of one small UTF-8 file."""
+        with closing(self._system.open(self._path(uri))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_bytes(self, uri: str, content: bytes) -> None:
+        """Create one small file."""
+        with closing(self._system.create(self._path(uri), True)) as stream:
+            stream.write(bytearray(content))
 
 
 def exists(spark: SparkSession, uri: str, access: Mapping[str, str] | None = None) -> bool:
     """Whether a file or folder is at ``uri``."""
-    store, path = open_path(spark, uri, access)
-    return store.exists(path)
+    return Store(spark, uri, access).exists(uri)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below ``folder``; none if it does not exist."""
-    store, path = open_path(spark, folder)
-    if not store.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in store.listStatus(path))
+    return Store(spark, folder).names(folder)
 
 
 def last_number(spark: SparkSession, folder: str) -> int:
-    """The highest of the entries 1, 2, 3 and so on in ``folder``, or 0. It takes a few probes and no listing."""
-    known, beyond = 0, 1
-    while exists(spark, child(folder, str(beyond))):
-        known, beyond = beyond, 2 * beyond
-    while beyond - known > 1:
-        middle = (known + beyond) // 2
-        known, beyond = (middle, beyond) if exists(spark, child(folder, str(middle))) else (known, middle)
-    return known
-
-
-@contextmanager
-def folder_beside(spark: SparkSession, uri: str, access: Mapping[str, str]) -> Iterator[str | None]:
-    """A new hidden folder next to ``uri`` that lasts as long as the block; None where the store allows none."""
-    store, path = open_path(spark, uri, access)
-    beside = None if path.isRoot() else _path(spark, path.getParent(), f"_incoming-{uuid.uuid4().hex}")
-    try:
-        made = beside is not None and store.mkdirs(beside)
-    except Py4JJavaError:
-        made = False
-    try:
-        yield beside.toString() if made else None
-    finally:
-        if made:
-            store.delete(beside, True)
-
-
-def rename(spark: SparkSession, source: str, target: str, access: Mapping[str, str] | None = None) -> None:
-    """Give a file or folder a name that nothing has yet."""
-    store, path = open_path(spark, source, access)
-    _rename(store, path, _path(spark, target))
-
-
-def move_entries(spark: SparkSession, source: str, target: str, access: Mapping[str, str]) -> None:
-    """Move everything in the folder ``source`` into ``target``, markers such as ``_SUCCESS`` last."""
-    store, path = open_path(spark, source, access)
-    names = [entry.getPath().getName() for entry in store.listStatus(path)]
-    for name in sorted(names, key=lambda name: name.startswith("_")):
-        _rename(store, _path(spark, f"{source}/{name}"), _path(spark, child(target, name)))
-
+    """The highest of the entries 1, 2, 3 and so on in ``folder``, or 0."""
+    return Store(spark, folder).last_number(folder)
 
-def _rename(store, source, target) -> None:
-    if not store.rename(source, target):
-        raise OSError(f"Could not move {source} to {target}")
 
-
-def _path(spark: SparkSession, *parts: object):
-    return spark._jvm.org.apache.hadoop.fs.Path(*parts)
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    Store(spark, source).rename(source, target)
 
 
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of one small UTF-8 file, such as a job description."""
-    store, path = open_path(spark, uri)
-    stream = store.open(path)
-    try:
-        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
-    finally:
-        stream.close()
+    return Store(spark, uri).read_text(uri)
+
+
+def read_head(spark: SparkSession, input_file: str, n_bytes: int, access: Mapping[str, str]) -> bytes:
+    """The first bytes of one of a DataFrame's ``inputFiles``, decompressed as Spark's readers would."""
+    path = getattr(spark._jvm, _PATH_CLASS)(getattr(spark._jvm, "java.net.URI")(input_file))
+    streams = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    with closing(streams.createInputStream(_configuration(spark, access), path)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
 
 
 def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     """Create one small file."""
-    store, path = open_path(spark, uri)
-    stream = store.create(path, True)
-    try:
-        stream.write(bytearray(content))
-    finally:
-        stream.close()
+    Store(spark, uri).write_bytes(uri, content)
 
 
 def touch(spark: SparkSession, uri: str) -> None:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import nullcontext
 from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from feedgate import (
     Database,
@@ -17,11 +19,16 @@ from feedgate import (
     InvalidLoad,
     Load,
     LoadStopped,
+    NoEarlierVersion,
     NotEmpty,
+    TargetExists,
+    roll_back,
     run_load,
 )
 from feedgate.loads.contact_loads import database_to_database
 from feedgate.sources import scratch
+from feedgate.sources.connections import Connection
+from feedgate.sources.table_splits import range_predicates
 from feedgate.sources.tables import read_table
 from tests.comparing import difference_from_sql
 from tests.tables import rows_of
@@ -110,20 +117,120 @@ def test_a_split_read_uses_several_connections_and_finds_null_keys(spark, new_da
     assert rows_of(rows) == [(None,), *[(n,) for n in range(30) if n != 5]]
 
 
+SKEWED_TABLES = {
+    "outlier": ("if(id = 7, 9000000000000000000, id) AS id", None),
+    "flag_first": ("int(id % 50 = 0) AS flag, id", None),
+    "hot_value": ("if(id % 3 = 0, id, 5) AS feed, id", ["feed", "id"]),
+    "mostly_null": ("if(id % 9 = 0, id, NULL) AS feed, string(id) AS name", None),
+    "text": ("concat('O', chr(39), 'Hara ', md5(string(id)), chr(92)) AS name", "name"),
+    "time": ("timestamp_micros(id * id * id * 1001) AS at", None),
+    "day_and_amount": ("date_from_unix_date(int(id div 400)) AS day, cast(id / 7 AS decimal(9, 3)) AS amount", None),
+}
+
+
+@pytest.mark.parametrize("table", SKEWED_TABLES)
+def test_ranges_are_even_however_the_keys_are_spread(spark, new_database, table):
+    (columns, split_by), database = SKEWED_TABLES[table], new_database("reader")
+    written = spark.sql(f"SELECT {columns} FROM (SELECT id * 37 % 600 AS id FROM range(600))")
+    DatabaseTarget(database, "skewed").write(written)
+    rows = DatabaseSource(database, "skewed", split_by=split_by).read(spark)
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) - min(sizes) <= 2
+    assert rows_of(rows) == rows_of(written)
+
+
+def test_the_primary_key_is_preferred_and_an_unfit_column_refused(spark, new_database):
+    source = DatabaseSource(new_database("reader"), "app.people")
+    with source.connect(spark) as connection:
+        connection.execute("CREATE TABLE app.people (age INT, active BOOLEAN, code VARCHAR(9) NOT NULL PRIMARY KEY)")
+        connection.execute("INSERT INTO app.people VALUES (1, true, 'a'), (2, true, 'b'), (3, false, 'c')")
+        assert range_predicates(connection, "app.people", [], 3)[0] == """("CODE" < 'b')"""
+    assert source.read(spark).count() == 3
+    with pytest.raises(InvalidLoad, match="no ordered column active"):
+        replace(source, split_by="active").read(spark)
+
+
+def table_names(spark, target: DatabaseTarget) -> list[str]:
+    with target.connect(spark) as connection:
+        return sorted(name for (name,) in connection.rows("SELECT tablename FROM sys.systables WHERE tabletype = 'T'"))
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
 @pytest.mark.parametrize("doubled_writes", [1, 3])
-def test_rows_that_a_retried_task_doubled_are_written_again(spark, new_database, monkeypatch, doubled_writes):
+def test_rows_that_a_retried_task_doubled_are_written_again(spark, new_database, monkeypatch, doubled_writes, mode):
+    target = DatabaseTarget(new_database("writer"), "numbers", mode=mode)
+    target.write(spark.range(9, 10))
     send, doubled = DatabaseTarget._send, iter(range(doubled_writes))
 
-    def send_with_retried_task(target, rows, mode):
-        send(target, rows if next(doubled, None) is None else rows.union(rows.limit(1)), mode)
+    def send_with_retried_task(target, rows, table):
+        send(target, rows if next(doubled, None) is None else rows.union(rows.limit(1)), table)
 
     monkeypatch.setattr(DatabaseTarget, "_send", send_with_retried_task)
-    target = DatabaseTarget(new_database("writer"), "numbers")
     if doubled_writes == 1:
-        assert target.write(spark.range(4)) == target.read(spark).count() == 4
+        assert target.write(spark.range(4)) == 4
+        assert rows_of(target.read(spark)) == [(0,), (1,), (2,), (3,)] + [(9,)] * (mode == "append")
     else:
         with pytest.raises(IncompleteWrite):
             target.write(spark.range(4))
+        assert rows_of(target.read(spark)) == [(9,)] and table_names(spark, target) == ["NUMBERS"]
+
+
+def test_a_row_that_the_database_refuses_leaves_the_old_table(spark, new_database):
+    source, target = new_database("sender"), DatabaseTarget(new_database("receiver"), "numbers", mode="overwrite")
+    DatabaseTarget(source, "numbers").write(spark.range(50))
+    target.write(spark.range(2))
+    with_nan = [lambda rows: rows.selectExpr("if(id = 49, double('NaN'), id) AS id")]
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        run_load(spark, Load("copy", DatabaseSource(source, "numbers"), target, transforms=with_nan))
+    assert rows_of(target.read(spark)) == [(0,), (1,)] and table_names(spark, target) == ["NUMBERS"]
+
+
+@pytest.mark.parametrize("has_transactions", [True, False])
+@pytest.mark.parametrize("failing", ["DROP TABLE numbers_previous", "RENAME TABLE numbers TO", "RENAME TABLE numbers_st"])
+def test_a_failure_at_any_step_of_the_swap_leaves_a_whole_table(
+    spark, new_database, monkeypatch, failing, has_transactions
+):
+    target, execute = DatabaseTarget(new_database("writer"), "numbers", mode="overwrite"), Connection.execute
+    assert [target.write(spark.range(n)) for n in (1, 2)] == [1, 2]
+
+    def execute_or_fail(connection, sql):
+        if sql.startswith(failing):
+            raise OSError("connection lost")
+        execute(connection, sql)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Connection, "execute", execute_or_fail)
+        if not has_transactions:
+            patched.setattr(Connection, "transaction", nullcontext)
+        with pytest.raises(OSError):
+            target.write(spark.range(3))
+    assert target.read(spark).count() == 2
+    assert target.write(spark.range(4)) == target.read(spark).count() == 4
+    assert table_names(spark, target) == ["NUMBERS", target.previous_table.upper()]
+
+
+def test_a_table_that_keeps_its_definition_takes_all_rows_or_none(spark, new_database):
+    target = DatabaseTarget(new_database("writer"), "numbers", mode="overwrite", keep_definition=True)
+    with target.connect(spark) as connection:
+        connection.execute("CREATE TABLE numbers (id BIGINT NOT NULL PRIMARY KEY, kind VARCHAR(9) DEFAULT 'new')")
+    assert [target.write(spark.range(n)) for n in (3, 2)] == [3, 2]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        target.write(spark.range(9).selectExpr("id % 8 AS id"))
+    assert rows_of(target.read(spark)) == [(0, "new"), (1, "new")]
+
+
+def test_an_overwrite_is_rolled_back_with_its_own_columns(spark, new_database):
+    source, target = new_database("sender"), DatabaseTarget(new_database("receiver"), 'app."My table"', mode="overwrite")
+    DatabaseTarget(source, "numbers").write(spark.range(5))
+    target.write(spark.sql("SELECT 'old' AS name"))
+    load = Load("copy", DatabaseSource(source, "numbers"), target)
+    with pytest.raises(TargetExists):
+        run_load(spark, replace(load, target=replace(target, mode="errorifexists")))
+    assert run_load(spark, load).rows_written == 5
+    roll_back(spark, load)
+    with pytest.raises(NoEarlierVersion):
+        roll_back(spark, load)
+    assert rows_of(target.read(spark), "name") == [("old",)] and table_names(spark, target) == ["My table"]
 
 
 def test_a_load_onto_its_own_source_table_is_refused(spark):

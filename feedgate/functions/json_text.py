@@ -12,6 +12,7 @@ _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 # Spark's parser gives up on a string, key, number or nesting of this size, as if the text were broken.
 _LONGEST_STRING, _LONGEST_KEY, _LONGEST_NUMBER, _DEEPEST_NESTING = 20_000_000, 50_000, 1000, 999
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 # While a document is walked: the members of the level reached, and the fields of all levels so far.
 _WALK = (
@@ -26,23 +27,35 @@ def accept_repeated_keys(spark: SparkSession) -> None:
         spark.conf.set(_REPEATED_KEYS_SETTING, "true")
 
 
-def is_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one valid JSON object; false for null. See ``accept_repeated_keys``.
+def parse_object(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one valid JSON object, else null. See ``accept_repeated_keys``.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed inside
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed, once, inside
     an array, ahead of a marker that it cannot contain itself, and counts only if the marker comes next.
     A text that may only be beyond the parser's limits fails the query, and never passes for broken.
     """
     marker = F.xxhash64(text).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    trimmed = F.trim(text, F.lit(" \t\r\n"))
     too_large = F.raise_error("A JSON object has a string, key, number or nesting beyond the limits of Spark's parser")
-    return (
-        F.when(~trimmed.startswith("{") | ~trimmed.endswith("}"), False)
-        .when(F.try_variant_get(pair, "$[1]", "string").eqNullSafe(marker), True)
-        .when((F.octet_length(text) > _LONGEST_NUMBER) & _exceeds_limits(text), too_large)
-        .otherwise(False)
-    )
+
+    def first_if_alone(parsed: Column) -> Column:
+        is_alone = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(marker)
+        is_too_large = (F.octet_length(text) > _LONGEST_NUMBER) & _exceeds_limits(text)
+        return F.when(is_alone, member(parsed, "$[0]")).when(is_too_large, too_large)
+
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.transform(F.array(pair), first_if_alone)[0])
+
+
+def is_object(text: Column) -> Column:
+    """Whether ``parse_object`` accepts ``text``; false for null."""
+    return parse_object(text).isNotNull()
+
+
+def replace_numbers(text: Column, starts: str, replacement: str) -> Column:
+    """Replace each number outside strings that ``starts`` like this pattern. The number is ``$2`` in ``replacement``."""
+    chosen = rf"(?<=[:,\[\s])(?=-?+(?:{starts})){_NUMBER}(?=\s*+[,\]}}])"
+    return F.regexp_replace(text, rf'\G((?:{_STRING}|(?!{chosen})[^"])*+)({chosen})', "$1" + replacement)
 
 
 def _exceeds_limits(text: Column) -> Column:
@@ -55,15 +68,10 @@ def _exceeds_limits(text: Column) -> Column:
     nesting = F.aggregate(brackets, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest")), deeper)["deepest"]
     strings = F.regexp_extract_all(text, F.lit(rf"{_STRING}\s*+:?"), 0)
     has_long_key = F.exists(strings, lambda string: string.endswith(":") & (F.octet_length(string) > _LONGEST_KEY))
-    has_long_number = outside_strings.rlike(f"[0-9.eE+-]{{{_LONGEST_NUMBER}}}")
+    has_long_number = outside_strings.rlike(rf"[:,\[\s](?=[0-9.eE+-]{{{_LONGEST_NUMBER}}}){_NUMBER}[,\]}}\s]")
     return (F.octet_length(text) > _LONGEST_STRING) | has_long_key | has_long_number | (nesting >= _DEEPEST_NESTING)
 
 
-def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it ``is_object``, else null."""
-    return F.when(is_object(text), F.try_parse_json(text))
-
-
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; null if there is no value."""
     names = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedgate.functions.json_text import accept_repeated_keys, field_types, is_object, parse_object
+from feedgate.functions.json_text import accept_repeated_keys, field_types, parse_object, replace_numbers
 from feedgate.functions.names import column
 from feedgate.operators.joins import lookup
 from feedgate.sources.files import FileSource
@@ -23,7 +23,15 @@ CORRUPT_RECORD = "_corrupt_record"
 # Spark's JSON reader forgives these by default; the JSON standard does not.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_LONGEST_BIGINT = 18
+# How numbers start that a double may not hold. A double keeps 15 digits, and is itself printed with up to 17.
+_SIGNIFICANT = r"[0.]*+(?:[0-9]\.?+)"
+_OVER_15_DIGITS = f"{_SIGNIFICANT}{{16}}"
+_NO_PRINTED_DOUBLE = f"[0-9]{{16}}|{_SIGNIFICANT}{{18}}"
+# Those of them that no decimal holds either, and those beyond the range of a double.
+_BEYOND_ALL_TYPES = (
+    rf"(?={_NO_PRINTED_DOUBLE})(?:0?+\.?+(?:[0-9]\.?+){{39}}|[0-9.]++[eE])|[0-9.]++[eE][+-]?+0*+(?:[3-9]|[0-9]{{2}})[0-9]{{2}}"
+)
+_MAY_HOLD_SUCH_NUMBERS = "[0-9](?:[0-9.]{15}|[eE][+-]?[0-9]{3})"
 
 # The fields of a contact record that the flat view shows: path in the record, and type.
 _CONTACT_VIEW = {
@@ -49,6 +57,10 @@ class JsonRecords(FileSource):
     a number: ``tags`` and ``Tags_2``. A line that is not exactly one valid object is kept whole in
     ``_corrupt_record``, where Spark's own reader would take part of it, or make several rows of it. Blank lines
     are skipped.
+
+    The numbers of a key get the first type that holds them all: bigint, double, decimal, or else their text. Beside
+    numbers that no one decimal holds, a fraction of up to 17 digits counts as a printed double. A line is parsed
+    once to infer the schema and once to read it.
     """
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -56,31 +68,54 @@ class JsonRecords(FileSource):
         settings = {"lineSep": "\n", **self.options, **self.store_settings()}
         line = F.col("value")
         lines = spark.read.options(**settings).text(self.uri).where(line.rlike(r"(?U)\S"))
-        schema = self.schema or _inferred_schema(lines)
-        record = F.from_json(line, schema, {**_STRICT, "columnNameOfCorruptRecord": uuid.uuid4().hex})
         if self.schema is None:
-            record = record.cast(_with_distinct_names(schema, CORRUPT_RECORD))
-        checked = lines.withColumn("is_object", is_object(line))
-        parsed = checked.select(
-            F.when(F.col("is_object"), record).alias("record"), F.when(~F.col("is_object"), line).alias(CORRUPT_RECORD)
-        )
-        return parsed.select("record.*", CORRUPT_RECORD)
+            schema = _inferred_schema(lines)
+            parsed = parse_object(_exactly_spelled(line))
+            record = F.col("parsed").try_cast(schema).cast(_with_distinct_names(schema, CORRUPT_RECORD))
+        else:
+            parsed = parse_object(line)
+            record = F.from_json(line, self.schema, {**_STRICT, "columnNameOfCorruptRecord": uuid.uuid4().hex})
+        # Filters and projections are not pushed into a generator, where they would repeat its work.
+        checked = lines.select(line, F.explode(F.array(parsed)).alias("parsed"))
+        fields = F.inline(F.array(F.when(F.col("parsed").isNotNull(), record)))
+        corrupt = F.when(F.col("parsed").isNull(), line).alias(CORRUPT_RECORD)
+        return checked.select(fields, corrupt) if self.schema or schema.names else checked.select(corrupt)
+
+
+def _exactly_spelled(line: Column) -> Column:
+    """``line`` with quotes around the numbers that the parser would round."""
+    return F.when(line.rlike(_MAY_HOLD_SUCH_NUMBERS), replace_numbers(line, _BEYOND_ALL_TYPES, '"$2"')).otherwise(line)
 
 
 def _inferred_schema(lines: DataFrame) -> T.StructType:
-    described = lines.agg(F.schema_of_variant_agg(parse_object(F.col("value")))).first()[0]
-    found = T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda part: part[1] or "STRUCT<", described))
-    return _storable(found) if isinstance(found, T.StructType) and found.names else T.StructType()
+    """To show which keys hold long numbers, the few lines that have any are also parsed with ``true`` in their place."""
+    line = F.col("value")
+    is_suspect = line.rlike(_MAY_HOLD_SUCH_NUMBERS)
+    marked = [replace_numbers(line, starts, "true") for starts in (_OVER_15_DIGITS, _NO_PRINTED_DOUBLE)]
+    versions = F.when(is_suspect, F.array(_exactly_spelled(line), *marked)).otherwise(F.array(line))
+    texts = lines.select(F.posexplode(versions).alias("version", "text"))
+    described = dict(texts.groupBy("version").agg(F.schema_of_variant_agg(parse_object(F.col("text")))).collect())
+    found, *marks = (_type_of(described.get(version, "VOID")) for version in range(3))
+    return _storable(found, *marks) if isinstance(found, T.StructType) and found.names else T.StructType()
+
+
+def _type_of(described: str) -> T.DataType:
+    return T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda part: part[1] or "STRUCT<", described))
 
 
-def _storable(kind: T.DataType) -> T.DataType:
+def _storable(kind: T.DataType, *marks: T.DataType | None) -> T.DataType:
+    """The type in which values of ``kind`` are stored. ``marks`` are their types in the marked lines."""
     if isinstance(kind, T.StructType) and kind.names:
-        return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in kind])
+        known = [{field.name: field.dataType for field in mark} if isinstance(mark, T.StructType) else {} for mark in marks]
+        kinds = [_storable(field.dataType, *[fields.get(field.name) for fields in known]) for field in kind]
+        return T.StructType(list(map(T.StructField, kind.names, kinds)))
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_storable(kind.elementType))
-    if isinstance(kind, T.DecimalType) and (kind.scale or kind.precision <= _LONGEST_BIGINT):
-        return T.DoubleType()
-    return T.StringType() if isinstance(kind, T.StructType | T.VariantType | T.NullType) else kind
+        return T.ArrayType(_storable(kind.elementType, *[getattr(mark, "elementType", None) for mark in marks]))
+    has_over_15_digits, has_other_than_doubles = (isinstance(mark, T.BooleanType | T.VariantType) for mark in marks)
+    if isinstance(kind, T.DecimalType):
+        return kind if has_over_15_digits else T.DoubleType()
+    is_rounded = isinstance(kind, T.DoubleType) and has_other_than_doubles
+    return T.StringType() if is_rounded or isinstance(kind, T.StructType | T.VariantType | T.NullType) else kind
 
 
 def _with_distinct_names(kind: T.DataType, *reserved: str) -> T.DataType:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 from itertools import product
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from feedgate import FeedgateError, FileSource, FileTarget, InvalidLoad, run_loa
 from feedgate.loads import conversions
 from feedgate.plans.load import loaded_rows
 from feedgate.quality.casts import cast_columns_to_text
-from feedgate.rawfiles.json_files import flat_contacts, json_field_census
+from feedgate.rawfiles.json_files import JsonRecords, flat_contacts, json_field_census
 from feedgate.sources.tables import read_table
 from tests.comparing import difference_from_sql
 from tests.tables import files_in, rows_of, write_tables
@@ -130,6 +131,40 @@ def test_json_keeps_keys_that_differ_in_case_and_empty_objects_and_learns_nothin
     ]
 
 
+def test_json_numbers_get_the_first_type_that_holds_them_all(spark, tmp_path):
+    numbers = {
+        "whole": ("9007199254740993", "-1", "bigint", int),
+        "usual": ("12", "0.5", "double", float),
+        "printed": ("0.30000000000000004", "1e-7", "double", float),
+        "mixed": ("9007199254740993", "0.5", "decimal(21,1)", Decimal),
+        "precise": ("123456789012345.67", "1.5", "decimal(17,2)", Decimal),
+        "beside_exponent": ("-9007199254740993", "2.5e3", "string", Decimal),
+        "wide": ("1" * 45, "0." + "3" * 45, "string", Decimal),
+        "out_of_range": ("1e400", "1", "string", Decimal),
+    }
+    members = [", ".join(f'"{name}": {values[at]}' for name, values in numbers.items()) for at in (0, 1)]
+    lines = [f'{{"n": {at}, "note": "is 1e999, ]", "in": [{{{both}}}], {both}}}' for at, both in enumerate(members)]
+    records = convert_json(spark, tmp_path, *lines).orderBy("n")
+    assert rows_of(records, "note") == [("is 1e999, ]",)] * 2
+    for table in (records, records.selectExpr("inline(`in`)")):
+        rows = table.collect()
+        for name, (*written, kind, exact) in numbers.items():
+            assert (dict(table.dtypes)[name], [exact(row[name]) for row in rows]) == (kind, list(map(exact, written)))
+
+
+def test_junk_that_only_resembles_a_long_number_is_set_aside(spark, tmp_path):
+    # Made-up broken lines.
+    junk = ["{" + "-" * 1200 + "}", "{ " + "1" * 45 + ": 1}", '{"a": 0' + "1" * 45 + "}"]
+    assert rows_of(convert_json(spark, tmp_path, *junk)) == [(line,) for line in sorted(junk)]
+
+
+def test_a_json_line_is_parsed_once_however_its_fields_are_used(spark, tmp_path):
+    (tmp_path / "in.json").write_text('{"a": 1, "b": {"c": "x"}}')
+    rows = JsonRecords(str(tmp_path), "json").read(spark).where("a > 0 AND b.c = 'x'")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and "from_json" not in plan and rows.count() == 1
+
+
 @pytest.mark.parametrize(
     "value", ['"' + "x" * 21_000_000 + '"', "[" * 1200 + "]" * 1200, "1" * 1500], ids=["string", "nesting", "number"]
 )

@@ -33,6 +33,7 @@ _JOBS = (
     reloads.scheduled_full_reload,
     day_folders.backfill_day_folders,
     drills.restart_after_stop,
+    drills.roll_back_load,
     drills.incremental_load,
     changes.upsert_contacts,
     changes.reconcile_with_database,

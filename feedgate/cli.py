@@ -14,14 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from feedgate.catalog import JOBS, purpose_of
-from feedgate.errors import InvalidLoad, LoadStopped, MalformedSource, TargetExists
+from feedgate.errors import InvalidLoad, LoadStopped, MalformedSource, NoEarlierVersion, TargetExists
 from feedgate.loads import contact_loads, conversions
 from feedgate.plans.description import read_description
-from feedgate.plans.load import Load, run_load
+from feedgate.plans.load import Load, roll_back, run_load
 from feedgate.session import get_session
 from feedgate.sources.files import FileTarget
 from feedgate.sources.filesystem import child
 from feedgate.sources.tables import read_table
+from feedgate.sources.versions import VersionedFolder
 from feedgate.streaming.contact_streams import ContactUpserts, DeliveryGate, ValidatedLoad, ViolationWindows
 from feedgate.streaming.landing import Landing
 from feedgate.streaming.run_monitor import RunMonitor
@@ -52,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         options.action(get_session(options.master), options)
-    except (InvalidLoad, TargetExists, LoadStopped, MalformedSource) as error:
+    except (InvalidLoad, TargetExists, NoEarlierVersion, LoadStopped, MalformedSource) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return STOPPED if isinstance(error, LoadStopped | MalformedSource) else REFUSED
     return 0
@@ -68,6 +69,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="fills in ${NAME}")
     load.set_defaults(action=_load_described)
 
+    undo = commands.add_parser("roll-back", help="give the targets of a described load their previous version back")
+    undo.add_argument("description")
+    undo.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="fills in ${NAME}")
+    undo.add_argument("--run", help="undo only this run, so that the command can be repeated safely")
+    undo.set_defaults(action=_roll_back)
+
+    versions = commands.add_parser("versions", help="list the versions of a target folder, newest first")
+    versions.add_argument("target")
+    versions.set_defaults(action=_list_versions)
+
     contacts = commands.add_parser("contacts", help="run one of the standard contact loads")
     contacts.add_argument("load", choices=_CONTACT_LOADS)
     contacts.add_argument("source")
@@ -98,9 +109,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _load_described(spark: SparkSession, options: argparse.Namespace) -> None:
+def _described(spark: SparkSession, options: argparse.Namespace) -> Load:
     variables = {name: value for name, _, value in (setting.partition("=") for setting in options.set)}
-    _run_and_report(spark, read_description(spark, options.description, variables))
+    return read_description(spark, options.description, variables)
+
+
+def _load_described(spark: SparkSession, options: argparse.Namespace) -> None:
+    _run_and_report(spark, _described(spark, options))
+
+
+def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
+    load = _described(spark, options)
+    roll_back(spark, load, options.run)
+    print(f"{load.name}: the previous version is in place")
+
+
+def _list_versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    for version in VersionedFolder(spark, options.target).versions():
+        print(version.name, f"written at {version.stored_at} by run {version.run_id}" if version.stored_at else "first")
 
 
 def _load_contacts(spark: SparkSession, options: argparse.Namespace) -> None:

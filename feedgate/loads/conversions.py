@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.contacts import with_full_name
+from feedgate.functions.names import column
+from feedgate.plans.audit import AuditLog
 from feedgate.plans.load import Load, loaded_rows
 from feedgate.rawfiles.json_files import JsonRecords
-from feedgate.sources.files import FileSource, FileTarget
+from feedgate.sources.files import CombinedSource, FileSource, FileTarget
 from feedgate.sources.filesystem import child
 from feedgate.sources.scratch import output_folder
 from feedgate.sources.tables import read_table, table_uri
@@ -37,6 +41,37 @@ def csv_copy(source: str, target: str) -> Load:
     return Load("csv_copy", FileSource(source, "csv"), FileTarget(target, "csv"))
 
 
+def consolidation(
+    sources: Sequence[FileSource], target: str, columns: StructType | str, audit: str | None = None
+) -> Load:
+    """CSV folders in different dialects replace one Parquet target with the given ``columns``.
+
+    Each source says whether its files have a header and how they escape quotes; line ends are recognised. Headers
+    must name the columns, and headerless files hold them by position. Everything is read as text and then cast, so a
+    value that does not fit its type fails the load like a malformed record does, and the old target stays.
+    """
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({field.name: _strictly(field) for field in schema if field.dataType != StringType()})
+
+    return Load(
+        "csv_consolidation",
+        CombinedSource([replace(source, schema=as_text) for source in sources]),
+        FileTarget(target, "parquet", mode="overwrite"),
+        transforms=(typed,),
+        audit=AuditLog(audit) if audit else None,
+    )
+
+
+def _strictly(field: StructField) -> Column:
+    """A cast that fails on a value that does not fit, whether or not the session is in ANSI mode."""
+    text = column(field.name)
+    failure = F.raise_error(f"A value of {field.name} is not of the type {field.dataType.simpleString()}")
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), failure))
+
+
 def flatten_companies(records: DataFrame) -> DataFrame:
     """One flat contact row per person of each company. A company without people keeps one row."""
     people = records.select("*", F.posexplode_outer("people").alias("index", "person"))

@@ -5,6 +5,8 @@ Run them on a new cluster or store before trusting it with unattended loads.
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow as pa
@@ -18,11 +20,12 @@ from feedgate.loads.incremental import IncrementalLoad
 from feedgate.loads.table_loads import table_source
 from feedgate.operators.gate import without_stopped_groups
 from feedgate.plans.audit import AuditLog
-from feedgate.plans.load import Load, run_load
+from feedgate.plans.load import Load, roll_back, run_load
 from feedgate.sources.files import FileTarget
 from feedgate.sources.filesystem import child
-from feedgate.sources.scratch import output_folder
-from feedgate.sources.tables import LINE_KEY, SCHEMAS, read_table
+from feedgate.sources.scratch import new_folder, output_folder, store
+from feedgate.sources.tables import CONTACT_FIELDS, LINE_KEY, SCHEMAS, read_table
+from feedgate.sources.versions import VersionedFolder
 
 _RUN_REPORT = pa.schema(
     [
@@ -69,6 +72,49 @@ def _measure(spark: SparkSession, target: FileTarget) -> dict:
     return target.read(spark, "FULLNAME string").agg(*sizes).first().asDict()
 
 
+class Interrupted(BaseException):
+    """Stands for the death of the Spark driver. It is no ``Exception``, so nothing tidies up after it."""
+
+
+class _DyingFolder(VersionedFolder):
+    def _move_in(self, name: str) -> None:
+        raise Interrupted("Interrupted after the old version was moved out, and before the new one was moved in")
+
+
+class _DyingTarget(FileTarget):
+    def folder(self, spark: SparkSession) -> VersionedFolder:
+        return _DyingFolder(spark, self.uri, self.store_settings())
+
+
+def roll_back_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Undo a replacement that broke off and one that finished, and return the target after each step.
+
+    Step 1 loads the contact table. Step 2 sets out to replace it with the delivered lines, dies at the worst moment,
+    and is rolled back. Step 3 repeats that load undisturbed, and step 4 rolls it back. So steps 2 and 4 must show
+    exactly the contacts, and step 3 exactly the lines. Every load and rollback is in the audit log.
+    """
+    folder = output_folder(spark, output, "rollback-drill")
+    target, log = FileTarget(child(folder, "target"), mode="overwrite"), AuditLog(child(folder, "audit"))
+    contacts = Load("contacts", table_source(data_dir, "contacts"), target, audit=log)
+    lines = Load("contact_rows", table_source(data_dir, "contact_rows"), target, audit=log)
+    shown = read_table(spark, data_dir, "contact_rows").select(*LINE_KEY, "contact_id", *CONTACT_FIELDS).schema
+
+    def seen_after(step_no: int) -> DataFrame:
+        """The next step moves the target's files, so their rows are stored now."""
+        rows = spark.read.parquet(target.uri).to(shown).select(F.lit(step_no).alias("step_no"), "*")
+        return store(rows, new_folder(spark, "rollback-step"))
+
+    run_load(spark, contacts)
+    with suppress(Interrupted):
+        run_load(spark, replace(lines, target=_DyingTarget(target.uri, mode="overwrite")))
+    roll_back(spark, lines)
+    recovered = seen_after(2)
+    run = run_load(spark, lines)
+    replaced = seen_after(3)
+    roll_back(spark, lines, run.run_id)
+    return recovered.union(replaced).union(seen_after(4))
+
+
 def incremental_load(
     spark: SparkSession,
     data_dir: str,

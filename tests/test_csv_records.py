@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import gzip
 from dataclasses import replace
+from datetime import date
 from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from feedgate import AuditLog, FileSource, FileTarget, Forbid, Load, MalformedSource, run_load
+from feedgate.loads.conversions import consolidation
+from feedgate.plans.load import loaded_rows
 from feedgate.session import session_settings
+from feedgate.sources import csv_borders
+from feedgate.sources.text_blocks import LINE
+from tests.events import Events
 from tests.tables import files_in, rows_of
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -43,7 +50,8 @@ def read_split(spark, source: FileSource, split_above: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("delimiter", "line_ends", "header"),
-    [(",", ["\n"], True), ("|", ["\r\n"], True), (",", ["\n", "\r\n"], True), ("\t", ["\r\n", "\n"], False)],
+    [(",", ["\n"], True), ("|", ["\r\n"], True), (",", ["\n", "\r\n"], True), ("\t", ["\r\n", "\n"], False)]
+    + [(",", ["\r"], True), (";", ["\r", "\n", "\r\n"], True)],
 )
 def test_every_size_gives_the_rows_that_were_written(spark, tmp_path, delimiter, line_ends, header):
     random, written = Random(0), []
@@ -74,12 +82,8 @@ def test_line_ends_may_be_mixed_and_breaks_in_fields_stay_exact(spark, tmp_path,
 
 
 @pytest.mark.parametrize("infer_types", [False, True])
-@pytest.mark.parametrize(
-    ("odd_line", "shuffles"),
-    [("", False), ('3,"a\nb",', True), ("id,name,at", True)],
-    ids=["plain", "line_break", "repeated_header"],
-)
-def test_a_large_file_is_read_and_inferred_by_many_tasks(spark, tmp_path, infer_types, odd_line, shuffles):
+@pytest.mark.parametrize("odd_line", ["", '3,"a\nb",', "id,name,at"], ids=["plain", "line_break", "repeated_header"])
+def test_a_large_file_is_read_and_inferred_by_many_tasks(spark, tmp_path, infer_types, odd_line):
     records = ['1,"Stone, ""S""",2024-03-10 02:30:00.000001', "2, é ,", ",,", '-4,"",1970-01-01 00:00:00']
     (tmp_path / "day=1").mkdir()
     (tmp_path / "day=1" / "a.csv").write_bytes("\r\n".join(["id,name,at", *records * 100, odd_line, ""]).encode())
@@ -88,7 +92,7 @@ def test_a_large_file_is_read_and_inferred_by_many_tasks(spark, tmp_path, infer_
     with session_settings(spark, {**SMALL_BLOCKS, "spark.sql.adaptive.enabled": "false"}):
         split = source.read(spark)
         assert split.rdd.getNumPartitions() >= 8
-        assert ("Exchange" in split._jdf.queryExecution().executedPlan().toString()) == shuffles
+        assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
         assert split.dtypes == whole.dtypes and rows_of(split) == rows_of(whole)
     typed = infer_types and odd_line != "id,name,at"
     expected = ["int", "string", "timestamp_ntz"] if typed else ["string"] * 3
@@ -118,6 +122,8 @@ def test_a_file_with_another_header_is_not_mixed_up(spark, tmp_path, record, spl
         ("1,Acme, Inc,a@b", {}, [Forbid("city", "@")]),
         ("1,Acme, Inc,a@b", {"split_above": 0}, []),
         ("1,Ada", {}, []),
+        ('1,"Ada"s,Troy', {}, []),
+        ('1,Ada,"Troy', {"split_above": 1000, "max_record_bytes": 1500}, []),
     ],
 )
 def test_a_broken_record_stops_the_load_and_is_counted(spark, tmp_path, broken, settings, rules):
@@ -135,8 +141,93 @@ def test_a_broken_record_stops_the_load_and_is_counted(spark, tmp_path, broken,
     assert source.malformed_records(spark).first().record.startswith(broken)
 
 
-def test_a_stray_quote_is_plain_text_only_where_every_line_is_a_record(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,item\n1,5" disk\n2,"a, b"\n')
-    assert rows_of(FileSource(str(tmp_path), "csv", multiline=False).read(spark)) == [("1", '5" disk'), ("2", "a, b")]
-    with pytest.raises(PySparkException, match="Malformed CSV"):
-        FileSource(str(tmp_path), "csv").read(spark).count()
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_quote_inside_an_unquoted_field_is_plain_text(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("id,item\n" + '1,5" disk\n2,"a, b"\n3,7"\n' * 100)
+    expected = [("1", '5" disk')] * 100 + [("2", "a, b")] * 100 + [("3", '7"')] * 100
+    source = FileSource(str(tmp_path), "csv", multiline=multiline)
+    assert [read_split(spark, source, size) for size in (0, 2**40)] == [expected] * 2
+
+
+@pytest.mark.parametrize("settings", [{"escape": "\\"}, {"options": {"escape": "\\"}}])
+def test_what_spark_writes_by_default_is_read_in_blocks(spark, tmp_path, settings):
+    texts = ['say "hi"', "a\\b", 'a\\"b', "c:\\dir\\,\\", 'two\n"lines"\\', '""']
+    rows = spark.createDataFrame([(str(n), text) for n in range(40) for text in texts], "id string, text string")
+    rows.coalesce(1).write.csv(str(tmp_path / "out"))
+    source = FileSource(str(tmp_path / "out"), "csv", header=False, **settings)
+    assert [read_split(spark, source, size) for size in (0, 2**40)] == [rows_of(rows)] * 2
+
+
+def test_only_records_that_cross_a_border_are_shuffled(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b\n" + "1,x\n" * 5000)
+    (tmp_path / "breaks.csv").write_text("a,b\n" + '2,"x\ny\nz"\n' * 2000)
+    events = Events(spark)
+    rows = FileSource(str(tmp_path), "csv", split_above=4999).read(spark)
+    assert rows_of(rows) == [("1", "x")] * 5000 + [("2", "x\ny\nz")] * 2000
+    assert events.shuffled_rows() < 30
+
+
+def test_blocks_stay_as_they_were_surveyed_when_the_session_changes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n" + '1,"x\n2,y\n3,z"\n' * 300)
+    with session_settings(spark, SMALL_BLOCKS):
+        rows = FileSource(str(tmp_path), "csv").read(spark)
+    assert rows.sparkSession is spark
+    with session_settings(spark, {**SMALL_BLOCKS, "spark.sql.files.maxPartitionBytes": "333"}):
+        assert rows_of(rows) == [("1", "x\n2,y\n3,z")] * 300
+
+
+def test_each_large_file_is_read_at_a_line_end_that_it_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_borders, "LONGEST_USUAL_LINE", 200)
+    records = ["a,b", *['1,"x\r\ny"', *["2,z"] * 200] * 3, ""]
+    for name, line_end in {"lf": "\n", "cr": "\r", "both": "\r\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(records).encode())
+    (tmp_path / "wide.csv").write_text("a,b\n" + "3," + "w" * 300 + "\n")
+    source = FileSource(str(tmp_path), "csv", split_above=1000)
+    assert rows_of(source.read(spark)) == [("1", "x\r\ny")] * 9 + [("2", "z")] * 1800 + [("3", "w" * 300)]
+    assert source._lines(spark)[0].rows.agg(F.max(F.length(LINE))).first()[0] == 303
+
+
+def test_a_header_may_start_late_and_cross_a_border(spark, tmp_path):
+    name = "two\n" * 300 + "lines"
+    (tmp_path / "a.csv").write_text("\n" * 1500 + f'a,"{name}"\n1,2\n')
+    rows = FileSource(str(tmp_path), "csv", split_above=700).read(spark)
+    assert rows.columns == ["a", name] and rows_of(rows) == [("1", "2")]
+
+
+@pytest.mark.parametrize("split_above", [500, 2**40])
+def test_the_limit_on_a_record_is_the_same_at_every_block_size(spark, tmp_path, split_above):
+    (tmp_path / "a.csv").write_text('a,b\n1,"' + "x\n" * 998 + '"\n2,"' + "y\n" * 999 + '"\n3,"' + "z\n" * 5000 + '"\n4,ok')
+    source = FileSource(str(tmp_path), "csv", split_above=split_above, max_record_bytes=2000)
+    assert sorted(row.record[0] for row in source.malformed_records(spark).collect()) == ["2", "3"]
+
+
+def test_a_filter_on_a_folder_column_skips_the_other_folders(spark, tmp_path):
+    for day, content in {1: "a,b\n1,x\n", 2: "a,b\nbroken on purpose\n"}.items():
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "a.csv").write_text(content)
+    assert rows_of(FileSource(str(tmp_path), "csv").read(spark).where("day = 1")) == [("1", "x", 1)]
+
+
+def test_options_say_how_dates_and_nulls_are_spelled(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'at,note\n"10, 03, 2024",n/a\nn/a,caf\xe9\n')
+    options = {"dateFormat": "dd, MM, yyyy", "nullValue": "n/a"}
+    source = FileSource(str(tmp_path), "csv", schema="at date, note string", options=options)
+    assert rows_of(source.read(spark)) == [(None, "caf\ufffd"), (date(2024, 3, 10), None)]
+
+
+def test_dialects_are_consolidated_unless_a_file_is_unreadable(spark, tmp_path):
+    for name, content in {"old": b'1,"say \\"hi\\""\n', "new": b'id,item\r2,5" disk\r3,"a\nb"\r'}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_bytes(content)
+    sources = [FileSource(f"{tmp_path}/old", "csv", header=False, escape="\\"), FileSource(f"{tmp_path}/new", "csv")]
+    load = consolidation(sources, str(tmp_path / "out"), "id int, item string")
+    expected = [(1, 'say "hi"'), (2, '5" disk'), (3, "a\nb")]
+    assert rows_of(loaded_rows(spark, load)) == expected
+
+    (tmp_path / "old" / "b.csv").write_text("4,too,many\n")
+    with pytest.raises(MalformedSource, match="too many fields .1, as in .*old/b.csv"):
+        run_load(spark, load)
+    (tmp_path / "old" / "b.csv").write_text("four,x\n")
+    with pytest.raises(PySparkException, match="not of the type int"):
+        run_load(spark, load)
+    assert rows_of(load.target.read(spark)) == expected

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,15 @@ from feedgate.llm.decontamination import find_overlap
 from feedgate.llm.language import identify_languages, train_language_model
 from feedgate.llm.near_duplicates import Similarity, near_duplicate_groups
 from feedgate.llm.packing import pack_pieces
+from feedgate.llm.personal_data import SHAPED_KINDS, bootstrap_patterns, find_personal_data
 from feedgate.llm.secrets import find_secrets, labelled_samples, train_secret_model
 from feedgate.llm.sharding import assign_shards
 from feedgate.llm.tokens import token_pieces
 from feedgate.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from feedgate.llm.url_filter import judge_urls, rule_table
+from feedgate.llm.vector_codes import encode_vectors, train_codebooks
 from feedgate.llm.warc import read_records, write_archives
+from feedgate.operators.joins import lookup
 from feedgate.sources.filesystem import child
 from feedgate.sources.scratch import checkpoint, output_folder
 from feedgate.sources.tables import read_table
@@ -74,16 +79,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the secrets in every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_secrets(docs, train_secret_model(labelled_samples(docs)))
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
-    by_shape = F.sha2(listed(F.filter("secrets", lambda span: span.kind != "random")), 256).alias("base_sha256")
-    counts = map(count, ("assign", "access", "hex"))
-    return found.select("doc_id", *counts, by_shape, listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *_span_report(F.col("secrets"), ("assign", "access", "hex")))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +119,39 @@ def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every embedding in four bytes, with its error, that of its label, and a checksum of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors, n_parts=4, n_entries=256, n_rounds=4, scale=1024)
+    # A struct joins even when its field is null, so the rows without a label form one group.
+    coded = checkpoint(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", F.struct("label").alias("of")))
+    totals = coded.groupBy("of").agg(F.try_sum("error").alias("label_error"))
+    checksum = sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return lookup(coded, totals, ["of"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256")
+    )
+
+
+def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the personal data in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, bootstrap_patterns(docs))
+    return found.select("doc_id", *_span_report(F.col("personal_data"), SHAPED_KINDS))
+
+
+def _span_report(spans: Column, shaped_kinds: Sequence[str]) -> list[Column]:
+    """A count for each of the kinds with a fixed shape, a checksum of those spans, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span.kind.isin(*kinds))
+
+    def listed(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in shaped_kinds]
+    return [*counts, F.sha2(listed(of_kinds(*shaped_kinds)), 256).alias("base_sha256"), listed(spans).alias("spans")]
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of the id puts a document in this fold. A row without an id is in none."""
     return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds, F.lit(fold))

@@ -15,6 +15,7 @@ SCHEMAS = {
     ),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
 }
 ODD_TEXTS = [None, "", " \n\t ", "123 456", "x", "é́ 𝒜\u00a0中文\r\n\r\n# <|endoftext|>", "very long text\n" * 30_000]

@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, write_corpus
 
 EXACT_JOBS = ["benchmark_overlap", "group_near_duplicates", "filter_page_urls"]
 OTHER_JOBS = [
-    "predict_languages", "shard_documents", "archive_pages", "pack_documents", "scan_secrets", "rate_toxicity"
+    "predict_languages", "shard_documents", "archive_pages", "pack_documents", "scan_secrets", "rate_toxicity",
+    "compress_embeddings", "scan_personal_data",
 ]
 TEXTS = [*ODD_TEXTS[:-1], "A b c d e", "a B c d e f", "x", None]
 
@@ -23,6 +24,7 @@ def folders(tmp_path_factory, sample_dir) -> dict[str, str]:
         documents=[(n, text, [None, "en", "de"][n % 3], None, None) for n, text in enumerate(TEXTS)],
         pages=[(n, [None, "http://A.net/x", "net/", "x://org/fr/"][n % 4], text) for n, text in enumerate(TEXTS)],
         labels=[(n, None, [None, 0, 1][n % 3]) for n in range(len(TEXTS))],
+        embeddings=[(n, [n / 7] * (n % 6), None) for n in range(len(TEXTS))],
         benchmark=[(1, None), (10, "b c"), (9, "C, d"), (None, "x")],
     )
     return {"sample": sample_dir, "odd": odd, "empty": write_corpus(tmp_path_factory.mktemp("none"))}

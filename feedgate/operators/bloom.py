@@ -32,9 +32,12 @@ class BloomFilter:
     n_probes: int
     seed: int
 
-    def might_contain(self, *key: Column) -> Column:
-        """False only if ``key``, in the types that the filter was built from, is not in the set."""
-        words = self.bits.scalar()
+    def might_contain(self, *key: Column, words: Column | None = None) -> Column:
+        """False only if ``key``, in the types that the filter was built from, is not in the set.
+
+        A lambda cannot hold a subquery, so inside one the caller supplies ``bits.scalar()`` as ``words``.
+        """
+        words = self.bits.scalar() if words is None else words
         probes = _probes(key, self.n_words, self.n_probes, self.seed)
         return reduce(and_, [F.get(words, word).bitwiseAND(mask) == mask for word, mask in probes])
 

@@ -9,18 +9,22 @@ pattern can end at the earliest. Where that is here, the bucket of patterns with
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.names import column
-from feedgate.llm.runtime import rows_where, text_of, with_results
-from feedgate.sources.scratch import checkpoint
+from feedgate.llm.runtime import rows_where, text_of, unused_name, with_results
+from feedgate.operators.joins import sparse_lookup
+from feedgate.sources.scratch import checkpoint, snapshot
 
-OVERLAP = "n_words bigint, n_hit bigint, hit_spans array<struct<start:bigint,end:bigint>>, item_ids array<string>"
+_HITS = "hit_spans array<struct<start:bigint,end:bigint>>, item_ids array<string>"
+OVERLAP = f"n_words bigint, n_hit bigint, {_HITS}"
 
 # Words are made of digits, lower-cased ASCII letters and everything beyond ASCII.
 _WORD_BYTES = bytes(ord(chr(byte).lower()) if byte < 128 and chr(byte).isalnum() else 32 for byte in range(128))
@@ -28,6 +32,7 @@ _WORD_BYTES += bytes(range(128, 256))
 
 _BLOCK_BYTES = 8
 _LONGEST_REACH = 64
+_LENGTH_CLASSES = (4, 8, 16, 32)
 _LANE_BYTES = 512
 _TABLE_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -40,7 +45,7 @@ def find_overlap(
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
-    pass_bytes: int = 2**21,
+    pass_bytes: int = 2**24,
 ) -> DataFrame:
     """Append what each document shares with the benchmark.
 
@@ -48,25 +53,39 @@ def find_overlap(
     of such words, by word number from 0, and ``item_ids`` the different items that occur, sorted as text.
 
     An item of fewer than ``window`` words is one window. Null or wordless texts and items match nothing; an item
-    without an id marks words but is not listed. Texts are read whole and never shuffled. A benchmark of over
-    ``pass_bytes`` is searched in several passes, each of which sends about that much of it to the tasks.
+    without an id marks words but is not listed. Texts are read whole and never stored. A benchmark of over
+    ``pass_bytes`` is searched in several passes, each of which sends about four times that to the tasks. Only the hits
+    are kept between passes, and only documents that may have any are shuffled.
     """
     items = benchmark.select(column(item_id).cast("string").alias("id"), text_of(item_text).alias("text")).distinct()
     n_passes = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // pass_bytes + 1
-    earlier = F.lit(None).cast(f"struct<{OVERLAP}>")
-    for number in range(n_passes):
-        if number:
-            docs, earlier = checkpoint(docs), F.struct("n_words", "n_hit", "hit_spans", "item_ids")
+    content, nothing = text_of(text).cast("binary"), F.lit(None).cast(f"array<struct<{_HITS}>>")
+
+    def search_for(number: int) -> Broadcast:
         some = items.where(F.pmod(F.xxhash64("id", "text"), n_passes) == number).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(WindowSearch(some, window))
-        docs = with_results(
-            docs,
-            OVERLAP,
-            lambda texts, found, search=shared: search.value.overlaps(texts, found),
-            text_of(text).cast("binary"),
-            earlier,
-        )
-    return docs
+        return docs.sparkSession.sparkContext.broadcast(WindowSearch(some, window))
+
+    def searched(rows: DataFrame, search: Broadcast, texts: Column, earlier: Column) -> DataFrame:
+        return with_results(rows, OVERLAP, lambda *columns: search.value.overlaps(*columns), texts, earlier)
+
+    def hits_of(number: int) -> DataFrame:
+        """Hits follow from the text alone, so its digest ties them to rows with any ids."""
+        search = search_for(number)
+        found = searched(docs.select(content.alias("text")), search, F.col("text"), nothing).where("n_hit > 0")
+        hits = F.struct("hit_spans", "item_ids").alias("hits")
+        stored = checkpoint(found.groupBy(F.sha2("text", 256).alias(key), hits).count())
+        search.destroy()
+        return stored
+
+    if n_passes == 1:
+        return searched(docs, search_for(0), content, nothing)
+    key, known = unused_name(docs, "text_key"), unused_name(docs, "earlier")
+    by_text = reduce(DataFrame.union, map(hits_of, range(1, n_passes))).groupBy(key)
+    earlier = snapshot(by_text.agg(F.collect_list("hits").alias(known), F.max("count").alias("n_rows")))
+    keyed = docs.withColumn(key, F.sha2(content, 256))
+    joined = sparse_lookup(keyed, earlier.narrowed(earlier.rows.drop("n_rows")), [key], "left", sizes=earlier.rows)
+    in_order = joined.select(*map(column, docs.columns), known)
+    return searched(in_order, search_for(0), content, F.col(known)).drop(known)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
@@ -75,71 +94,81 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
 
 
 class WindowSearch:
-    """All windows of some ``(id, text)`` items, ready to be searched for."""
-
-    def __init__(self, items: Iterable[tuple[str | None, str]], window: int):
-        self._items = defaultdict(set)
-        for item, text in items:
-            words = _words(text.encode())
-            for start in range(max(len(words) - window + 1, 1) if words else 0):
-                self._items[_spaced(words[start : start + window])].add(item)
+    """All windows of some ``(id, text)`` items, as offsets into one buffer that holds each item once."""
+
+    def __init__(self, items: Sequence[tuple[str | None, str]], window: int):
+        spaced = [_spaced(_words(text.encode())) for _, text in items]
+        self._ids, self._item_ends = [item for item, _ in items], np.cumsum([len(text) for text in spaced])
+        buffer = b"".join(spaced)
+        spaces = np.flatnonzero(np.frombuffer(buffer, np.uint8) == ord(" ")).astype(np.int32)
+        n_words = np.array([text.count(b" ") - 1 for text in spaced], np.int32)
+        widths = np.repeat(np.minimum(n_words, window), n_words + 1)
+        lasts = np.arange(len(spaces), dtype=np.int32) + widths
+        fits = (widths > 0) & (lasts < np.repeat(np.cumsum(n_words + 1, dtype=np.int32), n_words + 1))
+        starts, ends = spaces[fits], spaces[lasts[fits]] + 1
         # No shift can exceed the shortest pattern, so short patterns get tables of their own.
-        by_length = defaultdict(list)
-        for pattern in self._items:
-            by_length[min(len(pattern), _LONGEST_REACH // 2).bit_length()].append(pattern)
-        self._tables = [WuManber(patterns) for patterns in by_length.values()]
+        classes = np.searchsorted(_LENGTH_CLASSES, ends - starts, side="right")
+        self._tables = [WuManber(buffer, starts[classes == own], ends[classes == own]) for own in np.unique(classes)]
 
     def overlaps(self, texts: pa.Array, earlier: pa.Array) -> Iterator[tuple]:
-        """The columns of ``OVERLAP`` for each text, merged with what ``earlier`` passes found."""
+        """The columns of ``OVERLAP`` for each text, merged with the hits of ``earlier`` passes."""
         spaced = [_spaced(_words(text)) for text in texts.to_pylist()]
         stream = b"\n".join(spaced)
         starts = np.cumsum([0, *[len(text) + 1 for text in spaced]])
-        found = defaultdict(list)
+        found, items_of = defaultdict(list), {}
         for table in self._tables:
-            for start, pattern in table.occurrences(stream):
+            for start, pattern, places in table.occurrences(stream):
                 doc = starts.searchsorted(start, side="right") - 1
                 found[doc].append((int(start - starts[doc]), pattern))
+                if pattern not in items_of:
+                    items_of[pattern] = {self._ids[item] for item in self._item_ends.searchsorted(places, "right")}
 
         for doc, (text, before) in enumerate(zip(spaced, earlier.to_pylist())):
-            spans = [(span["start"], span["end"]) for span in before["hit_spans"]] if before else []
-            items = set(before["item_ids"] if before else ())
+            spans = [(span["start"], span["end"]) for hits in before or () for span in hits["hit_spans"]]
+            items = {item for hits in before or () for item in hits["item_ids"]}
             word, counted = 0, 0
             for start, pattern in sorted(found.get(doc, ())):
                 word, counted = word + text.count(b" ", counted, start), start
                 spans.append((word, word + pattern.count(b" ") - 1))
-                items |= self._items[pattern]
+                items |= items_of[pattern]
             spans = _merged(spans)
             yield text.count(b" ") - 1, sum(end - start for start, end in spans), spans, sorted(items - {None})
 
 
 class WuManber:
-    """Finds every occurrence of many byte strings. Only their last ``reach`` bytes enter the tables."""
+    """Finds every occurrence of the patterns ``buffer[start:end]``. Only their last bytes enter the tables."""
 
-    def __init__(self, patterns: list[bytes]):
-        self._reach = min(_LONGEST_REACH, *map(len, patterns))
-        self._block = min(_BLOCK_BYTES, self._reach // 2 + 1)
-        self._longest_shift = self._reach - self._block + 1
-        tails = self._blocks(b"".join(pattern[-self._reach :] for pattern in patterns))
-        last_blocks = np.arange(1, len(patterns) + 1) * self._reach - self._block
+    def __init__(self, buffer: bytes, starts: np.ndarray, ends: np.ndarray):
+        reach = min(_LONGEST_REACH, int((ends - starts).min()))
+        self._block = min(_BLOCK_BYTES, reach // 2 + 1)
+        self._longest_shift = reach - self._block + 1
+        blocks, last_blocks = self._blocks(buffer), ends - self._block
 
         self._shifts = np.full(2**_TABLE_BITS, self._longest_shift, np.uint8)
         for shift in reversed(range(self._longest_shift)):
-            self._shifts[self._slots(tails, last_blocks - shift)] = shift
-        keys = self._bucket_keys(tails, last_blocks)
+            self._shifts[self._slots(blocks, last_blocks - shift)] = shift
+        keys = self._bucket_keys(blocks, last_blocks)
         order = np.argsort(keys)
-        self._keys, self._patterns = keys[order], [patterns[number] for number in order]
+        self._buffer, self._keys, self._starts, self._ends = buffer, keys[order], starts[order], ends[order]
 
-    def occurrences(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """The start and the pattern of every occurrence, overlapping ones included, in no order."""
-        blocks = self._blocks(text)
+    def occurrences(self, text: bytes) -> Iterator[tuple[int, bytes, list[int]]]:
+        """The start, the pattern and its places in the buffer, for every occurrence, overlapping ones included."""
+        blocks, bucket = self._blocks(text), cache(self._bucket)
         stops = self._stops(blocks, len(text))
         keys = self._bucket_keys(blocks, stops)
-        firsts, lasts = self._keys.searchsorted(keys), self._keys.searchsorted(keys, side="right")
-        filled = lasts > firsts
-        for end, first, last in zip((stops[filled] + self._block).tolist(), firsts[filled], lasts[filled]):
-            for pattern in self._patterns[first:last]:
-                if text.endswith(pattern, 0, end):
-                    yield end - len(pattern), pattern
+        firsts = self._keys.searchsorted(keys)
+        filled = self._keys.take(firsts, mode="clip") == keys
+        for end, first in zip((stops[filled] + self._block).tolist(), firsts[filled].tolist()):
+            for length, patterns in bucket(first).items():
+                if length <= end and (pattern := text[end - length : end]) in patterns:
+                    yield end - length, pattern, patterns[pattern]
+
+    def _bucket(self, first: int) -> dict[int, dict[bytes, list[int]]]:
+        """The different patterns of a bucket by length, so that a crowded one takes one comparison per length."""
+        members, by_length = slice(first, self._keys.searchsorted(self._keys[first], "right")), defaultdict(dict)
+        for start, end in zip(self._starts[members].tolist(), self._ends[members].tolist()):
+            by_length[end - start].setdefault(self._buffer[start:end], []).append(start)
+        return by_length
 
     def _stops(self, blocks: np.ndarray, n_bytes: int) -> np.ndarray:
         """The blocks at which the shift is zero. Many lanes of the text advance at once, each by its own shifts."""
@@ -166,9 +195,11 @@ class WuManber:
         return (self._hashes(blocks, places) >> np.uint64(64 - _TABLE_BITS)).astype(np.intp)
 
     def _bucket_keys(self, blocks: np.ndarray, last_blocks: np.ndarray) -> np.ndarray:
-        """The suffix hash, and below it the hash of the first block in reach, which splits a common suffix."""
-        prefixes = self._hashes(blocks, last_blocks - self._longest_shift + 1)
-        return self._hashes(blocks, last_blocks) ^ prefixes >> np.uint64(32)
+        """The hash of the whole suffix in reach, which splits the patterns that end in the same block."""
+        keys = self._hashes(blocks, last_blocks)
+        for back in range(self._longest_shift - 1, 0, -self._block):
+            keys = (keys ^ keys >> np.uint64(32)) * _MULTIPLIER + self._hashes(blocks, last_blocks - back)
+        return keys
 
 
 def _words(text: bytes) -> list[bytes]:

@@ -9,7 +9,7 @@ join, and a few bytes per rule reach the tasks.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.names import column
 from feedgate.llm.runtime import unused_name
+from feedgate.llm.spans import let
 from feedgate.operators.bloom import MAX_BYTES, BloomFilter, bloom_filter, filter_bytes
-from feedgate.operators.joins import lookup, salted_join
+from feedgate.operators.joins import lookup, sparse_lookup
 from feedgate.sources.scratch import Snapshot, snapshot
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LOOSEST_LEVEL = 0.05
+# This only sizes the first level of a cascade, which is exact for any number of keys.
+_USUAL_KEYS_PER_URL = 4
+# The lengths of the rules' paths are remembered by their remainder, in a table of this fixed size.
+_LENGTH_SLOTS = 256
 
 
 @dataclass(frozen=True)
@@ -31,13 +36,28 @@ class Cascade:
 
     levels: tuple[BloomFilter, ...]
 
-    def contains(self, key: Column) -> Column:
+    def contains(self, key: Column, words: Sequence[Column] | None = None) -> Column:
         """A key is a member if the first level to deny it, or else the end, is one of non-members."""
         inside = F.lit(False)
-        for level in reversed(self.levels):
-            inside = level.might_contain(key) & ~inside
+        for number, level in reversed(list(enumerate(self.levels))):
+            inside = level.might_contain(key, words=words and words[number]) & ~inside
         return inside
 
+    def with_members(self, rows: DataFrame, name: str, keys: Column) -> DataFrame:
+        """Append as ``name`` the members among the array ``keys``.
+
+        The bits reach the lambda through a column. It is used once, and a generator keeps it apart from the columns
+        before it, so the optimizer inlines it and no row ever holds it.
+        """
+        bits, numbers = unused_name(rows, "bits"), range(len(self.levels))
+        levels = F.struct(*[level.bits.scalar().alias(str(number)) for number, level in enumerate(self.levels)])
+
+        def members(words: Column) -> Column:
+            return F.filter(name, lambda key: self.contains(key, [words[str(number)] for number in numbers]))
+
+        keyed = rows.withColumn(name, F.explode(F.array(keys)))
+        return keyed.withColumn(bits, levels).withColumn(name, let(F.col(bits), members)).drop(bits)
+
 
 def build_cascade(members: Snapshot, universe: DataFrame, n_keys: int, max_bytes: int = MAX_BYTES) -> Cascade | None:
     """The cascade of ``members`` in a ``universe`` of about ``n_keys``; None if it would outgrow ``max_bytes``.
@@ -78,41 +98,63 @@ def judge_urls(
     with a null or another verdict are ignored. Without a fitting rule, ``rule`` is null and the verdict ``default``.
     A URL that is null or has no ``://`` has an empty host and path. Repeated rows are all kept.
 
-    Should a cascade outgrow ``max_bytes``, the same answers come from joins with the rules.
+    One cascade tells which of a URL's hosts have rules, a second which beginnings of its path are listed under
+    those, and a third whether the best rule blocks. So the plan does not grow with the variety of the rules. Should a
+    cascade outgrow ``max_bytes``, the same answers come from a join with the rules.
     """
-    listed = snapshot(_rule_keys(rules))
-    # The ways to cut a key from a URL: so many labels of the host, and so many characters of the path.
-    shapes = sorted(listed.rows.select("n_labels", "n_chars").distinct().collect())
-    cuts = [
-        F.concat(F.substring_index("host", ".", -n_labels), F.substring("path", 1, n_chars))
-        for n_labels, n_chars in shapes
-    ]
+    listed = snapshot(
+        _rule_keys(rules),
+        most_labels=F.max(F.size(F.split("host", r"\."))),
+        longest_path=F.max("n_chars"),
+        lengths=F.collect_set(F.col("n_chars") % _LENGTH_SLOTS),
+    )
     parts = [F.regexp_extract(F.coalesce(column(url), F.lit("")), _HOST_AND_PATH, group) for group in (1, 2)]
     parsed = pages.withColumns({"host": _lower(parts[0]), "path": parts[1]})
-    if not cuts:
+    if not listed.n_rows:
         return parsed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
 
-    keys = listed.narrowed(listed.rows.select("key"))
-    universe = parsed.select(F.explode(F.array(*cuts)).alias("key"))
-    is_listed = build_cascade(keys, universe, pages.count() * len(cuts), max_bytes)
+    best, blocks = unused_name(pages, "best"), unused_name(pages, "blocks")
+    judged = _by_cascades(parsed, listed, best, blocks, max_bytes) or _by_join(parsed, listed, best, blocks)
+    verdict = F.when(F.col(best).isNull(), default).when(F.col(blocks), "block").otherwise("allow")
+    in_order = judged.select(*map(column, parsed.columns), best, blocks)
+    return in_order.withColumns({"rule": F.col(best), "verdict": verdict}).drop(best, blocks)
+
+
+def _by_cascades(urls: DataFrame, listed: Snapshot, best: str, blocks: str, max_bytes: int) -> DataFrame | None:
+    hosts, keys = snapshot(listed.rows.selectExpr("host AS key").distinct()), listed.narrowed(listed.rows.select("key"))
+    n_keys = urls.count() * _USUAL_KEYS_PER_URL
+    for members, candidates in [(hosts, _hosts(listed)), (keys, _keys(F.col(best), listed))]:
+        universe = urls.select(F.explode_outer(candidates).alias("key")).dropna()
+        if (cascade := build_cascade(members, universe, n_keys, max_bytes)) is None:
+            return None
+        urls = cascade.with_members(urls, best, candidates)
     is_blocked = build_cascade(snapshot(listed.rows.where("blocks").select("key")), keys.rows, keys.n_rows, max_bytes)
+    chosen = urls.withColumn(best, F.array_max(F.transform(best, _ranked))["key"])
+    return is_blocked and chosen.withColumn(blocks, is_blocked.contains(F.col(best)))
 
-    names = [unused_name(pages, f"key_{number}") for number in range(len(cuts))]
-    best, blocks = unused_name(pages, "best"), unused_name(pages, "blocks")
-    keyed = parsed.withColumns(dict(zip(names, cuts)))
-    if is_listed and is_blocked:
-        keyed = keyed.withColumns({name: F.when(is_listed.contains(F.col(name)), F.col(name)) for name in names})
-        keyed = keyed.withColumn(best, _longest([F.col(name) for name in names]))
-        judged = keyed.withColumn(blocks, is_blocked.contains(F.col(best)))
-    else:
-        for name in names:
-            found = lookup(keyed, keys.narrowed(keys.rows.toDF(name).withColumn(best, F.col(name))), [name], "left")
-            keyed = snapshot(found.withColumn(name, F.col(best)).drop(best)).rows
-        keyed = keyed.withColumn(best, _longest([F.col(name) for name in names]))
-        judged = salted_join(keyed, listed.rows.select("key", "blocks").toDF(best, blocks), [best], "left")
 
-    verdict = F.when(F.col(best).isNull(), default).when(F.col(blocks), "block").otherwise("allow")
-    return judged.withColumns({"rule": F.col(best), "verdict": verdict}).drop(*names, best, blocks)
+def _by_join(urls: DataFrame, listed: Snapshot, best: str, blocks: str) -> DataFrame:
+    candidates = urls.select("host", "path", F.explode(_keys(_hosts(listed), listed)).alias("key"))
+    fitting = sparse_lookup(candidates, listed.narrowed(listed.rows.select("key", "blocks")), ["key"])
+    winner = F.max_by(F.struct(F.col("key").alias(best), F.col("blocks").alias(blocks)), _ranked(F.col("key")))
+    winners = fitting.groupBy("host", "path").agg(winner.alias("winner")).select("host", "path", "winner.*")
+    return lookup(urls, winners, ["host", "path"], "left")
+
+
+def _hosts(listed: Snapshot) -> Column:
+    """The URL's host and its parents, as far as any rule has that many labels."""
+    n_labels = F.least(F.regexp_count("host", F.lit(r"\.")) + 1, F.lit(listed.metrics["most_labels"]))
+    counts = F.sequence(F.lit(1), n_labels)
+    return F.transform(counts, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+
+
+def _keys(hosts: Column, listed: Snapshot) -> Column:
+    """Each of ``hosts`` with each beginning of the path that is as long as some rule's may be."""
+    slots = set(listed.metrics["lengths"])
+    is_used = F.lit(bytes(slot in slots for slot in range(_LENGTH_SLOTS)))
+    every_length = F.sequence(F.lit(0), F.least(F.length("path"), F.lit(listed.metrics["longest_path"])))
+    lengths = F.filter(every_length, lambda n: F.substr(is_used, n % _LENGTH_SLOTS + 1, F.lit(1)) == b"\1")
+    return F.flatten(F.transform(hosts, lambda host: F.transform(lengths, lambda n: F.concat(host, F.left("path", n)))))
 
 
 def _lower(host: Column) -> Column:
@@ -123,12 +165,11 @@ def _rule_keys(rules: DataFrame) -> DataFrame:
     """A key is host and path together, which is unambiguous for every rule that a URL can fit."""
     host, path = _lower(F.col("host")), F.col("path")
     valid = F.col("verdict").isin("allow", "block") & host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
-    shape = [F.size(F.split(host, r"\.")).alias("n_labels"), F.length(path).alias("n_chars")]
-    keys = rules.where(valid).groupBy(F.concat(host, path).alias("key"), *shape)
+    key, n_chars = F.concat(host, path).alias("key"), F.length(path).alias("n_chars")
+    keys = rules.where(valid).groupBy(key, host.alias("host"), n_chars)
     return keys.agg(F.bool_or(F.col("verdict") == "block").alias("blocks"))
 
 
-def _longest(keys: list[Column]) -> Column:
-    """The longest of the non-null ``keys``. They come in the order of their hosts, so the later wins a tie."""
-    ranked = [F.struct(F.length(key), F.lit(place), key.alias("key")) for place, key in enumerate(keys)]
-    return F.array_max(F.array(*ranked))["key"]
+def _ranked(key: Column) -> Column:
+    """Orders keys by their length, and then by that of their host."""
+    return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))

@@ -18,7 +18,14 @@ def character_table(replacement: Callable[[str], str]) -> np.ndarray:
 
 def spaced_words(text: str, table: np.ndarray) -> np.ndarray:
     """The code points of ``text`` after ``table``, with exactly one space around each word. Zeros are left out."""
-    codes = table.take(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32))
+    return continued(np.empty(0, np.uint32), f" {text} ", table)
+
+
+def continued(earlier: np.ndarray, text: str, table: np.ndarray) -> np.ndarray:
+    """The code points ``earlier``, and then those of ``text`` after ``table``, without zeros or repeated spaces."""
+    codes = table.take(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+    if len(earlier):
+        codes = np.concatenate([earlier, codes])
     if not codes.all():
         codes = codes[codes != 0]
     keep = codes != SPACE

@@ -8,22 +8,24 @@ decoding process in ternary error-correcting output codes", 2010).
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.errors import FeedgateError
 from feedgate.functions.names import column
-from feedgate.llm.characters import character_table, spaced_words
+from feedgate.llm.characters import character_table, continued
 from feedgate.llm.runtime import batch_function, chance, map_batches, text_of, with_results
-from feedgate.sources.scratch import snapshot
+from feedgate.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 
@@ -36,6 +38,9 @@ _BLOCK_CHARS = 2**16
 _SMOOTHING = 0.05
 _MOST_CONFIDENCE = 4.0
 _LONGEST_EXHAUSTIVE_CODE = 31
+# The field of 128 elements, modulo x^7 + x + 1.
+_FIELD_SIZE, _FIELD_POLYNOMIAL = 128, 0b1000_0011
+_HELD_LANGUAGES = 16
 
 
 @dataclass(frozen=True)
@@ -65,42 +70,55 @@ class LanguageModel:
 
 
 def codewords(n_languages: int) -> np.ndarray:
-    """Rows of 1 and -1 that lie far apart: every split of a few languages, or else rows of a Hadamard matrix."""
-    rows = np.arange(n_languages)[:, None]
+    """Rows of 1 and -1 that lie far apart, with at most 127 bits however many languages there are.
+
+    A few languages are split in every way, and up to 128 get the rows of a Hadamard matrix. Beyond that each further
+    digit of the language's number adds a row with shuffled columns, which gives Gold codes: 16,384 of them still
+    differ in 56 bits.
+    """
+    numbers = np.arange(n_languages)
     n_splits = 2 ** max(n_languages - 1, 0) - 1
     if n_splits <= _LONGEST_EXHAUSTIVE_CODE:
-        return 2.0 * (np.arange(1, n_splits + 1) >> rows & 1) - 1
+        return 2.0 * (np.arange(1, n_splits + 1) >> numbers[:, None] & 1) - 1
     matrix = np.ones((1, 1))
-    while len(matrix) < n_languages:
+    while len(matrix) < min(n_languages, _FIELD_SIZE):
         matrix = np.block([[matrix, matrix], [matrix, -matrix]])
-    return matrix[:n_languages, 1:]
+    code, exponent = matrix[numbers % _FIELD_SIZE, 1:], 1
+    while (numbers := numbers // _FIELD_SIZE).any():
+        exponent += 2
+        code = code * matrix[numbers % _FIELD_SIZE][:, _field_powers(exponent)]
+    return code
+
+
+def _field_powers(exponent: int) -> np.ndarray:
+    """The numbers 1 to 127, each to this power in the field of 128 elements."""
+    elements = [1]
+    while len(elements) < _FIELD_SIZE - 1:
+        doubled = 2 * elements[-1]
+        elements.append(doubled ^ _FIELD_POLYNOMIAL if doubled >= _FIELD_SIZE else doubled)
+    return np.take(elements, np.argsort(elements) * exponent % len(elements))
 
 
 def train_language_model(
-    examples: DataFrame, text: str = "text", label: str = "lang", tuning_rows: int = 2000, max_languages: int = 128
+    examples: DataFrame, text: str = "text", label: str = "lang", tuning_rows: int = 2000
 ) -> LanguageModel:
     """Learn from all ``examples`` that have a label and a letter; without any, the model knows no language.
 
-    Tasks add up n-gram counts before they are shuffled. The trust in each bit is then measured on about
-    ``tuning_rows`` rows of each language. The model's size depends only on the number of languages, so more than
-    ``max_languages`` labels are refused as a sign of a wrong column.
+    Tasks add up n-gram counts before they are shuffled, and the classifiers take in one language's counts at a time,
+    so there may be any number of languages. The trust in each bit is then measured on about ``tuning_rows`` rows of
+    each language.
     """
     labelled = examples.select(text_of(text).alias("text"), column(label).cast("string").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull())
-    if labelled.select("label").distinct().limit(max_languages + 1).count() > max_languages:
-        raise FeedgateError(f"{label} holds more than {max_languages} languages")
-
     partial_counts = map_batches(labelled, "label string, bucket int, n bigint", _count_grams)
-    totals = snapshot(partial_counts.groupBy("label", "bucket").agg(F.sum("n").alias("n"))).rows.toArrow()
-    languages, rows = np.unique(totals["label"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(languages), _BUCKETS + 1))
-    counts[rows, totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+    totals = checkpoint(partial_counts.groupBy("label", "bucket").agg(F.sum("n").alias("n")))
+    n_texts = dict(sorted(totals.where(F.col("bucket") == _TEXT_COUNT).select("label", "n").collect()))
 
-    model = _fit_bits(tuple(languages), counts[:, :_BUCKETS], counts[:, _TEXT_COUNT])
-    if len(languages) < 2:
+    model = _fit_bits(n_texts, _counts_by_language(totals, list(n_texts)))
+    if len(n_texts) < 2:
         return model
-    shares = {language: tuning_rows / n for language, n in zip(languages, counts[:, _TEXT_COUNT].tolist())}
-    share = F.create_map(*[F.lit(part) for entry in shares.items() for part in entry])
+    shares = {language: tuning_rows / n for language, n in n_texts.items()}
+    share = F.from_json(F.lit(json.dumps(shares)), "map<string, double>")
     sample = labelled.where(chance(F.col("text")) < F.try_element_at(share, F.col("label")))
     return replace(model, trust=_measure_trust(model, sample))
 
@@ -135,38 +153,66 @@ def _letters() -> np.ndarray:
 
 
 def _gram_buckets(text: str) -> Iterator[np.ndarray]:
-    for start in range(0, len(text), _BLOCK_CHARS):
-        codes = spaced_words(text[start : start + _BLOCK_CHARS], _letters())
+    """Block by block. Each starts with the end of the one before it, so no n-gram is lost or counted twice."""
+    padded, carried = f" {text} ", np.empty(0, np.uint32)
+    for start in range(0, len(padded), _BLOCK_CHARS):
+        codes = continued(carried, padded[start : start + _BLOCK_CHARS], _letters())
         hashes = [codes * _MULTIPLIER]
         for length in range(1, _LONGEST_GRAM):
             shorter = hashes[-1][:-1]
             hashes.append((shorter ^ (shorter >> 15) ^ codes[length:]) * _MULTIPLIER)
-        yield (np.concatenate(hashes) >> (32 - _BUCKET_BITS)).astype(np.intp)
+        unseen = [grams[max(len(carried) - length, 0) :] for length, grams in enumerate(hashes)]
+        yield (np.concatenate(unseen) >> (32 - _BUCKET_BITS)).astype(np.intp)
+        carried = codes[1 - _LONGEST_GRAM :]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The counts of the first languages are held for the whole task, and those of the others for one batch."""
     counts = defaultdict(lambda: np.zeros(_BUCKETS + 1, np.int64))
+
+    def handed_over(label: str) -> dict:
+        seen = np.flatnonzero(totals := counts.pop(label))
+        return {"label": [label] * len(seen), "bucket": seen, "n": totals[seen]}
+
     for batch in batches:
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            if _has_letter(text):
+        rows = sorted(zip(batch["label"].to_pylist(), batch["text"].to_pylist()), key=itemgetter(0))
+        for label, own_rows in groupby(rows, itemgetter(0)):
+            for text in filter(_has_letter, map(itemgetter(1), own_rows)):
                 counts[label][_TEXT_COUNT] += 1
                 for buckets in _gram_buckets(text):
                     np.add.at(counts[label], buckets, 1)
-    for label, totals in counts.items():
-        seen = np.flatnonzero(totals)
-        yield {"label": [label] * len(seen), "bucket": seen, "n": totals[seen]}
+            if len(counts) > _HELD_LANGUAGES:
+                yield handed_over(label)
+    yield from map(handed_over, list(counts))
+
+
+def _counts_by_language(totals: DataFrame, languages: list[str]) -> Iterator[np.ndarray]:
+    for first in range(0, len(languages), _HELD_LANGUAGES):
+        some = languages[first : first + _HELD_LANGUAGES]
+        numbered = totals.select((F.array_position(F.lit(some), F.col("label")) - 1).alias("row"), "bucket", "n")
+        found = numbered.where((F.col("row") >= 0) & (F.col("bucket") < _BUCKETS)).toArrow()
+        counts = np.zeros((len(some), _BUCKETS))
+        counts[found["row"].to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()
+        yield from counts
 
 
-def _fit_bits(languages: tuple[str, ...], counts: np.ndarray, n_texts: np.ndarray) -> LanguageModel:
+def _fit_bits(n_texts: Mapping[str, int], counts: Iterable[np.ndarray]) -> LanguageModel:
     """Languages weigh the same within a side of a bit, so that a large one does not drown its partners."""
-    code = codewords(len(languages))
-    frequencies = counts / counts.sum(axis=1, keepdims=True)
-    background = (frequencies.sum(axis=0) + 1 / _BUCKETS) / (len(languages) + 1)
-    smoothed = (1 - _SMOOTHING) * frequencies + _SMOOTHING * background
+    code, sizes = codewords(len(n_texts)), np.array(list(n_texts.values()))
     ones, zeros = code > 0, code < 0
-    weights = np.log(smoothed.T @ (ones / ones.sum(axis=0))) - np.log(smoothed.T @ (zeros / zeros.sum(axis=0)))
-    bias = np.log(n_texts @ ones) - np.log(n_texts @ zeros)
-    return LanguageModel(languages, code, np.ascontiguousarray(weights, np.float32), bias, np.ones_like(code))
+    if_set, if_clear = (np.zeros((_BUCKETS, code.shape[1]), np.float32) for _ in range(2))
+    background = np.full(_BUCKETS, 1 / _BUCKETS)
+    for own, set_shares, clear_shares in zip(counts, ones / ones.sum(axis=0), zeros / zeros.sum(axis=0)):
+        seen = np.flatnonzero(own)
+        frequencies = own[seen] / own.sum()
+        background[seen] += frequencies
+        for side, shares in [(if_set, set_shares), (if_clear, clear_shares)]:
+            side[seen] += np.multiply.outer(frequencies, (1 - _SMOOTHING) * shares, dtype=np.float32)
+    for side in (if_set, if_clear):
+        side += _SMOOTHING * background[:, None] / (len(sizes) + 1)
+    weights = np.log(np.divide(if_set, if_clear, out=if_set), out=if_set)
+    bias = np.log(sizes @ ones) - np.log(sizes @ zeros)
+    return LanguageModel(tuple(n_texts), code, weights, bias, np.ones_like(code))
 
 
 def _measure_trust(model: LanguageModel, sample: DataFrame) -> np.ndarray:

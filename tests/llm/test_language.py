@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
 from itertools import combinations
+from math import exp, log
 from random import Random
 
 import numpy as np
 import pytest
 
-from feedgate.errors import FeedgateError
+from feedgate.llm import language
 from feedgate.llm.jobs import predict_languages
 from feedgate.llm.language import codewords, identify_languages, train_language_model
 from feedgate.sources.tables import read_table
@@ -66,9 +69,61 @@ def test_no_language_or_a_single_one(spark, rows, expected):
     assert identify_languages(documents(spark, ["words"]), model).first().lang_pred == expected
 
 
-def test_a_column_of_too_many_labels_is_refused(spark):
-    with pytest.raises(FeedgateError, match="more than 2"):
-        train_language_model(table(spark, LABELLED, [("a", lang) for lang in "xyz"]), max_languages=2)
+def test_hundreds_of_languages_train_and_predict_with_codewords_of_bounded_length(spark):
+    code = codewords(3000)
+    assert code.shape == (3000, 127) and (code @ code.T - 127 * np.eye(3000)).max() <= 127 - 2 * 56
+    random = Random(0)
+    alphabets = {f"l{n:03}": "".join(random.sample("abcdefghijklmnopqrstuvwxyzαβγδεζηθ", 6)) for n in range(200)}
+    rows = [(prose(random, 150, letters), lang) for _ in range(3) for lang, letters in alphabets.items()]
+    unseen = documents(spark, [prose(random, 100, letters) for letters in alphabets.values()])
+    found = column_by_id(identify_languages(unseen, train_language_model(table(spark, LABELLED, rows))), "lang_pred")
+    assert np.mean(np.array(found) == list(alphabets)) > 0.95
+
+
+def plain_buckets(text: str) -> list[int]:
+    spaced, buckets = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""]), []
+    for start in range(len(spaced)):
+        hashed = 0
+        for char in spaced[start : start + 4]:
+            hashed = (hashed ^ hashed >> 15 ^ ord(char)) * 0x9E3779B1 % 2**32
+            buckets.append(hashed >> 15)
+    return buckets
+
+
+@pytest.mark.parametrize("block_chars", [1, 2, 7, 2**16])
+def test_the_size_of_a_block_changes_no_count(monkeypatch, block_chars):
+    monkeypatch.setattr(language, "_BLOCK_CHARS", block_chars)
+    text = "Ünïcode,   words 12 and" + "long" * 9 + " x!"
+    assert sorted(np.concatenate(list(language._gram_buckets(text)))) == sorted(plain_buckets(text))
+
+
+def test_margins_and_decoding_equal_plain_counting(spark):
+    random, names = Random(0), ["l0", "l1", "l2"]
+    rows = [(prose(random, 40, LETTERS[name]), name) for name in [*names, "l1"]]
+    model, text = train_language_model(table(spark, LABELLED, rows)), prose(random, 30, LETTERS["l2"])
+    counts = [Counter(bucket for own, lang in rows if lang == name for bucket in plain_buckets(own)) for name in names]
+
+    def evidence(side: list[int]) -> float:
+        total = log(sum(names.index(lang) in side for _, lang in rows))
+        for bucket in plain_buckets(text):
+            shares = [own[bucket] / own.total() for own in counts]
+            total += log(0.95 * np.mean([shares[row] for row in side]) + 0.05 * (sum(shares) + 2**-17) / 4)
+        return total
+
+    sides = [[[row for row in range(3) if bit[row] == sign] for sign in (1, -1)] for bit in model.codewords.T]
+    margins = [4 * (evidence(ones) - evidence(zeros)) / (len(plain_buckets(text)) + 1) for ones, zeros in sides]
+    losses = [
+        sum(trust * log(1 + exp(-sign * margin)) for trust, sign, margin in zip(trusts, word, margins))
+        for trusts, word in zip(model.trust, model.codewords)
+    ]
+    found = identify_languages(documents(spark, [text]), model).first()
+    assert found.lang_pred == names[np.argmin(losses)] == "l2"
+    assert found.score == pytest.approx(exp(-min(losses)) / sum(exp(-loss) for loss in losses), rel=1e-4)
+
+
+def test_of_tied_languages_the_first_by_name_wins(spark):
+    model = train_language_model(table(spark, LABELLED, [("same words", "b"), ("same words", "a")]))
+    assert tuple(identify_languages(documents(spark, ["same"]), model).first())[2:] == ("a", 0.5, True)
 
 
 def test_held_out_accuracy(spark, sample_dir):

@@ -1,9 +1,9 @@
 """Score toxicity with a weighted lexicon, matched by Aho-Corasick.
 
-Text and lexicon are folded alike, so look-alike letters and digits do not hide a word. A match inside an exception
-phrase does not count. The weights of the matches are summed and divided by the length, and that density becomes a
-score from 0 to 1. The lexicon and that last step can be learned from labelled documents in any language that
-separates its words.
+Text and lexicon are folded alike, so accents, look-alike letters and digits do not hide a word. A match inside an
+exception phrase does not count. The weights of the matches are summed and divided by the length, and that density
+becomes a score from 0 to 1. The lexicon and that last step can be learned from labelled documents in any language
+that separates its words.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ _LOOK_ALIKES = {
     "o": "оο0", "p": "рρ", "s": "ѕ5", "t": "тτ7", "u": "υ", "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ",
 }
 _PLAIN = {alike: letter for letter, alikes in _LOOK_ALIKES.items() for alike in alikes}
+# The accents of Latin, Greek and Cyrillic letters. The marks of other scripts tell words apart, and stay.
+_ACCENT = re.compile(r"[\u0300-\u036f]")
 # Symbols stand in for letters only where a letter follows; elsewhere they are punctuation.
 _SYMBOLS = str.maketrans("@$!", "asi")
 _SYMBOL_IN_WORD = re.compile(r"[@$!](?<![@$!].)(?<!\W!)(?<!^!)[@$!]?(?=\w)")
@@ -66,7 +68,7 @@ class ToxicityModel:
 
     lexicon: Mapping[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
-    threshold: float = 0.008
+    threshold: float = 0.01
     slope: float = 5.0
 
     @cached_property
@@ -128,13 +130,12 @@ def train_toxicity_model(
     text: str = "text",
     label: str = "toxic",
     max_rows: int = 50_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Extend and reweigh the model ``start`` from at most ``max_rows`` labelled documents.
 
-    A word's weight is the chance that it is a toxic word, given how many toxic and clean documents hold it; the
-    ``max_terms`` heaviest are kept. Copies and near copies count once, or every word of a much-copied toxic text
-    would look toxic. Null ids and labels are skipped, and an id with both labels is toxic. Without examples of
+    A word's weight is the chance that it is a toxic word, given how many toxic and clean documents hold it, and
+    every word with a telling weight is kept. Copies and near copies count once, or every word of a much-copied toxic
+    text would look toxic. Null ids and labels are skipped, and an id with both labels is toxic. Without examples of
     both classes, ``start`` is returned.
     """
     known = labels.select(column(doc_id).alias("id"), (column(label).cast("int") > 0).alias("toxic")).dropna()
@@ -144,7 +145,7 @@ def train_toxicity_model(
     if not (n_toxic and n_clean):
         return start
 
-    model = replace(start, lexicon=_learn_weights(examples, start.lexicon, n_toxic / (n_toxic + n_clean), max_terms))
+    model = replace(start, lexicon=_learn_weights(examples, start.lexicon, n_toxic / (n_toxic + n_clean)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     density = batch_function(
         docs.sparkSession, "double", lambda values: [shared.value.weigh(value)[0] for value in values.to_pylist()]
@@ -156,8 +157,11 @@ def train_toxicity_model(
 @cache
 def _folded_characters() -> np.ndarray:
     def folded(char: str) -> str:
-        category, lower = unicodedata.category(char), char.lower()[0]
-        return "" if category == "Cf" else _PLAIN.get(lower, lower) if category[0] in "LMN" else " "
+        category = unicodedata.category(char)
+        if category[0] not in "LMN":
+            return "" if category == "Cf" else " "
+        bare = unicodedata.normalize("NFC", _ACCENT.sub("", unicodedata.normalize("NFD", char.lower())))
+        return _PLAIN.get(bare, bare)
 
     return character_table(folded)
 
@@ -190,7 +194,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {"word": list(words), "toxic": [toxic] * len(words), "n": list(words.values())}
 
 
-def _learn_weights(examples: DataFrame, seeds: Mapping[str, float], toxic_share: float, max_terms: int) -> dict:
+def _learn_weights(examples: DataFrame, seeds: Mapping[str, float], toxic_share: float) -> dict:
     """Seeds start from their own weight, other words from a faint prior; each document shifts the odds."""
     purity = max(_TOXIC_WORD_PURITY, (1 + toxic_share) / 2)
     if_toxic, if_clean = np.log([purity / toxic_share, (1 - purity) / (1 - toxic_share)]).tolist()
@@ -202,7 +206,7 @@ def _learn_weights(examples: DataFrame, seeds: Mapping[str, float], toxic_share:
     is_seed = F.col("word").isin(list(terms))
     telling = evidence.where(is_seed | (F.col("evidence") >= _logit(_LEAST_WEIGHT) - _logit(_TOXIC_WORD_PRIOR)))
     lexicon = dict(seeds)
-    for word, shift in telling.orderBy(~is_seed, F.desc("evidence"), "word").limit(max_terms).collect():
+    for word, shift in sorted(telling.collect()):
         term = terms.get(word, word)
         lexicon[term] = round(float(_sigmoid(_logit(seeds.get(term, _TOXIC_WORD_PRIOR)) + shift)), 6)
     return lexicon

@@ -5,6 +5,8 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from feedgate.llm.jobs import rate_toxicity
 from feedgate.llm.toxicity import INSULTS, ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
@@ -12,6 +14,7 @@ from feedgate.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, table, words
 
 LABELS = "doc_id bigint, toxic int"
+PHRASES = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).map(" ".join)
 MODEL = ToxicityModel(INSULTS)
 
 
@@ -22,6 +25,7 @@ MODEL = ToxicityModel(INSULTS)
         ("1d10t and l0$er, $tup!d", ["idiot", "loser", "stupid"]),
         ("іdіоt mοrοn", ["idiot", "moron"]),
         ("ｓｃｕｍ, pa\u200bthetic$$$", ["pathetic", "scum"]),
+        ("ídíót mörön, sçu\u0336m", ["idiot", "moron", "scum"]),
         ("just shut \n up", ["shut up"]),
         ("an oxymoron, a closer look", []),
         ("the trash can by the pond scum", []),
@@ -37,6 +41,36 @@ def test_matches_are_summed_and_divided_by_the_length():
     assert MODEL.score(MODEL.weigh("idiot " + "word " * 2000)[0]) < 0.5 < MODEL.score(MODEL.weigh("idiot moron")[0])
 
 
+def test_one_stray_match_does_not_condemn_a_short_text():
+    assert MODEL.score(MODEL.weigh("Take out the trash.")[0]) < 0.5
+
+
+@settings(deadline=None)
+@given(st.dictionaries(PHRASES, st.floats(0, 1), max_size=6), st.lists(PHRASES, max_size=3), st.lists(PHRASES))
+def test_the_automaton_equals_a_plain_search_for_each_phrase(lexicon, exceptions, phrases):
+    text = " ".join(phrases).split()
+
+    def places(phrase: str) -> list[range]:
+        size = len(phrase.split())
+        return [range(at, at + size) for at in range(len(text)) if text[at : at + size] == phrase.split()]
+
+    excused = [set(place) for phrase in exceptions for place in places(phrase)]
+    terms = [term for term in lexicon for place in places(term) if not any(set(place) <= own for own in excused)]
+    density, found = ToxicityModel(lexicon, tuple(exceptions)).weigh(", ".join(text).upper())
+    assert found == sorted(set(terms))
+    assert density == pytest.approx(sum(map(lexicon.get, terms)) / max(len(text), 100))
+
+
+def test_every_telling_word_enters_the_lexicon(spark):
+    random = Random(0)
+    telling = sorted(set(words(random, 40_000)))[:25_000]
+    orders = [random.sample(telling, len(telling)) for _ in range(4)]
+    toxic = [" ".join(order[first::5]) for order in orders for first in range(5)]
+    texts = toxic + [" ".join(words(random, 5, "qxyj")) for _ in range(2000)]
+    labels = table(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    assert set(telling) <= set(train_toxicity_model(documents(spark, texts), labels).lexicon)
+
+
 def test_a_lexicon_is_learned_and_copies_do_not_taint_their_words(spark):
     random = Random(0)
     vocabulary, rude = words(random, 3000), words(random, 6)

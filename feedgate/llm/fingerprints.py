@@ -1,17 +1,20 @@
 """Merkle trees over the paragraphs and sections of a text.
 
-Equal roots mean equal texts. Where roots differ, only the sections whose digests differ are opened to find the
-edited paragraphs. A paragraph is a line with the line breaks that follow it, so the leaves cover every character.
-A section ends at a blank line, before a Markdown heading, or after a paragraph that its own digest selects. So
-an insertion changes the sections around it and leaves the others as they were.
+Equal roots mean equal texts. Where roots differ, only the branches whose digests differ are opened to find the
+edits. A paragraph is a line with the line breaks that follow it, so paragraphs cover every character. A section ends
+at a blank line, before a Markdown heading, or after a paragraph that its own digest selects. A long paragraph is cut
+into leaves of about a sentence, at places that the characters just before them select. So an insertion changes the
+leaves and sections around it, and leaves the others as they were.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import compress, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,24 +25,28 @@ from pyspark.sql import functions as F
 from feedgate.functions.names import column
 from feedgate.llm.runtime import batch_function, text_of
 
-TREE = "root string, sections binary, paragraphs binary"
+TREE = "root string, sections binary, paragraphs binary, leaves binary"
 COMPARISON = "likeness double, removed array<struct<start:int,end:int>>, added array<struct<start:int,end:int>>"
 
 _PARAGRAPH = re.compile(r"[^\n]+(?:\n[\r\n]*)?|\n[\r\n]*")
 _BLANK_LINE = ("\n\n", "\n\r\n")
 _PARAGRAPHS_PER_SECTION = 8
+# One place in _CUT_SPACING is selected, by the hash of the _CUT_WINDOW characters before it.
+_CUT_WINDOW, _CUT_SPACING, _SHORTEST_LEAF, _LONGEST_LEAF = 8, 96, 24, 512
+_MULTIPLIER = np.uint32(0x9E3779B1)
 # Each level hashes under its own prefix, so that no text can pose as an inner node.
-_LEAF, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
-# A stored node: the head of its digest, and its end in paragraphs (sections) or code points (paragraphs).
+_LEAF, _SECTION, _ROOT, _PARAGRAPH_NODE = b"\x00", b"\x01", b"\x02", b"\x03"
+# A stored node: the head of its digest, and its end in nodes of the level below, or for a leaf in code points.
 _NODE = np.dtype([("digest", "V16"), ("end", "<u4")])
 
 
 class Tree(NamedTuple):
-    """A root in hex, and the two levels below it as packed nodes."""
+    """A root in hex, and the three levels below it as packed nodes."""
 
     root: str
     sections: bytes
     paragraphs: bytes
+    leaves: bytes
 
 
 def with_trees(docs: DataFrame, **trees: str) -> DataFrame:
@@ -54,9 +61,9 @@ def with_trees(docs: DataFrame, **trees: str) -> DataFrame:
 def with_comparisons(docs: DataFrame, **comparisons: tuple[str, str]) -> DataFrame:
     """Append a comparison for each ``name=("old tree column", "new tree column")``; null if a tree is null.
 
-    ``likeness`` is the share of both texts' characters that lie in paragraphs they have in common, 1 for equal
-    texts. ``removed`` and ``added`` are the other paragraphs, as spans of code points in the old and the new text.
-    A paragraph that only moved is no edit, and a repeated one matches as often as both texts hold it.
+    ``likeness`` is the share of both texts' characters that lie in leaves they have in common, 1 for equal
+    texts. ``removed`` and ``added`` are the other leaves, as spans of code points in the old and the new text.
+    A leaf that only moved is no edit, and a repeated one matches as often as both texts hold it.
     """
 
     def compare_all(old: pa.Array, new: pa.Array) -> Iterator[tuple | None]:
@@ -74,35 +81,56 @@ def same_text(old: str, new: str) -> Column:
 
 def merkle_tree(text: str) -> Tree:
     """The tree of one text."""
-    leaves, sections, section, end = [], [], sha256(_SECTION), 0
-    for paragraph in _PARAGRAPH.findall(text):
-        digest = sha256(_LEAF + paragraph.encode()).digest()
-        end += len(paragraph)
-        leaves.append((digest, end))
-        section.update(digest)
+    paragraph_ends = [found.end() for found in _PARAGRAPH.finditer(text)]
+    leaf_ends = _leaf_ends(text, paragraph_ends)
+    leaves = [sha256(_LEAF + text[start:end].encode()).digest() for start, end in pairwise([0, *leaf_ends])]
+    last_leaves = [bisect_right(leaf_ends, end) for end in paragraph_ends]
+    paragraphs = _parents(_PARAGRAPH_NODE, leaves, last_leaves)
+
+    def ends_section(digest: bytes, end: int) -> bool:
         selected = digest[-1] % _PARAGRAPHS_PER_SECTION == 0
-        if selected or end == len(text) or text[end] == "#" or paragraph.endswith(_BLANK_LINE):
-            sections.append((section.digest(), len(leaves)))
-            section = sha256(_SECTION)
-    root = sha256(_ROOT + b"".join(digest for digest, _ in sections))
-    return Tree(root.hexdigest(), _packed(sections), _packed(leaves))
+        return selected or end == len(text) or text[end] == "#" or text.endswith(_BLANK_LINE, 0, end)
+
+    last_paragraphs = list(compress(count(1), map(ends_section, paragraphs, paragraph_ends)))
+    sections = _parents(_SECTION, paragraphs, last_paragraphs)
+    levels = [(sections, last_paragraphs), (paragraphs, last_leaves), (leaves, leaf_ends)]
+    return Tree(sha256(_ROOT + b"".join(sections)).hexdigest(), *[_packed(*level) for level in levels])
 
 
 def compare_trees(old: Tree, new: Tree) -> tuple[float, list, list]:
     """The likeness of two texts, and the spans that only the old and only the new one holds."""
     if old.root == new.root:
         return 1.0, [], []
-    old_leaves, new_leaves = _nodes(old.paragraphs), _nodes(new.paragraphs)
-    old_sections, new_sections = _nodes(old.sections), _nodes(new.sections)
-    old_open = [leaf for _, start, end in _unmatched(old_sections, new_sections) for leaf in old_leaves[start:end]]
-    new_open = [leaf for _, start, end in _unmatched(new_sections, old_sections) for leaf in new_leaves[start:end]]
-    removed, added = _spans(_unmatched(old_open, new_open)), _spans(_unmatched(new_open, old_open))
-    n_chars = sum(leaves[-1][2] for leaves in (old_leaves, new_leaves) if leaves)
+    removed = added = [(b"", 0, None)]
+    for old_level, new_level in zip(map(_nodes, old[1:]), map(_nodes, new[1:])):
+        old_open = [node for _, start, end in removed for node in old_level[start:end]]
+        new_open = [node for _, start, end in added for node in new_level[start:end]]
+        removed, added = _unmatched(old_open, new_open), _unmatched(new_open, old_open)
+    removed, added = _spans(removed), _spans(added)
+    n_chars = sum(leaves[-1][2] for leaves in (old_level, new_level) if leaves)
     return 1 - sum(end - start for start, end in removed + added) / n_chars, removed, added
 
 
-def _packed(nodes: list[tuple[bytes, int]]) -> bytes:
-    return b"".join([digest[: _NODE["digest"].itemsize] + end.to_bytes(4, "little") for digest, end in nodes])
+def _leaf_ends(text: str, paragraph_ends: list[int]) -> list[int]:
+    """A selected place cuts unless another, or a border of its paragraph, is near. So no cut depends on far text."""
+    hashes, width = np.frombuffer(text.encode("utf-32-le"), np.uint32), 1
+    while width < _CUT_WINDOW:
+        hashes, width = (hashes[:-width] ^ hashes[width:] * _MULTIPLIER >> 7) * _MULTIPLIER, 2 * width
+    selected, ends = (np.flatnonzero(hashes < 2**32 // _CUT_SPACING) + _CUT_WINDOW).tolist(), [0]
+    for start, end in pairwise([0, *paragraph_ends]):
+        inside = selected[bisect_right(selected, start + _CUT_WINDOW) : bisect_right(selected, end - _SHORTEST_LEAF)]
+        for cut in [*[place for before, place in pairwise([start, *inside]) if place - before >= _SHORTEST_LEAF], end]:
+            ends += [*range(ends[-1] + _LONGEST_LEAF, cut, _LONGEST_LEAF), cut]
+    return ends[1:]
+
+
+def _parents(prefix: bytes, digests: list[bytes], ends: list[int]) -> list[bytes]:
+    return [sha256(prefix + b"".join(digests[start:end])).digest() for start, end in pairwise([0, *ends])]
+
+
+def _packed(digests: list[bytes], ends: list[int]) -> bytes:
+    size = _NODE["digest"].itemsize
+    return b"".join([digest[:size] + end.to_bytes(4, "little") for digest, end in zip(digests, ends)])
 
 
 def _nodes(packed: bytes) -> list[tuple[bytes, int, int]]:

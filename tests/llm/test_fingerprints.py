@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -35,6 +36,16 @@ def test_an_insertion_changes_only_the_sections_around_it():
     assert len(old_sections) > 20 and len(new_sections - old_sections) <= 2
 
 
+@pytest.mark.parametrize("gap", [" ", ""])
+def test_edits_are_located_inside_one_long_paragraph(gap):
+    text, other = (prose(Random(seed), 2500).replace(" ", gap)[:10_000] for seed in range(2))
+    likeness, _, ((start, end),) = compare_trees(merkle_tree(text), merkle_tree(text[:4321] + "é" + text[4321:]))
+    assert likeness > 0.93 and start <= 4321 < end
+    assert 0.45 < compare_trees(merkle_tree(text), merkle_tree(text[:5000] + other[:5000]))[0] <= 0.5
+    assert compare_trees(merkle_tree(text), merkle_tree(other))[0] == 0
+    assert compare_trees(merkle_tree(f"{text}\n{other}\n"), merkle_tree(f"{other}\n{text}\n"))[0] == 1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(n, text, (text or "") + "!" * (n % 2), "taken") for n, text in enumerate(ODD_TEXTS)]
     docs = table(spark, "doc_id bigint, text string, other string, old string", rows)

@@ -69,7 +69,8 @@ def write_archives(
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id is a response
     and the others are revisits, which hold no payload. Only those pages are ever shuffled. A null payload is
     empty, a null URL is ``about:blank``, and a null id is the lowest. Repeated rows give repeated records, and
-    other columns are not stored. A file is closed once it has ``file_bytes``.
+    other columns are not stored. A file is closed once it has ``file_bytes``, but a very long payload is always
+    written whole, as one record. An empty table gives an empty index.
     """
     spark, folder = pages.sparkSession, qualified(pages.sparkSession, folder)
     content = F.coalesce(column(payload).cast("binary"), F.lit(b""))

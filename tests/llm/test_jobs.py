@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from hashlib import sha256
+from zlib import crc32
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from feedgate.catalog import sql_for
 from feedgate.llm import jobs
 from tests.comparing import checked_side_by_side, difference_from_sql
 from tests.llm.corpus import ODD_TEXTS, write_corpus
+from tests.tables import rows_of
 
 EXACT_JOBS = ["benchmark_overlap", "group_near_duplicates", "filter_page_urls"]
 OTHER_JOBS = [
@@ -48,3 +55,26 @@ def test_the_other_jobs_answer_for_every_row(spark, folders, tables, n_rows):
     with checked_side_by_side(OTHER_JOBS, run) as futures:
         for name, future in futures.items():
             assert sorted(row[0] for row in future.result()) == list(range(n_rows)), name
+
+
+def test_shards_report_the_size_and_checksum_of_each_text(spark, folders):
+    found = rows_of(jobs.shard_documents(spark, folders["odd"]), "doc_id", "size", "text_crc32", "law", "grown_shard")
+    encoded = [(text or "").encode() for text in TEXTS]
+    assert found == [(doc_id, len(text) + 1, crc32(text), "rows", None) for doc_id, text in enumerate(encoded)]
+
+
+def test_pieces_report_the_checksum_of_their_ids(spark, tmp_path):
+    tokenizer, expected = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER_FILE}"), []
+    for doc_id, text in enumerate(ODD_TEXTS):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        pieces = {start: ids[start : start + 4096] for start in range(0, len(ids), 4096)}
+        expected += [(doc_id, start, len(piece), crc32(piece), len(ids)) for start, piece in pieces.items()]
+    packed = jobs.pack_documents(spark, write_corpus(tmp_path, documents=list(enumerate(ODD_TEXTS))))
+    assert rows_of(packed, "doc_id", "start", "length", "ids_crc32", "doc_tokens") == expected
+
+
+def test_secrets_are_counted_and_summed_up_by_kind(spark, tmp_path):
+    # The keys are made up for the test.
+    text, listed = "é token=" + "ab12" * 6 + " AKIA" + "Q" * 16, "assign:8:32,hex:8:32,access:33:53"
+    found = jobs.scan_secrets(spark, write_corpus(tmp_path, documents=[(1, text), (2, None)])).drop("spans")
+    assert rows_of(found) == [(1, 1, 1, 1, sha256(listed.encode()).hexdigest()), (2, 0, 0, 0, sha256().hexdigest())]

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -43,3 +44,29 @@ def test_shards_are_even_and_gapless_despite_nulls_and_repeated_rows(either_spar
     assert sum(map(len, slots)) == n_rows and max(map(len, slots)) - min(map(len, slots)) <= 1
     along = [row.curve_index for row in sorted(sharded, key=lambda row: (row.shard, row.slot))]
     assert along == sorted(along)
+
+
+def test_shards_equal_plain_quantising_sorting_and_cutting(either_spark):
+    random = Random(0)
+    shuffled = random.sample(range(999), 301)
+    rows = [(n, random.choice([None, *"abbbcdef"]), int(random.expovariate(0.1))) for n in shuffled]
+
+    def cells(values: list) -> list[int]:
+        known = sorted(value for value in values if value is not None)
+        middles = {value: known.index(value) + known.count(value) / 2 for value in known}
+        return [int(middles.get(value, 0) / len(known) * 8) for value in values]
+
+    ids, *dimensions = zip(*rows)
+    # Rows in one cell are ordered by the tie breaker.
+    along = [row_id for _, row_id in sorted(zip(hilbert_index(np.array(list(map(cells, dimensions))), 3), ids))]
+    shards = [place * 5 // len(rows) for place in range(len(rows))]
+    slots = [place - shards.index(shard) for place, shard in enumerate(shards)]
+    given = table(either_spark, "id bigint, source string, size int", rows)
+    sharded = assign_shards(given, ["source", "size"], 5, ["id"], bits=3)
+    assert rows_of(sharded, "id", "shard", "slot") == sorted(zip(along, shards, slots))
+
+
+def test_an_empty_table_has_no_ranges_and_no_files(spark, tmp_path):
+    sharded = assign_shards(spark.range(0), ["id"], 4)
+    write_shards(sharded, str(tmp_path / "shards"))
+    assert shard_ranges(sharded, ["id"]).count() == 0 and not list(tmp_path.rglob("*.parquet"))

@@ -56,7 +56,8 @@ def test_small_payloads_can_all_be_responses(spark, tmp_path):
 
 
 def test_no_pages_give_an_empty_index(spark, tmp_path):
-    assert read_records(write_archives(table(spark, PAGES, []), str(tmp_path)), str(tmp_path)).count() == 0
+    index = write_archives(table(spark, PAGES, []), str(tmp_path))
+    assert read_records(index, str(tmp_path)).count() == read_payloads(index, str(tmp_path)).count() == 0
 
 
 def test_only_selected_bytes_matter_and_damage_is_reported(spark, tmp_path):

@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the
 last return the columns they were given. Null and empty texts pass through to the end, where they are one token.
+
+Each stage reads texts of any length whole, gives an empty result for an empty table, and leaves extra columns as they
+are, whatever their names. Only packing drops them.
 """
 
 from __future__ import annotations
@@ -20,27 +23,45 @@ from feedgate.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon, learned from the labelled ones, finds toxic."""
+    """Drop the documents that a lexicon, learned from the labelled ones, finds toxic.
+
+    Null and empty texts stay, a very long one is judged by its density of matches, and a score of exactly 0.5 goes.
+    Repeated rows share their fate. Without labels, or rows, the built-in lexicon is used.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group whose five-word shingles are at least 80% alike: that with the smallest id."""
+    """Keep one row of each group whose five-word shingles are at least 80% alike: that with the smallest id.
+
+    Null and wordless texts, and rows without an id, are like no other and stay. Of repeated rows one stays. A pair at
+    exactly 80% is linked, and long texts are compared by all their shingles.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    The passage may lie anywhere in a long text. Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and bring ``n_chars`` of those documents up to date."""
+    """Replace every secret with a placeholder, and bring ``n_chars`` of those documents up to date.
+
+    No row goes, repeated ones neither. Null, empty and clean texts stay exactly as they are, however long.
+    """
     return redact_secrets(docs, train_secret_model(labelled_samples(docs)), length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence of 4,096."""
+    """A row per piece of a document, with its token ids and its place in a sequence of 4,096.
+
+    A longer document is cut into several pieces. Repeated rows each get their own places, and pieces of equal length
+    take theirs in a fixed order.
+    """
     return pack_pieces(tokenized(docs), SEQUENCE_TOKENS)
 
 

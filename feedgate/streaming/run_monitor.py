@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,31 +13,39 @@ from feedgate.operators.joins import lookup
 from feedgate.sources.filesystem import child
 from feedgate.sources.keyed_table import KeyedTable
 from feedgate.sources.scratch import snapshot
-from feedgate.streaming.landing import Landing, start_updates, touched_groups, upsert_batch
-
-_RUNS = "feed_id bigint, run_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, outcome string"
-_HEALTH = (
-    "feed_id bigint, n_runs bigint, last_run_id bigint, last_outcome string, "
-    "last_success_at timestamp_ntz, failures_since bigint"
+from feedgate.streaming.landing import Landing, start_updates, upsert_batch
+
+_FEED_WEEK = ["feed_id", "week"]
+# Enough that two weeks seldom share a bucket. Empty buckets cost nothing.
+_WEEK_BUCKETS = 1024
+_RUNS = "feed_id bigint, run_id bigint, week int, started_at timestamp_ntz, ended_at timestamp_ntz, outcome string"
+_SUMMARY = (
+    "n_runs bigint, last_run_id bigint, last_outcome string, last_success_at timestamp_ntz, failures_since bigint"
 )
+_HEALTH = f"feed_id bigint, {_SUMMARY}, weeks array<struct<week int, {_SUMMARY}>>"
+
 
+def weekly_health(runs: DataFrame) -> DataFrame:
+    """Per feed and week: the runs that started in it, how the last went, the last success and the failures since.
 
-def feed_health(runs: DataFrame) -> DataFrame:
-    """Per feed: its runs, how the last one went, its last success and the failures since."""
-    place, finished = F.struct(*RUN_ORDER), F.col("outcome") == FINISHED
-    # A checkpoint keeps the identity of its columns, and Spark could not tell this key from that of the runs.
-    feeds = snapshot(
-        runs.groupBy(F.col("feed_id").alias("feed_id")).agg(
-            F.count("*").alias("n_runs"),
-            F.max(F.struct(*RUN_ORDER, "outcome")).alias("last"),
+    A run is also listed under the later weeks in which it has records, and does not count there.
+    """
+    counts = F.col("week") == _week_of("started_at")
+    place, finished = F.struct(*RUN_ORDER), counts & (F.col("outcome") == FINISHED)
+    # A checkpoint keeps the identity of its columns, and Spark could not tell these keys from those of the runs.
+    weeks = snapshot(
+        runs.groupBy(*[F.col(name).alias(name) for name in _FEED_WEEK]).agg(
+            F.count_if(counts).alias("n_runs"),
+            F.max(F.when(counts, F.struct(*RUN_ORDER, "outcome"))).alias("last"),
             F.max(F.when(finished, F.col("ended_at"))).alias("last_success_at"),
             F.max(F.when(finished, place)).alias("last_finished"),
         )
     )
-    failed = lookup(runs.where(F.col("outcome") == FAILED), feeds, ["feed_id"])
-    recent = failed.where(F.col("last_finished").isNull() | (place > F.col("last_finished"))).groupBy("feed_id").count()
-    return feeds.rows.join(recent, "feed_id", "left").select(
-        "feed_id",
+    failed = lookup(runs.where(counts & (F.col("outcome") == FAILED)), weeks, _FEED_WEEK)
+    is_recent = F.col("last_finished").isNull() | (place > F.col("last_finished"))
+    recent = failed.where(is_recent).groupBy(_FEED_WEEK).count()
+    return weeks.rows.join(recent, _FEED_WEEK, "left").select(
+        *_FEED_WEEK,
         "n_runs",
         F.col("last.run_id").alias("last_run_id"),
         F.col("last.outcome").alias("last_outcome"),
@@ -46,12 +54,31 @@ def feed_health(runs: DataFrame) -> DataFrame:
     )
 
 
+def merged_health(changed_weeks: DataFrame, stored: DataFrame) -> DataFrame:
+    """The health of the feeds with changed weeks, from those and the other ``weeks`` that are ``stored`` with it."""
+    summary = F.struct(*changed_weeks.columns[1:])
+    changed = changed_weeks.groupBy("feed_id").agg(F.collect_list(summary).alias("changed"))
+    untouched = "filter(coalesce(weeks, array()), old -> NOT array_contains(changed.week, old.week))"
+    feeds = changed.join(stored.select("feed_id", "weeks"), "feed_id", "left").selectExpr(
+        "feed_id", f"sort_array(filter(concat(changed, {untouched}), own -> own.n_runs > 0)) AS weeks"
+    )
+    return feeds.selectExpr(
+        "*",
+        "aggregate(weeks, 0L, (n, own) -> n + own.n_runs) AS n_runs",
+        "element_at(weeks, -1).last_run_id AS last_run_id",
+        "element_at(weeks, -1).last_outcome AS last_outcome",
+        "array_max(weeks.last_success_at) AS last_success_at",
+        "aggregate(weeks, 0L, (n, w) -> if(isnull(w.last_success_at), n, 0) + w.failures_since) AS failures_since",
+    )
+
+
 @dataclass(frozen=True)
 class RunMonitor:
     """The stream's state is one small row per run, so a busy feed is spread over all tasks.
 
-    A late record can change the outcome or the start of any earlier run. So after each batch, the health
-    of the feeds that it touched is worked out again from their stored runs.
+    A late record can change the outcome or the start of any earlier run. So runs are stored by week, and a feed's
+    health keeps a summary of each week. A batch reads the runs of only the weeks that it touches, sums these up
+    again, and merges them with the other summaries.
     """
 
     spark: SparkSession
@@ -59,19 +86,27 @@ class RunMonitor:
 
     @property
     def runs(self) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.folder, "runs"), _RUNS, RUN_KEY, bucket_by=["feed_id"])
+        return KeyedTable(self.spark, child(self.folder, "runs"), _RUNS, [*RUN_KEY, "week"], ["week"], _WEEK_BUCKETS)
 
     @property
     def health(self) -> KeyedTable:
         return KeyedTable(self.spark, child(self.folder, "health"), _HEALTH, ["feed_id"])
 
     def start(self, landing: Landing) -> StreamingQuery:
-        runs = landing.read(self.spark, "audit_records").groupBy(*RUN_KEY).agg(*run_facts())
+        # Whatever week a run seemed to start in before is among the weeks of its records.
+        weeks = F.collect_set(_week_of("logged_at")).alias("weeks")
+        runs = landing.read(self.spark, "audit_records").groupBy(*RUN_KEY).agg(*run_facts(), weeks)
         return start_updates(runs, self._store_health, landing, self.folder)
 
     def read(self) -> DataFrame:
-        return self.health.read()
+        return self.health.read().drop("weeks")
 
     def _store_health(self, batch: DataFrame, batch_id: int) -> None:
-        touched = touched_groups(self.runs, upsert_batch(self.runs, batch, batch_id))
-        self.health.upsert(feed_health(touched), batch_id)
+        changed = upsert_batch(self.runs, batch.withColumn("week", F.explode("weeks")), batch_id)
+        touched = changed.narrowed(changed.rows.select(*_FEED_WEEK).distinct())
+        weeks = weekly_health(lookup(self.runs.read(near=changed.rows), touched, _FEED_WEEK, "left_semi"))
+        self.health.upsert(merged_health(weeks, self.health.read(near=changed.rows)), batch_id)
+
+
+def _week_of(time: str) -> Column:
+    return F.floor(F.unix_date(F.col(time).cast("date")) / 7).cast("int")

@@ -95,3 +95,26 @@ def test_a_late_error_turns_an_earlier_success_into_a_failure(spark, tmp_path, f
         (1, 4, 4, "incomplete", datetime(2024, 3, 1, 2), 2),
         (2, 1, 9, "finished", datetime(2024, 3, 9, 2), 0),
     ]
+
+
+def test_a_batch_reads_only_the_weeks_it_touches_and_a_run_may_move_to_an_earlier_one(spark, tmp_path):
+    stream, landing = RunMonitor(spark, str(tmp_path / "stream")), tmp_path / "landing"
+
+    def land(name: str, *records: tuple[int, int, str]) -> None:
+        rows = [
+            {"feed_id": 1, "run_id": run_id, "logged_at": datetime(2024, month, 1)}
+            | {"log_level": said, "log_message": said}
+            for run_id, month, said in records
+        ]
+        write_table(landing / name, "audit_records", rows)
+        stream.start(Landing(str(landing))).awaitTermination()
+
+    landing.mkdir()
+    land("1.parquet", (1, 1, "Run finished"), (2, 2, "ERROR"))
+    history = list((tmp_path / "stream" / "runs").rglob("*.parquet"))
+    for file in history:
+        file.write_text("spoiled on purpose, so that reading it would fail")
+    land("2.parquet", (3, 4, "ERROR"), (4, 5, "Run started"))
+    assert rows_of(stream.read()) == [(1, 4, 4, "incomplete", datetime(2024, 1, 1), 2)]
+    land("3.parquet", (4, 3, "Run finished"))
+    assert len(history) == 2 and rows_of(stream.read()) == [(1, 4, 3, "failed", datetime(2024, 5, 1), 1)]

@@ -124,11 +124,16 @@ def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     codebooks = train_codebooks(vectors, n_parts=4, n_entries=256, n_rounds=4, scale=1024)
     # A struct joins even when its field is null, so the rows without a label form one group.
-    coded = checkpoint(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", F.struct("label").alias("of")))
+    label = F.struct("label").alias("of")
+    coded = checkpoint(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", label))
     totals = coded.groupBy("of").agg(F.try_sum("error").alias("label_error"))
     checksum = sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
     return lookup(coded, totals, ["of"]).select(
-        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256")
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(checksum).alias("codebooks_sha256"),
     )
 
 

@@ -191,7 +191,8 @@ def _mentions(texts: DataFrame, candidates: Candidates) -> DataFrame:
     """In place of each ``text``, a row ``(instance, span, patterns)`` for each candidate in it."""
 
     def describe(match: Match) -> Column:
-        fields = [match.value.alias("instance"), _span(match, CONTEXT).alias("span"), _patterns(match).alias("patterns")]
+        span, patterns = _span(match, CONTEXT), _patterns(match)
+        fields = [match.value.alias("instance"), span.alias("span"), patterns.alias("patterns")]
         return F.when(F.length(match.value) >= candidates.min_length, F.struct(*fields))
 
     text = F.col("text")

@@ -94,8 +94,8 @@ def test_scores_equal_plain_rounds_over_the_graph(large_data_spark):
 def test_unseen_identifiers_are_redacted_and_other_numbers_stay(spark, model):
     redactions = {
         "𝒜 Reach ME at j.doe_84, or 030 1234 5678.": "𝒜 Reach ME at [CONTEXT], or 030 1234 5678.",
-        "Account: 030 1234 5678﻿!": "Account: [CONTEXT]﻿!",
-        "﻿anywhere KD-448-1200 stands": "﻿anywhere [CONTEXT] stands",
+        "Account: 030 1234 5678\ufeff!": "Account: [CONTEXT]\ufeff!",
+        "\ufeffanywhere KD-448-1200 stands": "\ufeffanywhere [CONTEXT] stands",
         "+4111 1111 1117 and 10.0.0.1@mail.example": "[PHONE] and [EMAIL]",
     }
     unchanged = [*ODD_TEXTS, "released on 2025-01-01", "copied by build_77", "meet me at 10 or me at noontime"]
@@ -107,12 +107,14 @@ def test_unseen_identifiers_are_redacted_and_other_numbers_stay(spark, model):
 
 def test_given_seeds_start_kinds_that_have_no_shape(spark):
     docs = documents(spark, [f"badge number B{n}00777 here" for n in range(5)])
-    model = bootstrap_patterns(docs, seeds=table(spark, "badge string", [("B000777",), ("B100777",), ("B200777",), (None,)]))
+    seeds = table(spark, "badge string", [("B000777",), ("B100777",), ("B200777",), (None,)])
+    model = bootstrap_patterns(docs, seeds=seeds)
     assert column_by_id(find_personal_data(docs, model), "personal_data") == [[("context", 13, 20)]] * 5
 
 
 def test_very_long_texts_take_neither_quadratic_time_nor_the_stack(spark, model):
-    hostile = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 150_000 + "1x", "x@y" + ".z" * 100_000, "a-" * 150_000 + " 1"]
+    n = 150_000
+    hostile = ["aa" * n + " @", "11" * n, "1 " * n + "1x", "x@y" + ".z" * n, "a-" * n + " 1"]
     found = find_personal_data(documents(spark, [*hostile, "é a@b.cc " * 40_000]), model)
     *others, many = column_by_id(found, "personal_data")
     assert list(map(len, others)) == [0, 0, 0, 1, 0]

@@ -62,7 +62,8 @@ def test_words_that_share_a_chunk_are_not_all_compared(spark, monkeypatch):
 
 def test_groups_equal_a_plain_search_with_ties_chains_and_long_words(large_data_spark):
     random = Random(0)
-    counts = {"".join(letters): random.choice([2, 3, 3, 6, 12]) for n in (4, 5, 6) for letters in product("zÀé", repeat=n)}
+    spellings = ["".join(letters) for n in (4, 5, 6) for letters in product("zÀé", repeat=n)]
+    counts = {word: random.choice([2, 3, 3, 6, 12]) for word in spellings}
     counts |= {"chain" + "s" * step: 3 * 2**step for step in range(9)}
     counts |= {"xy" * 900: 3, "xy" * 400 + "y" + "xy" * 500: 6, "xy" * 899 + "yx": 20}
     assert rows_of(group_variants(occurrences(large_data_spark, {**counts, None: 9, "": 9}))) == plain_groups(counts)
@@ -71,7 +72,7 @@ def test_groups_equal_a_plain_search_with_ties_chains_and_long_words(large_data_
 def test_words_are_runs_of_letters_with_only_ascii_lower_cased(spark):
     docs = documents(spark, [*ODD_TEXTS, "ÉCOLE d'Été, A×b Łódź"]).selectExpr("*", "1 AS word", "2 AS run")
     found = Counter(rows_of(with_words(docs.union(docs), min_length=2), "word", "run"))
-    expected = {"very": 30_000, "long": 30_000, "text": 30_000} | dict.fromkeys(["endoftext", "École", "Été", "a×b", "ód"], 1)
+    expected = Counter(["very", "long", "text"] * 30_000 + ["endoftext", "École", "Été", "a×b", "ód"])
     assert found == {(word, 2): 2 * n for word, n in expected.items()}
 
 

@@ -53,7 +53,7 @@ def is_object(text: Column) -> Column:
 
 
 def replace_numbers(text: Column, starts: str, replacement: str) -> Column:
-    """Replace each number outside strings that ``starts`` like this pattern. The number is ``$2`` in ``replacement``."""
+    """Replace each number outside strings that ``starts`` like this pattern. It is ``$2`` in ``replacement``."""
     chosen = rf"(?<=[:,\[\s])(?=-?+(?:{starts})){_NUMBER}(?=\s*+[,\]}}])"
     return F.regexp_replace(text, rf'\G((?:{_STRING}|(?!{chosen})[^"])*+)({chosen})', "$1" + replacement)
 

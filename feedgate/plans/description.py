@@ -42,7 +42,7 @@ from feedgate.plans.audit import AuditLog
 from feedgate.plans.load import Load, LoadResult, Source, Target, run_load
 from feedgate.sources import filesystem
 from feedgate.sources.databases import Database, DatabaseSource, DatabaseTarget
-from feedgate.sources.files import FileSource, FileTarget, is_missing, s3_access
+from feedgate.sources.files import CombinedSource, FileSource, FileTarget, is_missing, s3_access
 
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 _WILDCARD = re.compile(r"[*?\[{]")

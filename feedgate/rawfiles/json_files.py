@@ -29,7 +29,8 @@ _OVER_15_DIGITS = f"{_SIGNIFICANT}{{16}}"
 _NO_PRINTED_DOUBLE = f"[0-9]{{16}}|{_SIGNIFICANT}{{18}}"
 # Those of them that no decimal holds either, and those beyond the range of a double.
 _BEYOND_ALL_TYPES = (
-    rf"(?={_NO_PRINTED_DOUBLE})(?:0?+\.?+(?:[0-9]\.?+){{39}}|[0-9.]++[eE])|[0-9.]++[eE][+-]?+0*+(?:[3-9]|[0-9]{{2}})[0-9]{{2}}"
+    rf"(?={_NO_PRINTED_DOUBLE})(?:0?+\.?+(?:[0-9]\.?+){{39}}|[0-9.]++[eE])"
+    "|[0-9.]++[eE][+-]?+0*+(?:[3-9]|[0-9]{2})[0-9]{2}"
 )
 _MAY_HOLD_SUCH_NUMBERS = "[0-9](?:[0-9.]{15}|[eE][+-]?[0-9]{3})"
 
@@ -88,7 +89,7 @@ def _exactly_spelled(line: Column) -> Column:
 
 
 def _inferred_schema(lines: DataFrame) -> T.StructType:
-    """To show which keys hold long numbers, the few lines that have any are also parsed with ``true`` in their place."""
+    """To show which keys hold long numbers, lines that have any are also parsed with ``true`` in their place."""
     line = F.col("value")
     is_suspect = line.rlike(_MAY_HOLD_SUCH_NUMBERS)
     marked = [replace_numbers(line, starts, "true") for starts in (_OVER_15_DIGITS, _NO_PRINTED_DOUBLE)]
@@ -106,7 +107,7 @@ def _type_of(described: str) -> T.DataType:
 def _storable(kind: T.DataType, *marks: T.DataType | None) -> T.DataType:
     """The type in which values of ``kind`` are stored. ``marks`` are their types in the marked lines."""
     if isinstance(kind, T.StructType) and kind.names:
-        known = [{field.name: field.dataType for field in mark} if isinstance(mark, T.StructType) else {} for mark in marks]
+        known = [{field.name: field.dataType for field in getattr(mark, "fields", ())} for mark in marks]
         kinds = [_storable(field.dataType, *[fields.get(field.name) for fields in known]) for field in kind]
         return T.StructType(list(map(T.StructField, kind.names, kinds)))
     if isinstance(kind, T.ArrayType):

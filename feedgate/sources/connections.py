@@ -78,7 +78,9 @@ class Connection:
         with closing(self._connection.createStatement()) as statement:
             found = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
             numbers = range(1, found.getColumnCount() + 1)
-            return [TableColumn(found.getColumnLabel(n), found.getColumnType(n), found.isNullable(n) > 0) for n in numbers]
+            return [
+                TableColumn(found.getColumnLabel(n), found.getColumnType(n), found.isNullable(n) > 0) for n in numbers
+            ]
 
     def primary_key(self, table: str) -> list[str]:
         """The columns of the table's primary key, in its order; none if it has none or is a query."""

@@ -12,11 +12,12 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv
 
 MALFORMED = "Malformed CSV"
@@ -28,6 +29,20 @@ AFTER_QUOTE = "text follows a closing quote; check the escape setting"
 UNCLOSED = "a quote is not closed"
 TOO_LONG = "the record is longer than max_record_bytes"
 
+# Spark infers the same type for all values of one of these spellings. One text makes its whole column text.
+_SURELY_TEXT = r"(?is:[^\PLfint].*|[fint]\pL+[ ,.@_-]+\pL.*)"
+_DATE = r"(?:19|2\d)\d\d-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_USUAL_SPELLINGS = (
+    _SURELY_TEXT,
+    r"-?1?\d{1,9}",
+    r"-?(?:[3-9]\d{9}|[1-9]\d{10,17}|[1-8]\d{18})",
+    r"-?\d+\.\d+",
+    f"{_DATE}[T ]{_TIME}",
+    _DATE,
+)
+
+_ASCII_BASED = re.compile(r"utf-?8|us-ascii|latin1|iso-8859-\d+|(windows-|cp)125\d", re.IGNORECASE)
 _SHOWN_BYTES = 2**16
 _FAULT = pa.struct({"problem": pa.string(), "record": pa.string()})
 _FRAGMENT = pa.struct({"opened_at": pa.int64(), "text": pa.binary(), "is_header": pa.bool_()})
@@ -46,12 +61,14 @@ class Dialect:
     escape: str = '"'
     multiline: bool = True
     max_record_bytes: int = MAX_RECORD_BYTES
+    encoding: str = "utf-8"
 
     @property
     def is_supported(self) -> bool:
-        """Whether each mark is one ASCII character."""
+        """Whether each mark is one ASCII character, whose byte the encoding uses for nothing else."""
         marks = (self.delimiter, self.quote, self.escape)
-        return all(len(mark) == 1 and mark.isascii() and mark not in "\0\r\n" for mark in marks)
+        are_bytes = all(len(mark) == 1 and mark.isascii() and mark not in "\0\r\n" for mark in marks)
+        return are_bytes and bool(_ASCII_BASED.fullmatch(self.encoding))
 
     @property
     def quoted(self) -> str:
@@ -91,6 +108,10 @@ class Dialect:
         plain = f"[^{_literal(self.quote)}]*+"
         return f"{plain}(?:(?:{field}|{self._bare}){plain})*+"
 
+    def decoded(self, text: bytes) -> str:
+        """``text`` with U+FFFD in place of bytes that the encoding does not know."""
+        return text.decode(self.encoding, "replace")
+
     def with_doubled_quotes(self, records: bytes) -> bytes:
         """The same sound records, spelled without an escape character."""
         quote, escape = self.quote.encode(), self.escape.encode()
@@ -104,7 +125,7 @@ class Dialect:
 
     def column_names(self, header: bytes) -> list[str]:
         """Names for the fields of a record, as Spark gives them: an empty or repeated one gets its position."""
-        text, mark = self.with_doubled_quotes(header).decode(errors="replace"), _literal(self.delimiter)
+        text, mark = self.decoded(self.with_doubled_quotes(header)), _literal(self.delimiter)
         fields = re.findall(f"(?:({self.quoted})|([^{mark}]*)){mark}", text + self.delimiter)
         names = [quoted[1:-1].replace(self.quote * 2, self.quote) or plain for quoted, plain in fields]
         times = Counter(name.lower() for name in names)
@@ -165,10 +186,12 @@ class Block:
             raise ValueError(f"{MALFORMED}: {self._faults[0][0]}")
         return rows
 
-    def records(self) -> pa.StructArray:
-        """The records whose quotes are sound, respelled with doubled quotes."""
-        records = map(self._dialect.with_doubled_quotes, self._record.findall(self._records))
-        return pa.StructArray.from_arrays([pa.array(list(records), pa.binary())], ["record"])
+    def witnesses(self) -> pa.StructArray:
+        """A few plain CSV records from which the same types are inferred as from all sound ones."""
+        chosen = map(_witnesses, self._parsed().flatten())
+        columns = [['"' + value.replace('"', '""') + '"' for value in values] for values in chosen]
+        records = [",".join(row) for row in zip_longest(*columns, fillvalue="")]
+        return pa.StructArray.from_arrays([pa.array(records, pa.string())], ["record"])
 
     def faults(self) -> pa.StructArray:
         """The problem of each malformed record, and its text or the start of a very long one."""
@@ -235,14 +258,16 @@ class Block:
         layout, dialect = self._layout, self._dialect
         names = [f"_{at}" for at in range(len(layout.names))]
         text = dialect.with_doubled_quotes(self._records)
+        if dialect.encoding != "utf-8" or not _is_utf8(text):
+            text = dialect.decoded(text).encode()
 
         def set_aside(row: csv.InvalidRow) -> str:
-            self._reject(FIELD_COUNT, row.text.encode())
+            self._faults.append((FIELD_COUNT, row.text[:_SHOWN_BYTES]))
             return "skip"
 
         table = csv.read_csv(
             # After a line end, the first character cannot be taken for a byte-order mark.
-            pa.BufferReader(b"\n" + _valid_utf8(text)),
+            pa.BufferReader(b"\n" + text),
             csv.ReadOptions(column_names=names, use_threads=False, block_size=2**31 - 1),
             csv.ParseOptions(
                 delimiter=dialect.delimiter,
@@ -261,7 +286,7 @@ class Block:
         return pa.StructArray.from_arrays([_whole(values) for values in table.columns], names)
 
     def _reject(self, problem: str, record: bytes) -> None:
-        self._faults.append((problem, record[:_SHOWN_BYTES].decode(errors="replace")))
+        self._faults.append((problem, self._dialect.decoded(record[:_SHOWN_BYTES])))
 
 
 def by_block(
@@ -288,6 +313,19 @@ def by_block(
         yield pa.ListArray.from_arrays(np.concatenate(offsets).astype(np.int32), _whole(pa.chunked_array(found)))
 
 
+def _witnesses(values: pa.Array) -> list[str]:
+    """One value for each of the usual spellings that occur, and every value that has none of them."""
+    found, others = [], values.unique().drop_null()
+    for spelling in _USUAL_SPELLINGS:
+        fits = pc.match_substring_regex(others, f"^(?:{spelling})$")
+        if fits.true_count:
+            found.append(others.filter(fits)[0].as_py())
+            others = others.filter(pc.invert(fits))
+            if spelling == _SURELY_TEXT or not len(others):
+                return found
+    return found + others.to_pylist()
+
+
 def _literal(mark: str) -> str:
     return rf"\x{ord(mark):02x}"
 
@@ -304,11 +342,11 @@ def _joined(lines: pa.Array) -> bytes:
     return values[first:end].to_pybytes()
 
 
-def _valid_utf8(text: bytes) -> bytes:
-    """``text`` with U+FFFD in place of bytes that are not UTF-8."""
+def _is_utf8(text: bytes) -> bool:
+    """Arrow checks this without making a copy."""
     offsets = pa.py_buffer(np.array([0, len(text)], np.int32))
     try:
         pa.Array.from_buffers(pa.string(), 1, [None, offsets, pa.py_buffer(text)]).validate(full=True)
     except pa.ArrowInvalid:
-        return text.decode(errors="replace").encode()
-    return text
+        return False
+    return True

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import codecs
 import re
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +23,8 @@ from feedgate.sources.text_blocks import PATH, TextBlocks
 
 # Spark's options that say how typed values are spelled.
 _FORMAT_OPTIONS = {
-    "dateformat", "timestampformat", "timestampntzformat", "timezone", "locale", "nanvalue", "positiveinf", "negativeinf"
+    "dateformat", "timestampformat", "timestampntzformat", "timezone", "locale",
+    "nanvalue", "positiveinf", "negativeinf",
 }
 _USUAL_HEAD_BYTES = 2**13
 
@@ -62,16 +62,15 @@ def malformed(lines: Lines) -> DataFrame:
 
 
 def infer_types(lines: Lines, options: Mapping[str, str]) -> T.StructType:
-    """The types that Spark infers from all records, in as many tasks as hold them."""
-    spark, dialect, names = lines.rows.sparkSession, lines.layout.dialect, lines.layout.names
+    """The types that Spark infers from all records. Each task first reduces its values to those that can matter."""
+    spark, names = lines.rows.sparkSession, lines.layout.names
     # Spark counts the columns in the first row, and skips every row that equals it.
-    header = dialect.delimiter.join(uuid.uuid4().hex for _ in names)
-    records = lines.rows.select(lines.cut("record binary", Block.records)).selectExpr("string(record)")
-    values = spark.range(1, numPartitions=1).select(F.lit(header)).union(records)
+    header = spark.range(1, numPartitions=1).select(F.lit(",".join(f"c{at}" for at in range(len(names)))))
+    records = header.union(lines.rows.select(lines.cut("record string", Block.witnesses)))
     # Python can only hand the reader an RDD, which would pickle every record.
-    strings = getattr(values._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    marks = {"sep": dialect.delimiter, "quote": dialect.quote, "escape": dialect.quote}
-    reader = spark.read.options(**{**options, **marks, "header": True, "inferSchema": True})._jreader
+    strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    plain = {"sep": ",", "quote": '"', "escape": '"', "header": True, "inferSchema": True}
+    reader = spark.read.options(**options).options(**plain)._jreader
     with active_session(spark):
         inferred = DataFrame(reader.csv(strings), spark).schema
     return T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, inferred, strict=True)])

@@ -53,11 +53,9 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": "false", **_MICROSECONDS},
 }
 # Options that only Spark's own CSV reader knows.
-_FOREIGN_OPTIONS = {
-    "comment", "encoding", "charset", "mode", "emptyvalue", "ignoreleadingwhitespace", "ignoretrailingwhitespace"
-}
+_FOREIGN_OPTIONS = {"comment", "mode", "emptyvalue", "ignoreleadingwhitespace", "ignoretrailingwhitespace"}
 _LINE_ENDS = ("\n", "\r\n", "\r")
-_SPELLING_OPTIONS = ("quote", "escape", "sep")
+_SPELLING_OPTIONS = ("quote", "escape", "sep", "encoding")
 # A time without a zone must not be read as the session's local time.
 _TIMES_WITHOUT_ZONE = {"spark.sql.timestampType": "TIMESTAMP_NTZ"}
 _S3_SCHEMES, _S3_CONNECTOR = ("s3", "s3n"), "org.apache.hadoop.fs.s3a.S3AFileSystem"
@@ -121,8 +119,8 @@ class FileSource(_Files):
     Records follow the grammar in ``csv_grammar``, and one that does not, or that is longer than
     ``max_record_bytes``, fails the read. Set ``escape`` to a backslash for files that Spark wrote with its defaults.
     With ``multiline`` false every line is a record. ``split_above`` changes only the plan: larger files are read in
-    blocks of that size, which by default the session chooses. A longer delimiter, and ``options`` such as
-    ``encoding`` or ``comment``, are left to Spark's own reader in its fail-fast mode.
+    blocks of that size, which by default the session chooses. A longer delimiter, a wide ``encoding`` such as UTF-16,
+    and ``options`` such as ``comment`` are left to Spark's own reader in its fail-fast mode.
     """
 
     schema: StructType | str | None = None
@@ -166,7 +164,8 @@ class FileSource(_Files):
         quote = self._option("quote", default=self.quote)
         escape = self._option("escape", default=self.escape or quote)
         delimiter = self._option("sep", "delimiter", default=self.delimiter)
-        return Dialect(delimiter, quote, escape, self.multiline, self.max_record_bytes)
+        encoding = self._option("encoding", "charset", default="utf-8").lower()
+        return Dialect(delimiter, quote, escape, self.multiline, self.max_record_bytes, encoding)
 
     def _is_known_csv(self) -> bool:
         is_foreign = bool(_FOREIGN_OPTIONS & set(map(str.lower, self.options)))
@@ -276,11 +275,19 @@ class FileTarget(_Files):
         if not replaces_all or not folder.exists():
             return self._save(rows)
         with folder.replacement(run_id) as incoming:
-            return replace(self, uri=incoming, mode="append")._save(rows)
+            n_rows = replace(self, uri=incoming, mode="append")._save(rows)
+        self._forget_cached(rows.sparkSession)
+        return n_rows
 
     def roll_back(self, spark: SparkSession, run_id: str | None = None) -> None:
         """Bring back the version that the latest overwrite, or that of ``run_id``, replaced or set out to replace."""
         self.folder(spark).roll_back(run_id)
+        self._forget_cached(spark)
+
+    def _forget_cached(self, spark: SparkSession) -> None:
+        """Spark's own overwrite does this too. It works only where the session's settings reach the store."""
+        if not self.store_settings():
+            spark.catalog.refreshByPath(self.uri)
 
     def _save(self, rows: DataFrame) -> int:
         options = {**_WRITE_OPTIONS.get(self.format, {}), "partitionOverwriteMode": "static"}

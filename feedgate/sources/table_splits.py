@@ -67,7 +67,7 @@ def _keys(connection: Connection, table: str, split_by: Sequence[str]) -> list[_
     ordered = {column.name.lower(): column for kind in kinds for column in columns if column.type_code in kind}
     if unfit := [name for name in split_by if name.lower() not in ordered]:
         raise InvalidLoad(f"{table} has no ordered column {', '.join(unfit)} to split by")
-    primary_key = [] if split_by else [name for name in map(str.lower, connection.primary_key(table)) if name in ordered]
+    primary_key = [name for name in map(str.lower, connection.primary_key(table)) if name in ordered]
     names = split_by or list(dict.fromkeys([*primary_key, *ordered]))[:_MOST_KEY_COLUMNS]
     return [_key(connection, ordered[name.lower()]) for name in names]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 from dataclasses import replace
 from datetime import date
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -99,6 +100,19 @@ def test_a_large_file_is_read_and_inferred_by_many_tasks(spark, tmp_path, infer_
     assert [kind for _, kind in whole.dtypes] == [*expected, "int"]
 
 
+def test_inferred_types_and_values_equal_those_of_sparks_own_reader(spark, tmp_path):
+    values = ["", "7", "-1999999999", "2147483648", "30000000000", "9" * 19, "007", "+5", " 1", "1.5", "1e3", "NaN"]
+    values += ["2024-02-29", "2023-02-29", "2024-12-31", "2024-12-31 23:59:59.5", "2024-12-31T24:00:00"]
+    values += ["-Inf", "TRUE", "no", "x"]
+    columns = list(combinations(values, 2))
+    (tmp_path / "a.csv").write_text("\n".join(",".join(row) for row in zip(*columns)))
+    found = FileSource(str(tmp_path), "csv", header=False, infer_types=True).read(spark)
+    with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        expected = spark.read.csv(str(tmp_path), inferSchema=True)
+    assert dict(zip(columns, found.dtypes)) == dict(zip(columns, expected.dtypes))
+    assert repr(found.collect()) == repr(expected.collect())
+
+
 def test_a_declared_schema_applies_at_every_size(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ID,at\n" + '1,2024-03-10\n"no\nid","2024-03-11"\n' * 100)
     source = FileSource(str(tmp_path), "csv", schema="id int, at date")
@@ -196,7 +210,8 @@ def test_a_header_may_start_late_and_cross_a_border(spark, tmp_path):
 
 @pytest.mark.parametrize("split_above", [500, 2**40])
 def test_the_limit_on_a_record_is_the_same_at_every_block_size(spark, tmp_path, split_above):
-    (tmp_path / "a.csv").write_text('a,b\n1,"' + "x\n" * 998 + '"\n2,"' + "y\n" * 999 + '"\n3,"' + "z\n" * 5000 + '"\n4,ok')
+    fields = ["x\n" * 998, "y\n" * 999, "z\n" * 5000, "ok"]
+    (tmp_path / "a.csv").write_text("a,b\n" + "".join(f'{n},"{field}"\n' for n, field in enumerate(fields, start=1)))
     source = FileSource(str(tmp_path), "csv", split_above=split_above, max_record_bytes=2000)
     assert sorted(row.record[0] for row in source.malformed_records(spark).collect()) == ["2", "3"]
 
@@ -215,6 +230,12 @@ def test_options_say_how_dates_and_nulls_are_spelled(spark, tmp_path):
     assert rows_of(source.read(spark)) == [(None, "caf\ufffd"), (date(2024, 3, 10), None)]
 
 
+def test_a_single_byte_encoding_is_read_in_blocks_too(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(("größe,b\r\n" + 'é"€,"ð\r\nÃ"\r\n' * 200).encode("cp1252"))
+    rows = FileSource(str(tmp_path), "csv", options={"encoding": "windows-1252"}, split_above=499).read(spark)
+    assert rows.columns == ["größe", "b"] and rows_of(rows) == [('é"€', "ð\r\nÃ")] * 200
+
+
 def test_dialects_are_consolidated_unless_a_file_is_unreadable(spark, tmp_path):
     for name, content in {"old": b'1,"say \\"hi\\""\n', "new": b'id,item\r2,5" disk\r3,"a\nb"\r'}.items():
         (tmp_path / name).mkdir()

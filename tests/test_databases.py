@@ -186,7 +186,7 @@ def test_a_row_that_the_database_refuses_leaves_the_old_table(spark, new_databas
 
 
 @pytest.mark.parametrize("has_transactions", [True, False])
-@pytest.mark.parametrize("failing", ["DROP TABLE numbers_previous", "RENAME TABLE numbers TO", "RENAME TABLE numbers_st"])
+@pytest.mark.parametrize("failing", ["DROP TABLE numbers_prev", "RENAME TABLE numbers TO", "RENAME TABLE numbers_stag"])
 def test_a_failure_at_any_step_of_the_swap_leaves_a_whole_table(
     spark, new_database, monkeypatch, failing, has_transactions
 ):
@@ -220,7 +220,8 @@ def test_a_table_that_keeps_its_definition_takes_all_rows_or_none(spark, new_dat
 
 
 def test_an_overwrite_is_rolled_back_with_its_own_columns(spark, new_database):
-    source, target = new_database("sender"), DatabaseTarget(new_database("receiver"), 'app."My table"', mode="overwrite")
+    source = new_database("sender")
+    target = DatabaseTarget(new_database("receiver"), 'app."My table"', mode="overwrite")
     DatabaseTarget(source, "numbers").write(spark.range(5))
     target.write(spark.sql("SELECT 'old' AS name"))
     load = Load("copy", DatabaseSource(source, "numbers"), target)

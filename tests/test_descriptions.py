@@ -18,6 +18,7 @@ from feedgate import (
     parse_description,
     read_description,
     run_description,
+    run_load,
 )
 from feedgate.catalog import JOBS
 from feedgate.cli import REFUSED, STOPPED, main
@@ -162,3 +163,20 @@ def test_jobs_and_streams_run_from_the_command_line(spark, tmp_path, capsys):
 
     assert main(["stream", "validated_load", str(tmp_path / "job" / "target"), str(tmp_path / "stream")]) == 0
     assert pq.read_table(tmp_path / "stream" / "lines" / "outcome=loaded")["line_no"].to_pylist() == [2]
+
+
+def test_a_list_of_sources_is_read_as_one_table_and_none_of_them_may_be_replaced(spark, tmp_path):
+    def endpoint(name: str, filetype: str = "csv", **settings) -> dict:
+        return {"connector": "file", "details": {"filetype": filetype, "path": str(tmp_path / name), **settings}}
+
+    (tmp_path / "old.csv").write_text('1,"a \\"b\\""\n')
+    (tmp_path / "new.csv").write_text("item;id\n'c;d';2\n")
+    sources = [
+        endpoint("old.csv", header=False, escape="\\", schema="id string, item string"),
+        endpoint("new.csv", delimiter=";", quote="'"),
+    ]
+    load = parse_description({"source": sources, "destination": endpoint("out", "parquet")})
+    run_load(spark, load)
+    assert rows_of(load.target.read(spark)) == [("1", 'a "b"'), ("2", "c;d")]
+    with pytest.raises(InvalidLoad, match="source"):
+        run_load(spark, parse_description({"source": sources, "destination": endpoint("new.csv")}))

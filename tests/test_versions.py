@@ -141,6 +141,14 @@ def test_the_number_of_renames_does_not_follow_the_number_of_files(spark, tmp_pa
     assert spark.read.parquet(target.uri).count() == 60
 
 
+def test_a_cached_read_of_the_target_does_not_outlive_its_version(spark, tmp_path):
+    target = FileTarget(str(tmp_path / "out"), mode="overwrite")
+    assert target.write(spark.range(3)) == target.read(spark).cache().count()
+    assert target.write(spark.range(5)) == target.read(spark).count()
+    target.roll_back(spark)
+    assert target.read(spark).count() == 3
+
+
 def test_a_mount_point_keeps_its_versions_inside(spark, tmp_path):
     access = {"fs.viewfs.mounttable.only.link./store": tmp_path.as_uri()}
     target = FileTarget("viewfs://only/store", mode="overwrite", access=access)

@@ -22,7 +22,9 @@ from feedgate.llm.tokens import ID_TYPE
 from feedgate.session import shuffle_width
 from feedgate.sources.scratch import new_folder, store
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
+# Apart from its ids, a piece takes about as much room as this many tokens.
+_ROW_WEIGHT = 16
 
 
 class Placement(NamedTuple):
@@ -62,7 +64,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Append ``sequence_id``, gapless from 0, and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
 
     Every row gets a place of its own, also a repeated one. A length that is null or not from 1 to ``capacity`` is
-    refused. The pieces are stored once and shuffled once, and a frequent length is ranked in several slices.
+    refused, so a very long text must come cut into pieces. An empty table stays empty, and columns named like the
+    results are replaced. The pieces are stored once and shuffled once, and a length that holds many of the tokens is
+    ranked in several slices.
     """
     spark = pieces.sparkSession
     row, part, first, rank = (unused_name(pieces, name) for name in ("row", "slice", "first", "rank"))
@@ -72,16 +76,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")
 
-    slice_rows = sum(histogram.values()) // (_SLICES_PER_TASK * shuffle_width(spark)) + 1
-    n_slices = ",".join(str(histogram.get(length, 0) // slice_rows + 1) for length in range(capacity + 1))
+    weights = {length: n * (length + _ROW_WEIGHT) for length, n in histogram.items()}
+    slice_weight = sum(weights.values()) // (_SLICES_PER_TASK * shuffle_width(spark)) + 1
+    n_slices = ",".join(str(weights.get(length, 0) // slice_weight + 1) for length in range(capacity + 1))
     modulus = F.get(F.split(F.lit(n_slices), ",").cast("array<int>"), fitting)
     sliced = stored.withColumn(part, F.pmod(F.xxhash64(row), modulus))
 
     # One row per slice: at most one for each length, and a few more for each task.
-    sizes = sorted(sliced.groupBy(-fitting, part).count().collect())
-    starts = np.cumsum([0, *[size for _, _, size in sizes]]).tolist()
-    firsts = [(-negative, number, start) for (negative, number, _), start in zip(sizes, starts)]
-    first_ranks = spark.createDataFrame(firsts, f"length bigint, {part} bigint, {first} bigint")
+    sizes = sliced.groupBy("length", part).count().toArrow().sort_by([("length", "descending"), (part, "ascending")])
+    counts = sizes["count"].to_numpy()
+    first_ranks = spark.createDataFrame(sizes.set_column(2, first, pa.array(np.cumsum(counts) - counts)))
     within_slice = F.row_number().over(Window.partitionBy("length", part).orderBy("doc_id", "start", row))
     ranked = sliced.withColumn(rank, within_slice).join(F.broadcast(first_ranks), ["length", part])
 

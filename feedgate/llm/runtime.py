@@ -106,9 +106,12 @@ def map_batches(
 
 
 def _release_memory() -> None:
-    """Workers outlive their tasks, and their allocators would keep the most that any batch ever needed."""
+    """Workers outlive their tasks, and their allocators would keep the most that any batch ever needed.
+
+    Arrow's own allocator keeps a share even when asked to release it, so the worker goes on with the system's.
+    """
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def chance(*key: Column) -> Column:

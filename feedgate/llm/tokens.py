@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -18,8 +19,11 @@ from feedgate.sources.filesystem import read_text, scheme_of
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
+_CACHE_BYTES = 16 * 2**20
+_BLOCK_BYTES = 2**21
 _WORDS_PER_CALL = 2_000
+_WORDS_PER_GATHER = 2**15
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def token_pieces(
@@ -35,10 +39,11 @@ def token_pieces(
 
     A document is its ids under the ``tokenizers`` file and then ``end_id``, so a null or empty text is that one
     token. ``ids`` holds little-endian 32-bit numbers, and ``start`` counts the document's ids before them. Each row
-    is a document, even if its id is null or repeated. Other columns are left out.
+    is a document, even if its id is null or repeated. Other columns are left out, and an empty table has no pieces.
 
     ``word_by_word`` encodes each different word only once, which is many times faster. It gives the same ids
-    if the tokenizer drops white space and never joins across it.
+    if the tokenizer drops white space and never joins across it. It also takes a very long text block by block, so
+    that little more than the text and its ids is held. Either way every text is encoded whole.
     """
     spark = docs.sparkSession
     is_local = scheme_of(tokenizer_file) is None
@@ -71,6 +76,22 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Stretches of about ``_BLOCK_BYTES`` that end between words, each with the number of its first text."""
+    _, offsets, data = texts.buffers()
+    offset_type = np.int64 if texts.type == pa.large_string() else np.int32
+    borders = np.frombuffer(offsets, offset_type)[texts.offset :][: len(texts) + 1]
+    start = int(borders[0])
+    while start < borders[-1]:
+        least = min(start + _BLOCK_BYTES, int(borders[-1]))
+        first, last = borders.searchsorted(start, "right") - 1, borders.searchsorted(least)
+        gap = _WHITE_SPACE.search(data, least, borders[last])
+        end = gap.start() if gap else int(borders[last])
+        inside = pa.py_buffer(borders[first : last + 1].clip(start, end))
+        yield first, pa.Array.from_buffers(texts.type, last - first, [None, inside, data])
+        start = end
+
+
 class _Encoder:
     """Gives the ids of a batch of texts in one array, and where each text ends in it."""
 
@@ -78,8 +99,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.string())
+        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int32)
 
     def by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode
@@ -87,15 +108,19 @@ class _Encoder:
         return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
 
     def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        entries = self._entries(words.dictionary.cast(pa.large_string()))
-        starts = self._offsets[entries]
-        indices = words.indices.to_numpy()
-        lengths = (self._offsets[entries + 1] - starts)[indices]
-        ids = self._ids[_ranges(starts[indices], lengths)]
-        self._shrink()
-        return ids, np.append(0, np.cumsum(lengths))[split.offsets.to_numpy()[1:]]
+        found, n_ids = [np.empty(0, ID_TYPE)], np.zeros(len(texts), np.int64)
+        for first, block in _blocks(texts):
+            split = pc.ascii_split_whitespace(block)
+            words = split.flatten().dictionary_encode()
+            entries, indices = self._entries(words.dictionary.cast(pa.string())), words.indices.to_numpy()
+            starts = self._offsets[entries]
+            lengths = (self._offsets[entries + 1] - starts)[indices]
+            for at in range(0, len(indices), _WORDS_PER_GATHER):
+                some = slice(at, at + _WORDS_PER_GATHER)
+                found.append(self._ids[_ranges(starts[indices[some]], lengths[some])])
+            n_ids[first : first + len(block)] += np.diff(np.append(0, np.cumsum(lengths))[split.offsets.to_numpy()])
+            self._shrink()
+        return np.concatenate(found), np.cumsum(n_ids)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where the cache holds each of the different ``words``, after adding those that it lacked."""
@@ -109,18 +134,19 @@ class _Encoder:
 
     def _add(self, words: pa.Array) -> None:
         ids, lengths = [self._ids], [self._offsets[-1:]]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_pylist()
+            encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_ends = np.cumsum([len(word) + 1 for word in some])
             ids.append(np.array(encoded.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(some)))
-        offsets = np.concatenate([self._offsets[:-1], np.cumsum(np.concatenate(lengths))])
+            lengths.append(np.diff(np.searchsorted([start for start, _ in encoded.offsets], word_ends), prepend=0))
+        offsets = np.concatenate([self._offsets[:-1], np.cumsum(np.concatenate(lengths), dtype=np.int32)])
         self._words, self._ids, self._offsets = pa.concat_arrays([self._words, words]), np.concatenate(ids), offsets
 
     def _shrink(self) -> None:
-        """Keep the half that came first, among which are all the frequent words."""
-        if len(self._words) > _CACHED_WORDS:
-            kept = _CACHED_WORDS // 2
+        """Keep the words that came first, among which are all the frequent ones."""
+        while self._words.nbytes + self._ids.nbytes + self._offsets[1:].nbytes > _CACHE_BYTES:
+            kept = len(self._words) * 3 // 4
             self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
             self._ids = self._ids[: self._offsets[-1]]
 

@@ -50,8 +50,9 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(list(plan_packs({length: 10**12 for length in range(1, 513)}, 512))) < 5000
 
 
-def test_a_full_word_cache_changes_no_ids(vocabulary, monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 20)
+def test_a_full_word_cache_and_small_blocks_change_no_ids(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 400)
+    monkeypatch.setattr(tokens, "_BLOCK_BYTES", 25)
     encoder, random = tokens._Encoder(vocabulary.read_text("utf-8")), Random(0)
     marks = [*"abAB,.'s \n\t\x0b\x1c\u00a0\u2003é\u0301İΣß1𝒜中", "'ll", "<|endoftext|>"]
     for _ in range(60):
@@ -83,6 +84,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     packed = pack_pieces(pieces, 8).collect()
     assert len({(row.sequence_id, row.offset) for row in packed}) == 8 and {row.rank for row in packed} == {5}
     assert pack_pieces(pieces.limit(0), 8).count() == 0
+    assert assemble_sequences(pack_pieces(pieces.limit(0).selectExpr("*", "X'' AS ids"), 8), 8).count() == 0
 
 
 @pytest.mark.parametrize("length", [None, 0, 9])

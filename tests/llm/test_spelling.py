@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from itertools import combinations, product
 from os.path import commonprefix
@@ -21,11 +21,15 @@ def is_near(first: str, second: str) -> bool:
 
 def plain_groups(counts: Mapping[str, int]) -> list[tuple]:
     kept = {word: n for word, n in counts.items() if len(word) >= 5 and n >= 3}
-    near = {word: [] for word in kept}
-    for first, second in combinations(kept, 2):
-        if (first[:2] == second[:2] or first[-2:] == second[-2:]) and is_near(first, second):
-            near[first].append(second)
-            near[second].append(first)
+    near, by_end = {word: set() for word in kept}, defaultdict(list)
+    # One edit leaves the first or the last two characters of such a word as they are.
+    for word in kept:
+        by_end[word[:2], ""].append(word)
+        by_end["", word[-2:]].append(word)
+    for first, second in (pair for alike in by_end.values() for pair in combinations(alike, 2)):
+        if abs(len(first) - len(second)) <= 1 and is_near(first, second):
+            near[first].add(second)
+            near[second].add(first)
     likeliest = {word: min(others, key=lambda other: (-kept[other], other)) for word, others in near.items() if others}
     forms = {word: form for word, form in likeliest.items() if kept[form] >= 2 * kept[word]}
 

@@ -120,8 +120,7 @@ def _load_described(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
     load = _described(spark, options)
-    roll_back(spark, load, options.run)
-    print(f"{load.name}: the previous version is in place")
+    print(f"{load.name}: {roll_back(spark, load, options.run)} of {len(load.targets)} targets rolled back")
 
 
 def _list_versions(spark: SparkSession, options: argparse.Namespace) -> None:

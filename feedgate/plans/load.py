@@ -99,18 +99,22 @@ def run_load(spark: SparkSession, load: Load, run_id: str | None = None) -> Load
             raise
 
 
-def roll_back(spark: SparkSession, load: Load, run_id: str | None = None) -> None:
-    """Give each target of ``load`` back the version that it had before its latest replacement, finished or not.
+def roll_back(spark: SparkSession, load: Load, run_id: str | None = None) -> int:
+    """Undo the latest replacement of each target of ``load``, finished or not, and count the targets that changed.
 
-    No source is read. With ``run_id``, a folder is rolled back only if that run replaced it, so the call can be
-    repeated safely. Raises ``NoEarlierVersion`` if there is nothing to go back to. The audit log records all this.
+    No source is read. A load that stopped before all its rows were written replaced nothing and does not count. With
+    ``run_id``, a folder is rolled back only if that run replaced it, so the call can be repeated safely. Raises
+    ``NoEarlierVersion`` if there is nothing to go back to. The audit log records all this.
     """
     _check_audit_log(spark, load)
-    secrets = [secret for target in load.targets for secret in target.secrets]
+    secrets, n_changed = [secret for target in load.targets for secret in target.secrets], 0
     with AuditTrail(spark, load.name, load.audit, secrets) as trail:
         for target in load.targets:
-            target.roll_back(spark, run_id)
-            trail.record("roll_back", f"Previous version in place: {target.describe()}", scope=run_id)
+            has_changed = target.roll_back(spark, run_id)
+            outcome = "Previous version brought back" if has_changed else "Nothing left to undo"
+            trail.record("roll_back", f"{outcome}: {target.describe()}", scope=run_id)
+            n_changed += has_changed
+    return n_changed
 
 
 def loaded_targets(spark: SparkSession, load: Load) -> list[DataFrame]:

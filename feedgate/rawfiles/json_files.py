@@ -17,12 +17,16 @@ from feedgate.operators.joins import lookup
 from feedgate.sources.files import FileSource
 from feedgate.sources.scratch import snapshot
 from feedgate.sources.tables import read_table
+from feedgate.sources.text_blocks import LINE, TextBlocks
 
 CORRUPT_RECORD = "_corrupt_record"
 
 # Spark's JSON reader forgives these by default; the JSON standard does not.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Parsing is slow enough that even a small file is worth several tasks.
+_SMALLEST_BLOCK = 2**19
+
 # How numbers start that a double may not hold. A double keeps 15 digits, and is itself printed with up to 17.
 _SIGNIFICANT = r"[0.]*+(?:[0-9]\.?+)"
 _OVER_15_DIGITS = f"{_SIGNIFICANT}{{16}}"
@@ -66,12 +70,14 @@ class JsonRecords(FileSource):
 
     def read(self, spark: SparkSession) -> DataFrame:
         accept_repeated_keys(spark)
-        settings = {"lineSep": "\n", **self.options, **self.store_settings()}
-        line = F.col("value")
-        lines = spark.read.options(**settings).text(self.uri).where(line.rlike(r"(?U)\S"))
+        settings = {**self._value_options(), **self.store_settings()}
+        text = TextBlocks(spark, self.uri, settings, block_bytes=self.split_above, smallest_block=_SMALLEST_BLOCK)
+        line, line_end = F.col("value"), self._option("linesep", default="\n")
+        bare = f"string(substr({LINE}, 1, length({LINE}) - {len(line_end.encode())})) AS value"
+        lines = text.lines(line_end).selectExpr(bare).where(line.rlike(r"(?U)\S"))
         if self.schema is None:
             schema = _inferred_schema(lines)
-            parsed = parse_object(_exactly_spelled(line))
+            lines, parsed = lines.withColumn("exact", _exactly_spelled(line)), parse_object(F.col("exact"))
             record = F.col("parsed").try_cast(schema).cast(_with_distinct_names(schema, CORRUPT_RECORD))
         else:
             parsed = parse_object(line)
@@ -96,7 +102,7 @@ def _inferred_schema(lines: DataFrame) -> T.StructType:
     versions = F.when(is_suspect, F.array(_exactly_spelled(line), *marked)).otherwise(F.array(line))
     texts = lines.select(F.posexplode(versions).alias("version", "text"))
     described = dict(texts.groupBy("version").agg(F.schema_of_variant_agg(parse_object(F.col("text")))).collect())
-    found, *marks = (_type_of(described.get(version, "VOID")) for version in range(3))
+    found, *marks = (_type_of(described[version]) if version in described else None for version in range(3))
     return _storable(found, *marks) if isinstance(found, T.StructType) and found.names else T.StructType()
 
 

@@ -19,16 +19,18 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from feedgate.functions.text import is_entirely
 from feedgate.sources import csv_grammar
-from feedgate.sources.csv_grammar import Block, Border, Dialect, Layout, by_block
+from feedgate.sources.csv_grammar import FRAGMENT, Block, Border, Dialect, Layout, by_block
 from feedgate.sources.scratch import checkpoint
 from feedgate.sources.text_blocks import FILE, LINE, SIZE, START, TextBlocks, among, larger_than
 
 # A longer line makes the read try the other line end.
 LONGEST_USUAL_LINE = 16 * 2**20
+# The driver looks at the first bytes of at most this many files.
+_FEW_FILES, _HEAD_BYTES = 64, 2**12
 
 # The grammar travels with the tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(csv_grammar)
@@ -42,22 +44,25 @@ class Lines:
     layout: Layout
     borders: Mapping[tuple[int, int], Border]
 
-    def cut(self, fields: str, results: Callable[[Block], pa.StructArray]) -> Column:
+    def cut(self, fields: pa.StructType, results: Callable[[Block], pa.StructArray]) -> Column:
         """A generator of the ``results`` of all blocks. Filters on folder columns pass it and skip whole files."""
         layout, borders = self.layout, self.borders
 
         def cut_records(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             return by_block(batches, layout, borders, results)
 
-        return F.inline(F.arrow_udf(cut_records, T.ArrayType(T.DataType.fromDDL(fields)))(LINE, FILE, START))
+        return F.inline(F.arrow_udf(cut_records, from_arrow_type(pa.list_(fields)))(LINE, FILE, START))
 
 
-def read_lines(text: TextBlocks, layout: Layout, usual_end: str) -> Lines:
-    """All lines of the files, which are expected to end in ``usual_end``. Only large files cost a pass."""
-    is_large = larger_than(min(text.block_bytes, LONGEST_USUAL_LINE))
-    if not text.has(is_large):
+def read_lines(text: TextBlocks, layout: Layout) -> Lines:
+    """All lines of the files. Large files cost a pass, unless they are few, need no splitting and start alike."""
+    line_ends = map(_line_end_of, text.heads())
+    usual_end, small_file_bytes = next(line_ends, "\n"), min(text.block_bytes, LONGEST_USUAL_LINE)
+    if not text.has_larger_than(small_file_bytes) or (
+        text.n_files <= _FEW_FILES and not text.has_larger_than(text.block_bytes) and set(line_ends) <= {usual_end}
+    ):
         return Lines(text.lines(usual_end), layout, {})
-    parts, borders = [], {}
+    parts, borders, is_large = [], {}, larger_than(small_file_bytes)
 
     def add(files: Column, line_end: str, longest: int | None) -> dict[int, int]:
         """Take those of ``files`` whose lines are all shorter than ``longest``. Return the bytes seen of the others."""
@@ -83,6 +88,11 @@ def read_lines(text: TextBlocks, layout: Layout, usual_end: str) -> Lines:
     return Lines(reduce(DataFrame.unionByName, parts), layout, borders)
 
 
+def _line_end_of(head: Callable[[int], bytes]) -> str:
+    start = head(_HEAD_BYTES)
+    return "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
+
+
 def _summed_up(lines: DataFrame, dialect: Dialect, block_bytes: int) -> DataFrame:
     """Per block: the state that it ``sets``, if any, and the number of ``turns`` that follow."""
     text = F.col(LINE).cast("string")
@@ -96,14 +106,15 @@ def _summed_up(lines: DataFrame, dialect: Dialect, block_bytes: int) -> DataFram
         (~F.substring(LINE, 1, 1).isin(b"\r", b"\n") | text.rlike(r"[^\r\n]")).alias("is_filled"),
         (matters & ~is_entirely(text, dialect.closed)).alias("opens"),
         (~matters | ~is_entirely(continued, dialect.closed)).alias("stays_open"),
-        (matters & continued.rlike(rf"\A{dialect.record}")).alias("ends_record"),
+        F.when(matters, continued).alias("continued"),
     )
+    ends_record = ~F.col("stays_open") | F.col("continued").rlike(rf"\A{dialect.record}").eqNullSafe(True)
     # The lines that affect the state are numbered without gaps. After the last that sets it, all turn it over.
     numbered = judged.withColumn("step", F.expr("if(opens OR NOT stays_open, monotonically_increasing_id(), NULL)"))
     blocks = numbered.groupBy("file", "start").agg(
         F.sum("n_bytes").alias("n_bytes"),
         F.bool_or("is_filled").alias("is_filled"),
-        F.bool_or("ends_record").alias("ends_record"),
+        F.bool_or(ends_record).alias("ends_record"),
         F.expr("max(if(opens = stays_open, 2 * step + int(opens), NULL)) AS setting"),
         F.max("step").alias("last_step"),
         F.count("step").alias("n_steps"),
@@ -157,7 +168,7 @@ def _crossing_records(text: TextBlocks, line_end: str, layout: Layout, blocks: l
     wanted = [block for block in blocks if block.between <= layout.dialect.max_record_bytes]
     starts = ", ".join(map(str, {block.start for block in wanted}))
     rows = text.lines(line_end, among({block.file for block in wanted})).where(f"{START} IN ({starts})")
-    cut = Lines(rows, layout, borders).cut("opened_at bigint, text binary, is_header boolean", Block.fragments)
+    cut = Lines(rows, layout, borders).cut(FRAGMENT, Block.fragments)
     others = F.struct(*[rows[name] for name in rows.columns if name not in (LINE, FILE, START)]).alias("others")
     fragments = rows.select(FILE, START, others, cut)
     in_order = F.sort_array(F.collect_list(F.struct(START, F.col("text").cast("string").alias("text"))))["text"]

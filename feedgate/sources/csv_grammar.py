@@ -23,14 +23,20 @@ from pyarrow import csv
 MALFORMED = "Malformed CSV"
 MAX_RECORD_BYTES = 64 * 2**20
 
+FAULT = pa.struct({"problem": pa.string(), "record": pa.string()})
+FRAGMENT = pa.struct({"opened_at": pa.int64(), "text": pa.binary(), "is_header": pa.bool_()})
+WITNESS = pa.struct({"record": pa.string()})
+
 OTHER_HEADER = "the header differs from the columns"
 FIELD_COUNT = "too few or too many fields"
 AFTER_QUOTE = "text follows a closing quote; check the escape setting"
 UNCLOSED = "a quote is not closed"
 TOO_LONG = "the record is longer than max_record_bytes"
 
-# Spark infers the same type for all values of one of these spellings. One text makes its whole column text.
-_SURELY_TEXT = r"(?is:[^\PLfint].*|[fint]\pL+[ ,.@_-]+\pL.*)"
+# Spark infers the same type for all values of one of these spellings. One text makes its whole column text, but
+# an initial F, I, N or T may start false, Inf, NaN or true.
+_LETTER = "[A-EGHJ-MO-SU-Za-eghj-mo-su-z\u00c0-\u05ff\u3040-\u9fff]"
+_SURELY_TEXT = f"(?s:{_LETTER}.*|[A-Za-z]{{2,}}[ ,.@_-]+[A-Za-z].*)"
 _DATE = r"(?:19|2\d)\d\d-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _USUAL_SPELLINGS = (
@@ -44,8 +50,6 @@ _USUAL_SPELLINGS = (
 
 _ASCII_BASED = re.compile(r"utf-?8|us-ascii|latin1|iso-8859-\d+|(windows-|cp)125\d", re.IGNORECASE)
 _SHOWN_BYTES = 2**16
-_FAULT = pa.struct({"problem": pa.string(), "record": pa.string()})
-_FRAGMENT = pa.struct({"opened_at": pa.int64(), "text": pa.binary(), "is_header": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -143,6 +147,11 @@ class Layout:
     null_text: str = ""
     keep_empty_text: bool = False
 
+    @property
+    def fields(self) -> pa.StructType:
+        """The type of a parsed record, whose fields are numbered."""
+        return pa.struct({f"_{at}": pa.string() for at in range(len(self.names))})
+
 
 class Border(NamedTuple):
     """What the other blocks of its file mean for a block.
@@ -190,17 +199,16 @@ class Block:
         """A few plain CSV records from which the same types are inferred as from all sound ones."""
         chosen = map(_witnesses, self._parsed().flatten())
         columns = [['"' + value.replace('"', '""') + '"' for value in values] for values in chosen]
-        records = [",".join(row) for row in zip_longest(*columns, fillvalue="")]
-        return pa.StructArray.from_arrays([pa.array(records, pa.string())], ["record"])
+        return pa.array([(",".join(row),) for row in zip_longest(*columns, fillvalue="")], WITNESS)
 
     def faults(self) -> pa.StructArray:
         """The problem of each malformed record, and its text or the start of a very long one."""
         self._parsed()
-        return pa.array(self._faults, _FAULT)
+        return pa.array(self._faults, FAULT)
 
     def fragments(self) -> pa.StructArray:
         """This block's share of the records that cross its borders."""
-        return pa.array(self._fragments, _FRAGMENT)
+        return pa.array(self._fragments, FRAGMENT)
 
     def _completed(self, text: bytes) -> bytes:
         """``text`` from the start of its first record of this block; empty while an open record goes on."""
@@ -256,7 +264,7 @@ class Block:
 
     def _parsed(self) -> pa.StructArray:
         layout, dialect = self._layout, self._dialect
-        names = [f"_{at}" for at in range(len(layout.names))]
+        names = [field.name for field in layout.fields]
         text = dialect.with_doubled_quotes(self._records)
         if dialect.encoding != "utf-8" or not _is_utf8(text):
             text = dialect.decoded(text).encode()
@@ -315,8 +323,9 @@ def by_block(
 
 def _witnesses(values: pa.Array) -> list[str]:
     """One value for each of the usual spellings that occur, and every value that has none of them."""
-    found, others = [], values.unique().drop_null()
-    for spelling in _USUAL_SPELLINGS:
+    found, others = [], values.drop_null().unique()
+    first = others[0].as_py() if len(others) else ""
+    for spelling in sorted(_USUAL_SPELLINGS, key=lambda spelling: not re.fullmatch(spelling, first)):
         fits = pc.match_substring_regex(others, f"^(?:{spelling})$")
         if fits.true_count:
             found.append(others.filter(fits)[0].as_py())

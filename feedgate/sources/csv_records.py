@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedgate.functions.names import column, quoted
+from feedgate.functions.names import quoted
 from feedgate.session import active_session
 from feedgate.sources.csv_borders import Lines
-from feedgate.sources.csv_grammar import Block, Dialect
+from feedgate.sources.csv_grammar import FAULT, WITNESS, Block, Dialect
 from feedgate.sources.text_blocks import PATH, TextBlocks
 
 # Spark's options that say how typed values are spelled.
@@ -26,30 +26,28 @@ _FORMAT_OPTIONS = {
     "dateformat", "timestampformat", "timestampntzformat", "timezone", "locale",
     "nanvalue", "positiveinf", "negativeinf",
 }
-_USUAL_HEAD_BYTES = 2**13
-
-
-def first_record(text: TextBlocks, dialect: Dialect) -> tuple[bytes, str]:
-    """The first record of the first file that has one, or else nothing, and the last character of its line end."""
-    for n_bytes in (_USUAL_HEAD_BYTES, _USUAL_HEAD_BYTES**2):
-        for head in text.heads(n_bytes):
-            is_whole = len(head) < n_bytes
-            lines = head.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
-            if found := re.match(rf"({dialect.record})(\r[^\n])?".encode(), lines + b"\n" * is_whole):
-                return found[1], "\r" if found[2] else "\n"
-            if lines and (is_whole or n_bytes > _USUAL_HEAD_BYTES):
-                return lines.splitlines()[0], "\n"
-            if not is_whole:
+_HEAD_BYTES = (2**12, 2**18, 2**26)
+
+
+def first_record(text: TextBlocks, dialect: Dialect) -> bytes:
+    """The first record of the first file that has one, or else nothing."""
+    for head in text.heads():
+        for n_bytes in _HEAD_BYTES:
+            start = head(n_bytes)
+            is_whole, lines = len(start) < n_bytes, start.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+            if found := re.match(dialect.record.encode(), lines + b"\n" * is_whole):
+                return found[0]
+            if is_whole:
                 break
-        else:
-            break
-    return b"", "\n"
+        if lines:
+            # The record never ends, which the read will report.
+            return lines.splitlines()[0]
+    return b""
 
 
 def table(lines: Lines, schema: T.StructType, folder_columns: list[str], options: Mapping[str, str]) -> DataFrame:
     """The rows of the files. A malformed record fails the query; a value that does not fit its type is null."""
-    fields = ", ".join(f"_{at} string" for at in range(len(schema)))
-    rows = lines.rows.select(lines.cut(fields, Block.rows), *map(quoted, folder_columns))
+    rows = lines.rows.select(lines.cut(lines.layout.fields, Block.rows), *map(quoted, folder_columns))
     rows = rows.toDF(*schema.names, *folder_columns)
     formats = {name: value for name, value in options.items() if name.lower() in _FORMAT_OPTIONS}
     typed = {field.name: _typed(field, formats) for field in schema if field.dataType != T.StringType()}
@@ -58,7 +56,7 @@ def table(lines: Lines, schema: T.StructType, folder_columns: list[str], options
 
 def malformed(lines: Lines) -> DataFrame:
     """``(file, problem, record)`` for each record that ``table`` would fail on."""
-    return lines.rows.select(F.col(PATH).alias("file"), lines.cut("problem string, record string", Block.faults))
+    return lines.rows.select(F.col(PATH).alias("file"), lines.cut(FAULT, Block.faults))
 
 
 def infer_types(lines: Lines, options: Mapping[str, str]) -> T.StructType:
@@ -66,7 +64,7 @@ def infer_types(lines: Lines, options: Mapping[str, str]) -> T.StructType:
     spark, names = lines.rows.sparkSession, lines.layout.names
     # Spark counts the columns in the first row, and skips every row that equals it.
     header = spark.range(1, numPartitions=1).select(F.lit(",".join(f"c{at}" for at in range(len(names)))))
-    records = header.union(lines.rows.select(lines.cut("record string", Block.witnesses)))
+    records = header.union(lines.rows.select(lines.cut(WITNESS, Block.witnesses)))
     # Python can only hand the reader an RDD, which would pickle every record.
     strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     plain = {"sep": ",", "quote": '"', "escape": '"', "header": True, "inferSchema": True}
@@ -77,8 +75,8 @@ def infer_types(lines: Lines, options: Mapping[str, str]) -> T.StructType:
 
 
 def _typed(field: T.StructField, formats: Mapping[str, str]) -> Column:
-    value = column(field.name)
-    if not formats:
-        return value.try_cast(field.dataType)
-    record = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.from_csv(record, f"value {field.dataType.simpleString()}", {**formats, "escape": '"'})["value"]
+    """A cast is quickest. Spark's CSV parser knows the ``formats``, and a few spellings more, such as ``1,000.5``."""
+    name, kind = quoted(field.name), field.dataType.simpleString()
+    record = F.expr(f"""'"' || replace({name}, '"', '""') || '"'""")
+    parsed = F.from_csv(record, f"value {kind}", {**formats, "escape": '"'})["value"]
+    return parsed if formats else F.coalesce(F.expr(f"try_cast({name} AS {kind})"), parsed)

@@ -143,18 +143,20 @@ class DatabaseTarget(_Table):
         self._refuse_nested_columns(frame.schema)
         ready = snapshot(rows)
         staging = self._table_beside(f"staging_{(run_id or '')[:8]}{uuid.uuid4().hex[:8]}")
+        is_renamed = False
         try:
             for _ in range(_WRITE_ATTEMPTS):
                 self._send(ready.rows, staging)
                 with self.connect(spark) as connection:
                     if connection.count(staging) == ready.n_rows:
-                        self._publish(connection, staging, frame.columns)
+                        is_renamed = self._publish(connection, staging, frame.columns)
                         return ready.n_rows
             raise IncompleteWrite(f"{self.describe()} could not be given exactly the {ready.n_rows} rows sent to it")
         finally:
-            self._discard(spark, staging)
+            if not is_renamed:
+                self._discard(spark, staging)
 
-    def roll_back(self, spark: SparkSession, run_id: str | None = None) -> None:
+    def roll_back(self, spark: SparkSession, run_id: str | None = None) -> bool:
         """Bring back the table that the latest overwrite replaced. The rows of that overwrite are dropped."""
         if run_id is not None:
             raise InvalidLoad(f"{self.describe()} does not know which run wrote it; roll it back without a run id")
@@ -165,20 +167,24 @@ class DatabaseTarget(_Table):
             outgoing = [(self.table, undone)] if connection.has_table(self.table) else []
             connection.rename(*outgoing, (self.previous_table, self.table))
         self._discard(spark, undone)
+        return True
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The target as it stands. The database knows its schema, so ``schema`` is not needed."""
         return self._read(spark)
 
-    def _publish(self, connection: Connection, staging: str, columns: list[str]) -> None:
+    def _publish(self, connection: Connection, staging: str, columns: list[str]) -> bool:
+        """Let the staged rows take effect, and say whether the staging table itself became the target."""
         if not connection.has_table(self.table):
             connection.rename((staging, self.table))
         elif self.mode == "errorifexists":
             raise TargetExists(f"The target exists: {self.describe()}")
         elif self.mode == "append" or self.keep_definition:
             self._copy_in(connection, staging, columns)
+            return False
         else:
             self._swap_in(connection, staging)
+        return True
 
     def _swap_in(self, connection: Connection, staging: str) -> None:
         connection.drop(self.previous_table)

@@ -180,15 +180,15 @@ class FileSource(_Files):
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         options, dialect = {**self._value_options(), **self.store_settings()}, self._dialect()
         text = TextBlocks(spark, self.uri, options, declared, self.split_above)
-        first_record, line_end = csv_records.first_record(text, dialect)
         if declared is None:
+            first_record = csv_records.first_record(text, dialect)
             found = dialect.column_names(first_record) if first_record else []
             names = found if self.header else [f"_c{at}" for at in range(len(found))]
             declared = StructType([StructField(name, StringType()) for name in names])
         schema = StructType([field for field in declared if field.name not in text.folder_columns])
         null_text = self._option("nullvalue", default="")
         layout = Layout(dialect, tuple(schema.names), self.header, null_text, self.keep_empty_text)
-        return read_lines(text, layout, line_end), schema, text.folder_columns
+        return read_lines(text, layout), schema, text.folder_columns
 
     def _load(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(FORMATS[self.format])
@@ -272,17 +272,18 @@ class FileTarget(_Files):
         folder = self.folder(rows.sparkSession)
         folder.recover()
         replaces_all = self.mode == "overwrite" and self.options.get("partitionOverwriteMode") != "dynamic"
-        if not replaces_all or not folder.exists():
+        if not replaces_all or not folder.has_past():
             return self._save(rows)
         with folder.replacement(run_id) as incoming:
             n_rows = replace(self, uri=incoming, mode="append")._save(rows)
         self._forget_cached(rows.sparkSession)
         return n_rows
 
-    def roll_back(self, spark: SparkSession, run_id: str | None = None) -> None:
-        """Bring back the version that the latest overwrite, or that of ``run_id``, replaced or set out to replace."""
-        self.folder(spark).roll_back(run_id)
+    def roll_back(self, spark: SparkSession, run_id: str | None = None) -> bool:
+        """Undo the latest overwrite, or that of ``run_id``, and say whether that changed the target."""
+        has_changed = self.folder(spark).roll_back(run_id)
         self._forget_cached(spark)
+        return has_changed
 
     def _forget_cached(self, spark: SparkSession) -> None:
         """Spark's own overwrite does this too. It works only where the session's settings reach the store."""

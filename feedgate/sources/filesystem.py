@@ -73,6 +73,10 @@ class Store:
     def is_folder(self, uri: str) -> bool:
         return self._system.getFileStatus(self._path(uri)).isDirectory()
 
+    def size(self, uri: str) -> int:
+        """The bytes of all files at or below ``uri``."""
+        return self._system.getContentSummary(self._path(uri)).getLength() if self.exists(uri) else 0
+
     def names(self, folder: str) -> list[str]:
         """The names directly below ``folder``; none if it does not exist."""
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []

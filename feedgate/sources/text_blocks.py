@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+import re
+from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,8 @@ class TextBlocks:
     """The files that ``uri`` names. One that is larger than ``block_bytes`` is read in blocks of that size.
 
     Spark sizes blocks anew for each action, by the executors that are there then. So these files are scanned under
-    a copy of the session in which the size is fixed. By default it is the size that Spark would choose now.
+    a copy of the session in which the size is fixed. By default it is each core's share now, but at least
+    ``smallest_block`` and at most an input partition.
     """
 
     def __init__(
@@ -43,6 +46,7 @@ class TextBlocks:
         options: Mapping[str, str],
         declared: StructType | None = None,
         block_bytes: int | None = None,
+        smallest_block: int = _SMALLEST_BLOCK,
     ):
         self.spark, self._uri, self._options = spark, uri, options
         self._session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
@@ -53,7 +57,9 @@ class TextBlocks:
             self._schema, self._scans = StructType([found[0], *typed]), {}
 
         self._uris = self._scan("\n")._jdf.inputFiles()
-        self.block_bytes = block_bytes or self._even_share()
+        self.n_files = len(self._uris)
+        self._n_bytes = int(str(self._scan("\n")._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        self.block_bytes = block_bytes or min(max(self._even_share(), smallest_block), partition_bytes(spark))
         self._session.conf.set("spark.sql.files.maxPartitionBytes", str(self.block_bytes))
         self._session.conf.set("spark.sql.files.minPartitionNum", "1")
 
@@ -75,19 +81,20 @@ class TextBlocks:
         # A union belongs to the session of its first part, and the optimizer drops that empty part.
         return self.spark.sql("SELECT * EXCEPT (id) FROM range(0) LIMIT 0").unionByName(lines, allowMissingColumns=True)
 
-    def has(self, files: Column) -> bool:
-        """Whether any file passes the filter. The plan tells, so no job runs."""
-        return self._scan("\n").where(files)._jdf.queryExecution().toRdd().getNumPartitions() > 0
+    def has_larger_than(self, n_bytes: int) -> bool:
+        """Whether any file passes that filter. The total size or else the plan tells, so no job runs."""
+        if self._n_bytes <= n_bytes and not any(re.search(_COMPRESSED, uri) for uri in self._uris):
+            return False
+        return self._scan("\n").where(larger_than(n_bytes))._jdf.queryExecution().toRdd().getNumPartitions() > 0
 
     def sizes(self, files: Column) -> DataFrame:
         """``FILE`` and ``SIZE`` of the files that pass the filter. None is opened."""
         listed = self.spark.read.format("binaryFile").options(**self._options).load(self._uri)
         return listed.where(files).selectExpr(f"{_FILE_ID} AS {FILE}", f"_metadata.file_size AS {SIZE}")
 
-    def heads(self, n_bytes: int) -> Iterator[bytes]:
-        """The first bytes of text of each file. A file is opened only when its turn comes."""
-        for uri in self._uris:
-            yield filesystem.read_head(self.spark, uri, n_bytes, self._options)
+    def heads(self) -> Iterator[Callable[[int], bytes]]:
+        """For each file, a function that fetches so many bytes from the start of its text."""
+        return (partial(filesystem.read_head, self.spark, uri, access=self._options) for uri in self._uris)
 
     def _scan(self, line_end: str, longest: int | None = None) -> DataFrame:
         if (line_end, longest) not in self._scans:
@@ -97,6 +104,5 @@ class TextBlocks:
         return self._scans[line_end, longest]
 
     def _even_share(self) -> int:
-        n_bytes = int(str(self._scan("\n")._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-        share = (n_bytes + len(self._uris) * open_cost_bytes(self.spark)) // self.spark.sparkContext.defaultParallelism
-        return min(max(share, _SMALLEST_BLOCK), partition_bytes(self.spark))
+        cost = self._n_bytes + self.n_files * open_cost_bytes(self.spark)
+        return cost // self.spark.sparkContext.defaultParallelism

@@ -27,12 +27,16 @@ _HISTORY, _JOURNAL, _TABLES = ".versions", "journal", "tables"
 
 @dataclass(frozen=True)
 class Version:
-    """A state of the target. ``replaces`` is the number of the journal entry that holds the one before it."""
+    """A state of the target.
+
+    ``replaces`` is the number of the journal entry that holds the one before it, which had ``replaced_bytes`` then.
+    """
 
     name: str
     run_id: str | None = None
     stored_at: str | None = None
     replaces: int | None = None
+    replaced_bytes: int | None = None
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,7 @@ class _Entry:
     current: Version
     in_place: str
     is_settled: bool
+    follows_failure: bool = False
 
 
 class VersionedFolder:
@@ -61,6 +66,10 @@ class VersionedFolder:
         """Whether there is a current version, in place or not."""
         return self._store.exists(self._uri) or self._store.exists(self.whole_folder())
 
+    def has_past(self) -> bool:
+        """Whether there is or has been any version."""
+        return self._store.exists(self._uri) or self._store.exists(self._history)
+
     @contextmanager
     def replacement(self, run_id: str | None = None) -> Iterator[str]:
         """A new folder that takes the target's place if the block ends well, and is removed if the block fails."""
@@ -71,13 +80,15 @@ class VersionedFolder:
             yield folder
         self.recover()
         number, entry = self._last_entry() or self._adopt()
+        n_bytes = self._store.size(self._uri) - self._store.size(self._inside)
         try:
-            self._swap(self._note(replace(entry, is_settled=False)), replace(new, replaces=number))
+            self._swap(replace(entry, is_settled=False), replace(new, replaces=number, replaced_bytes=n_bytes))
         except Exception as error:
             try:
                 self.recover()
+                self._note(replace(self._last_entry()[1], follows_failure=True))
             except Exception as second_error:
-                error.add_note(f"The previous version is stored, but not back in place yet: {second_error}")
+                error.add_note(f"The previous version is stored, but may not be back in place yet: {second_error}")
             raise
 
     def recover(self) -> bool:
@@ -88,23 +99,26 @@ class VersionedFolder:
         self._swap(entry, entry.current)
         return True
 
-    def roll_back(self, run_id: str | None = None) -> Version:
-        """Undo the latest replacement, finished or not, and return the version that is then in place.
+    def roll_back(self, run_id: str | None = None) -> bool:
+        """Undo the latest swap, finished or not, and say whether that changed the target.
 
-        With ``run_id``, only a replacement by that run is undone, so a repeated call does not go further back.
+        A swap that failed and was put right at once still counts as the latest, so undoing it changes nothing. With
+        ``run_id``, only a replacement by that run is undone, and a repeated call does not go further back.
         """
         has_recovered = self.recover()
+        _, entry = self._last_entry() or (0, None)
         current, *earlier = self.versions() or [None]
         if run_id is not None and run_id in [version.run_id for version in earlier]:
             raise NoEarlierVersion(f"Later runs have replaced what run {run_id} wrote; roll those back first")
-        is_undone = has_recovered if run_id is None else current is not None and run_id != current.run_id
-        if is_undone:
-            return current
-        if not earlier or not self._store.exists(self._folder(earlier[0].name)):
-            raise NoEarlierVersion(f"No earlier version of {self._uri} is stored")
+        if entry and (has_recovered or entry.follows_failure if run_id is None else run_id != current.run_id):
+            self._note(replace(entry, follows_failure=False))
+            return has_recovered
+        kept = self._folder(earlier[0].name) if earlier else None
+        if not kept or not self._store.exists(kept) or self._store.size(kept) != current.replaced_bytes:
+            raise NoEarlierVersion(f"No whole earlier version of {self._uri} is stored")
         # From here on the earlier version counts, so a rollback that breaks off is finished and not undone.
-        self._swap(self._note(_Entry(earlier[0], current.name, False)), earlier[0])
-        return earlier[0]
+        self._swap(_Entry(earlier[0], current.name, False), earlier[0])
+        return True
 
     def versions(self) -> list[Version]:
         """The current version and those that rolling back would bring back, newest first."""
@@ -129,6 +143,7 @@ class VersionedFolder:
     def _swap(self, entry: _Entry, version: Version) -> None:
         """Put ``version`` in place. Every step may be repeated."""
         if entry.in_place != version.name:
+            self._note(entry)
             self._move_out(entry.in_place)
             self._note(replace(entry, in_place=version.name))
         self._move_in(version.name)

@@ -116,18 +116,29 @@ def test_versions_are_undone_newest_first_and_a_run_only_once(spark, tmp_path):
     assert [version.run_id for version in folder.versions()] == ["third", "second", None]
     with pytest.raises(NoEarlierVersion, match="Later runs"):
         folder.roll_back("second")
-    assert [folder.roll_back("third").run_id for _ in range(2)] == ["second"] * 2
+    assert [folder.roll_back("third") for _ in range(2)] == [True, False] and version_in(target) == "second"
     folder.roll_back()
     with pytest.raises(NoEarlierVersion):
         folder.roll_back()
     assert version_in(target) == "first"
 
 
-def test_an_expired_version_is_not_rolled_back_to(spark, tmp_path):
+def test_undoing_a_swap_that_was_put_right_does_not_undo_the_good_one_before_it(spark, tmp_path, monkeypatch):
+    fill(target := tmp_path / "out", "first")
+    replace_with(spark, target, "second")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        break_renames(patched, 3, OSError, is_atomic=True)
+        replace_with(spark, target, "third")
+    folder = VersionedFolder(spark, str(target))
+    assert [(folder.roll_back(), version_in(target)) for _ in range(2)] == [(False, "second"), (True, "first")]
+
+
+@pytest.mark.parametrize("expired", ["", "day=1"])
+def test_a_version_that_has_expired_even_in_part_is_not_rolled_back_to(spark, tmp_path, expired):
     fill(target := tmp_path / "out", "old")
     replace_with(spark, target, "new")
     folder = VersionedFolder(spark, str(target))
-    shutil.rmtree(tmp_path / ".out.versions" / "tables" / folder.versions()[1].name)
+    shutil.rmtree(tmp_path / ".out.versions" / "tables" / folder.versions()[1].name / expired)
     with pytest.raises(NoEarlierVersion):
         folder.roll_back()
     assert version_in(target) == "new"

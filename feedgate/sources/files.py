@@ -55,7 +55,7 @@ _WRITE_OPTIONS = {
 # Options that only Spark's own CSV reader knows.
 _FOREIGN_OPTIONS = {"comment", "mode", "emptyvalue", "ignoreleadingwhitespace", "ignoretrailingwhitespace"}
 _LINE_ENDS = ("\n", "\r\n", "\r")
-_SPELLING_OPTIONS = ("quote", "escape", "sep", "encoding")
+_SPELLING_OPTIONS = ("quote", "escape", "sep", "encoding", "lineSep")
 # A time without a zone must not be read as the session's local time.
 _TIMES_WITHOUT_ZONE = {"spark.sql.timestampType": "TIMESTAMP_NTZ"}
 _S3_SCHEMES, _S3_CONNECTOR = ("s3", "s3n"), "org.apache.hadoop.fs.s3a.S3AFileSystem"
@@ -121,6 +121,9 @@ class FileSource(_Files):
     With ``multiline`` false every line is a record. ``split_above`` changes only the plan: larger files are read in
     blocks of that size, which by default the session chooses. A longer delimiter, a wide ``encoding`` such as UTF-16,
     and ``options`` such as ``comment`` are left to Spark's own reader in its fail-fast mode.
+
+    So is ``own_output``, the files of a ``FileTarget``. They are sound, end in LF and were each written by one task,
+    so that reader is exact for them, and twice as fast.
     """
 
     schema: StructType | str | None = None
@@ -133,6 +136,7 @@ class FileSource(_Files):
     keep_empty_text: bool = False
     split_above: int | None = None
     max_record_bytes: int = MAX_RECORD_BYTES
+    own_output: bool = False
 
     can_change_while_read = False
 
@@ -141,7 +145,7 @@ class FileSource(_Files):
         return (self,)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not self._is_known_csv():
+        if self.own_output or not self._is_known_csv():
             return self._load(spark)
         lines, schema, folder_columns = self._lines(spark)
         if not schema.names:
@@ -305,16 +309,18 @@ class FileTarget(_Files):
 
     def as_source(self, schema: StructType | str | None = None, **settings) -> FileSource:
         """The written files as a source. Headerless CSV needs ``schema`` to name its columns."""
-        return FileSource(
+        written = {**_WRITE_OPTIONS.get(self.format, {}), **self.options}
+        source = FileSource(
             self.uri,
             self.format,
-            options={name: value for name, value in self.options.items() if name in _SPELLING_OPTIONS},
+            options={name: value for name, value in written.items() if name in _SPELLING_OPTIONS},
             access=self.access,
             schema=schema,
             header=self.header,
             delimiter=self.delimiter,
-            **settings,
+            own_output=written.get("lineSep") == "\n",
         )
+        return replace(source, **settings)
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The current version of the target, also while a swap that broke off has left it out of place."""

@@ -44,7 +44,9 @@ def test_csv_keeps_every_short_text_of_troublesome_characters(spark, tmp_path, h
     rows = spark.createDataFrame(pa.table({"first": texts, "id": range(len(texts)), "last": texts})).coalesce(1)
     target = FileTarget(str(tmp_path / "out"), "csv", header=header)
     assert target.write(rows) == len(texts)
-    assert rows_of(target.as_source(rows.schema, keep_empty_text=True).read(spark)) == rows_of(rows)
+    for own_output in (True, False):
+        source = target.as_source(rows.schema, keep_empty_text=True, own_output=own_output)
+        assert rows_of(source.read(spark)) == rows_of(rows)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])

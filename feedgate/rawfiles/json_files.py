@@ -36,6 +36,7 @@ _BEYOND_ALL_TYPES = (
     rf"(?={_NO_PRINTED_DOUBLE})(?:0?+\.?+(?:[0-9]\.?+){{39}}|[0-9.]++[eE])"
     "|[0-9.]++[eE][+-]?+0*+(?:[3-9]|[0-9]{2})[0-9]{2}"
 )
+_MARKS = ((_NO_PRINTED_DOUBLE, '""'), (_OVER_15_DIGITS, "true"), ("", "null"))
 _MAY_HOLD_SUCH_NUMBERS = "[0-9](?:[0-9.]{15}|[eE][+-]?[0-9]{3})"
 
 # The fields of a contact record that the flat view shows: path in the record, and type.
@@ -64,8 +65,8 @@ class JsonRecords(FileSource):
     are skipped.
 
     The numbers of a key get the first type that holds them all: bigint, double, decimal, or else their text. Beside
-    numbers that no one decimal holds, a fraction of up to 17 digits counts as a printed double. A line is parsed
-    once to infer the schema and once to read it.
+    numbers that no one decimal holds, a fraction of up to 17 digits counts as a printed double. A usual line is
+    parsed once to infer the schema and once to read it.
     """
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -95,33 +96,32 @@ def _exactly_spelled(line: Column) -> Column:
 
 
 def _inferred_schema(lines: DataFrame) -> T.StructType:
-    """To show which keys hold long numbers, lines that have any are also parsed with ``true`` in their place."""
-    line = F.col("value")
-    is_suspect = line.rlike(_MAY_HOLD_SUCH_NUMBERS)
-    marked = [replace_numbers(line, starts, "true") for starts in (_OVER_15_DIGITS, _NO_PRINTED_DOUBLE)]
-    versions = F.when(is_suspect, F.array(_exactly_spelled(line), *marked)).otherwise(F.array(line))
-    texts = lines.select(F.posexplode(versions).alias("version", "text"))
+    """To show which keys hold long numbers, the lines that may have any are parsed once more, with marks."""
+    line = marked = F.col("value")
+    for starts, mark in _MARKS:
+        marked = replace_numbers(marked, starts, mark)
+    both = F.when(line.rlike(_MAY_HOLD_SUCH_NUMBERS), F.array(_exactly_spelled(line), marked)).otherwise(F.array(line))
+    texts = lines.select(F.posexplode(both).alias("version", "text"))
     described = dict(texts.groupBy("version").agg(F.schema_of_variant_agg(parse_object(F.col("text")))).collect())
-    found, *marks = (_type_of(described[version]) if version in described else None for version in range(3))
-    return _storable(found, *marks) if isinstance(found, T.StructType) and found.names else T.StructType()
+    found, marks = (_type_of(described[version]) if version in described else None for version in range(2))
+    return _storable(found, marks) if isinstance(found, T.StructType) and found.names else T.StructType()
 
 
 def _type_of(described: str) -> T.DataType:
     return T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda part: part[1] or "STRUCT<", described))
 
 
-def _storable(kind: T.DataType, *marks: T.DataType | None) -> T.DataType:
-    """The type in which values of ``kind`` are stored. ``marks`` are their types in the marked lines."""
+def _storable(kind: T.DataType, marks: T.DataType | None) -> T.DataType:
+    """The type in which values of ``kind`` are stored. ``marks`` is their type in the marked lines."""
     if isinstance(kind, T.StructType) and kind.names:
-        known = [{field.name: field.dataType for field in getattr(mark, "fields", ())} for mark in marks]
-        kinds = [_storable(field.dataType, *[fields.get(field.name) for fields in known]) for field in kind]
+        of_field = {field.name: field.dataType for field in getattr(marks, "fields", ())}
+        kinds = [_storable(field.dataType, of_field.get(field.name)) for field in kind]
         return T.StructType(list(map(T.StructField, kind.names, kinds)))
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_storable(kind.elementType, *[getattr(mark, "elementType", None) for mark in marks]))
-    has_over_15_digits, has_other_than_doubles = (isinstance(mark, T.BooleanType | T.VariantType) for mark in marks)
+        return T.ArrayType(_storable(kind.elementType, getattr(marks, "elementType", None)))
     if isinstance(kind, T.DecimalType):
-        return kind if has_over_15_digits else T.DoubleType()
-    is_rounded = isinstance(kind, T.DoubleType) and has_other_than_doubles
+        return T.DoubleType() if marks in (None, T.NullType()) else kind
+    is_rounded = isinstance(kind, T.DoubleType) and marks not in (None, T.NullType(), T.BooleanType())
     return T.StringType() if is_rounded or isinstance(kind, T.StructType | T.VariantType | T.NullType) else kind
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from feedgate.functions.text import is_entirely
-from feedgate.sources import csv_grammar
+from feedgate.sources import csv_grammar, csv_witnesses
 from feedgate.sources.csv_grammar import FRAGMENT, Block, Border, Dialect, Layout, by_block
 from feedgate.sources.scratch import checkpoint
 from feedgate.sources.text_blocks import FILE, LINE, SIZE, START, TextBlocks, among, larger_than
@@ -32,8 +32,9 @@ LONGEST_USUAL_LINE = 16 * 2**20
 # The driver looks at the first bytes of at most this many files.
 _FEW_FILES, _HEAD_BYTES = 64, 2**12
 
-# The grammar travels with the tasks, so executors need not have this package.
+# These modules travel with the tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(csv_grammar)
+cloudpickle.register_pickle_by_value(csv_witnesses)
 
 
 @dataclass(frozen=True)

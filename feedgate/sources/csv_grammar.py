@@ -12,12 +12,11 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain, pairwise, zip_longest
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import csv
 
 MALFORMED = "Malformed CSV"
@@ -25,7 +24,6 @@ MAX_RECORD_BYTES = 64 * 2**20
 
 FAULT = pa.struct({"problem": pa.string(), "record": pa.string()})
 FRAGMENT = pa.struct({"opened_at": pa.int64(), "text": pa.binary(), "is_header": pa.bool_()})
-WITNESS = pa.struct({"record": pa.string()})
 
 OTHER_HEADER = "the header differs from the columns"
 FIELD_COUNT = "too few or too many fields"
@@ -33,21 +31,6 @@ AFTER_QUOTE = "text follows a closing quote; check the escape setting"
 UNCLOSED = "a quote is not closed"
 TOO_LONG = "the record is longer than max_record_bytes"
 
-# Spark infers the same type for all values of one of these spellings. One text makes its whole column text, but
-# an initial F, I, N or T may start false, Inf, NaN or true.
-_LETTER = "[A-EGHJ-MO-SU-Za-eghj-mo-su-z\u00c0-\u05ff\u3040-\u9fff]"
-_SURELY_TEXT = f"(?s:{_LETTER}.*|[A-Za-z]{{2,}}[ ,.@_-]+[A-Za-z].*)"
-_DATE = r"(?:19|2\d)\d\d-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_USUAL_SPELLINGS = (
-    _SURELY_TEXT,
-    r"-?1?\d{1,9}",
-    r"-?(?:[3-9]\d{9}|[1-9]\d{10,17}|[1-8]\d{18})",
-    r"-?\d+\.\d+",
-    f"{_DATE}[T ]{_TIME}",
-    _DATE,
-)
-
 _ASCII_BASED = re.compile(r"utf-?8|us-ascii|latin1|iso-8859-\d+|(windows-|cp)125\d", re.IGNORECASE)
 _SHOWN_BYTES = 2**16
 
@@ -190,20 +173,46 @@ class Block:
 
     def rows(self) -> pa.StructArray:
         """The fields of the records. A fault fails the task, so that no row is lost or shifted."""
-        rows = self._parsed()
+        rows = self.sound_rows()
         if self._faults:
             raise ValueError(f"{MALFORMED}: {self._faults[0][0]}")
         return rows
 
-    def witnesses(self) -> pa.StructArray:
-        """A few plain CSV records from which the same types are inferred as from all sound ones."""
-        chosen = map(_witnesses, self._parsed().flatten())
-        columns = [['"' + value.replace('"', '""') + '"' for value in values] for values in chosen]
-        return pa.array([(",".join(row),) for row in zip_longest(*columns, fillvalue="")], WITNESS)
+    def sound_rows(self) -> pa.StructArray:
+        """The fields of those records that have no fault."""
+        layout, dialect = self._layout, self._dialect
+        names = [field.name for field in layout.fields]
+        text = dialect.with_doubled_quotes(self._records)
+        if dialect.encoding != "utf-8" or not _is_utf8(text):
+            text = dialect.decoded(text).encode()
+
+        def set_aside(row: csv.InvalidRow) -> str:
+            self._faults.append((FIELD_COUNT, row.text[:_SHOWN_BYTES]))
+            return "skip"
+
+        table = csv.read_csv(
+            # After a line end, the first character cannot be taken for a byte-order mark.
+            pa.BufferReader(b"\n" + text),
+            csv.ReadOptions(column_names=names, use_threads=False, block_size=2**31 - 1),
+            csv.ParseOptions(
+                delimiter=dialect.delimiter,
+                quote_char=dialect.quote,
+                newlines_in_values=True,
+                invalid_row_handler=set_aside,
+            ),
+            csv.ConvertOptions(
+                column_types=dict.fromkeys(names, pa.string()),
+                check_utf8=False,
+                null_values=list({"", layout.null_text}),
+                strings_can_be_null=True,
+                quoted_strings_can_be_null=not layout.keep_empty_text,
+            ),
+        )
+        return pa.StructArray.from_arrays([_whole(values) for values in table.columns], names)
 
     def faults(self) -> pa.StructArray:
         """The problem of each malformed record, and its text or the start of a very long one."""
-        self._parsed()
+        self.sound_rows()
         return pa.array(self._faults, FAULT)
 
     def fragments(self) -> pa.StructArray:
@@ -262,37 +271,6 @@ class Block:
 
         return self._record.sub(checked, text) if len(text) > self._dialect.max_record_bytes else text
 
-    def _parsed(self) -> pa.StructArray:
-        layout, dialect = self._layout, self._dialect
-        names = [field.name for field in layout.fields]
-        text = dialect.with_doubled_quotes(self._records)
-        if dialect.encoding != "utf-8" or not _is_utf8(text):
-            text = dialect.decoded(text).encode()
-
-        def set_aside(row: csv.InvalidRow) -> str:
-            self._faults.append((FIELD_COUNT, row.text[:_SHOWN_BYTES]))
-            return "skip"
-
-        table = csv.read_csv(
-            # After a line end, the first character cannot be taken for a byte-order mark.
-            pa.BufferReader(b"\n" + text),
-            csv.ReadOptions(column_names=names, use_threads=False, block_size=2**31 - 1),
-            csv.ParseOptions(
-                delimiter=dialect.delimiter,
-                quote_char=dialect.quote,
-                newlines_in_values=True,
-                invalid_row_handler=set_aside,
-            ),
-            csv.ConvertOptions(
-                column_types=dict.fromkeys(names, pa.string()),
-                check_utf8=False,
-                null_values=list({"", layout.null_text}),
-                strings_can_be_null=True,
-                quoted_strings_can_be_null=not layout.keep_empty_text,
-            ),
-        )
-        return pa.StructArray.from_arrays([_whole(values) for values in table.columns], names)
-
     def _reject(self, problem: str, record: bytes) -> None:
         self._faults.append((problem, self._dialect.decoded(record[:_SHOWN_BYTES])))
 
@@ -321,20 +299,6 @@ def by_block(
         yield pa.ListArray.from_arrays(np.concatenate(offsets).astype(np.int32), _whole(pa.chunked_array(found)))
 
 
-def _witnesses(values: pa.Array) -> list[str]:
-    """One value for each of the usual spellings that occur, and every value that has none of them."""
-    found, others = [], values.drop_null().unique()
-    first = others[0].as_py() if len(others) else ""
-    for spelling in sorted(_USUAL_SPELLINGS, key=lambda spelling: not re.fullmatch(spelling, first)):
-        fits = pc.match_substring_regex(others, f"^(?:{spelling})$")
-        if fits.true_count:
-            found.append(others.filter(fits)[0].as_py())
-            others = others.filter(pc.invert(fits))
-            if spelling == _SURELY_TEXT or not len(others):
-                return found
-    return found + others.to_pylist()
-
-
 def _literal(mark: str) -> str:
     return rf"\x{ord(mark):02x}"
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import types as T
 from feedgate.functions.names import quoted
 from feedgate.session import active_session
 from feedgate.sources.csv_borders import Lines
-from feedgate.sources.csv_grammar import FAULT, WITNESS, Block, Dialect
+from feedgate.sources.csv_grammar import FAULT, Block, Dialect
+from feedgate.sources.csv_witnesses import USUAL_SPELLINGS, WITNESS, witnesses
 from feedgate.sources.text_blocks import PATH, TextBlocks
 
 # Spark's options that say how typed values are spelled.
@@ -49,7 +51,7 @@ def table(lines: Lines, schema: T.StructType, folder_columns: list[str], options
     """The rows of the files. A malformed record fails the query; a value that does not fit its type is null."""
     rows = lines.rows.select(lines.cut(lines.layout.fields, Block.rows), *map(quoted, folder_columns))
     rows = rows.toDF(*schema.names, *folder_columns)
-    formats = {name: value for name, value in options.items() if name.lower() in _FORMAT_OPTIONS}
+    formats = _formats(options)
     typed = {field.name: _typed(field, formats) for field in schema if field.dataType != T.StringType()}
     return rows.withColumns(typed) if typed else rows
 
@@ -64,7 +66,9 @@ def infer_types(lines: Lines, options: Mapping[str, str]) -> T.StructType:
     spark, names = lines.rows.sparkSession, lines.layout.names
     # Spark counts the columns in the first row, and skips every row that equals it.
     header = spark.range(1, numPartitions=1).select(F.lit(",".join(f"c{at}" for at in range(len(names)))))
-    records = header.union(lines.rows.select(lines.cut(WITNESS, Block.witnesses)))
+    # Under formats of its own, a usual spelling may mean anything.
+    choose = partial(witnesses, spellings=() if _formats(options) else USUAL_SPELLINGS)
+    records = header.union(lines.rows.select(lines.cut(WITNESS, choose)))
     # Python can only hand the reader an RDD, which would pickle every record.
     strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     plain = {"sep": ",", "quote": '"', "escape": '"', "header": True, "inferSchema": True}
@@ -74,6 +78,10 @@ def infer_types(lines: Lines, options: Mapping[str, str]) -> T.StructType:
     return T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, inferred, strict=True)])
 
 
+def _formats(options: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in options.items() if name.lower() in _FORMAT_OPTIONS}
+
+
 def _typed(field: T.StructField, formats: Mapping[str, str]) -> Column:
     """A cast is quickest. Spark's CSV parser knows the ``formats``, and a few spellings more, such as ``1,000.5``."""
     name, kind = quoted(field.name), field.dataType.simpleString()

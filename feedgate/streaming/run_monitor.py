@@ -93,8 +93,8 @@ class RunMonitor:
         return KeyedTable(self.spark, child(self.folder, "health"), _HEALTH, ["feed_id"])
 
     def start(self, landing: Landing) -> StreamingQuery:
-        # Whatever week a run seemed to start in before is among the weeks of its records.
-        weeks = F.collect_set(_week_of("logged_at")).alias("weeks")
+        # Whatever week a run seemed to start in before is among the weeks of its records, which this mask covers.
+        weeks = F.bit_or(_bit_of(_week_of("logged_at"))).alias("weeks")
         runs = landing.read(self.spark, "audit_records").groupBy(*RUN_KEY).agg(*run_facts(), weeks)
         return start_updates(runs, self._store_health, landing, self.folder)
 
@@ -102,7 +102,9 @@ class RunMonitor:
         return self.health.read().drop("weeks")
 
     def _store_health(self, batch: DataFrame, batch_id: int) -> None:
-        changed = upsert_batch(self.runs, batch.withColumn("week", F.explode("weeks")), batch_id)
+        spanned = batch.withColumn("week", F.explode(F.sequence(_week_of("started_at"), _week_of("ended_at"))))
+        listed = spanned.where(F.col("weeks").bitwiseAND(_bit_of(F.col("week"))) != 0)
+        changed = upsert_batch(self.runs, listed, batch_id)
         touched = changed.narrowed(changed.rows.select(*_FEED_WEEK).distinct())
         weeks = weekly_health(lookup(self.runs.read(near=changed.rows), touched, _FEED_WEEK, "left_semi"))
         self.health.upsert(merged_health(weeks, self.health.read(near=changed.rows)), batch_id)
@@ -110,3 +112,7 @@ class RunMonitor:
 
 def _week_of(time: str) -> Column:
     return F.floor(F.unix_date(F.col(time).cast("date")) / 7).cast("int")
+
+
+def _bit_of(week: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(week, 64))

@@ -181,7 +181,7 @@ def test_only_records_that_cross_a_border_are_shuffled(spark, tmp_path):
     assert events.shuffled_rows() < 30
 
 
-def test_blocks_stay_as_they_were_surveyed_when_the_session_changes(spark, tmp_path):
+def test_blocks_keep_their_borders_when_the_session_changes(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n" + '1,"x\n2,y\n3,z"\n' * 300)
     with session_settings(spark, SMALL_BLOCKS):
         rows = FileSource(str(tmp_path), "csv").read(spark)
@@ -193,7 +193,7 @@ def test_blocks_stay_as_they_were_surveyed_when_the_session_changes(spark, tmp_p
 def test_each_large_file_is_read_at_a_line_end_that_it_has(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_borders, "LONGEST_USUAL_LINE", 200)
     records = ["a,b", *['1,"x\r\ny"', *["2,z"] * 200] * 3, ""]
-    for name, line_end in {"lf": "\n", "cr": "\r", "both": "\r\n"}.items():
+    for name, line_end in {"lf 100%": "\n", "cr 100%": "\r", "both": "\r\n"}.items():
         (tmp_path / f"{name}.csv").write_bytes(line_end.join(records).encode())
     (tmp_path / "wide.csv").write_text("a,b\n" + "3," + "w" * 300 + "\n")
     source = FileSource(str(tmp_path), "csv", split_above=1000)
@@ -230,6 +230,12 @@ def test_options_say_how_dates_and_nulls_are_spelled(spark, tmp_path):
     assert rows_of(source.read(spark)) == [(None, "caf\ufffd"), (date(2024, 3, 10), None)]
 
 
+def test_a_date_in_words_does_not_hide_the_texts_in_its_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("at,note\nMar 10 2024,Mar 10 2024\nApr 01 2024,Maybe later\n")
+    rows = FileSource(str(tmp_path), "csv", infer_types=True, options={"dateFormat": "MMM dd yyyy"}).read(spark)
+    assert rows_of(rows) == [(date(2024, 3, 10), "Mar 10 2024"), (date(2024, 4, 1), "Maybe later")]
+
+
 def test_a_single_byte_encoding_is_read_in_blocks_too(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(("größe,b\r\n" + 'é"€,"ð\r\nÃ"\r\n' * 200).encode("cp1252"))
     rows = FileSource(str(tmp_path), "csv", options={"encoding": "windows-1252"}, split_above=499).read(spark)

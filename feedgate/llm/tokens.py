@@ -19,8 +19,9 @@ from feedgate.sources.filesystem import read_text, scheme_of
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 16 * 2**20
-_BLOCK_BYTES = 2**21
+_CACHE_BYTES = 32 * 2**20
+# A little more than a usual batch of texts.
+_BLOCK_BYTES = 5 * 2**20
 _WORDS_PER_CALL = 2_000
 _WORDS_PER_GATHER = 2**15
 _WHITE_SPACE = re.compile(rb"\s")
@@ -92,6 +93,42 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         start = end
 
 
+class _WordCache:
+    """Words and their ids, in buffers of ``_CACHE_BYTES`` altogether that are never copied.
+
+    When one is full, the words that came first are kept, among which are all the frequent ones.
+    """
+
+    def __init__(self, id_type: np.dtype):
+        self._text = np.zeros(_CACHE_BYTES * 3 // 8, np.uint8)
+        self._ids = np.zeros(_CACHE_BYTES * 3 // 8 // id_type.itemsize, id_type)
+        self._text_ends, self._id_ends = np.zeros((2, _CACHE_BYTES // 32), np.int32)
+        self._n_words = 0
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the known ones among the different ``words``, their ids, and how many each has."""
+        buffers = [None, pa.py_buffer(self._text_ends), pa.py_buffer(self._text)]
+        places = pc.index_in(pa.Array.from_buffers(pa.string(), self._n_words, buffers), value_set=words)
+        entries = np.flatnonzero(places.is_valid())
+        starts = self._id_ends[entries]
+        lengths = self._id_ends[entries + 1] - starts
+        return places.drop_null().to_numpy(), self._ids[_ranges(starts, lengths)], lengths
+
+    def add(self, words: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Remember ``words``, a fresh array, unless they would take more than the room that can be made."""
+        sizes = pc.binary_length(words).to_numpy()
+        text = np.frombuffer(words.buffers()[2], np.uint8)[: sizes.sum()]
+        parts = [(self._text, self._text_ends, text, sizes), (self._ids, self._id_ends, ids, lengths)]
+        for kept in (self._n_words, self._n_words * 3 // 4):
+            has_room = all(ends[kept] + len(new) <= len(held) for held, ends, new, _ in parts)
+            if has_room and kept + len(words) < len(self._id_ends):
+                for held, ends, new, counts in parts:
+                    held[ends[kept] : ends[kept] + len(new)] = new
+                    ends[kept + 1 : kept + 1 + len(words)] = ends[kept] + np.cumsum(counts)
+                self._n_words = kept + len(words)
+                return
+
+
 class _Encoder:
     """Gives the ids of a batch of texts in one array, and where each text ends in it."""
 
@@ -99,8 +136,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int32)
+        self._cache = _WordCache(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
 
     def by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode
@@ -112,43 +148,34 @@ class _Encoder:
         for first, block in _blocks(texts):
             split = pc.ascii_split_whitespace(block)
             words = split.flatten().dictionary_encode()
-            entries, indices = self._entries(words.dictionary.cast(pa.string())), words.indices.to_numpy()
-            starts = self._offsets[entries]
-            lengths = (self._offsets[entries + 1] - starts)[indices]
+            ids, starts, lengths = self._table(words.dictionary.cast(pa.string()))
+            indices, borders = words.indices.to_numpy(), split.offsets.to_numpy()
             for at in range(0, len(indices), _WORDS_PER_GATHER):
-                some = slice(at, at + _WORDS_PER_GATHER)
-                found.append(self._ids[_ranges(starts[indices[some]], lengths[some])])
-            n_ids[first : first + len(block)] += np.diff(np.append(0, np.cumsum(lengths))[split.offsets.to_numpy()])
-            self._shrink()
+                some = indices[at : at + _WORDS_PER_GATHER]
+                found.append(ids[_ranges(starts[some], lengths[some])])
+                before = np.append(0, np.cumsum(lengths[some]))
+                n_ids[first : first + len(block)] += np.diff(before[(borders - at).clip(0, len(some))])
         return np.concatenate(found), np.cumsum(n_ids)
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where the cache holds each of the different ``words``, after adding those that it lacked."""
-        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._words) + np.arange(len(missing))
-        self._add(words.take(missing))
-        return entries
-
-    def _add(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._offsets[-1:]]
+    def _table(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of the different ``words``, where those of each start, and how many they are."""
+        known, known_ids, known_lengths = self._cache.look_up(words)
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids, new_lengths = self._encoded(new_words, known_ids.dtype)
+        self._cache.add(new_words, new_ids, new_lengths)
+        lengths, order = np.concatenate([known_lengths, new_lengths]), np.argsort(np.concatenate([known, new]))
+        return np.concatenate([known_ids, new_ids]), (np.cumsum(lengths) - lengths)[order], lengths[order]
+
+    def _encoded(self, words: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, id_type)], [np.empty(0, np.int64)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL].to_pylist()
             encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             word_ends = np.cumsum([len(word) + 1 for word in some])
-            ids.append(np.array(encoded.ids, ID_TYPE))
+            ids.append(np.array(encoded.ids, id_type))
             lengths.append(np.diff(np.searchsorted([start for start, _ in encoded.offsets], word_ends), prepend=0))
-        offsets = np.concatenate([self._offsets[:-1], np.cumsum(np.concatenate(lengths), dtype=np.int32)])
-        self._words, self._ids, self._offsets = pa.concat_arrays([self._words, words]), np.concatenate(ids), offsets
-
-    def _shrink(self) -> None:
-        """Keep the words that came first, among which are all the frequent ones."""
-        while self._words.nbytes + self._ids.nbytes + self._offsets[1:].nbytes > _CACHE_BYTES:
-            kept = len(self._words) * 3 // 4
-            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
+        return np.concatenate(ids), np.concatenate(lengths)
 
 
 @lru_cache(maxsize=1)

@@ -24,8 +24,8 @@ from feedgate.operators.joins import lookup, salted_join
 from feedgate.sources.scratch import checkpoint, snapshot
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
-# A bucket is joined once it gives at most this many pairs per word, and its rests are quick to compare.
-_PAIRS_PER_WORD, _LONGEST_COMPARED = 32, 128
+# A bucket is joined once it gives few pairs per word, is no hot key, and its rests are quick to compare.
+_PAIRS_PER_WORD, _LARGEST_BUCKET, _LONGEST_COMPARED = 32, 20_000, 128
 
 
 def with_words(docs: DataFrame, text: str = "text", min_length: int = 1) -> DataFrame:
@@ -82,7 +82,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
     while True:
         signed = _signatures(entries)
         n_chunks, longest = F.count_if(F.col("extra") == 0), F.max("n_open")
-        is_crowded = (n_chunks > _PAIRS_PER_WORD) & (longest > 1) | (longest > _LONGEST_COMPARED)
+        is_large = (n_chunks > _PAIRS_PER_WORD) | (F.count("*") > _LARGEST_BUCKET)
+        is_crowded = is_large & (longest > 1) | (longest > _LONGEST_COMPARED)
         sizes = signed.groupBy("bucket").agg(
             F.count("*").alias("n_rows"), n_chunks.alias("n_chunks"), is_crowded.alias("is_crowded")
         )

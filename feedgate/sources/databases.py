@@ -108,8 +108,9 @@ class DatabaseTarget(_Table):
     """A table to write. By default it must not exist yet.
 
     Tasks fill a staging table beside it, and only a complete one takes effect, in one transaction. An overwrite
-    renames it into place and keeps the old table for ``roll_back``. With ``keep_definition`` the rows are copied
-    into the emptied table instead, so that its keys, indexes, grants and views stay; no old rows are kept then.
+    renames it into place and keeps the old table for ``roll_back``. With ``keep_definition``, or Spark's option
+    ``truncate``, the rows are copied into the emptied table instead, so that its keys, indexes, grants and views
+    stay; no old rows are kept then.
     """
 
     mode: str = field(default="errorifexists", kw_only=True)
@@ -175,11 +176,12 @@ class DatabaseTarget(_Table):
 
     def _publish(self, connection: Connection, staging: str, columns: list[str]) -> bool:
         """Let the staged rows take effect, and say whether the staging table itself became the target."""
+        asks_to_truncate = str(self.database.options.get("truncate")).lower() == "true"
         if not connection.has_table(self.table):
             connection.rename((staging, self.table))
         elif self.mode == "errorifexists":
             raise TargetExists(f"The target exists: {self.describe()}")
-        elif self.mode == "append" or self.keep_definition:
+        elif self.mode == "append" or self.keep_definition or asks_to_truncate:
             self._copy_in(connection, staging, columns)
             return False
         else:

@@ -67,6 +67,16 @@ class Store:
         except Py4JJavaError:
             return False
 
+    def is_forbidden(self, uri: str) -> bool:
+        """Whether this account may not even look at ``uri``, as when its rights end at a prefix."""
+        try:
+            self.exists(uri)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in ("AccessDeniedException", "AccessControlException"):
+                return True
+            raise
+        return False
+
     def exists(self, uri: str) -> bool:
         return self._system.exists(self._path(uri))
 

@@ -59,8 +59,9 @@ class VersionedFolder:
         self._store = Store(spark, uri, access)
         self._uri, self._inside = self._store.uri, child(self._store.uri, _HISTORY)
         parent, name = self._store.parent_and_name()
-        is_inside = parent is None or self._store.exists(self._inside)
-        self._history = self._inside if is_inside else child(parent, f".{name}{_HISTORY}")
+        beside = parent and child(parent, f".{name}{_HISTORY}")
+        is_inside = not beside or self._store.exists(self._inside) or self._store.is_forbidden(beside)
+        self._history = self._inside if is_inside else beside
 
     def exists(self) -> bool:
         """Whether there is a current version, in place or not."""

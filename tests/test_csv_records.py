@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import bz2
+import csv
 import gzip
+import io
+from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -172,6 +178,30 @@ def test_what_spark_writes_by_default_is_read_in_blocks(spark, tmp_path, setting
     assert [read_split(spark, source, size) for size in (0, 2**40)] == [rows_of(rows)] * 2
 
 
+@pytest.mark.parametrize("line_ends", ["\n\n\n\r", "\r" * 30 + "\n"], ids=["mostly_lf", "mostly_cr"])
+def test_tiny_blocks_read_or_refuse_any_text_as_a_strict_reader_does(spark, tmp_path, line_ends):
+    def strictly(text: str) -> list[tuple] | None:
+        with suppress(csv.Error):
+            rows = [row for row in csv.reader(io.StringIO(text, newline=""), strict=True) if row]
+            return [tuple(value or None for value in row) for row in rows] if set(map(len, rows)) <= {2} else None
+
+    # Made-up scraps in which a line's quotes may open a field, close one, or be plain text.
+    random = Random(0)
+    drafts = ["".join(random.choices('a,,"""$$', k=9)) + "$" for _ in range(9999)]
+    scraps = ["".join(random.choice(line_ends) if mark == "$" else mark for mark in draft) for draft in drafts]
+    sound = list(filter(strictly, scraps))
+    texts = ["".join(random.choice(scraps if at == 12 and n % 2 else sound) for at in range(16)) for n in range(80)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.{'good' if strictly(text) else 'bad'}").write_bytes(text.encode())
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionNum": "4"}):
+        source = FileSource(str(tmp_path), "csv", schema="a string, b string", header=False, split_above=7)
+        rows = replace(source, options={"pathGlobFilter": "*.good"}).read(spark).collect()
+        refused = {Path(row.file).name for row in source.malformed_records(spark).collect()}
+    assert Counter(map(tuple, rows)) == Counter(row for text in texts for row in strictly(text) or [])
+    assert refused == {file.name for file in tmp_path.glob("*.bad")}
+
+
 def test_only_records_that_cross_a_border_are_shuffled(spark, tmp_path):
     (tmp_path / "plain.csv").write_text("a,b\n" + "1,x\n" * 5000)
     (tmp_path / "breaks.csv").write_text("a,b\n" + '2,"x\ny\nz"\n' * 2000)
@@ -201,6 +231,14 @@ def test_each_large_file_is_read_at_a_line_end_that_it_has(spark, tmp_path, monk
     assert source._lines(spark)[0].rows.agg(F.max(F.length(LINE))).first()[0] == 303
 
 
+def test_a_file_whose_codec_can_be_split_keeps_its_many_line_records(spark, tmp_path):
+    random = Random(0)
+    rows = [(str(n), "\n".join(random.randbytes(30).hex() for _ in range(5))) for n in range(1500)]
+    text = "a,b\n" + "".join(f'{number},"{lines}"\n' for number, lines in rows)
+    (tmp_path / "a.csv.bz2").write_bytes(bz2.compress(text.encode(), compresslevel=1))
+    assert rows_of(FileSource(str(tmp_path), "csv", split_above=60_000).read(spark)) == sorted(rows)
+
+
 def test_a_header_may_start_late_and_cross_a_border(spark, tmp_path):
     name = "two\n" * 300 + "lines"
     (tmp_path / "a.csv").write_text("\n" * 1500 + f'a,"{name}"\n1,2\n')

@@ -217,6 +217,8 @@ def test_a_table_that_keeps_its_definition_takes_all_rows_or_none(spark, new_dat
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         target.write(spark.range(9).selectExpr("id % 8 AS id"))
     assert rows_of(target.read(spark)) == [(0, "new"), (1, "new")]
+    replace(target, mode="append").write(spark.sql("VALUES ('own', 2), (NULL, 3) AS added (kind, id)"))
+    assert rows_of(target.read(spark))[2:] == [(2, "own"), (3, None)]
 
 
 def test_an_overwrite_is_rolled_back_with_its_own_columns(spark, new_database):

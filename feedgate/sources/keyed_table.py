@@ -68,7 +68,7 @@ class KeyedTable:
             _, folded = self._write(self._current(after, crowded), after)
             slots = [[folded[bucket]] if bucket in folded else own for bucket, own in enumerate(slots)]
             self._commit(replace(after, commit=after.commit + 1, slots=slots))
-        return stored.narrowed(self._parts({bucket: [slot] for bucket, slot in written.items()}).drop(_VERSION))
+        return replace(stored, rows=self._parts({bucket: [slot] for bucket, slot in written.items()}).drop(_VERSION))
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table as of its last commit; with ``near``, only the buckets in which those rows' keys would lie."""
@@ -78,6 +78,12 @@ class KeyedTable:
             buckets = [row[0] for row in near.select(self._bucket(manifest)).distinct().collect()]
         return self._current(manifest, buckets).drop(_VERSION)
 
+    def read_around(self, upserted: Snapshot) -> DataFrame:
+        """The buckets that these rows lie in. For rows that ``upsert`` returned, finding those takes no job."""
+        if "buckets" not in upserted.metrics:
+            return self.read(near=upserted.rows)
+        return self._current(self._manifest(), upserted.metrics["buckets"]).drop(_VERSION)
+
     def _current(self, manifest: _Manifest, buckets: Iterable[int]) -> DataFrame:
         slots = {bucket: manifest.slots[bucket] for bucket in buckets}
         base = self._parts({bucket: own[:1] for bucket, own in slots.items()})

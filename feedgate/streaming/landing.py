@@ -67,4 +67,4 @@ def upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> Snapsh
 def touched_groups(table: KeyedTable, changed: Snapshot) -> DataFrame:
     """All rows of ``table`` that share its ``bucket_by`` columns with a changed row. Only their buckets are read."""
     groups = changed.narrowed(changed.rows.select(*table.bucket_by).distinct())
-    return lookup(table.read(near=changed.rows), groups, table.bucket_by, "left_semi")
+    return lookup(table.read_around(changed), groups, table.bucket_by, "left_semi")

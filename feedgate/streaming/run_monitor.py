@@ -106,7 +106,7 @@ class RunMonitor:
         listed = spanned.where(F.col("weeks").bitwiseAND(_bit_of(F.col("week"))) != 0)
         changed = upsert_batch(self.runs, listed, batch_id)
         touched = changed.narrowed(changed.rows.select(*_FEED_WEEK).distinct())
-        weeks = weekly_health(lookup(self.runs.read(near=changed.rows), touched, _FEED_WEEK, "left_semi"))
+        weeks = weekly_health(lookup(self.runs.read_around(changed), touched, _FEED_WEEK, "left_semi"))
         self.health.upsert(merged_health(weeks, self.health.read(near=changed.rows)), batch_id)
 
 

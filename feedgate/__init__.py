@@ -15,6 +15,7 @@ from feedgate.operators.transforms import Cast, Concat
 from feedgate.plans.audit import AuditLog
 from feedgate.plans.description import parse_description, read_description, run_description
 from feedgate.plans.load import Load, LoadResult, roll_back, run_load
+from feedgate.plans.rejects import Rejects
 from feedgate.session import get_session
 from feedgate.sources.databases import Database, DatabaseSource, DatabaseTarget
 from feedgate.sources.files import CombinedSource, FileSource, FileTarget, s3_access
@@ -40,6 +41,7 @@ __all__ = [
     "MalformedSource",
     "NoEarlierVersion",
     "NotEmpty",
+    "Rejects",
     "TargetExists",
     "get_session",
     "parse_description",

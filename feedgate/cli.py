@@ -139,6 +139,7 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_and_report(spark: SparkSession, load: Load) -> None:
     result = run_load(spark, load)
     stops = f", {result.groups_stopped} groups stopped" if load.judge_by else ""
+    stops += f", {result.records_rejected} malformed records set aside" if load.rejects else ""
     print(f"{load.name}: {result.rows_read} rows read, {result.rows_written} written{stops} (run {result.run_id})")
 
 

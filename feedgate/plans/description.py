@@ -15,6 +15,7 @@
         {"kind": "concat", "name": "FULLNAME", "columns": ["first_name", "last_name"]}],
       "destination": {"connector": "file", "mode": "overwrite", "details": {
         "filetype": "parquet", "path": "hdfs:///curated/contacts"}},
+      "rejects": {"connector": "file", "details": {"path": "hdfs:///rejects/contacts", "max_share": 0.001}},
       "audit": {"connector": "file", "details": {"path": "hdfs:///audit/contacts"}}
     }
 
@@ -40,6 +41,7 @@ from feedgate.operators.rules import SKIP, STOP, Forbid, NotEmpty, Rule
 from feedgate.operators.transforms import Cast, Concat, Transform
 from feedgate.plans.audit import AuditLog
 from feedgate.plans.load import Load, LoadResult, Source, Target, run_load
+from feedgate.plans.rejects import Rejects
 from feedgate.sources import filesystem
 from feedgate.sources.databases import Database, DatabaseSource, DatabaseTarget
 from feedgate.sources.files import CombinedSource, FileSource, FileTarget, is_missing, s3_access
@@ -49,7 +51,9 @@ _WILDCARD = re.compile(r"[*?\[{]")
 # As a path pattern, this only describes the files that Spark writes into the path itself.
 _PART_FILES = "part-*"
 
-_SECTIONS = ("name", "pipeline_name", "source", "destination", "rules", "transforms", "audit", "judge_by", "order_by")
+_SECTIONS = (
+    "name", "pipeline_name", "source", "destination", "rules", "transforms", "audit", "rejects", "judge_by", "order_by",
+)
 _LOCATION_SETTINGS = {
     "file": ("path", "access"),
     "s3": ("bucket", "path", "access", "access_key", "secret_key", "region"),
@@ -61,6 +65,7 @@ _CSV_SETTINGS = (
 )
 _SOURCE_SETTINGS = ("options", "schema", *_CSV_SETTINGS)
 _TARGET_SETTINGS = ("options", "header", "delimiter", "compression", "partition_by")
+_REJECT_LIMITS = ("max_share", "max_records")
 
 
 def run_description(spark: SparkSession, file: str | Path, variables: Mapping[str, str] | None = None) -> LoadResult:
@@ -85,7 +90,7 @@ def parse_description(description: Mapping, variables: Mapping[str, str] | None
     """The load that parsed JSON describes; ``InvalidLoad`` names the first thing wrong with it."""
     _refuse_unknown(_object(description, "The description"), _SECTIONS)
     known = ChainMap(dict(variables or {}), os.environ)
-    audit = description.get("audit")
+    audit, rejects = description.get("audit"), description.get("rejects")
     first, *others = [_target(_filled(entry, known)) for entry in _destinations(description.get("destination"))]
     return Load(
         name=description.get("name") or description.get("pipeline_name") or "load",
@@ -97,6 +102,7 @@ def parse_description(description: Mapping, variables: Mapping[str, str] | None
         judge_by=tuple(_list(description, "judge_by")),
         order_by=tuple(_list(description, "order_by")),
         also_to=tuple(others),
+        rejects=None if rejects is None else _rejects(_filled(rejects, known)),
     )
 
 
@@ -147,6 +153,12 @@ def _audit_log(endpoint: object) -> AuditLog:
     return AuditLog(uri, access=access, **_given(details, ("zone",)))
 
 
+def _rejects(endpoint: object) -> Rejects:
+    connector, details = _endpoint(endpoint, "The folder of rejects")
+    uri, access = _location(connector, details, *_REJECT_LIMITS)
+    return Rejects(uri, access=access, **_given(details, _REJECT_LIMITS))
+
+
 def _endpoint(endpoint: object, role: str, *other_settings: str) -> tuple[str, Mapping]:
     _refuse_unknown(_object(endpoint, role), ("connector", "details", *other_settings))
     return _text(endpoint, "connector").lower(), _object(endpoint.get("details"), f"{role}'s details")

@@ -8,7 +8,7 @@ previous target in place.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations, product
 
@@ -25,6 +25,7 @@ from feedgate.operators.joins import sparse_lookup
 from feedgate.operators.rules import Forbid, Rule, invalid_patterns, is_kept
 from feedgate.operators.transforms import Transform
 from feedgate.plans.audit import ERROR, AuditLog, AuditTrail
+from feedgate.plans.rejects import Rejects
 from feedgate.sources import filesystem
 from feedgate.sources.csv_grammar import MALFORMED
 from feedgate.sources.databases import DatabaseSource, DatabaseTarget
@@ -43,7 +44,8 @@ class Load:
 
     With ``judge_by``, such as a delivery id, each group of rows is judged alone: a stopped group loads
     nothing and is named in the audit log, and the others go on. ``order_by`` says which rows a cap keeps.
-    The targets in ``also_to`` get the very same rows as ``target``.
+    The targets in ``also_to`` get the very same rows as ``target``. With ``rejects``, a few malformed CSV records
+    are set aside and do not stop the load, which takes one more pass over the source.
     """
 
     name: str
@@ -55,8 +57,11 @@ class Load:
     judge_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
     also_to: Sequence[Target] = ()
+    rejects: Rejects | None = None
 
     def __post_init__(self) -> None:
+        if self.rejects and isinstance(self.source, DatabaseSource):
+            raise InvalidLoad("A database table has no malformed records to set aside")
         if self.judge_by and gate.has_caps(self.rules):
             raise InvalidLoad("Caps apply to a whole source and cannot be combined with judge_by")
 
@@ -74,6 +79,7 @@ class LoadResult:
     rows_written: int
     groups_stopped: int
     schema: StructType
+    records_rejected: int = 0
 
 
 def run_load(spark: SparkSession, load: Load, run_id: str | None = None) -> LoadResult:
@@ -84,18 +90,20 @@ def run_load(spark: SparkSession, load: Load, run_id: str | None = None) -> Load
     """
     _check_audit_log(spark, load)
     secrets = [secret for endpoint in (load.source, *load.targets) for secret in endpoint.secrets]
+    secrets += load.rejects.access.values() if load.rejects else ()
     with AuditTrail(spark, load.name, load.audit, secrets, run_id) as trail:
         _check_targets(spark, load)
+        _check_rejects(spark, load)
         try:
-            rows = load.source.read(spark)
+            rows, findings = load.source.sift(spark) if load.rejects else (load.source.read(spark), None)
             _check_columns(rows, load)
-            return (_run_with_rules if load.rules else _run_copy)(rows, load, trail)
+            n_rejected = _set_aside(findings, load.rejects, trail) if load.rejects else 0
+            result = (_run_with_rules if load.rules else _run_copy)(rows, load, trail)
+            return replace(result, records_rejected=n_rejected)
         except Exception as error:
             is_malformed = MALFORMED in str(error) and not isinstance(load.source, DatabaseSource)
             if is_malformed and (problems := _problems(load.source.malformed_records(spark))):
-                malformed = MalformedSource(sum(n for _, n, _ in problems), problems)
-                trail.record_error(str(malformed), num_rows=malformed.n_records)
-                raise malformed from None
+                _stop_malformed(trail, problems)
             raise
 
 
@@ -136,6 +144,22 @@ def _problems(malformed: DataFrame) -> list[tuple[str, int, str]]:
     return sorted(map(tuple, malformed.groupBy("problem").agg(F.count("*"), F.min("file")).collect()))
 
 
+def _stop_malformed(trail: AuditTrail, problems: list[tuple[str, int, str]]) -> None:
+    malformed = MalformedSource(sum(n for _, n, _ in problems), problems)
+    trail.record_error(str(malformed), num_rows=malformed.n_records)
+    raise malformed from None
+
+
+def _set_aside(findings: DataFrame, rejects: Rejects, trail: AuditTrail) -> int:
+    """Store the malformed records and return their number, or stop the load if it cannot bear them."""
+    tally = rejects.store(findings, trail.run_id)
+    message = f"Malformed records set aside: {tally.n_rejected} of {tally.n_records}, at {rejects.uri}"
+    trail.record("sift", message, num_rows=tally.n_rejected)
+    if not rejects.bears(tally):
+        _stop_malformed(trail, _problems(rejects.read(findings.sparkSession, trail.run_id)))
+    return tally.n_rejected
+
+
 def _run_copy(rows: DataFrame, load: Load, trail: AuditTrail) -> LoadResult:
     """Without rules there is nothing to judge, so the source is read once and counted as it is written."""
     output = _transformed(rows, load)
@@ -251,6 +275,13 @@ def _check_audit_log(spark: SparkSession, load: Load) -> None:
     load.audit.check_zone(spark)
 
 
+def _check_rejects(spark: SparkSession, load: Load) -> None:
+    others = [*load.source.parts, *load.targets, load.audit] if load.rejects else []
+    folders = [other.uri for other in others if isinstance(other, FileSource | FileTarget | AuditLog)]
+    if any(filesystem.overlaps(spark, load.rejects.uri, folder) for folder in folders):
+        raise InvalidLoad("Rejected records must be stored apart from the source, the targets and the audit log")
+
+
 def _check_targets(spark: SparkSession, load: Load) -> None:
     """Replacing a target around or in another location would destroy that."""
     if any(_collide(spark, *pair) for pair in product(load.targets, load.source.parts)):

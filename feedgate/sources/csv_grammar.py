@@ -23,6 +23,7 @@ MALFORMED = "Malformed CSV"
 MAX_RECORD_BYTES = 64 * 2**20
 
 FAULT = pa.struct({"problem": pa.string(), "record": pa.string()})
+FINDING = pa.struct([*FAULT, ("is_fatal", pa.bool_()), ("n_records", pa.int64())])
 FRAGMENT = pa.struct({"opened_at": pa.int64(), "text": pa.binary(), "is_header": pa.bool_()})
 
 OTHER_HEADER = "the header differs from the columns"
@@ -95,6 +96,10 @@ class Dialect:
         plain = f"[^{_literal(self.quote)}]*+"
         return f"{plain}(?:(?:{field}|{self._bare}){plain})*+"
 
+    def confines(self, problem: str) -> bool:
+        """Whether a record with this problem ends in a known place, and leaves the other records as they are."""
+        return problem in (FIELD_COUNT, AFTER_QUOTE if self.multiline else UNCLOSED)
+
     def decoded(self, text: bytes) -> str:
         """``text`` with U+FFFD in place of bytes that the encoding does not know."""
         return text.decode(self.encoding, "replace")
@@ -178,6 +183,13 @@ class Block:
             raise ValueError(f"{MALFORMED}: {self._faults[0][0]}")
         return rows
 
+    def sifted_rows(self) -> pa.StructArray:
+        """The same without the records that a fault is confined to. Any other fault still fails the task."""
+        rows = self.sound_rows()
+        if fatal := [problem for problem, _ in self._faults if not self._dialect.confines(problem)]:
+            raise ValueError(f"{MALFORMED}: {fatal[0]}")
+        return rows
+
     def sound_rows(self) -> pa.StructArray:
         """The fields of those records that have no fault."""
         layout, dialect = self._layout, self._dialect
@@ -187,7 +199,7 @@ class Block:
             text = dialect.decoded(text).encode()
 
         def set_aside(row: csv.InvalidRow) -> str:
-            self._faults.append((FIELD_COUNT, row.text[:_SHOWN_BYTES]))
+            self._faults.append((FIELD_COUNT, row.text))
             return "skip"
 
         table = csv.read_csv(
@@ -211,14 +223,28 @@ class Block:
         return pa.StructArray.from_arrays([_whole(values) for values in table.columns], names)
 
     def faults(self) -> pa.StructArray:
-        """The problem of each malformed record, and its text or the start of a very long one."""
-        self.sound_rows()
-        return pa.array(self._faults, FAULT)
+        """The problem of each malformed record, and its text. Of one that is not confined, that is only the start."""
+        return pa.StructArray.from_arrays(self.findings().flatten()[: len(FAULT)], fields=list(FAULT))
+
+    def findings(self) -> pa.StructArray:
+        """One row for each fault, and one without a problem that counts the sound records."""
+        n_sound = len(self.sound_rows())
+        faults = [(problem, text, not self._dialect.confines(problem), 1) for problem, text in self._as_delivered()]
+        return pa.array([*faults, (None, None, False, n_sound)], FINDING)
 
     def fragments(self) -> pa.StructArray:
         """This block's share of the records that cross its borders."""
         return pa.array(self._fragments, FRAGMENT)
 
+    def _as_delivered(self) -> list[tuple[str, str]]:
+        """Fields are counted once quotes are doubled, so the records that this rejects get their escapes back."""
+        dialect, miscounted = self._dialect, {text: [] for problem, text in self._faults if problem == FIELD_COUNT}
+        if not miscounted or dialect.escape == dialect.quote:
+            return self._faults
+        for record in reversed(self._record.findall(self._records)):
+            miscounted.get(dialect.decoded(dialect.with_doubled_quotes(record)), []).append(dialect.decoded(record))
+        return [(problem, miscounted[text].pop() if problem == FIELD_COUNT else text) for problem, text in self._faults]
+
     def _completed(self, text: bytes) -> bytes:
         """``text`` from the start of its first record of this block; empty while an open record goes on."""
         if not self._is_inside:
@@ -272,7 +298,10 @@ class Block:
         return self._record.sub(checked, text) if len(text) > self._dialect.max_record_bytes else text
 
     def _reject(self, problem: str, record: bytes) -> None:
-        self._faults.append((problem, self._dialect.decoded(record[:_SHOWN_BYTES])))
+        dialect = self._dialect
+        if dialect.confines(problem) and len(record) > dialect.max_record_bytes:
+            problem = TOO_LONG
+        self._faults.append((problem, dialect.decoded(record if dialect.confines(problem) else record[:_SHOWN_BYTES])))
 
 
 def by_block(

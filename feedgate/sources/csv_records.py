@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from feedgate.functions.names import quoted
 from feedgate.session import active_session
 from feedgate.sources.csv_borders import Lines
-from feedgate.sources.csv_grammar import FAULT, Block, Dialect
+from feedgate.sources.csv_grammar import FAULT, FINDING, Block, Dialect
 from feedgate.sources.csv_witnesses import USUAL_SPELLINGS, WITNESS, witnesses
 from feedgate.sources.text_blocks import PATH, TextBlocks
 
@@ -47,10 +47,15 @@ def first_record(text: TextBlocks, dialect: Dialect) -> bytes:
     return b""
 
 
-def table(lines: Lines, schema: T.StructType, folder_columns: list[str], options: Mapping[str, str]) -> DataFrame:
-    """The rows of the files. A malformed record fails the query; a value that does not fit its type is null."""
-    rows = lines.rows.select(lines.cut(lines.layout.fields, Block.rows), *map(quoted, folder_columns))
-    rows = rows.toDF(*schema.names, *folder_columns)
+def table(
+    lines: Lines, schema: T.StructType, folder_columns: list[str], options: Mapping[str, str], sifted: bool = False
+) -> DataFrame:
+    """The rows of the files. A value that does not fit its type is null.
+
+    A malformed record fails the query. With ``sifted``, it is left out instead if the fault is confined to it.
+    """
+    records = lines.cut(lines.layout.fields, Block.sifted_rows if sifted else Block.rows)
+    rows = lines.rows.select(records, *map(quoted, folder_columns)).toDF(*schema.names, *folder_columns)
     formats = _formats(options)
     typed = {field.name: _typed(field, formats) for field in schema if field.dataType != T.StringType()}
     return rows.withColumns(typed) if typed else rows
@@ -61,6 +66,11 @@ def malformed(lines: Lines) -> DataFrame:
     return lines.rows.select(F.col(PATH).alias("file"), lines.cut(FAULT, Block.faults))
 
 
+def findings(lines: Lines) -> DataFrame:
+    """The same with ``is_fatal`` and ``n_records``, and with rows that have no problem and count the sound records."""
+    return lines.rows.select(F.col(PATH).alias("file"), lines.cut(FINDING, Block.findings))
+
+
 def infer_types(lines: Lines, options: Mapping[str, str]) -> T.StructType:
     """The types that Spark infers from all records. Each task first reduces its values to those that can matter."""
     spark, names = lines.rows.sparkSession, lines.layout.names

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -78,6 +79,13 @@ def s3_access(access_key: str, secret_key: str, region: str | None = None) -> di
     return {**settings, "fs.s3a.endpoint.region": region} if region else settings
 
 
+class Sifted(NamedTuple):
+    """The sound ``rows`` of a CSV source, and ``findings`` that list its other records and count all of them."""
+
+    rows: DataFrame
+    findings: DataFrame
+
+
 @dataclass(frozen=True)
 class _Files:
     uri: str
@@ -147,13 +155,15 @@ class FileSource(_Files):
     def read(self, spark: SparkSession) -> DataFrame:
         if self.own_output or not self._is_known_csv():
             return self._load(spark)
+        return self._table(spark, *self._lines(spark))
+
+    def sift(self, spark: SparkSession) -> Sifted:
+        """Read past the records that a fault is confined to. They have no say in inferred types either."""
+        if not self._is_known_csv():
+            raise InvalidLoad(f"No records can be set aside from {self.describe()}, which Spark's own reader reads")
         lines, schema, folder_columns = self._lines(spark)
-        if not schema.names:
-            return self._load(spark)
-        if self.infer_types and self.schema is None:
-            with session_settings(spark, _TIMES_WITHOUT_ZONE):
-                schema = csv_records.infer_types(lines, self._value_options())
-        return csv_records.table(lines, schema, folder_columns, self.options)
+        rows, findings = self._table(spark, lines, schema, folder_columns, sifted=True), csv_records.findings(lines)
+        return Sifted(rows, findings if schema.names else findings.limit(0))
 
     def malformed_records(self, spark: SparkSession) -> DataFrame:
         """``(file, problem, record)`` for each CSV record that a read would fail on, to count, show or set aside."""
@@ -194,6 +204,16 @@ class FileSource(_Files):
         layout = Layout(dialect, tuple(schema.names), self.header, null_text, self.keep_empty_text)
         return read_lines(text, layout), schema, text.folder_columns
 
+    def _table(
+        self, spark: SparkSession, lines: Lines, schema: StructType, folder_columns: list[str], sifted: bool = False
+    ) -> DataFrame:
+        if not schema.names:
+            return self._load(spark)
+        if self.infer_types and self.schema is None:
+            with session_settings(spark, _TIMES_WITHOUT_ZONE):
+                schema = csv_records.infer_types(lines, self._value_options())
+        return csv_records.table(lines, schema, folder_columns, self.options, sifted)
+
     def _load(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(FORMATS[self.format])
         reader = reader.options(**{**self._csv_options(), **self.options, **self.store_settings()})
@@ -234,16 +254,22 @@ class CombinedSource:
         return " and ".join(part.describe() for part in self.parts)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        tables = [part.read(spark) for part in self.parts]
-        try:
-            return reduce(DataFrame.unionByName, tables)
-        except AnalysisException as error:
-            raise InvalidLoad(f"The sources do not have the same columns: {error.getMessage()}") from error
+        return _by_name([part.read(spark) for part in self.parts])
+
+    def sift(self, spark: SparkSession) -> Sifted:
+        return Sifted(*map(_by_name, zip(*[part.sift(spark) for part in self.parts])))
 
     def malformed_records(self, spark: SparkSession) -> DataFrame:
         return reduce(DataFrame.union, [part.malformed_records(spark) for part in self.parts])
 
 
+def _by_name(tables: Sequence[DataFrame]) -> DataFrame:
+    try:
+        return reduce(DataFrame.unionByName, tables)
+    except AnalysisException as error:
+        raise InvalidLoad(f"The sources do not have the same columns: {error.getMessage()}") from error
+
+
 @dataclass(frozen=True, kw_only=True)
 class FileTarget(_Files):
     """A folder to write. By default it must not exist yet, and CSV gets no header."""

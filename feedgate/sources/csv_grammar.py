@@ -224,7 +224,8 @@ class Block:
 
     def faults(self) -> pa.StructArray:
         """The problem of each malformed record, and its text. Of one that is not confined, that is only the start."""
-        return pa.StructArray.from_arrays(self.findings().flatten()[: len(FAULT)], fields=list(FAULT))
+        self.sound_rows()
+        return pa.array(self._as_delivered(), FAULT)
 
     def findings(self) -> pa.StructArray:
         """One row for each fault, and one without a problem that counts the sound records."""

@@ -297,12 +297,15 @@ class FileTarget(_Files):
 
         An overwrite completes the new rows beside the target, swaps them in, and keeps the old version. A dynamic
         overwrite, which replaces only the partitions that it has rows for, is staged by Spark itself. Like an
-        append, it changes the current version and makes no new one.
+        append, it changes the current version and makes no new one. A new target exists only once it is complete.
         """
         folder = self.folder(rows.sparkSession)
         folder.recover()
         replaces_all = self.mode == "overwrite" and self.options.get("partitionOverwriteMode") != "dynamic"
-        if not replaces_all or not folder.has_past():
+        if (replaces_all and not folder.has_past()) or (self.mode == "errorifexists" and not folder.exists()):
+            with folder.creation():
+                return replace(self, mode="append")._save(rows)
+        if not replaces_all:
             return self._save(rows)
         with folder.replacement(run_id) as incoming:
             n_rows = replace(self, uri=incoming, mode="append")._save(rows)

@@ -92,6 +92,9 @@ class Store:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def n_entries(self, folder: str) -> int:
+        return len(self._system.listStatus(self._path(folder)))
+
     def last_number(self, folder: str) -> int:
         """The highest of the entries 1, 2, 3 and so on in ``folder``, or 0. It takes a few probes and no listing."""
         known, beyond = 0, 1
@@ -125,6 +128,18 @@ class Store:
                     self._system.delete(parent, False)
             raise
 
+    @contextmanager
+    def marker(self, uri: str) -> Iterator[None]:
+        """Make a file that must not exist yet, and remove it again only if the block ends well."""
+        path, token = self._path(uri), uuid.uuid4().hex
+        with closing(self._system.create(path, False)) as stream:
+            stream.write(bytearray(token.encode()))
+        yield
+        if not self.exists(uri) or self.read_text(uri) != token:
+            raise OSError(f"Another run has taken over the marker {uri}")
+        if not self._system.delete(path, False):
+            raise OSError(f"Could not remove the marker {uri}")
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that nothing has yet."""
         if not self._system.rename(self._path(source), self._path(target)):

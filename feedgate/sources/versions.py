@@ -5,6 +5,9 @@ current one is renamed out of the target's place and the new one into it, which
 there are. A journal notes each step before it is taken, so whoever comes next can finish or undo an interrupted
 swap. That also holds on object stores, where a rename copies file by file and can itself break off.
 
+A first version has nothing to protect and is written in place, which spares an object store the copy. A marker lies
+in the folder until it is complete, so what a failed attempt leaves never passes for a table, nor refuses the next.
+
 No version is ever deleted; give the subfolder ``tables`` an expiry rule. One run at a time may change a target.
 """
 
@@ -13,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
@@ -23,6 +26,7 @@ from feedgate.errors import IncompleteWrite, NoEarlierVersion
 from feedgate.sources.filesystem import Store, child
 
 _HISTORY, _JOURNAL, _TABLES = ".versions", "journal", "tables"
+_UNFINISHED = "_UNFINISHED"
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, uri: str, access: Mapping[str, str] | None = None):
         self._store = Store(spark, uri, access)
         self._uri, self._inside = self._store.uri, child(self._store.uri, _HISTORY)
+        self._marker = child(self._uri, _UNFINISHED)
         parent, name = self._store.parent_and_name()
         beside = parent and child(parent, f".{name}{_HISTORY}")
         is_inside = not beside or self._store.exists(self._inside) or self._store.is_forbidden(beside)
@@ -65,18 +70,26 @@ class VersionedFolder:
 
     def exists(self) -> bool:
         """Whether there is a current version, in place or not."""
-        return self._store.exists(self._uri) or self._store.exists(self.whole_folder())
+        store = self._store
+        if store.exists(self._marker):
+            return False
+        if store.exists(self._inside) and not self._last_entry():
+            return store.n_entries(self._uri) > 1
+        return store.exists(self._uri) or store.exists(self.whole_folder())
 
     def has_past(self) -> bool:
         """Whether there is or has been any version."""
-        return self._store.exists(self._uri) or self._store.exists(self._history)
+        return self.exists() or self._last_entry() is not None
+
+    def creation(self) -> AbstractContextManager[None]:
+        """What the block writes into the target, which must not exist, counts only if the block ends well."""
+        return self._store.marker(self._marker)
 
     @contextmanager
     def replacement(self, run_id: str | None = None) -> Iterator[str]:
         """A new folder that takes the target's place if the block ends well, and is removed if the block fails."""
         new = Version(uuid.uuid4().hex, run_id, datetime.now(UTC).isoformat(timespec="seconds"))
-        if not self._store.exists(self._history) and not self._store.allows_sibling():
-            self._history = self._inside
+        self._place_history()
         with self._store.new_folder(self._folder(new.name)) as folder:
             yield folder
         self.recover()
@@ -93,10 +106,10 @@ class VersionedFolder:
             raise
 
     def recover(self) -> bool:
-        """Undo a swap that broke off, and say whether there was one."""
+        """Undo a swap or a first write that broke off, and say whether there was one."""
         _, entry = self._last_entry() or (0, None)
         if entry is None or entry.is_settled:
-            return False
+            return self._clear_unfinished()
         self._swap(entry, entry.current)
         return True
 
@@ -108,6 +121,8 @@ class VersionedFolder:
         """
         has_recovered = self.recover()
         _, entry = self._last_entry() or (0, None)
+        if has_recovered and entry is None:
+            return True
         current, *earlier = self.versions() or [None]
         if run_id is not None and run_id in [version.run_id for version in earlier]:
             raise NoEarlierVersion(f"Later runs have replaced what run {run_id} wrote; roll those back first")
@@ -131,6 +146,8 @@ class VersionedFolder:
 
     def whole_folder(self) -> str:
         """Where the current version can be read: the target itself, unless a swap broke off. Nothing is moved."""
+        if self._store.exists(self._marker):
+            raise IncompleteWrite(f"The first write of {self._uri} has not finished")
         _, entry = self._last_entry() or (0, None)
         if entry is None or entry.is_settled:
             return self._uri
@@ -141,6 +158,22 @@ class VersionedFolder:
             raise IncompleteWrite(f"{self._uri} was left half moved; roll it back or load it again")
         return self._uri
 
+    def _place_history(self) -> None:
+        if not self._store.exists(self._history) and not self._store.allows_sibling():
+            self._history = self._inside
+
+    def _clear_unfinished(self) -> bool:
+        """Set aside what a first write has left. The marker goes last, so this too may break off."""
+        store = self._store
+        if not store.exists(self._marker):
+            return False
+        self._place_history()
+        store.make_folder(leftover := self._folder(f"unfinished-{uuid.uuid4().hex}"))
+        for name in sorted(set(store.names(self._uri)) - {_HISTORY, _UNFINISHED}):
+            store.rename(child(self._uri, name), child(leftover, name))
+        self._set_aside(self._marker if self._history == self._inside else self._uri)
+        return True
+
     def _swap(self, entry: _Entry, version: Version) -> None:
         """Put ``version`` in place. Every step may be repeated."""
         if entry.in_place != version.name:

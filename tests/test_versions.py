@@ -12,6 +12,7 @@ import pytest
 
 from feedgate import AuditLog, FileSource, FileTarget, IncompleteWrite, Load, NoEarlierVersion, roll_back, run_load
 from feedgate.cli import REFUSED, main
+from feedgate.errors import MalformedSource, TargetExists
 from feedgate.loads.drills import Interrupted, roll_back_load
 from feedgate.sources.filesystem import Store
 from feedgate.sources.versions import VersionedFolder
@@ -193,3 +194,54 @@ def test_a_rollback_reads_no_source(spark, tmp_path, capsys):
     description.write_text(json.dumps({role: {"connector": "file", "details": details[role]} for role in details}))
     assert [main(["roll-back", str(description)]) for _ in range(2)] == [0, REFUSED]
     assert rows_of(target.read(spark)) == [("1",)]
+
+
+def test_a_failed_first_load_does_not_refuse_the_next(spark, tmp_path):
+    source, target = tmp_path / "in.csv", FileTarget(str(tmp_path / "out"))
+    load = Load("copy", FileSource(str(source), "csv"), target)
+    source.write_text("a\n1,too many\n")
+    with pytest.raises(MalformedSource):
+        run_load(spark, load)
+    with pytest.raises(IncompleteWrite):
+        target.read(spark, "a string")
+    source.write_text("a\n1\n")
+    run_load(spark, load)
+    with pytest.raises(TargetExists):
+        run_load(spark, load)
+    assert rows_of(target.read(spark)) == [("1",)]
+
+
+@pytest.mark.parametrize("store", ["atomic", "object_store", "no_room_beside"])
+def test_files_of_an_unfinished_first_write_never_pass_for_a_version(spark, tmp_path, monkeypatch, store):
+    monkeypatch.setattr(Store, "allows_sibling", lambda _: store != "no_room_beside")
+    for failing_step in count():
+        target = tmp_path / str(failing_step) / "out"
+        with suppress(Interrupted), VersionedFolder(spark, str(target)).creation():
+            fill(target / "partly", "unfinished")
+            raise Interrupted
+        with monkeypatch.context() as patched, suppress(Interrupted):
+            break_renames(patched, failing_step, Interrupted, store != "object_store")
+            assert VersionedFolder(spark, str(target)).roll_back()
+            break
+        assert not VersionedFolder(spark, str(target)).exists()
+    folder = VersionedFolder(spark, str(target))
+    assert failing_step >= 2 and not folder.exists()
+    with folder.creation():
+        fill(target, "whole")
+    assert folder.exists() and version_in(target) == "whole"
+
+
+def test_an_account_that_may_not_look_beside_its_target_keeps_versions_inside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Store, "is_forbidden", lambda *_: True)
+    fill(target := tmp_path / "out", "old")
+    replace_with(spark, target, "new")
+    assert version_in(target) == "new"
+    VersionedFolder(spark, str(target)).roll_back()
+    assert version_in(target) == "old" and list(tmp_path.iterdir()) == [target]
+
+
+def test_a_first_write_that_another_run_has_set_aside_does_not_succeed(spark, tmp_path):
+    target = FileTarget(str(tmp_path / "out"))
+    with pytest.raises(OSError, match="Another run"), target.folder(spark).creation():
+        target.write(spark.range(3))
+    assert target.read(spark).count() == 3

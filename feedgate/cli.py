@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="run the load that a JSON file describes")
     load.add_argument("description")
     load.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="fills in ${NAME}")
+    load.add_argument("--run", help="the run's id; a database table with a ledger takes each run only once")
     load.set_defaults(action=_load_described)
 
     undo = commands.add_parser("roll-back", help="give the targets of a described load their previous version back")
@@ -115,7 +116,7 @@ def _described(spark: SparkSession, options: argparse.Namespace) -> Load:
 
 
 def _load_described(spark: SparkSession, options: argparse.Namespace) -> None:
-    _run_and_report(spark, _described(spark, options))
+    _run_and_report(spark, _described(spark, options), options.run)
 
 
 def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,8 +137,8 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     _run_and_report(spark, conversions.to_parquet(options.source, options.format, options.target))
 
 
-def _run_and_report(spark: SparkSession, load: Load) -> None:
-    result = run_load(spark, load)
+def _run_and_report(spark: SparkSession, load: Load, run_id: str | None = None) -> None:
+    result = run_load(spark, load, run_id)
     stops = f", {result.groups_stopped} groups stopped" if load.judge_by else ""
     stops += f", {result.records_rejected} malformed records set aside" if load.rejects else ""
     print(f"{load.name}: {result.rows_read} rows read, {result.rows_written} written{stops} (run {result.run_id})")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -40,6 +41,8 @@ AUDIT_SCHEMA = (
     "day date, run string"
 )
 _STORED_COLUMNS = [*_RECORD.names[:4], "local_time", *_RECORD.names[4:]]
+# A run id becomes part of folder names.
+_RUN_ID = re.compile(r"[A-Za-z0-9_.-]{1,128}")
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class AuditLog:
     """Where audit records go. ``logged_at`` is UTC; ``local_time`` is the same second in ``zone``.
 
     Each run writes a folder of its own below that of its UTC day. Jobs that append to one folder share
-    Spark's temporary files, and the first to finish would delete those of the others.
+    Spark's temporary files, and the first to finish would delete those of the others. A run that is repeated under
+    its id adds to the records of its earlier attempts.
     """
 
     uri: str
@@ -72,7 +76,7 @@ class AuditLog:
         self._files(f"day={datetime.now(UTC).date()}", f"run={run_id}").write(stamped.select(*_STORED_COLUMNS))
 
     def _files(self, *folders: str) -> FileTarget:
-        return FileTarget(child(self.uri, *folders), "csv", header=True, access=self.access)
+        return FileTarget(child(self.uri, *folders), "csv", mode="append", header=True, access=self.access)
 
 
 def new_run_id() -> str:
@@ -91,6 +95,8 @@ class AuditTrail:
         run_id: str | None = None,
     ):
         self.run_id = run_id or new_run_id()
+        if not _RUN_ID.fullmatch(self.run_id):
+            raise InvalidLoad("A run id has at most 128 letters, digits, dots, dashes and underscores")
         self._spark, self._job, self._log = spark, job, log
         self._secrets = sorted(filter(None, [*secrets, *(log.access.values() if log else ())]), key=len, reverse=True)
         self._records: list[dict] = []

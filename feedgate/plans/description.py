@@ -59,6 +59,7 @@ _LOCATION_SETTINGS = {
     "s3": ("bucket", "path", "access", "access_key", "secret_key", "region"),
 }
 _DATABASE_SETTINGS = ("user", "password", "driver", "connections", "options")
+_TABLE_SETTINGS = ("keep_definition", "ledger")
 _CSV_SETTINGS = (
     "header", "delimiter", "quote", "escape", "multiline", "infer_types", "keep_empty_text", "split_above",
     "max_record_bytes",
@@ -132,8 +133,8 @@ def _target(endpoint: object) -> Target:
     connector, details = _endpoint(endpoint, "The destination", "mode")
     mode = "errorifexists" if endpoint.get("mode") is None else endpoint["mode"]
     if connector == "jdbc":
-        settings = _given(details, ("keep_definition",))
-        return DatabaseTarget(_database(details, "keep_definition"), details.get("table"), mode=mode, **settings)
+        settings = _given(details, _TABLE_SETTINGS)
+        return DatabaseTarget(_database(details, *_TABLE_SETTINGS), details.get("table"), mode=mode, **settings)
     uri, access = _location(connector, details, "filetype", "pathpattern", *_TARGET_SETTINGS)
     if details.get("pathpattern") not in (None, _PART_FILES):
         uri = filesystem.child(uri, _folder_name(_text(details, "pathpattern")))

@@ -6,7 +6,7 @@ Rows never pass through it. It renames tables and fetches a few numbers, under t
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -107,13 +107,18 @@ class Connection:
         if self.has_table(table):
             self.execute(f"DROP TABLE {table}")
 
-    def rename(self, *moves: tuple[str, str]) -> None:
-        """Give tables new names within their schema, all at once where the database can."""
+    def rename(self, *moves: tuple[str, str], then: Sequence[str] = ()) -> None:
+        """Give tables new names within their schema and run the statements ``then``, at once where the database can."""
         if self.vendor in ("mysql", "mariadb"):
-            return self.execute("RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in moves))
+            renames = ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in moves)]
+        else:
+            renames = [self._rename_statement(old, name_parts(new)[-1]) for old, new in moves]
+        self.execute_together([*renames, *then])
+
+    def execute_together(self, statements: Sequence[str]) -> None:
         with self.transaction():
-            for old, new in moves:
-                self.execute(self._rename_statement(old, name_parts(new)[-1]))
+            for statement in statements:
+                self.execute(statement)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:

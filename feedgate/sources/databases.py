@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from feedgate.errors import IncompleteWrite, InvalidLoad, NoEarlierVersion, TargetExists
 from feedgate.sources.connections import Connection, name_parts, unquoted
 from feedgate.sources.files import MODES, is_missing, secret_options
+from feedgate.sources.ledger import Entry, Ledger
 from feedgate.sources.scratch import Snapshot, snapshot
 from feedgate.sources.table_splits import range_predicates
 
@@ -111,15 +112,21 @@ class DatabaseTarget(_Table):
     renames it into place and keeps the old table for ``roll_back``. With ``keep_definition``, or Spark's option
     ``truncate``, the rows are copied into the emptied table instead, so that its keys, indexes, grants and views
     stay; no old rows are kept then.
+
+    ``ledger`` names a table in which the runs are recorded. A run that is repeated under its id then takes effect
+    only once, and can be rolled back by that id. All loads of a table must use the same ledger and table name.
     """
 
     mode: str = field(default="errorifexists", kw_only=True)
     keep_definition: bool = field(default=False, kw_only=True)
+    ledger: str | None = field(default=None, kw_only=True)
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.mode not in MODES:
             raise InvalidLoad(f"Unknown mode {self.mode!r}; use one of {', '.join(MODES)}")
+        if self.ledger is not None and self.is_same_table(_Table(self.database, self.ledger)):
+            raise InvalidLoad("The ledger must be a table of its own")
 
     @property
     def previous_table(self) -> str:
@@ -137,11 +144,16 @@ class DatabaseTarget(_Table):
 
         Every task commits on its own, so an executor lost just after its commit leaves that task's rows in the
         staging table twice. The count shows it, and the staging table is then filled again. Its name holds the
-        start of ``run_id``, so that one left by a killed driver can be traced.
+        start of ``run_id``, so that one left by a killed driver can be traced. If the ledger knows ``run_id``,
+        nothing is sent, and the number is that of the earlier attempt.
         """
         frame = rows.rows if isinstance(rows, Snapshot) else rows
         spark = frame.sparkSession
         self._refuse_nested_columns(frame.schema)
+        if self.ledger:
+            with self.connect(spark) as connection:
+                if earlier := self._entry_of(connection, run_id):
+                    return earlier.n_rows
         ready = snapshot(rows)
         staging = self._table_beside(f"staging_{(run_id or '')[:8]}{uuid.uuid4().hex[:8]}")
         is_renamed = False
@@ -150,7 +162,7 @@ class DatabaseTarget(_Table):
                 self._send(ready.rows, staging)
                 with self.connect(spark) as connection:
                     if connection.count(staging) == ready.n_rows:
-                        is_renamed = self._publish(connection, staging, frame.columns)
+                        is_renamed = self._publish(connection, staging, ready, run_id)
                         return ready.n_rows
             raise IncompleteWrite(f"{self.describe()} could not be given exactly the {ready.n_rows} rows sent to it")
         finally:
@@ -158,15 +170,22 @@ class DatabaseTarget(_Table):
                 self._discard(spark, staging)
 
     def roll_back(self, spark: SparkSession, run_id: str | None = None) -> bool:
-        """Bring back the table that the latest overwrite replaced. The rows of that overwrite are dropped."""
-        if run_id is not None:
-            raise InvalidLoad(f"{self.describe()} does not know which run wrote it; roll it back without a run id")
+        """Bring back the table that the latest overwrite replaced, and say whether that changed the target.
+
+        The rows of that overwrite are dropped. With a ledger this is refused once later runs have appended theirs,
+        and ``run_id`` may name the overwrite, so that the call can be repeated safely.
+        """
+        if run_id is not None and not self.ledger:
+            raise InvalidLoad(f"{self.describe()} has no ledger of its runs; roll it back without a run id")
         undone = self._table_beside(f"undone_{uuid.uuid4().hex[:8]}")
         with self.connect(spark) as connection:
+            notes = [self._ledger(connection).undoing(run_id)] if self.ledger else []
+            if None in notes:
+                return False
             if not connection.has_table(self.previous_table):
                 raise NoEarlierVersion(f"No earlier version of {self.describe()} is stored")
             outgoing = [(self.table, undone)] if connection.has_table(self.table) else []
-            connection.rename(*outgoing, (self.previous_table, self.table))
+            connection.rename(*outgoing, (self.previous_table, self.table), then=notes)
         self._discard(spark, undone)
         return True
 
@@ -174,31 +193,42 @@ class DatabaseTarget(_Table):
         """The target as it stands. The database knows its schema, so ``schema`` is not needed."""
         return self._read(spark)
 
-    def _publish(self, connection: Connection, staging: str, columns: list[str]) -> bool:
+    def _ledger(self, connection: Connection) -> Ledger:
+        return Ledger(connection, self.ledger, self._identity()[1])
+
+    def _entry_of(self, connection: Connection, run_id: str | None) -> Entry | None:
+        return self._ledger(connection).latest(run_id) if self.ledger and run_id else None
+
+    def _publish(self, connection: Connection, staging: str, staged: Snapshot, run_id: str | None) -> bool:
         """Let the staged rows take effect, and say whether the staging table itself became the target."""
         asks_to_truncate = str(self.database.options.get("truncate")).lower() == "true"
-        if not connection.has_table(self.table):
-            connection.rename((staging, self.table))
+        is_new = not connection.has_table(self.table)
+        swaps = not is_new and self.mode == "overwrite" and not (self.keep_definition or asks_to_truncate)
+        notes = [self._ledger(connection).noting(run_id or staging, staged.n_rows, swaps)] if self.ledger else []
+        # The entry is numbered first. Another attempt of this run then shows here, or collides with that number.
+        if self._entry_of(connection, run_id):
+            return False
+        if is_new:
+            connection.rename((staging, self.table), then=notes)
         elif self.mode == "errorifexists":
             raise TargetExists(f"The target exists: {self.describe()}")
-        elif self.mode == "append" or self.keep_definition or asks_to_truncate:
-            self._copy_in(connection, staging, columns)
-            return False
+        elif swaps:
+            self._swap_in(connection, staging, notes)
         else:
-            self._swap_in(connection, staging)
-        return True
+            self._copy_in(connection, staging, staged.rows.columns, notes)
+        return is_new or swaps
 
-    def _swap_in(self, connection: Connection, staging: str) -> None:
+    def _swap_in(self, connection: Connection, staging: str, notes: Sequence[str]) -> None:
         connection.drop(self.previous_table)
         try:
-            connection.rename((self.table, self.previous_table), (staging, self.table))
+            connection.rename((self.table, self.previous_table), (staging, self.table), then=notes)
         except Exception:
             # Some databases commit each rename by itself.
             if not connection.has_table(self.table):
                 connection.rename((self.previous_table, self.table))
             raise
 
-    def _copy_in(self, connection: Connection, staging: str, columns: list[str]) -> None:
+    def _copy_in(self, connection: Connection, staging: str, columns: list[str], notes: Sequence[str]) -> None:
         declared = {column.name.lower(): column.name for column in connection.columns(self.table)}
         if unknown := [name for name in columns if name.lower() not in declared]:
             raise InvalidLoad(f"{self.describe()} has no column {', '.join(unknown)}")
@@ -206,10 +236,9 @@ class DatabaseTarget(_Table):
         values = ", ".join(map(connection.identifier, columns))
         if self.mode == "overwrite":
             connection.drop(self.previous_table)
-        with connection.transaction():
-            if self.mode == "overwrite":
-                connection.execute(f"DELETE FROM {self.table}")
-            connection.execute(f"INSERT INTO {self.table} ({into}) SELECT {values} FROM {staging}")
+        emptying = [f"DELETE FROM {self.table}"] if self.mode == "overwrite" else []
+        copying = f"INSERT INTO {self.table} ({into}) SELECT {values} FROM {staging}"
+        connection.execute_together([*emptying, copying, *notes])
 
     def _discard(self, spark: SparkSession, table: str) -> None:
         """Failing to tidy up must not pass for a failed write, or the caller would append the same rows again."""

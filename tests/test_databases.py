@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedgate import (
+    AuditLog,
     Database,
     DatabaseSource,
     DatabaseTarget,
@@ -26,6 +27,7 @@ from feedgate import (
     run_load,
 )
 from feedgate.loads.contact_loads import database_to_database
+from feedgate.loads.drills import Interrupted
 from feedgate.sources import scratch
 from feedgate.sources.connections import Connection
 from feedgate.sources.table_splits import range_predicates
@@ -249,3 +251,71 @@ def test_nested_columns_are_refused_before_the_old_table_is_dropped(spark, new_d
     with pytest.raises(InvalidLoad, match="nested"):
         target.write(spark.range(5).selectExpr(f"{nested} AS ids"))
     assert target.read(spark).count() == 3
+
+
+def test_the_truncate_option_keeps_the_definition(spark, new_database):
+    target = DatabaseTarget(replace(new_database("writer"), options={"truncate": "true"}), "numbers", mode="overwrite")
+    with target.connect(spark) as connection:
+        connection.execute("CREATE TABLE numbers (id BIGINT, kind VARCHAR(9) DEFAULT 'new')")
+    assert [target.write(spark.range(n)) for n in (3, 1)] == [3, 1]
+    assert rows_of(target.read(spark)) == [(0, "new")] and table_names(spark, target) == ["NUMBERS"]
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+@pytest.mark.parametrize("has_committed", [False, True])
+def test_a_run_that_died_takes_effect_once_when_repeated(spark, new_database, monkeypatch, mode, has_committed):
+    target = DatabaseTarget(new_database("writer"), "t", mode=mode, ledger="runs")
+    together = Connection.execute_together
+    target.write(spark.range(9, 10), "first")
+
+    def die(connection, statements):
+        together(connection, statements if has_committed else [*statements, "no statement"])
+        raise Interrupted
+
+    with monkeypatch.context() as patched, pytest.raises(Interrupted if has_committed else Py4JJavaError):
+        patched.setattr(Connection, "execute_together", die)
+        target.write(spark.range(2), "second")
+    assert [target.write(spark.range(2), "second") for _ in range(2)] == [2, 2]
+    assert rows_of(target.read(spark)) == [(0,), (1,)] + [(9,)] * (mode == "append")
+    if mode == "overwrite":
+        assert target.roll_back(spark, "second") and rows_of(target.read(spark)) == [(9,)]
+
+
+def test_an_attempt_that_another_overtakes_adds_nothing(spark, new_database, monkeypatch):
+    target, send = DatabaseTarget(new_database("writer"), "t", mode="append", ledger="runs"), DatabaseTarget._send
+
+    def overtaken(_, rows, staging):
+        send(target, rows, staging)
+        monkeypatch.undo()
+        target.write(rows, "nightly")
+
+    monkeypatch.setattr(DatabaseTarget, "_send", overtaken)
+    assert target.write(spark.range(3), "nightly") == target.read(spark).count() == 3
+    assert table_names(spark, target) == ["RUNS", "T"]
+
+
+def test_a_ledger_undoes_only_the_named_run_and_never_the_rows_of_a_later_one(spark, new_database):
+    target = DatabaseTarget(new_database("writer"), "t", mode="overwrite", ledger="runs")
+    assert [target.write(spark.range(n), f"run-{n}") for n in (1, 2, 3)] == [1, 2, 3]
+    with pytest.raises(NoEarlierVersion, match="Later runs"):
+        target.roll_back(spark, "run-2")
+    assert [target.roll_back(spark, run) for run in ("unknown", "run-3", "run-3")] == [False, True, False]
+    assert target.read(spark).count() == 2
+    assert target.write(spark.range(4), "run-3") == 4
+    replace(target, mode="append").write(spark.range(1))
+    with pytest.raises(NoEarlierVersion, match="kept no earlier"):
+        target.roll_back(spark)
+    assert target.read(spark).count() == 5
+
+
+def test_a_repeated_load_fills_only_the_tables_that_lack_it_and_is_logged_again(spark, new_database, tmp_path):
+    source, log = DatabaseSource(new_database("sender"), "t"), AuditLog(str(tmp_path))
+    DatabaseTarget(source.database, "t").write(spark.range(5))
+    target = DatabaseTarget(new_database("receiver"), "a", mode="append", ledger="runs")
+    load = Load("copy", source, target, audit=log, also_to=[replace(target, table="b")])
+    for attempt in (replace(load, also_to=()), load):
+        assert run_load(spark, attempt, "2024-03-01").rows_written == 5
+    assert [target.read(spark).count() for target in load.targets] == [5, 5]
+    assert rows_of(log.read(spark).where("stage = 'complete'"), "run_id") == [("2024-03-01",)] * 2
+    with pytest.raises(InvalidLoad, match="run id"):
+        run_load(spark, load, "../elsewhere")

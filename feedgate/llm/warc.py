@@ -19,13 +19,13 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.errors import FeedgateError
 from feedgate.functions.names import column
 from feedgate.llm.runtime import map_batches
+from feedgate.llm.task_folders import TaskFolder, task_folder
 from feedgate.operators.joins import lookup, sparse_lookup
 from feedgate.session import shuffle_width
 from feedgate.sources.filesystem import child, qualified
@@ -85,11 +85,11 @@ def write_archives(
     copied = snapshot(copies.where("n_rows > 1"))
     marked = sparse_lookup(rows, copied, ["sha1"], "left", sizes=copied.rows)
 
-    date, run = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), uuid.uuid4()
+    date, run, archives = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), uuid.uuid4(), task_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         records = (_record(row, run, date) for batch in batches for row in batch.to_pylist())
-        return _in_batches(_write_files(records, folder, file_bytes), lambda entry: len(entry["url"] or "") + 256)
+        return _in_batches(_write_files(records, archives, file_bytes), lambda entry: len(entry["url"] or "") + 256)
 
     map_batches(marked, INDEX, write).write.parquet(child(folder, "index"))
     return read_index(spark, folder)
@@ -107,13 +107,13 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 2**16, max_rea
     ``max_read`` bytes. Each record is checked against its digest. A revisit has a null ``payload``, but the size
     and digest of the full one.
     """
-    spark, folder = selected.sparkSession, qualified(selected.sparkSession, folder)
+    spark, archives = selected.sparkSession, task_folder(selected.sparkSession, folder)
     places = selected.select("file", "offset", "length", "payload_digest").dropna(subset=["file", "offset", "length"])
     ordered = places.repartitionByRange(shuffle_width(spark), "file", "offset").sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
-        records = _read_files(entries, folder, max_gap, max_read)
+        records = _read_files(entries, archives, max_gap, max_read)
         return _in_batches(records, lambda record: len(record["payload"] or b"") + len(record["url"]) + 256)
 
     return map_batches(ordered, RECORDS, read)
@@ -144,12 +144,6 @@ def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_read: int) -> Ite
         yield start, end, served
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    if local := re.fullmatch(r"file:(?://)?(/.*)", folder):
-        return fs.LocalFileSystem(), local[1]
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
-
-
 def _in_batches(rows: Iterable[dict], size_of: Callable[[dict], int]) -> Iterator[dict]:
     batch, size = [], 0
     for row in chain(rows, [None]):
@@ -196,8 +190,8 @@ def _record(page: dict, run: uuid.UUID, date: str) -> tuple[dict, bytes]:
     return entry | {"record_type": fields["WARC-Type"]}, record
 
 
-def _write_files(records: Iterator[tuple[dict, bytes]], folder: str, file_bytes: int) -> Iterator[dict]:
-    store, path = _open_folder(folder)
+def _write_files(records: Iterator[tuple[dict, bytes]], folder: TaskFolder, file_bytes: int) -> Iterator[dict]:
+    store, path = folder.connect(), folder.path
     for first in records:
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         store.create_dir(path)
@@ -210,8 +204,8 @@ def _write_files(records: Iterator[tuple[dict, bytes]], folder: str, file_bytes:
                     break
 
 
-def _read_files(entries: Iterator[dict], folder: str, max_gap: int, max_read: int) -> Iterator[dict]:
-    store, path = _open_folder(folder)
+def _read_files(entries: Iterator[dict], folder: TaskFolder, max_gap: int, max_read: int) -> Iterator[dict]:
+    store, path = folder.connect(), folder.path
     for name, in_file in groupby(entries, itemgetter("file")):
         with store.open_input_file(child(path, name)) as file:
             for start, end, served in coalesce_ranges(in_file, max_gap, max_read):

@@ -16,7 +16,7 @@ from tests.comparing import checked_side_by_side, difference_from_sql
 from tests.llm.corpus import ODD_TEXTS, write_corpus
 from tests.tables import rows_of
 
-EXACT_JOBS = ["benchmark_overlap", "group_near_duplicates", "filter_page_urls"]
+EXACT_JOBS = ["benchmark_overlap", "group_near_duplicates", "filter_page_urls", "compress_embeddings"]
 OTHER_JOBS = [
     "predict_languages", "shard_documents", "archive_pages", "pack_documents", "scan_secrets", "rate_toxicity",
     "compress_embeddings", "scan_personal_data",

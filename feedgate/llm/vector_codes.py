@@ -11,17 +11,19 @@ a round of training sends the codebooks to the tasks, and gets one table of sums
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.names import column
 from feedgate.llm.runtime import map_batches, with_results
+from feedgate.sources import filesystem
 
 # The search moves outward by this many entries at a time, so that one matrix product serves many parts.
 _STEP_ENTRIES = 16
@@ -35,6 +37,19 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def save(self, spark: SparkSession, uri: str) -> None:
+        """Write the codebooks to a new JSON file. Codes mean nothing without them, so none is ever replaced."""
+        if filesystem.exists(spark, uri):
+            raise FileExistsError(uri)
+        fields = {"scale": self.scale, "shape": self.entries.shape, "components": self.entries.ravel().tolist()}
+        filesystem.write_bytes(spark, uri, json.dumps(fields).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, uri: str) -> Codebooks:
+        """Saved codebooks, with which a later job decodes stored codes or encodes new vectors alike."""
+        fields = json.loads(filesystem.read_text(spark, uri))
+        return cls(np.array(fields["components"], np.int64).reshape(fields["shape"]), fields["scale"])
+
     def parts_of(self, vectors: pa.Array) -> np.ndarray:
         """The whole-number components, indexed by part, vector and position. Short vectors end in zeros."""
         n_parts, _, width = self.entries.shape

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from feedgate.llm import vector_codes
 from feedgate.llm.jobs import compress_embeddings
-from feedgate.llm.vector_codes import decode_vectors, encode_vectors, nearest_entries, train_codebooks
+from feedgate.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, nearest_entries, train_codebooks
 from tests.llm.corpus import table, write_corpus
 from tests.tables import rows_of
 from tests.test_lost_tasks import failing_once
@@ -97,3 +97,13 @@ def test_uneven_repeated_and_huge_vectors_and_clashing_columns(spark):
     assert decoded.where("vec_id = 1").first().approximation == pytest.approx([0.5, 0.25, -1, 0], abs=1 / 1024)
     assert encode_vectors(table(spark, VECTORS, [(3, [-1e300])]), codebooks).first().error is None
     assert encode_vectors(vectors.limit(0), train_codebooks(vectors.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("shape", [(4, 3, 2), (4, 0, 0)])
+def test_saved_codebooks_come_back_exactly_and_are_never_replaced(spark, tmp_path, shape):
+    saved, uri = Codebooks(np.random.default_rng(0).integers(-(2**53), 2**53, shape), 512), str(tmp_path / "books.json")
+    saved.save(spark, uri)
+    with pytest.raises(FileExistsError):
+        saved.save(spark, uri)
+    loaded = Codebooks.load(spark, uri)
+    assert loaded.scale == 512 and np.array_equal(loaded.entries, saved.entries)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from feedgate.sources.keyed_table import KeyedTable
 from feedgate.sources.tables import read_table
 from feedgate.streaming.contact_streams import ContactUpserts, DeliveryGate, ValidatedLoad, ViolationWindows
 from feedgate.streaming.landing import Landing
@@ -118,3 +119,19 @@ def test_a_batch_reads_only_the_weeks_it_touches_and_a_run_may_move_to_an_earlie
     assert rows_of(stream.read()) == [(1, 4, 4, "incomplete", datetime(2024, 1, 1), 2)]
     land("3.parquet", (4, 3, "Run finished"))
     assert len(history) == 2 and rows_of(stream.read()) == [(1, 4, 3, "failed", datetime(2024, 5, 1), 1)]
+
+
+def files_per_part(table: KeyedTable, stream, tmp_path) -> set[int]:
+    """Land one batch whose keys reach every task and every bucket, and count the files in each part of ``table``."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lines = [line(n, 64 * block, feed_id=n, contact_id=n) for n in range(400) for block in range(2)]
+    write_table(landing / "1.parquet", "contact_rows", lines)
+    stream.start(Landing(str(landing))).awaitTermination()
+    assert stream.read().count() == 400
+    return {len(list(part.glob("*.parquet"))) for part in Path(table.folder).glob("parts/*/*")}
+
+
+def test_a_batch_of_contacts_adds_one_file_to_each_bucket(spark, tmp_path):
+    stream = ContactUpserts(spark, str(tmp_path / "stream"))
+    assert files_per_part(stream.table, stream, tmp_path) == {1}

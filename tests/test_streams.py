@@ -140,3 +140,8 @@ def test_a_batch_of_contacts_adds_one_file_to_each_bucket(spark, tmp_path):
 def test_a_batch_of_line_blocks_adds_one_file_to_each_bucket(spark, empty_dir, tmp_path):
     stream = DeliveryGate(spark, str(tmp_path / "stream"), read_table(spark, empty_dir, "deliveries"))
     assert files_per_part(stream.blocks, stream, tmp_path) == {1}
+
+
+def test_a_batch_of_hourly_counts_adds_one_file_to_each_bucket(spark, tmp_path):
+    stream = ViolationWindows(spark, str(tmp_path / "stream"))
+    assert files_per_part(stream.table, stream, tmp_path) == {1}

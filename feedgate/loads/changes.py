@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from feedgate.contacts import newest_valid_versions, newest_versions
 from feedgate.functions.text import names_where
-from feedgate.operators.groups import newest
+from feedgate.operators.groups import newest, thinned
 from feedgate.operators.joins import lookup
 from feedgate.operators.running import highest, lowest, running, total
 from feedgate.quality.deliveries import DELIVERY_ORDER
+from feedgate.session import min_slice_rows, shuffle_width
 from feedgate.sources.filesystem import child
 from feedgate.sources.keyed_table import KeyedTable
 from feedgate.sources.scratch import output_folder, store
@@ -18,6 +19,8 @@ from feedgate.sources.tables import CONTACT_FIELDS, LINE_KEY, SCHEMAS, read_tabl
 
 # The fields whose history is kept: where a contact works and lives.
 HISTORY_FIELDS = ("company_name", "address", "city", "state", "zip")
+# How many lines one task compares, which bounds what it has to sort.
+_LINES_PER_TASK = 500_000
 
 
 def contact_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -73,7 +76,8 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts that each delivery added, removed or changed against its feed's previous one.
 
     A line is the new side of its own delivery's comparison and the old side of the next one's. Sending it
-    to both puts the two sides of each contact together in a single shuffle.
+    to both puts the two sides of each contact together in a single shuffle. Lines are sorted only after it, in
+    tasks whose number follows the input: before it, a task would sort all that it reads and find little to merge.
     """
     place = F.struct(*DELIVERY_ORDER)
     listed = read_table(spark, data_dir, "deliveries").select("feed_id", *DELIVERY_ORDER)
@@ -81,8 +85,12 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = neighbours.select(
         "delivery_id", F.col("previous.delivery_id").alias("previous_id"), F.col("next.delivery_id").alias("next_id")
     )
-    lines = read_table(spark, data_dir, "contact_rows").where(F.col("contact_id").isNotNull())
-    placed = lookup(lines.select(*LINE_KEY, "contact_id", *CONTACT_FIELDS), chain, ["delivery_id"])
+    lines = read_table(spark, data_dir, "contact_rows").select(*LINE_KEY, "contact_id", *CONTACT_FIELDS)
+    n_lines = lines.count()
+    n_tasks = max(shuffle_width(spark), n_lines // _LINES_PER_TASK + 1)
+    most_rows = max(min_slice_rows(spark), n_lines // n_tasks)
+    held = thinned(lines.where(F.col("contact_id").isNotNull()), ["delivery_id", "contact_id"], ["line_no"], most_rows)
+    placed = lookup(held, chain, ["delivery_id"])
 
     def side(later: str, earlier: str, is_new: bool) -> Column:
         return F.struct(F.col(later).alias("later"), F.col(earlier).alias("earlier"), F.lit(is_new).alias("is_new"))
@@ -93,7 +101,8 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(*CONTACT_FIELDS).alias("fields"),
         F.inline(F.array(side("delivery_id", "previous_id", True), side("next_id", "delivery_id", False))),
     ).dropna(subset=["later", "earlier"])
-    compared = sides.groupBy("later", "contact_id", "earlier").agg(
+    together = sides.repartition(n_tasks, "later", "contact_id")
+    compared = together.groupBy("later", "contact_id", "earlier").agg(
         F.max_by("fields", F.when(F.col("is_new"), F.col("line_no"))).alias("new"),
         F.max_by("fields", F.when(~F.col("is_new"), F.col("line_no"))).alias("old"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 from datetime import datetime, timedelta
-from math import isfinite
+from math import isfinite, log2
 from random import Random
 from statistics import mean, median
 
@@ -18,6 +18,7 @@ from feedgate.learning.run_duration import learn_run_duration
 from feedgate.learning.unusual_rows import flag_unusual_rows
 from feedgate.monitoring.runs import run_summary
 from feedgate.sources.tables import CONTACT_FIELDS, table_uri
+from tests.events import Events
 from tests.tables import line, rows_of, write_tables
 
 
@@ -150,6 +151,18 @@ def test_unusual_lines_are_flagged_against_their_own_feed(spark, tmp_path):
     assert [row[:2] for row in flagged[1:]] == [(101, n) for n in range(100)]
 
 
+def test_a_fault_through_a_long_delivery_is_scored_without_shuffling_every_line(large_data_spark, tmp_path):
+    lines = usual_lines(1, 8, 1000)
+    for row in lines[:1000]:
+        row["zip"] = "1234"
+    tables = write_tables(tmp_path, contact_rows=lines)
+    events = Events(large_data_spark)
+    scores = rows_of(flag_unusual_rows(large_data_spark, tables), "delivery_id", "score")
+    bits = -log2(20 * (0.5 / 7001) / 7020)
+    assert scores == [(row["delivery_id"], pytest.approx(bits if row["zip"] == "1234" else 0)) for row in lines]
+    assert events.shuffled_rows() < len(lines) / 2
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("job", "answer"),

@@ -55,3 +55,12 @@ def test_nul_characters_and_byte_order_marks_in_long_fields_are_kept():
     rows = [["\ufeff" + "a" * (20 + n % 9) + "\0", "b" * (20 + n % 7) + "\0,\0"] for n in range(60_000)]
     text = "".join(f'{first},"{second}"\n' for first, second in rows)
     assert read(text, Dialect(), batch_lines=50_000) == rows
+
+
+def test_control_characters_beside_a_nul_are_kept_in_values_and_in_faults():
+    # Deliberately corrupted text, made up for the test.
+    values = ["\x80\x82\0", "\0\x80\x81\x80"]
+    block = Block(Layout(Dialect(), ("a", "b"), header=False, null_text="\0"), 0, Border(is_first=True))
+    block.take(f"{values[0]},{values[1]}\n\0,x\n{values[0]}\n".encode(), True)
+    assert [fault["record"] for fault in block.faults().to_pylist()] == values[:1]
+    assert [list(row.values()) for row in block.sound_rows().to_pylist()] == [values, [None, "x"]]

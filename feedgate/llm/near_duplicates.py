@@ -183,15 +183,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Sn
 
 
 def _unsettled(members: DataFrame, components: Snapshot) -> DataFrame:
-    """``(id, component)`` for the members of buckets in which two of different groups have not been compared."""
-    larger = members.where("n_rows > 2").select("bucket", F.col("id").alias("node"))
+    """``(id, component)`` for the members of buckets in which two of different groups have not been compared.
+
+    One such bucket is enough, and a member of a large group lies in very many. So each document's largest bucket is
+    looked up first, and its others only if that one holds a single group.
+    """
+    larger = members.where("n_rows > 2").select("bucket", F.col("id").alias("node"), "n_rows")
     labelled = lookup(larger, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     stored = checkpoint(labelled)
     is_mixed = (F.min("component") < F.max("component")).alias("mixed")
     spread = stored.groupBy("bucket").agg(is_mixed, F.count("*").alias("n_rows"))
     mixed = checkpoint(spread.where("mixed"))
-    inside = salted_join(stored, mixed, ["bucket"], "left_semi", sizes=mixed)
-    return inside.select(F.col("node").alias("id"), "component").distinct()
+
+    def in_mixed(places: DataFrame) -> DataFrame:
+        return salted_join(places, mixed, ["bucket"], "left_semi", sizes=mixed).select("node", "component")
+
+    largest = stored.groupBy("node", "component").agg(F.max_by("bucket", "n_rows").alias("bucket"))
+    found = snapshot(in_mixed(largest))
+    others = lookup(stored.drop("n_rows"), found.narrowed(found.rows.select("node")), ["node"], "left_anti")
+    return found.rows.unionByName(in_mixed(others).distinct()).withColumnRenamed("node", "id")
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -75,6 +75,6 @@ def test_pieces_report_the_checksum_of_their_ids(spark, tmp_path):
 
 def test_secrets_are_counted_and_summed_up_by_kind(spark, tmp_path):
     # The keys are made up for the test.
-    text, listed = "é token=" + "ab12" * 6 + " AKIA" + "Q" * 16, "assign:8:32,hex:8:32,access:33:53"
+    text, listed = "é token=" + "ab12" * 6 + " AKIA" + "Q" * 16, "assign:2:32,hex:8:32,access:33:53"
     found = jobs.scan_secrets(spark, write_corpus(tmp_path, documents=[(1, text), (2, None)])).drop("spans")
     assert rows_of(found) == [(1, 1, 1, 1, sha256(listed.encode()).hexdigest()), (2, 0, 0, 0, sha256().hexdigest())]

@@ -32,6 +32,10 @@ class Events:
         tasks = [event.get("Task Metrics") for event in self._of_kind("SparkListenerTaskEnd")]
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
 
+    def read_rows(self) -> int:
+        tasks = [event.get("Task Metrics") for event in self._of_kind("SparkListenerTaskEnd")]
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks if task)
+
     def plans(self) -> list[str]:
         """Every plan that was started, also those of intermediate results and of each adaptive change."""
         kinds = ("SQLExecutionStart", "SQLAdaptiveExecutionUpdate")

@@ -12,6 +12,7 @@ from feedgate.sources.tables import read_table
 from feedgate.streaming.contact_streams import ContactUpserts, DeliveryGate, ValidatedLoad, ViolationWindows
 from feedgate.streaming.landing import Landing
 from feedgate.streaming.run_monitor import RunMonitor
+from tests.events import Events
 from tests.tables import line, rows_of, write_table, write_tables
 
 OLD, NEW = datetime(2023, 1, 1), datetime(2024, 1, 1)
@@ -145,3 +146,22 @@ def test_a_batch_of_line_blocks_adds_one_file_to_each_bucket(spark, empty_dir, t
 def test_a_batch_of_hourly_counts_adds_one_file_to_each_bucket(spark, tmp_path):
     stream = ViolationWindows(spark, str(tmp_path / "stream"))
     assert files_per_part(stream.table, stream, tmp_path) == {1}
+
+
+def test_a_batch_sums_up_the_stored_blocks_in_one_pass_and_only_for_its_deliveries(either_spark, empty_dir, tmp_path):
+    stream = DeliveryGate(either_spark, str(tmp_path / "stream"), read_table(either_spark, empty_dir, "deliveries"))
+    landing, n_blocks = tmp_path / "landing", 1000
+    landing.mkdir()
+    write_table(landing / "1.parquet", "contact_rows", [line(n % 50, 64 * n) for n in range(n_blocks)])
+    events = Events(either_spark)
+    stream.start(Landing(str(landing))).awaitTermination()
+    # The lines are read, then their blocks for the deliveries that changed, and once more for the sums.
+    assert events.read_rows() // n_blocks == 3
+
+    write_table(landing / "2.parquet", "contact_rows", [line(7, 64 * 7), line(7, 64 * 7 + 1, city="a@b")])
+    stream.start(Landing(str(landing))).awaitTermination()
+    assert rows_of(stream.read()) == [
+        (n, 21, 1, None, "stopped") if n == 7 else (n, 20, 0, None, "unknown") for n in range(50)
+    ]
+    rewritten = either_spark.read.parquet(str(Path(stream.table.folder) / "parts")).where("_version = 1")
+    assert rows_of(rewritten, "delivery_id") == [(7,)]

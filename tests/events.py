@@ -36,6 +36,10 @@ class Events:
         tasks = [event.get("Task Metrics") for event in self._of_kind("SparkListenerTaskEnd")]
         return sum(task["Input Metrics"]["Records Read"] for task in tasks if task)
 
+    def widest_stage(self) -> int:
+        """The most tasks that any stage had."""
+        return max(event["Stage Info"]["Number of Tasks"] for event in self._of_kind("SparkListenerStageCompleted"))
+
     def plans(self) -> list[str]:
         """Every plan that was started, also those of intermediate results and of each adaptive change."""
         kinds = ("SQLExecutionStart", "SQLAdaptiveExecutionUpdate")

@@ -18,6 +18,7 @@ from feedgate.loads.reloads import scheduled_full_reload
 from feedgate.sources.feed_targets import FeedTargets
 from feedgate.sources.keyed_table import KeyedTable
 from feedgate.sources.tables import read_table
+from tests.events import Events
 from tests.tables import files_in, line, rows_of, write_table, write_tables
 
 
@@ -48,6 +49,16 @@ def test_a_small_upsert_touches_only_its_bucket_and_old_parts_do_not_pile_up(spa
     assert rows_of(table.read()) == [(n, 8 * (n == 7)) for n in range(100)]
 
 
+def test_the_tasks_that_list_a_keyed_table_follow_the_cores_and_not_its_buckets(spark, tmp_path):
+    cores, settings = spark.sparkContext.defaultParallelism, spark.conf.getAll
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], n_buckets=cores + 50)
+    table.upsert(spark.range(5000))
+    events = Events(spark)
+    rows = table.read()
+    assert events.widest_stage() <= cores
+    assert rows.count() == 5000 and spark.conf.getAll == settings
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
     table.upsert(spark.range(2).withColumn("value", F.lit("old")))
